@@ -1,0 +1,4 @@
+-- uses: account_period_growth
+SELECT a.crm_account_id, a.month_start
+FROM account_period_growth a LEFT JOIN account_period_growth b USING (crm_account_id, month_start)
+WHERE b.updated_at IS NULL
