@@ -1,23 +1,37 @@
-"""The reports by name, for the command line and for anyone exploring the library."""
+"""The reports and streaming jobs by name, for the command line and for exploring the library."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from importlib import import_module
 from pkgutil import walk_packages
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from backsight import plans, streaming
+from backsight.streaming.job import StreamJob
 
 
 @cache
 def reports() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the jobs whose first two parameters are `spark` and `data_dir`."""
-    found = {}
+    """Every public function whose first two parameters are `spark` and `data_dir`."""
+    return {
+        name: function
+        for name, function in _public_members(inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+@cache
+def stream_jobs() -> dict[str, type[StreamJob]]:
+    """Every streaming job."""
+    classes = _public_members(inspect.isclass)
+    return {name: job for name, job in classes if issubclass(job, StreamJob) and not inspect.isabstract(job)}
+
+
+def _public_members(is_wanted: Callable[[Any], bool]) -> Iterator[tuple[str, Any]]:
     for package in (plans, streaming):
         for module in walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
-    return found
+            members = inspect.getmembers(import_module(module.name), is_wanted)
+            yield from ((name, member) for name, member in members if not name.startswith("_"))

@@ -39,9 +39,15 @@ class OrderedGroups:
     crowded: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Find the crowded groups of `rows`. This reads them, so stage costly input first."""
-        found = _find_cuts(rows, keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stand_in: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Find the crowded groups of `rows`.
+
+        This reads the key columns at once. If `rows` are costly to compute, stage them first, or
+        pass a cheaper `stand_in` with about the same values in the `keys` and `order` columns.
+        """
+        found = _find_cuts(rows if stand_in is None else stand_in, keys, order)
         if found is None:
             return cls(keys, order, rows)
         cuts, most_cuts = found

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from backsight.clock import Months
 from backsight.functions.columns import sums
 from backsight.functions.dates import months_apart
+from backsight.operators.joins import spread
 
 
 def by_month(*keys: str | Column) -> WindowSpec:
@@ -76,7 +77,7 @@ def trailing_totals(
     )
     window = Window.partitionBy(key).orderBy("day")
     levels = (
-        daily.repartition(key)
+        spread(daily, key)
         .select(key, F.inline(steps))
         .where(F.col("day") <= last)
         .groupBy(key, "day")

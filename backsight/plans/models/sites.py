@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from backsight.clock import DEFAULT_RUN_DATE, Months, month_start
 from backsight.functions.columns import sums
 from backsight.functions.ratios import ratio
+from backsight.operators.joins import spread
 from backsight.operators.series import by_month, fill_months, rolling_sum
 from backsight.plans.models.fitting import fit_and_score
 from backsight.plans.models.seasons import seasonal_index
@@ -48,7 +49,7 @@ def predict_churn(active: DataFrame, months: Months, model_path: str) -> DataFra
     active = stage(active.select(*SITE_KEY, "activity"), "site-months")
     window = by_month("site_id")
     examples = (
-        fill_months(active, ["site_id"], months, ["activity"])
+        fill_months(spread(active, "site_id"), ["site_id"], months, ["activity"])
         .withColumn("adjusted", F.col("activity") / seasonal_index(active, known))
         .withColumn("recent_activity", rolling_sum("activity", window, QUARTER_MONTHS))
         .select(
@@ -80,7 +81,15 @@ def segment_sites(active: DataFrame, segments: int, min_activity: int, model_pat
         .select("site_id", "activity", *(ratio(total, "activity").alias(share) for total, share in zip(MEASURE_NAMES, SHARES)))
     )
     points = stage(mixes, "site-mixes").withColumn("features", array_to_vector(F.array(*SHARES)))
-    scored = fit_and_score(lambda _: KMeans(k=segments, maxIter=100, seed=1), points, points, model_path, without_training=0)
+    # K-means fails on a single distinct point, where there is nothing to learn anyway.
+    varied = points.agg(F.min(F.struct(*SHARES)) != F.max(F.struct(*SHARES))).first()[0]
+    scored = fit_and_score(
+        lambda _: KMeans(k=segments, maxIter=100, seed=1),
+        points.where(F.lit(bool(varied))),
+        points,
+        model_path,
+        without_training=0,
+    )
     return scored.select(*mixes.columns, F.col("score").alias("segment"))
 
 

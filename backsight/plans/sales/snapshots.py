@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from backsight.clock import DEFAULT_RUN_DATE, FIRST_AND_LAST_RUN, run_label
 from backsight.functions.dates import day_of, next_whole_day
 from backsight.operators.calendars import ReportingCalendar
-from backsight.operators.joins import union_all
+from backsight.operators.joins import shuffle_partitions, splittable, spread, union_all
 from backsight.operators.merging import changes_between, stamped
 from backsight.operators.spans import overlay
 from backsight.plans.sales.fields import TRACKED_FIELDS, with_function_type, with_owner
@@ -115,7 +115,7 @@ def snapshot_spans(tables: Tables, intervals: DataFrame) -> DataFrame:
     logged = logged_values()
     spans = overlay(intervals.withColumns(logged), "opportunity_id", list(logged))
     profiles = with_history_flags(opportunity_profiles(tables), tables["field_history"])
-    return spans.join(profiles, "opportunity_id").withColumns(reported_values())
+    return spans.join(spread(profiles, "opportunity_id").hint("merge"), "opportunity_id").withColumns(reported_values())
 
 
 def uncovered_span(intervals: DataFrame, calendar: ReportingCalendar) -> DataFrame:
@@ -127,13 +127,40 @@ def uncovered_span(intervals: DataFrame, calendar: ReportingCalendar) -> DataFra
     return intervals.agg(F.lit(0).alias("start"), first_covered.alias("stop"))
 
 
-def take_snapshots(tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES) -> DataFrame:
-    """One row per reporting date and opportunity, and one otherwise null row for a date without any."""
+def sort_spans(spans: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Arrange spans so that generating their dates gives rows sorted by name, nulls last, then date.
+
+    The spans of a unique name follow each other, so they can be sorted as they are. Only those of
+    shared names interleave and are cut into single dates first. This sorts a small fraction of
+    the rows, and spreads even the most common name over many tasks.
+    """
+    name = "opportunity_name"
+    shared_names = opportunities.groupBy(name).agg(F.count("*").alias("uses")).where("uses > 1")
+    whole = F.isnotnull(name) & F.isnull("uses")
+    pieces = (
+        spans.where("start < stop")
+        .join(splittable(shared_names), name, "left")
+        .withColumn("start", F.explode(F.sequence("start", F.when(whole, F.col("start")).otherwise(F.col("stop") - 1))))
+        .withColumn("stop", F.when(whole, F.col("stop")).otherwise(F.col("start") + 1))
+    )
+    order = [F.asc_nulls_last(name), "start", "opportunity_id"]
+    return pieces.repartitionByRange(shuffle_partitions(pieces), *order).sortWithinPartitions(*order)
+
+
+def take_snapshots(
+    tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES, in_order: bool = False
+) -> DataFrame:
+    """One row per reporting date and opportunity, and one otherwise null row for a date without any.
+
+    With `in_order`, rows are sorted by opportunity name, nulls last, then by date.
+    """
     require(tables, SOURCES)
     calendar = rules.calendar(run_date)
     intervals = covering_intervals(tables, run_date, rules)
     spans = union_all([snapshot_spans(tables, intervals), uncovered_span(intervals, calendar)])
-    return spans.select("*", calendar.each_date("start", "stop")).select(*SNAPSHOT_COLUMNS)
+    if in_order:
+        spans = sort_spans(spans, tables["opportunity"])
+    return spans.select("*", calendar.each_date("start", "stop")).selectExpr(*SNAPSHOT_COLUMNS)
 
 
 def snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -159,8 +186,7 @@ def opportunity_snapshots(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, rules: SnapshotRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every opportunity on every reporting date, sorted by name and date."""
-    snapshots = take_snapshots(Warehouse(spark, data_dir), run_date, rules)
-    return snapshots.orderBy(F.asc_nulls_last("opportunity_name"), "scaffold_date", "opportunity_id")
+    return take_snapshots(Warehouse(spark, data_dir), run_date, rules, in_order=True)
 
 
 def snapshot_refresh(

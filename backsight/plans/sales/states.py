@@ -14,7 +14,7 @@ from backsight.clock import DEFAULT_RUN_DATE
 from backsight.functions.columns import differs, first_label
 from backsight.functions.dates import day_of
 from backsight.operators.calendars import ReportingCalendar
-from backsight.operators.joins import union_all
+from backsight.operators.joins import spread, union_all
 from backsight.operators.spans import overlay
 from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, TrackedField, with_owner
 from backsight.plans.sales.snapshots import DEFAULT_RULES, VALUE_COLUMNS, covering_intervals, snapshot_spans
@@ -46,7 +46,7 @@ def state_history(
         )
     )
     creations = opportunities.selectExpr("opportunity_id", "created_date AS day")
-    events = union_all([daily, creations]).repartition("opportunity_id")
+    events = spread(union_all([daily, creations]), "opportunity_id")
 
     timeline = Window.partitionBy("opportunity_id").orderBy("day")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)

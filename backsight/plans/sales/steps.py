@@ -107,7 +107,7 @@ def tied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superseded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tied changes, each with whether a nearby one carries on from it."""
-    marked = versions.mark_ties(raw_change_log(spark, data_dir))
+    marked = versions.mark_changes(raw_change_log(spark, data_dir))
     return marked.where("tied").select(*CHANGE, "old_value", "new_value", "superseded")
 
 
@@ -124,8 +124,9 @@ def starting_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_changes_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's last untied change of each day, dated at that day's midnight."""
-    days = versions.summarise_days(raw_change_log(spark, data_dir)).where(F.isnotnull("last"))
-    return days.select("opportunity_id", "field", midnight("day").alias("valid_from"), "last.new_value", "last.old_value")
+    changes = versions.mark_changes(raw_change_log(spark, data_dir)).where("last_untied")
+    valid_from = midnight(day_of("createddate")).alias("valid_from")
+    return changes.select("opportunity_id", "field", valid_from, "new_value", "old_value")
 
 
 def opportunity_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """From the raw change log to field versions and the intervals in which they hold.
 
-The log is first reduced to one row per opportunity, field and day. An opportunity that floods the
-log is thus spread over its days, and every later step sees a bounded number of rows for it.
+The log is first reduced to at most three changes per opportunity, field and day. An opportunity
+that floods the log is thus spread over its days, and later steps see a bounded number of its rows.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backsight.clock import DEFAULT_RUN_DATE
@@ -24,80 +24,82 @@ FIELD_DAY = ("opportunity_id", "field", "day")
 STARTING_VALUE, LAST_OF_DAY, TIE_WINNER = 0, 1, 2
 
 # A tied change is compared with the tied changes up to two places before and after it.
-TIE_OFFSETS = (-2, -1, 1, 2)
+TIE_NEIGHBOURS = {"second_previous": -2, "previous": -1, "next": 1, "second_next": 2}
 
 
-def mark_ties(log: DataFrame) -> DataFrame:
-    """The log with `day`, and two flags that are never null.
+def mark_changes(log: DataFrame) -> DataFrame:
+    """The log with each change's part in its field's day, as flags that are never null.
 
-    `tied`: the change shares the last timestamp of its field's day with another. Owner changes
-    are never tied. `superseded`: a nearby change at the same instant starts from its new value.
+    `tied`: it shares the day's last timestamp with another. Owner changes are never tied.
+    `superseded`: a nearby change at the same instant starts from its new value.
+    `wins_tie`: it is the unsuperseded tied change with the highest id or, in a cycle, the tied
+    change with the highest id.
+    `first_untied`, `last_untied`: it is the day's first, or last, change that isn't tied.
     """
     changes = log.select("id", "opportunity_id", "field", "createddate", "old_value", "new_value")
-    times = {f"time_{n}": ("createddate", offset) for n, offset in enumerate(TIE_OFFSETS)}
-    starts = {f"start_{n}": ("old_value", offset) for n, offset in enumerate(TIE_OFFSETS)}
-    days = OrderedGroups.of(changes.withColumn("day", day_of("createddate")), FIELD_DAY, LOG_ORDER)
-    compared = days.shift(**times, **starts).overall("day_end", F.max("createddate")).rows
-
-    same_instant = [F.col(time) == F.col("createddate") for time in times]
-    continues = [same & (F.col(start) == F.col("new_value")) for same, start in zip(same_instant, starts)]
-    tied = any_of(same_instant) & (F.col("createddate") == F.col("day_end")) & ~OWNER.is_changed
-    return compared.select(
-        *changes.columns, "day", holds(tied).alias("tied"), holds(any_of(continues)).alias("superseded")
+    times = {f"{side}_time": ("createddate", offset) for side, offset in TIE_NEIGHBOURS.items()}
+    starts = {f"{side}_start": ("old_value", offset) for side, offset in TIE_NEIGHBOURS.items()}
+    superseded = holds(any_of(F.expr(f"{side}_time = createddate AND {side}_start = new_value") for side in TIE_NEIGHBOURS))
+    compared = (
+        OrderedGroups.of(changes.withColumn("day", day_of("createddate")), FIELD_DAY, LOG_ORDER)
+        .shift(**times, **starts)
+        .overall("closing", F.max(F.struct("createddate", ~superseded, "id")))
+    )
+    can_tie = ~OWNER.is_changed
+    tied = holds(can_tie & F.expr("createddate = closing.createddate AND createddate IN (previous_time, next_time)"))
+    tie_follows = holds(can_tie & F.expr("next_time = closing.createddate AND second_next_time IS NOT NULL"))
+    return compared.rows.select(
+        *changes.columns,
+        tied.alias("tied"),
+        superseded.alias("superseded"),
+        (tied & F.expr("id = closing.id")).alias("wins_tie"),
+        (~tied & F.isnull("previous_time")).alias("first_untied"),
+        (~tied & (F.isnull("next_time") | tie_follows)).alias("last_untied"),
     )
 
 
-def summarise_days(log: DataFrame) -> DataFrame:
-    """Per opportunity, field and day: the `first` and `last` untied change, and the tie's `winner`.
-
-    The winner is the change that ends the chain: the unsuperseded one with the highest id or, in
-    a cycle, the one with the highest id.
-    """
-    change = F.struct(*LOG_ORDER, "old_value", "new_value")
-    untied = F.when(~F.col("tied"), change)
-    precedence = F.when(F.col("tied"), F.struct(~F.col("superseded"), "id"))
-    return mark_ties(log).groupBy(*FIELD_DAY).agg(
-        F.min(untied).alias("first"),
-        F.max(untied).alias("last"),
-        F.max_by(change, precedence).alias("winner"),
-        F.count_if("tied").alias("tied_rows"),
-    )
+def tie_winners(log: DataFrame) -> DataFrame:
+    """The change that wins each tie, with the number of `tied_rows`."""
+    winner = F.max(F.when(F.col("wins_tie"), F.struct("id", "old_value", "new_value"))).alias("winner")
+    tie = ["opportunity_id", "field", "createddate"]
+    ties = mark_changes(log).where("tied").groupBy(*tie).agg(winner, F.count("*").alias("tied_rows"))
+    return ties.select("winner.id", *tie, "winner.old_value", "winner.new_value", "tied_rows")
 
 
 def field_versions(log: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Each field's starting value, last untied change of each day, and tie winners.
 
-    The starting value dates from the opportunity's creation and untied changes from their day's
-    midnight, while a tie winner keeps its time of day.
+    The starting value is the old value of the first untied change, and dates from the
+    opportunity's creation. Untied changes date from their day's midnight, while a tie winner
+    keeps its time of day. A change that would repeat the starting version is left out.
     """
     created = opportunities.select("opportunity_id", midnight("created_date").alias("created"))
-    field = Window.partitionBy("opportunity_id", "field")
-    days = (
-        summarise_days(log)
+    first_change = F.min(F.when(F.col("first_untied"), F.struct(*LOG_ORDER, "old_value")))
+    changes = (
+        mark_changes(log)
+        .where("first_untied OR last_untied OR wins_tie")
         .repartition("opportunity_id")
         .join(created, "opportunity_id", "left")
-        .withColumn("earliest", F.min("first").over(field))
+        .withColumn("first", first_change.over(Window.partitionBy("opportunity_id", "field")))
+    )
+
+    def version(valid_from: Column, new_value: str, old_value: Column) -> Column:
+        return F.struct(valid_from.alias("valid_from"), F.col(new_value).alias("new_value"), old_value.alias("old_value"))
+
+    starting = version(F.col("created"), "first.old_value", F.lit(None).cast("string"))
+    changed_from = F.when(F.col("wins_tie"), F.col("createddate")).otherwise(midnight(day_of("createddate")))
+    changed = version(changed_from, "new_value", F.col("old_value"))
+    origins = F.array(
+        F.when(F.expr("id = first.id"), STARTING_VALUE),
+        F.when(F.isnotnull("first") & changed.eqNullSafe(starting), None)
+        .when(F.col("last_untied"), LAST_OF_DAY)
+        .when(F.col("wins_tie"), TIE_WINNER),
     )
-    candidates = {
-        STARTING_VALUE: (F.col("first.id") == F.col("earliest.id"), F.col("created"), "first.old_value", None),
-        LAST_OF_DAY: (F.col("last").isNotNull(), midnight("day"), "last.new_value", F.col("last.old_value")),
-        TIE_WINNER: (F.col("tied_rows") > 0, F.col("winner.createddate"), "winner.new_value", F.col("winner.old_value")),
-    }
-    versions = [
-        F.struct(
-            exists.alias("exists"),
-            valid_from.alias("valid_from"),
-            F.col(new_value).alias("new_value"),
-            F.lit(old_value).cast("string").alias("old_value"),
-            F.lit(origin).alias("origin"),
-        )
-        for origin, (exists, valid_from, new_value, old_value) in candidates.items()
-    ]
     return (
-        days.select("opportunity_id", "field", F.inline(F.array(*versions)))
-        .where(F.col("exists"))
-        .groupBy("opportunity_id", "field", "valid_from", "new_value", "old_value")
-        .agg(F.min("origin").alias("origin"))
+        changes.withColumn("origin", F.explode(origins))
+        .where("origin IS NOT NULL")
+        .withColumn("version", F.when(F.col("origin") == STARTING_VALUE, starting).otherwise(changed))
+        .select("opportunity_id", "field", "version.*", "origin")
     )
 
 
@@ -147,10 +149,7 @@ def with_history_flags(
 
 def change_tie_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change that ends the chain wherever several share the last timestamp of a field's day."""
-    ties = summarise_days(Warehouse(spark, data_dir)["field_history"]).where("tied_rows > 0")
-    return ties.select(
-        "winner.id", "opportunity_id", "field", "winner.createddate", "winner.old_value", "winner.new_value", "tied_rows"
-    )
+    return tie_winners(Warehouse(spark, data_dir)["field_history"])
 
 
 def field_version_log(spark: SparkSession, data_dir: str) -> DataFrame:

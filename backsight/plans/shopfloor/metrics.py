@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from backsight.clock import Months, month_start
 from backsight.functions.columns import sums
 from backsight.functions.ratios import percent_change, percent_change_or_zero
+from backsight.operators.calendars import each_month
 from backsight.operators.merging import newest
 from backsight.operators.ordered import OrderedGroups
 from backsight.operators.series import by_month, fill_months, rolling_sum
@@ -60,25 +61,28 @@ def mapped_totals(site_rows: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def with_earlier_totals(totals: DataFrame, **rows_back: int) -> DataFrame:
+def with_earlier_totals(totals: DataFrame, mapping: DataFrame, months: Months, **rows_back: int) -> DataFrame:
     """Add `<prefix>_<measure>` for each `prefix=n`: the site's total `n` rows earlier.
 
     A site's rows are ordered by month, then account with null last. They are rows rather than
-    calendar months, so a site with two accounts interleaves them.
+    calendar months, so a site with two accounts interleaves them. `mapping` and `months` only
+    serve to foresee which sites have very many rows.
     """
-    rows = totals.withColumn("unmapped", F.isnull("crm_account_id"))
+    unmapped = {"unmapped": F.isnull("crm_account_id")}
+    expected_rows = mapping.select("*", each_month(months)).withColumns(unmapped)
+    order = ["month_start", "unmapped", "crm_account_id"]
     earlier = {
         f"{prefix}_{measure}": (f"sum_{measure}", -count)
         for prefix, count in rows_back.items()
         for measure in MEASURE_NAMES
     }
-    sites = OrderedGroups.of(rows, ["site_id"], ["month_start", "unmapped", "crm_account_id"])
+    sites = OrderedGroups.of(totals.withColumns(unmapped), ["site_id"], order, stand_in=expected_rows)
     return sites.shift(**earlier).rows.drop("unmapped")
 
 
-def account_growth(site_rows: DataFrame, mapping: DataFrame) -> DataFrame:
+def account_growth(site_rows: DataFrame, mapping: DataFrame, months: Months) -> DataFrame:
     """Per CRM account and month, each measure with its month-over-month and year-over-year change."""
-    lagged = with_earlier_totals(mapped_totals(site_rows, mapping), prev=1, prev_year=12)
+    lagged = with_earlier_totals(mapped_totals(site_rows, mapping), mapping, months, prev=1, prev_year=12)
     figures = [column for column in lagged.columns if column not in ("site_id", *ACCOUNT_KEY)]
     changes = {
         f"{change}_{measure}": percent_change(f"sum_{measure}", f"{base}_{measure}")

@@ -23,7 +23,7 @@ from backsight.operators.merging import merged, new_or_current, newest, stamped
 from backsight.plans.shopfloor import metrics
 from backsight.plans.shopfloor.activity import ACTIVITY_TABLES, MEASURE_NAMES, reported_months
 from backsight.plans.shopfloor.hierarchy import site_ids
-from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY
+from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, GROWTH_SCHEMA, ROLLING_SCHEMA, SITE_KEY, SITE_SCHEMA
 from backsight.sources.scratch import new_folder
 from backsight.sources.stored import StoredTable
 from backsight.sources.warehouse import Tables, Warehouse, require
@@ -53,10 +53,11 @@ class MetricsStore:
     def __init__(self, spark: SparkSession, folder: str | None = None, rules: RefreshRules | None = None):
         folder = folder or new_folder(spark, "metrics")
         self.rules = rules or RefreshRules()
-        self.site_metrics = StoredTable(spark, f"{folder}/site_metrics", metrics.SITE_SCHEMA, "month_start")
-        self.site_archive = StoredTable(spark, f"{folder}/site_archive", metrics.SITE_SCHEMA, "month_start")
-        self.account_growth = StoredTable(spark, f"{folder}/account_growth", metrics.GROWTH_SCHEMA, "month_start")
-        self.rolling_yoy = StoredTable(spark, f"{folder}/rolling_yoy", metrics.ROLLING_SCHEMA, "month_start")
+        self.site_metrics = StoredTable(spark, f"{folder}/site_metrics", SITE_SCHEMA, partition_by="month_start")
+        self.site_archive = StoredTable(spark, f"{folder}/site_archive", SITE_SCHEMA, partition_by="month_start")
+        # Each run adds a row to every month for the null account. Month folders would fill with one-row files.
+        self.account_growth = StoredTable(spark, f"{folder}/account_growth", GROWTH_SCHEMA, cluster_by="month_start")
+        self.rolling_yoy = StoredTable(spark, f"{folder}/rolling_yoy", ROLLING_SCHEMA, cluster_by="month_start")
 
     def contents(self) -> dict[str, DataFrame]:
         """Per table, the month, stamp and six measures of the rows stored now. Later runs don't show."""
@@ -99,7 +100,7 @@ def due_growth_rows(tables: Tables, store: MetricsStore, run_at: datetime) -> Da
     current = month_start(run_at)
     versions = store.site_metrics.read().where(F.col("month_start") <= current)
     site_rows = newest(versions.repartition("site_id"), SITE_KEY, ["updated_at"])
-    fresh = metrics.account_growth(site_rows, tables["crm_mapping"])
+    fresh = metrics.account_growth(site_rows, tables["crm_mapping"], reported_months(run_at, months_ahead=0))
     due = new_or_current(fresh, store.account_growth.read(), ACCOUNT_KEY, current, store.rules.null_accounts_match)
     return stamped(due, run_at)
 

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backsight.clock import DEFAULT_RUN_AT, DEFAULT_RUN_DATE, DEFAULT_RUN_TIMES, month_start, run_label
+from backsight.clock import DEFAULT_RUN_AT, DEFAULT_RUN_DATE, DEFAULT_RUN_TIMES, Months, month_start, run_label
 from backsight.functions.columns import first_label, sums
 from backsight.functions.dates import day_of, month_of, seconds_apart
 from backsight.operators.calendars import each_month
@@ -143,42 +143,42 @@ def mapped_site_months(spark: SparkSession, data_dir: str, run_date: date = DEFA
 
 def site_month_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """What each site adds to each of its CRM accounts per month."""
-    return metrics.mapped_totals(zero_filled_counts(spark, data_dir, run_date), Warehouse(spark, data_dir)["crm_mapping"])
+    return _fresh_totals(Warehouse(spark, data_dir), reported_months(run_date))
 
 
 def prior_month_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The site totals, each with the total that serves as its previous month."""
-    return metrics.with_earlier_totals(stage(site_month_totals(spark, data_dir, run_date), "site-totals"), prev=1)
+    return _earlier_totals(Warehouse(spark, data_dir), reported_months(run_date), prev=1)
 
 
 def prior_year_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The site totals, each with the total that serves as its previous year."""
-    return metrics.with_earlier_totals(stage(site_month_totals(spark, data_dir, run_date), "site-totals"), prev_year=12)
+    return _earlier_totals(Warehouse(spark, data_dir), reported_months(run_date), prev_year=12)
 
 
 def account_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The current and earlier totals per CRM account and month, straight from the sources."""
-    return _figures(_fresh_growth(spark, data_dir, run_date), "sum", "prev", "prev_year")
+    return _figures(_fresh_growth(Warehouse(spark, data_dir), reported_months(run_date)), "sum", "prev", "prev_year")
 
 
 def account_changes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The monthly and yearly percentages per CRM account, null where the base is 0."""
-    return _figures(_fresh_growth(spark, data_dir, run_date), "mom", "yoy")
+    return _figures(_fresh_growth(Warehouse(spark, data_dir), reported_months(run_date)), "mom", "yoy")
 
 
 def rolling_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The 12-month totals per CRM account and closed month, straight from the sources."""
-    return _figures(_fresh_rolling(Warehouse(spark, data_dir), run_date), "rolling_12m")
+    return _figures(_fresh_rolling(Warehouse(spark, data_dir), closed_months(run_date)), "rolling_12m")
 
 
 def earlier_rolling_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The 12-month totals that each closed month is compared with."""
-    return _figures(_fresh_rolling(Warehouse(spark, data_dir), run_date), "prev_year_rolling_12m")
+    return _figures(_fresh_rolling(Warehouse(spark, data_dir), closed_months(run_date)), "prev_year_rolling_12m")
 
 
 def rolling_changes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The yearly percentages of the 12-month totals, 0 where the base is 0."""
-    return _figures(_fresh_rolling(Warehouse(spark, data_dir), run_date), "yoy")
+    return _figures(_fresh_rolling(Warehouse(spark, data_dir), closed_months(run_date)), "yoy")
 
 
 def feed_freshness(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
@@ -233,14 +233,20 @@ def _figures(rows: DataFrame, *prefixes: str) -> DataFrame:
     return rows.select(*ACCOUNT_KEY, *(f"{prefix}_{measure}" for measure in MEASURE_NAMES for prefix in prefixes))
 
 
-def _fresh_growth(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    site_rows = stage(zero_filled_counts(spark, data_dir, run_date), "site-months")
-    return metrics.account_growth(site_rows, Warehouse(spark, data_dir)["crm_mapping"])
+def _fresh_totals(tables: Tables, months: Months) -> DataFrame:
+    return metrics.mapped_totals(metrics.site_metrics(tables, months), tables["crm_mapping"])
 
 
-def _fresh_rolling(tables: Tables, run_date: date) -> DataFrame:
-    totals = metrics.mapped_totals(metrics.site_metrics(tables, closed_months(run_date)), tables["crm_mapping"])
-    return metrics.rolling_growth(totals.groupBy(*ACCOUNT_KEY).agg(*sums(TOTALS)))
+def _earlier_totals(tables: Tables, months: Months, **rows_back: int) -> DataFrame:
+    return metrics.with_earlier_totals(_fresh_totals(tables, months), tables["crm_mapping"], months, **rows_back)
+
+
+def _fresh_growth(tables: Tables, months: Months) -> DataFrame:
+    return metrics.account_growth(metrics.site_metrics(tables, months), tables["crm_mapping"], months)
+
+
+def _fresh_rolling(tables: Tables, months: Months) -> DataFrame:
+    return metrics.rolling_growth(_fresh_totals(tables, months).groupBy(*ACCOUNT_KEY).agg(*sums(TOTALS)))
 
 
 def _freshness(tables: Tables, run_at: datetime) -> DataFrame:

@@ -1,12 +1,19 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backsight.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -26,12 +33,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/backsight-{application}/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def stage(rows: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, in their own session unless another is given.
 
     This computes them once for several readers and cuts their lineage. Readers also get column
     pruning, and the planner gets their true size.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    spark = session or rows.sparkSession
+    path = new_folder(spark, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_paths.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_staged(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that `stage` made during it, and nothing else.
+
+    The block must store its results, because DataFrames that read staged rows end with it.
+    """
+    paths: list[str] = []
+    outer = _staged_paths.set(paths)
+    try:
+        yield
+    finally:
+        _staged_paths.reset(outer)
+        for path in paths:
+            file_system, folder = locate(spark, path)
+            file_system.delete(folder, True)

@@ -9,6 +9,7 @@ the label in a folder's name that it has already written. Each table takes one w
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from backsight.operators.joins import join_null_safe
 from backsight.operators.merging import DELETED, newest
+from backsight.sources.files import glob
 
 LOAD = "load"
 _LOAD_FOLDER = re.compile(rf"{LOAD}=(?P<number>\d+)\.(?P<kind>add|full)\.(?P<label>[\w-]+)")
@@ -31,14 +33,19 @@ class Load(NamedTuple):
     path: str
 
 
+@dataclass(frozen=True)
 class StoredTable:
-    """A table that is appended to or replaced as a whole. A missing table reads as empty."""
+    """A table that is appended to or replaced as a whole. A missing table reads as empty.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = partition_by
+    `partition_by` gives each value of a column its own folder. `cluster_by` only keeps equal
+    values in the same files, so that readers skip the others by their statistics.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: str | None = None
+    cluster_by: str | None = None
 
     def read(self) -> DataFrame:
         """The table's rows, with the declared schema."""
@@ -67,6 +74,12 @@ class StoredTable:
         last_full = max((load.number for load in loads if load.full), default=0)
         return [load for load in loads if load.number >= last_full]
 
+    def obsolete_folders(self) -> list[str]:
+        """The superseded and abandoned loads. A retention job may remove them once their readers are done."""
+        live = self.live_loads()
+        older = [load for load in self._loads(finished_only=False) if live and load.number < live[-1].number]
+        return [load.path for load in older if load not in live]
+
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of some loads, with a `load` column that sorts in the order of writing."""
         schema = f"{self.schema}, {LOAD} string"
@@ -83,20 +96,16 @@ class StoredTable:
         if not _LOAD_FOLDER.fullmatch(folder):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         rows = self.conform(rows)
-        partitions = [self.partition_by] if self.partition_by else []
-        # Rebalancing gives few files per partition, yet splits a large one over many tasks.
-        writer = (rows.hint("rebalance", *partitions) if partitions else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        if column := self.partition_by or self.cluster_by:
+            # Rebalancing gives few files per value, yet splits a large value over many tasks.
+            rows = rows.hint("rebalance", column)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
 
     def _loads(self, finished_only: bool = True) -> list[Load]:
-        context = self.spark.sparkContext
-        pattern = context._jvm.org.apache.hadoop.fs.Path(
-            f"{self.path}/{LOAD}=*" + ("/_SUCCESS" if finished_only else "")
-        )
         loads = []
-        for status in pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern) or []:
-            folder = status.getPath().toString().removesuffix("/_SUCCESS").rsplit("/", 1)[-1]
+        for path in glob(self.spark, self.path, f"{LOAD}=*/_SUCCESS" if finished_only else f"{LOAD}=*"):
+            folder = path.removesuffix("/_SUCCESS").rsplit("/", 1)[-1]
             if name := _LOAD_FOLDER.fullmatch(folder):
                 full = name["kind"] == "full"
                 loads.append(Load(int(name["number"]), full, name["label"], f"{self.path}/{folder}"))

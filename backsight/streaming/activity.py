@@ -18,7 +18,6 @@ from backsight.plans.shopfloor.activity import (
 from backsight.plans.shopfloor.hierarchy import at_known_sites, distinct_links
 from backsight.plans.shopfloor.metrics import SITE_KEY
 from backsight.sources.schemas import SCHEMAS
-from backsight.sources.scratch import stage
 from backsight.sources.stored import KeyedTable, StoredTable
 from backsight.sources.warehouse import Tables
 from backsight.streaming.job import StreamJob, accumulate
@@ -45,7 +44,7 @@ class SiteMonthCounts(StreamJob):
         return count_by_month(feeds, FIRST_MONTH, measures=ROW_MEASURES)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        changed = stage(batch, "batch")
+        changed = self.stage(batch)
         self.counts.upsert(at_known_sites(changed, self.static_tables["org_units"]), label)
 
     def result(self) -> DataFrame:
@@ -75,7 +74,7 @@ class PalletsProduced(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         seen = self.seen.read()
-        new = stage(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"), "batch")
+        new = self.stage(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"))
         halves = union_all([new.withColumn("is_new", F.lit(True)), seen.join(new.select("pallet_id").distinct(), "pallet_id")])
         productions = halves.where("kind = 'production'").selectExpr("pallet_id", "is_new AS is_newly_produced")
         completed = halves.where("kind = 'pallet'").join(productions, "pallet_id").where("is_new OR is_newly_produced")

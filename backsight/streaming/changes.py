@@ -10,7 +10,6 @@ from backsight.functions.dates import day_of, midnight, seconds_apart
 from backsight.operators.joins import union_all
 from backsight.operators.merging import changes_between
 from backsight.plans.sales.fields import LOG_ORDER, STAGE, TRACKED_FIELDS
-from backsight.sources.scratch import stage
 from backsight.sources.stored import KeyedTable
 from backsight.sources.warehouse import Tables
 from backsight.streaming.job import StreamJob
@@ -49,7 +48,7 @@ class OpportunityState(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.states.upsert(stage(batch, "batch"), label)
+        self.states.upsert(self.stage(batch), label)
 
     def result(self) -> DataFrame:
         return self.states.read()
@@ -79,7 +78,7 @@ class FieldIntervals(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         field = ["opportunity_id", "field"]
-        arrived = stage(self._last_of_each_day(batch), "batch")
+        arrived = self.stage(self._last_of_each_day(batch))
         before = self.intervals.rows_matching(arrived, field)
         versions = self._last_of_each_day(union_all([before, arrived]).repartition(*field))
         after = versions.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*field).orderBy("valid_from")))
@@ -126,7 +125,7 @@ class EditSessions(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        arrived = stage(self._fuse(batch, "day", "slot"), "batch")
+        arrived = self.stage(self._fuse(batch, "day", "slot"))
         before = self.sessions.rows_matching(arrived, ["opportunity_id"])
         timeline = Window.partitionBy("opportunity_id").orderBy("first_change", "last_change")
         reached = F.max("last_change").over(timeline.rowsBetween(Window.unboundedPreceding, -1))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from backsight.clock import DEFAULT_RUN_TIMES
 from backsight.functions.dates import instant
 from backsight.sources.schemas import SCHEMAS
-from backsight.sources.scratch import new_folder, stage
+from backsight.sources.scratch import discarding_staged, new_folder, stage
 from backsight.sources.stored import KeyedTable
 from backsight.sources.warehouse import Tables, Warehouse
 
@@ -50,6 +50,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as stored now."""
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute rows of a batch once, and carry on in the job's session, which can adapt its plans."""
+        return stage(rows, "batch", self.spark)
+
     def start(self, inbox: str, interval: str | None = None, max_files_per_batch: int = 10_000) -> StreamingQuery:
         """Start or resume the job. Without an `interval`, such as "1 minute", it ends once it has caught up."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
@@ -57,7 +61,7 @@ class StreamJob(ABC):
         return (
             self.transform(feeds)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.write_batch(batch, f"batch-{number}"))
+            .foreachBatch(self._handle_batch)
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
@@ -83,6 +87,10 @@ class StreamJob(ABC):
             job.start(f"{folder}/inbox").awaitTermination()
         return job
 
+    def _handle_batch(self, batch: DataFrame, number: int) -> None:
+        with discarding_staged(self.spark):
+            self.write_batch(batch, f"batch-{number}")
+
 
 def accumulate(table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
     """Fold `rows` into `table`, touching only their keys.
@@ -94,6 +102,6 @@ def accumulate(table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame]
         return
     arrived = combine(rows)
     if table.storage.live_loads():
-        arrived = stage(arrived, "batch")
+        arrived = stage(arrived, "batch", table.storage.spark)
         arrived = combine(table.rows_matching(arrived).unionByName(arrived))
     table.upsert(arrived, label)

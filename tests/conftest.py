@@ -2,10 +2,9 @@
 
 import pytest
 
-from backsight.operators.ordered import SLICE_ROWS_SETTING
 from backsight.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import spark_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,10 +35,3 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def tiny_slices(spark):
-    """Treat any group of a few rows as crowded, as a hot key would be at scale."""
-    with spark_settings(spark, {SLICE_ROWS_SETTING: "3"}):
-        yield

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -22,9 +23,14 @@ def sample_dir(scale: str) -> str:
 
 def arrow_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows of a source table. Columns that a row doesn't name are null."""
+    return pa.Table.from_pylist(list(rows), _arrow_schema(table))
+
+
+@cache
+def _arrow_schema(table: str) -> pa.Schema:
     with duckdb.connect() as database:
         database.execute(f"CREATE TABLE declared ({SCHEMAS[table].replace('timestamp_ntz', 'timestamp')})")
-        return pa.Table.from_pylist(list(rows), pa.table(database.sql("FROM declared")).schema)
+        return pa.table(database.sql("FROM declared")).schema
 
 
 def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
@@ -43,9 +49,9 @@ def defined(name: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(definition(name)))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require the same column names, types and rows, in any row order. Doubles may differ by rounding."""
-    actual = result.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]

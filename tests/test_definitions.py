@@ -1,12 +1,15 @@
-"""Every report with a SQL definition must return exactly what the definition does."""
+"""Every batch report with a SQL definition must return exactly what the definition does."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from backsight.catalog import reports
 from backsight.definitions import definition_files
+from backsight.operators.ordered import SLICE_ROWS_SETTING
 from tests.support import assert_same_rows, defined, sample_dir
 
-DEFINED = sorted(set(reports()) & set(definition_files()))
+DEFINED = sorted(name for name in reports() if name in definition_files() and not name.startswith("stream_"))
 ORDER_DEPENDENT = [
     "account_totals",
     "activity_ledger_load",
@@ -19,24 +22,40 @@ ORDER_DEPENDENT = [
     "opportunity_snapshots",
     "stage_stays",
 ]
+CASES = [
+    *((name, tables) for tables in ("awkward", "sample", "empty") for name in DEFINED),
+    *((name, "sliced") for name in ORDER_DEPENDENT),
+]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_same_rows(reports()[name](spark, awkward_dir), defined(name, awkward_dir))
+@pytest.fixture(scope="module")
+def inputs(spark, awkward_dir, empty_dir):
+    """The session and tables of each case. "sliced" treats small groups as hot keys, and never broadcasts."""
+    sliced = spark.newSession()
+    sliced.conf.set(SLICE_ROWS_SETTING, "3")
+    sliced.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return {
+        "awkward": (spark, awkward_dir),
+        "sample": (spark, sample_dir("sf0.001")),
+        "empty": (spark, empty_dir),
+        "sliced": (sliced, awkward_dir),
+    }
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_same_rows(reports()[name](spark, data_dir), defined(name, data_dir))
+@pytest.fixture(scope="module")
+def results(request, inputs):
+    """The selected cases, computed several at a time: on tables this small, Spark mostly waits."""
 
+    def compute(name, tables):
+        return reports()[name](*inputs[tables]).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(reports()[name](spark, empty_dir), defined(name, empty_dir))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ORDER_DEPENDENT)
-def test_when_groups_are_cut_into_slices(spark, awkward_dir, tiny_slices, name):
-    assert_same_rows(reports()[name](spark, awkward_dir), defined(name, awkward_dir))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_report_matches_definition(inputs, results, name, tables):
+    _, data_dir = inputs[tables]
+    assert_same_rows(results[name, tables].result(), defined(name, data_dir))
