@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from backsight import catalog, clock
-from backsight.plans.sales.snapshots import refresh_snapshots, snapshot_table
+from backsight.plans.sales.snapshot_table import SnapshotTable
 from backsight.plans.shopfloor.maintenance import compact_versions, restate_site_metrics, restated_table
 from backsight.plans.shopfloor.metrics import SITE_KEY
 from backsight.plans.shopfloor.refresh import MetricsStore, describe_run, refresh_metrics
@@ -59,7 +59,7 @@ def _refresh_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the table of sales snapshots."""
-    refresh_snapshots(Warehouse(spark, options.data), snapshot_table(spark, options.target), options.run_at)
+    SnapshotTable(spark, options.target).refresh(Warehouse(spark, options.data), options.run_at)
 
 
 def _restate_site_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,7 +82,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="backsight")
     parser.add_argument("--master", help="Spark master (default: as submitted, or local)")
-    parser.add_argument("--conf", action="append", default=[], type=lambda text: text.split("=", 1), metavar="KEY=VALUE")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=lambda text: text.split("=", 1), help="Spark setting, as key=value"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the reports.")
 

@@ -30,6 +30,7 @@ def definition(name: str) -> str:
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
+@cache
 def _text(name: str) -> str:
     source = definition_files()[name].read_text(encoding="utf-8")
     return _PER_MEASURE.sub(lambda match: ", ".join(match[1].replace("@", m) for m in MEASURE_NAMES), source)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backsight.functions.columns import row_total
@@ -81,12 +81,16 @@ def _can_reach(onward: np.ndarray, goals: np.ndarray) -> np.ndarray:
 def _iterate(moves: DataFrame, group: str, ends: Mapping[str, str]) -> DataFrame:
     """Extend the chance of stopping within n moves by one move at a time. It can only rise."""
 
+    def averaged_over_moves(name: str) -> Column:
+        on_arrival = F.when(F.col("next_state") == ends[name], 1.0).otherwise(F.zeroifnull(name))
+        return (F.sum(F.col("weight") * on_arrival) / F.sum("weight")).alias(name)
+
     def one_more_move(chances: DataFrame) -> DataFrame:
         ahead = splittable(chances.selectExpr(group, "state AS next_state", *ends))
-        arrivals = {name: F.when(F.col("next_state") == end, 1.0).otherwise(F.zeroifnull(name)) for name, end in ends.items()}
-        return join_null_safe(moves, ahead, [group, "next_state"], "left").groupBy(group, "state").agg(
-            F.sum("weight").alias("out_weight"),
-            *((F.sum(F.col("weight") * chance) / F.sum("weight")).alias(name) for name, chance in arrivals.items()),
+        return (
+            join_null_safe(moves, ahead, [group, "next_state"], "left")
+            .groupBy(group, "state")
+            .agg(F.sum("weight").alias("out_weight"), *map(averaged_over_moves, ends))
         )
 
     chances, total = moves.where(F.lit(False)).withColumns(dict.fromkeys(ends, F.lit(0.0))), 0.0

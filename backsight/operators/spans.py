@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backsight.functions.columns import differs
+from backsight.operators.joins import spread, union_all
+
 
 def overlay(spans: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Flatten each key's spans into spans that don't overlap, with the greatest of each value.
@@ -34,3 +37,13 @@ def overlay(spans: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
         .where(F.size("covering") > 0)
         .select(key, "start", "stop", *(F.array_max(f"covering.{value}").alias(value) for value in values))
     )
+
+
+def differing_spans(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The spans in which two tables of non-overlapping spans disagree.
+
+    The structs `before` and `after` hold each side's `columns`, and are null where it has no span.
+    """
+    sides = {"before": before, "after": after}
+    parts = [spans.select(key, "start", "stop", F.struct(*columns).alias(side)) for side, spans in sides.items()]
+    return overlay(spread(union_all(parts), key), key, list(sides)).where(differs(*sides))

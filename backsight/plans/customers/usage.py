@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backsight.clock import DEFAULT_RUN_DATE, Months, month_start
@@ -45,8 +45,8 @@ def rate_renewals(tables: Tables, recent: Months) -> DataFrame:
 def compare_shipping(tables: Tables, run_date: date, days: int) -> DataFrame:
     """Won deals with their customer's shipments in the `days` before and from the close date.
 
-    Close dates join the account's daily counts on one timeline, where two windows add them up. A
-    timeline has one row per day, however many deals and shipments the account has.
+    Close dates join the account's daily counts on one timeline, where running totals give both
+    figures. A timeline has one row per day, however many deals and shipments the account has.
     """
     wins = tables["opportunity"].where((F.col("stage") == WON) & F.isnotnull("close_date"))
     site_days = (
@@ -55,17 +55,21 @@ def compare_shipping(tables: Tables, run_date: date, days: int) -> DataFrame:
         .groupBy("site_id", day_of("created_at").alias("close_date"))
         .count()
     )
-    account_days = site_days.join(distinct_links(tables["crm_mapping"]), "site_id")
+    links = distinct_links(tables["crm_mapping"]).withColumnRenamed("crm_account_id", "account_id")
     keys = ["account_id", "close_date"]
-    timeline = Window.partitionBy("account_id").orderBy(F.unix_date("close_date"))
+
+    def shipped_until(offset: int) -> Column:
+        timeline = Window.partitionBy("account_id").orderBy(F.unix_date("close_date"))
+        return F.zeroifnull(F.sum("shipped").over(timeline.rangeBetween(Window.unboundedPreceding, offset - 1)))
+
     around_wins = (
-        union_all([account_days.withColumnRenamed("crm_account_id", "account_id"), wins.selectExpr(*keys, "true AS won")])
+        union_all([site_days.join(links, "site_id"), wins.selectExpr(*keys, "true AS won")])
         .groupBy(*keys)
         .agg(F.sum("count").alias("shipped"), F.bool_or("won").alias("won"))
         .withColumns(
             {
-                "shipped_before": F.sum("shipped").over(timeline.rangeBetween(-days, -1)),
-                "shipped_after": F.sum("shipped").over(timeline.rangeBetween(0, days - 1)),
+                "shipped_before": shipped_until(0) - shipped_until(-days),
+                "shipped_after": shipped_until(days) - shipped_until(0),
             }
         )
         .where("won")

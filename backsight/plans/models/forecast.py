@@ -32,7 +32,8 @@ def smoothed_forecast(known_through: date, decay: float) -> Column:
 def best_decay(history: DataFrame, known_through: date) -> float:
     """The decay that would have forecast the last months of `history` best."""
     rehearsal = month_start(known_through, -HORIZON_MONTHS)
-    errors = {f"error_{n}": F.abs(smoothed_forecast(rehearsal, decay) - F.col("activity")) for n, decay in enumerate(DECAYS)}
+    forecasts = [smoothed_forecast(rehearsal, decay) for decay in DECAYS]
+    errors = {f"error_{n}": F.abs(forecast - F.col("activity")) for n, forecast in enumerate(forecasts)}
     held_out = history.withColumns(errors).where(F.col("month_start") > rehearsal)
     totals = held_out.agg(*(F.zeroifnull(F.sum(error)) for error in errors)).first()
     return min(zip(totals, DECAYS))[1]

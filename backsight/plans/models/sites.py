@@ -74,11 +74,12 @@ def predict_churn(active: DataFrame, months: Months, model_path: str) -> DataFra
 
 def segment_sites(active: DataFrame, segments: int, min_activity: int, model_path: str) -> DataFrame:
     """Cluster sufficiently active sites by their mix of measures. The stored model holds the centres."""
+    shares = [ratio(total, "activity").alias(share) for total, share in zip(MEASURE_NAMES, SHARES)]
     mixes = (
         active.groupBy("site_id")
         .agg(*sums([*MEASURE_NAMES, "activity"]))
         .where(F.col("activity") >= min_activity)
-        .select("site_id", "activity", *(ratio(total, "activity").alias(share) for total, share in zip(MEASURE_NAMES, SHARES)))
+        .select("site_id", "activity", *shares)
     )
     points = stage(mixes, "site-mixes").withColumn("features", array_to_vector(F.array(*SHARES)))
     # K-means fails on a single distinct point, where there is nothing to learn anyway.

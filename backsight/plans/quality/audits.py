@@ -46,7 +46,10 @@ FOREIGN_KEYS = (
     ForeignKey("crm_mapping", "crm_account_id", "crm_account", "id"),
     ForeignKey("org_units", "parent_id", "org_units", "unit_id"),
     ForeignKey("pallet_lines", "pallet_id", "pallets", "pallet_id"),
-    *(ForeignKey(table, "site_id", "org_units", "unit_id", "kind = 'site'") for table in ("crm_mapping", *ACTIVITY_TABLES)),
+    *(
+        ForeignKey(table, "site_id", "org_units", "unit_id", "kind = 'site'")
+        for table in ("crm_mapping", *ACTIVITY_TABLES)
+    ),
 )
 
 
@@ -108,7 +111,8 @@ def audit_mapping(tables: Tables) -> DataFrame:
             (F.count("crm_account_id") - F.count("known")).alias("unknown_accounts"),
         )
     )
-    shipped = counted_rows(tables, FIRST_MONTH, measures=[SHIPMENTS]).groupBy("site_id").agg(F.count("*").alias(SHIPMENTS.name))
+    shipments = counted_rows(tables, FIRST_MONTH, measures=[SHIPMENTS])
+    shipped = shipments.groupBy("site_id").agg(F.count("*").alias(SHIPMENTS.name))
     verdict = first_label(
         unmapped=F.col("accounts") == 0,
         several_accounts=F.col("accounts") > 1,

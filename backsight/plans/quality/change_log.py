@@ -41,9 +41,9 @@ def find_value_drift(log: DataFrame, opportunities: DataFrame, users: DataFrame)
     drifted = any_of(
         field.is_changed & differs(field.parse("logged_value"), field.current_column) for field in TRACKED_FIELDS
     )
-    current = F.coalesce(*(F.when(field.is_changed, F.col(field.current_column).cast("string")) for field in TRACKED_FIELDS))
+    texts = [F.when(field.is_changed, F.col(field.current_column).cast("string")) for field in TRACKED_FIELDS]
     compared = last_changes.join(with_owner(opportunities, users), "opportunity_id")
-    return compared.where(drifted).select(*last_changes.columns, current.alias("current_value"))
+    return compared.where(drifted).select(*last_changes.columns, F.coalesce(*texts).alias("current_value"))
 
 
 def find_namesakes(log: DataFrame, opportunities: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def find_namesakes(log: DataFrame, opportunities: DataFrame) -> DataFrame:
     named = opportunities.select("opportunity_id", name)
     shared_names = named.groupBy(name).agg((F.count("*") - 1).alias("namesakes")).where("namesakes > 0")
 
-    changed = log.where("new_value IS NOT NULL").select("opportunity_id", "field").distinct().join(named, "opportunity_id")
+    fields_set = log.where("new_value IS NOT NULL").select("opportunity_id", "field").distinct()
+    changed = fields_set.join(named, "opportunity_id")
     contested = changed.groupBy(name, "field").count().where("count > 1")
     per_opportunity = (
         join_null_safe(changed, splittable(contested), [name, "field"], "left_semi")

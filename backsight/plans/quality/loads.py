@@ -22,7 +22,9 @@ from backsight.sources.warehouse import Tables, Warehouse
 TYPED_CHANGE_SCHEMA = """
     id bigint, opportunity_id bigint, field string, createddate timestamp_ntz,
     old_money decimal(18,2), new_money decimal(18,2), old_date date, new_date date"""
-RECORD_SCHEMA = "record_type string, record_id bigint, site_id bigint, created_at timestamp_ntz, loaded_at timestamp_ntz"
+QUARANTINED_CHANGE_SCHEMA = f"{TYPED_CHANGE_SCHEMA}, old_value string, new_value string, problem string"
+RECORD_SCHEMA = """
+    record_type string, record_id bigint, site_id bigint, created_at timestamp_ntz, loaded_at timestamp_ntz"""
 
 # How the ledger names the records of each table.
 RECORD_TYPES = {
@@ -90,10 +92,10 @@ def check_records(records: DataFrame, units: DataFrame) -> DataFrame:
     # The copy number only lets a flood of identical rows be cut up; it doesn't matter which one wins.
     copies = with_site_known(records.withColumn("copy_no", F.monotonically_increasing_id()), units)
     inspected = copies.withColumn("problem", defect)
-    deliveries = OrderedGroups.of(
-        inspected.where("problem IS NULL"), ["record_type", "record_id"], ["loaded_at", "created_at", "site_id", "copy_no"]
-    )
-    sound = deliveries.shift(next_copy=("copy_no", 1)).rows.withColumn("problem", first_label(repeat=F.isnotnull("next_copy")))
+    precedence = ["loaded_at", "created_at", "site_id", "copy_no"]
+    deliveries = OrderedGroups.of(inspected.where("problem IS NULL"), ["record_type", "record_id"], precedence)
+    repeat = first_label(repeat=F.isnotnull("next_copy"))
+    sound = deliveries.shift(next_copy=("copy_no", 1)).rows.withColumn("problem", repeat)
     return union_all([sound, inspected.where("problem IS NOT NULL")]).select(*records.columns, "problem")
 
 
@@ -108,9 +110,7 @@ def change_log_typed_load(spark: SparkSession, data_dir: str, target: str | None
     """Load the text log into a typed table, quarantining what can't be typed or placed. Returns both."""
     tables, folder = Warehouse(spark, data_dir), target or new_folder(spark, "typed-changes")
     typed = StoredTable(spark, f"{folder}/typed_changes", TYPED_CHANGE_SCHEMA)
-    quarantine = StoredTable(
-        spark, f"{folder}/change_quarantine", f"{TYPED_CHANGE_SCHEMA}, old_value string, new_value string, problem string"
-    )
+    quarantine = StoredTable(spark, f"{folder}/change_quarantine", QUARANTINED_CHANGE_SCHEMA)
     load_checked(type_changes(tables["field_history"], tables["opportunity"]), typed, quarantine)
     return union_all([typed.read(), quarantine.read().drop("old_value", "new_value")])
 

@@ -1,32 +1,27 @@
 """What every opportunity looked like on each reporting date.
 
 Snapshots are worked out as spans: one row per opportunity and stretch of reporting dates with the
-same values. Spans are about a tenth as many as snapshot rows, so joins happen on them and the
-single dates are generated last.
+same values. Spans are far fewer than snapshot rows, so joining and sorting happen on them and
+the single dates are generated last.
 """
 
 from calendar import MONDAY
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backsight.clock import DEFAULT_RUN_DATE, FIRST_AND_LAST_RUN, run_label
+from backsight.clock import DEFAULT_RUN_DATE
 from backsight.functions.dates import day_of, next_whole_day
 from backsight.operators.calendars import ReportingCalendar
 from backsight.operators.joins import shuffle_partitions, splittable, spread, union_all
-from backsight.operators.merging import changes_between, stamped
 from backsight.operators.spans import overlay
 from backsight.plans.sales.fields import TRACKED_FIELDS, with_function_type, with_owner
 from backsight.plans.sales.versions import validity_intervals, with_history_flags
-from backsight.sources.scratch import new_folder
-from backsight.sources.stored import KeyedTable
 from backsight.sources.warehouse import Tables, Warehouse, require
 
 SOURCES = ("field_history", "opportunity", "crm_user", "crm_account")
-SNAPSHOT_KEY = ("scaffold_date", "opportunity_id")
 SNAPSHOT_COLUMNS = {
     "scaffold_date": "date",
     "function_type": "string",
@@ -127,6 +122,13 @@ def uncovered_span(intervals: DataFrame, calendar: ReportingCalendar) -> DataFra
     return intervals.agg(F.lit(0).alias("start"), first_covered.alias("stop"))
 
 
+def all_spans(tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES) -> DataFrame:
+    """The spans of every opportunity, and the span without any. All sources are checked first."""
+    require(tables, SOURCES)
+    intervals = covering_intervals(tables, run_date, rules)
+    return union_all([snapshot_spans(tables, intervals), uncovered_span(intervals, rules.calendar(run_date))])
+
+
 def sort_spans(spans: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Arrange spans so that generating their dates gives rows sorted by name, nulls last, then date.
 
@@ -147,53 +149,22 @@ def sort_spans(spans: DataFrame, opportunities: DataFrame) -> DataFrame:
     return pieces.repartitionByRange(shuffle_partitions(pieces), *order).sortWithinPartitions(*order)
 
 
-def take_snapshots(
-    tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES, in_order: bool = False
-) -> DataFrame:
-    """One row per reporting date and opportunity, and one otherwise null row for a date without any.
-
-    With `in_order`, rows are sorted by opportunity name, nulls last, then by date.
-    """
-    require(tables, SOURCES)
-    calendar = rules.calendar(run_date)
-    intervals = covering_intervals(tables, run_date, rules)
-    spans = union_all([snapshot_spans(tables, intervals), uncovered_span(intervals, calendar)])
-    if in_order:
-        spans = sort_spans(spans, tables["opportunity"])
+def snapshot_rows(spans: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """One row for each reporting date of each span, in the order of the spans."""
     return spans.select("*", calendar.each_date("start", "stop")).selectExpr(*SNAPSHOT_COLUMNS)
 
 
-def snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored snapshots, in one partition per reporting date."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in SNAPSHOT_COLUMNS.items())
-    return KeyedTable(spark, path, f"{schema}, updated_at timestamp_ntz", SNAPSHOT_KEY, "scaffold_date")
-
-
-def refresh_snapshots(
-    tables: Tables, target: KeyedTable, run_at: datetime, rules: SnapshotRules = DEFAULT_RULES
-) -> None:
-    """Bring `target` up to date, writing only the rows that are new, different or gone.
+def take_snapshots(tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES) -> DataFrame:
+    """One row per reporting date and opportunity, sorted by name, nulls last, and then by date.
 
-    A late change or a new namesake can alter any past date, so all dates are compared.
+    A date without any opportunity has one row that is otherwise null.
     """
-    if target.has_load(run_label(run_at)):
-        return
-    changes = changes_between(target.read(), take_snapshots(tables, run_at.date(), rules), SNAPSHOT_KEY)
-    target.upsert(stamped(changes, run_at), run_label(run_at))
+    spans = sort_spans(all_spans(tables, run_date, rules), tables["opportunity"])
+    return snapshot_rows(spans, rules.calendar(run_date))
 
 
 def opportunity_snapshots(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, rules: SnapshotRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every opportunity on every reporting date, sorted by name and date."""
-    return take_snapshots(Warehouse(spark, data_dir), run_date, rules, in_order=True)
-
-
-def snapshot_refresh(
-    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = FIRST_AND_LAST_RUN, target: str | None = None
-) -> DataFrame:
-    """The stored snapshot table after a series of refreshes."""
-    table = snapshot_table(spark, target or new_folder(spark, "snapshots"))
-    for tables, run_at in Warehouse(spark, data_dir).replay(run_times):
-        refresh_snapshots(tables, table, run_at)
-    return table.read()
+    """Every opportunity as it was on every reporting date, rebuilt from the change log."""
+    return take_snapshots(Warehouse(spark, data_dir), run_date, rules)

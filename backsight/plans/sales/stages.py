@@ -143,7 +143,8 @@ def approx_stage_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimates of the typical and the long time that deals spend in each stage, per deal type."""
     tables = Warehouse(spark, data_dir)
     finished = find_stays(tables["field_history"]).rows.where("left_at IS NOT NULL")
-    stays = with_deal_type(finished, tables["opportunity"]).withColumn("seconds", seconds_apart("entered_at", "left_at"))
+    length = seconds_apart("entered_at", "left_at")
+    stays = with_deal_type(finished, tables["opportunity"]).withColumn("seconds", length)
     return approximate_quantiles(stays, ["deal_type", "stage"], "seconds", STAY_QUANTILES, F.count("*").alias("stays"))
 
 

@@ -15,7 +15,7 @@ from backsight.functions.columns import differs, first_label
 from backsight.functions.dates import day_of
 from backsight.operators.calendars import ReportingCalendar
 from backsight.operators.joins import spread, union_all
-from backsight.operators.spans import overlay
+from backsight.operators.spans import differing_spans
 from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, TrackedField, with_owner
 from backsight.plans.sales.snapshots import DEFAULT_RULES, VALUE_COLUMNS, covering_intervals, snapshot_spans
 from backsight.sources.scratch import new_folder
@@ -93,16 +93,10 @@ def end_of_day_spans(tables: Tables, calendar: ReportingCalendar) -> DataFrame:
 
 def compare_spans(original: DataFrame, corrected: DataFrame) -> DataFrame:
     """The spans in which two sets of snapshot spans disagree, with the kind of `difference`."""
-    sides = {"original": original, "corrected": corrected}
-    both = union_all(
-        spans.select("opportunity_id", "start", "stop", F.struct(*VALUE_COLUMNS).alias(side))
-        for side, spans in sides.items()
-    )
-    difference = first_label(missing=F.isnull("original"), extra=F.isnull("corrected")).otherwise("values")
-    names = [F.when(differs(f"original.{name}", f"corrected.{name}"), name) for name in sorted(VALUE_COLUMNS)]
+    difference = first_label(missing=F.isnull("before"), extra=F.isnull("after")).otherwise("values")
+    names = [F.when(differs(f"before.{name}", f"after.{name}"), name) for name in sorted(VALUE_COLUMNS)]
     return (
-        overlay(both, "opportunity_id", list(sides))
-        .where(differs("original", "corrected"))
+        differing_spans(original, corrected, "opportunity_id", VALUE_COLUMNS)
         .withColumn("difference", difference)
         .withColumn("differing_columns", F.when(F.col("difference") == "values", F.concat_ws(",", *names)))
     )

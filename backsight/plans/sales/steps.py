@@ -32,7 +32,8 @@ def raw_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def changes_per_day(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every day that the snapshots span, with its number of changes. A run of zeros means a feed stopped."""
     calendar = DEFAULT_RULES.calendar(run_date)
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(calendar.first), F.lit(calendar.last))).alias("scaffold_date"))
+    every_day = F.explode(F.sequence(F.lit(calendar.first), F.lit(calendar.last))).alias("scaffold_date")
+    days = spark.range(1).select(every_day).where(F.col("scaffold_date").between(calendar.first, calendar.last))
     counts = raw_change_log(spark, data_dir).groupBy(day_of("createddate").alias("scaffold_date")).count()
     return days.join(counts, "scaffold_date", "left").select("scaffold_date", F.zeroifnull("count").alias("changes"))
 
@@ -61,9 +62,8 @@ def change_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def changes_by_calendar_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes per year, day of the month and weekday (0 is Sunday), for choosing reporting dates."""
     day = day_of("createddate")
-    return raw_change_log(spark, data_dir).groupBy(
-        F.year(day).alias("change_year"), F.dayofmonth(day).alias("day_of_month"), (F.dayofweek(day) - 1).alias("weekday")
-    ).agg(F.count("*").alias("changes"))
+    parts = {"change_year": F.year(day), "day_of_month": F.dayofmonth(day), "weekday": F.dayofweek(day) - 1}
+    return raw_change_log(spark, data_dir).withColumns(parts).groupBy(*parts).agg(F.count("*").alias("changes"))
 
 
 def unset_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def typed_new_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a date or money field, with the value that its text is read as."""
     fields = [CLOSE_DATE, *MONEY_FIELDS]
     changes = raw_change_log(spark, data_dir).where(F.col("field").isin([field.name for field in fields]))
-    return changes.select("id", "field", "new_value", *(field.typed("new_value").alias(field.column) for field in fields))
+    values = [field.typed("new_value").alias(field.column) for field in fields]
+    return changes.select("id", "field", "new_value", *values)
 
 
 def neighbouring_change_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,8 @@ def opportunity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's values of the tracked fields, under the names they have in the snapshots."""
     profiles = snapshots.opportunity_profiles(Warehouse(spark, data_dir))
-    return profiles.select("opportunity_id", *(F.col(field.current_column).alias(field.column) for field in TRACKED_FIELDS))
+    values = [F.col(field.current_column).alias(field.column) for field in TRACKED_FIELDS]
+    return profiles.select("opportunity_id", *values)
 
 
 def opportunity_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ that floods the log is thus spread over its days, and later steps see a bounded
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backsight.clock import DEFAULT_RUN_DATE
-from backsight.functions.columns import any_of, holds
+from backsight.functions.columns import any_of, differs, holds
 from backsight.functions.dates import day_of, instant, midnight
 from backsight.operators.ordered import OrderedGroups
 from backsight.plans.sales.fields import LOG_ORDER, OWNER, TRACKED_FIELDS, TrackedField
@@ -39,7 +39,8 @@ def mark_changes(log: DataFrame) -> DataFrame:
     changes = log.select("id", "opportunity_id", "field", "createddate", "old_value", "new_value")
     times = {f"{side}_time": ("createddate", offset) for side, offset in TIE_NEIGHBOURS.items()}
     starts = {f"{side}_start": ("old_value", offset) for side, offset in TIE_NEIGHBOURS.items()}
-    superseded = holds(any_of(F.expr(f"{side}_time = createddate AND {side}_start = new_value") for side in TIE_NEIGHBOURS))
+    continued_by = [F.expr(f"{side}_time = createddate AND {side}_start = new_value") for side in TIE_NEIGHBOURS]
+    superseded = holds(any_of(continued_by))
     compared = (
         OrderedGroups.of(changes.withColumn("day", day_of("createddate")), FIELD_DAY, LOG_ORDER)
         .shift(**times, **starts)
@@ -82,18 +83,14 @@ def field_versions(log: DataFrame, opportunities: DataFrame) -> DataFrame:
         .join(created, "opportunity_id", "left")
         .withColumn("first", first_change.over(Window.partitionBy("opportunity_id", "field")))
     )
-
-    def version(valid_from: Column, new_value: str, old_value: Column) -> Column:
-        return F.struct(valid_from.alias("valid_from"), F.col(new_value).alias("new_value"), old_value.alias("old_value"))
-
-    starting = version(F.col("created"), "first.old_value", F.lit(None).cast("string"))
+    starting = F.expr("struct(created AS valid_from, first.old_value AS new_value, string(NULL) AS old_value)")
     changed_from = F.when(F.col("wins_tie"), F.col("createddate")).otherwise(midnight(day_of("createddate")))
-    changed = version(changed_from, "new_value", F.col("old_value"))
+    changed = F.struct(changed_from.alias("valid_from"), "new_value", "old_value")
+    is_news = F.isnull("first") | differs(changed, starting)
     origins = F.array(
         F.when(F.expr("id = first.id"), STARTING_VALUE),
-        F.when(F.isnotnull("first") & changed.eqNullSafe(starting), None)
-        .when(F.col("last_untied"), LAST_OF_DAY)
-        .when(F.col("wins_tie"), TIE_WINNER),
+        F.when(F.col("last_untied") & is_news, LAST_OF_DAY),
+        F.when(F.col("wins_tie") & is_news, TIE_WINNER),
     )
     return (
         changes.withColumn("origin", F.explode(origins))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from backsight.clock import Months, month_start
 from backsight.functions.columns import any_of, row_total, sums
 from backsight.functions.dates import month_of, within
-from backsight.operators.joins import union_all
+from backsight.operators.joins import splittable, union_all
 from backsight.operators.series import fill_months
 from backsight.plans.shopfloor.hierarchy import account_sites, at_known_sites
-from backsight.sources.warehouse import Tables
+from backsight.sources.warehouse import Tables, require
 
 FIRST_MONTH = date(2020, 1, 1)
 
@@ -54,6 +54,7 @@ RECORD_IDS = {
     "stock_transfers": "transfer_id",
 }
 ACTIVITY_TABLES = (*RECORD_IDS, "pallet_lines")
+SITE_SOURCES = ("org_units", *ACTIVITY_TABLES)
 
 
 def reported_months(run_date: date, months_ahead: int = 1) -> Months:
@@ -73,7 +74,7 @@ def produced_ids(lines: DataFrame) -> DataFrame:
 
 def only_produced(pallets: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows of pallets that have a production line, whatever that line's site or time."""
-    return pallets.join(produced_ids(lines), "pallet_id", "left_semi")
+    return pallets.join(splittable(produced_ids(lines)), "pallet_id", "left_semi")
 
 
 def counted_rows(
@@ -110,6 +111,7 @@ def count_by_month(
 
 def site_activity(tables: Tables, months: Months) -> DataFrame:
     """The measures and their sum, `activity`, for each month in which a known site was active."""
+    require(tables, SITE_SOURCES)
     counts = at_known_sites(count_by_month(tables, months.first, months.end), tables["org_units"])
     return counts.withColumn("activity", row_total(MEASURE_NAMES))
 

@@ -12,9 +12,9 @@ from backsight.operators.calendars import each_month
 from backsight.operators.merging import newest
 from backsight.operators.ordered import OrderedGroups
 from backsight.operators.series import by_month, fill_months, rolling_sum
-from backsight.plans.shopfloor.activity import MEASURE_NAMES, count_by_month
+from backsight.plans.shopfloor.activity import MEASURE_NAMES, SITE_SOURCES, count_by_month
 from backsight.plans.shopfloor.hierarchy import flatten_hierarchy
-from backsight.sources.warehouse import Tables
+from backsight.sources.warehouse import Tables, require
 
 SITE_KEY = ("site_id", "month_start")
 ACCOUNT_KEY = ("crm_account_id", "month_start")
@@ -44,6 +44,7 @@ ROLLING_SCHEMA = f"""
 
 def site_metrics(tables: Tables, months: Months) -> DataFrame:
     """Every site in every month, with its place in the hierarchy and six zero-filled counts."""
+    require(tables, SITE_SOURCES)
     counts = count_by_month(tables, months.first, months.end)
     sparse = flatten_hierarchy(tables["org_units"]).join(counts, "site_id", "left")
     return fill_months(sparse, ["site_id"], months, MEASURE_NAMES)

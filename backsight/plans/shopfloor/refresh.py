@@ -21,14 +21,13 @@ from backsight.operators.calendars import each_month
 from backsight.operators.joins import union_all
 from backsight.operators.merging import merged, new_or_current, newest, stamped
 from backsight.plans.shopfloor import metrics
-from backsight.plans.shopfloor.activity import ACTIVITY_TABLES, MEASURE_NAMES, reported_months
+from backsight.plans.shopfloor.activity import MEASURE_NAMES, SITE_SOURCES, reported_months
 from backsight.plans.shopfloor.hierarchy import site_ids
 from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, GROWTH_SCHEMA, ROLLING_SCHEMA, SITE_KEY, SITE_SCHEMA
 from backsight.sources.scratch import new_folder
 from backsight.sources.stored import StoredTable
 from backsight.sources.warehouse import Tables, Warehouse, require
 
-SITE_SOURCES = ("org_units", *ACTIVITY_TABLES)
 GROWTH_SOURCES = (*SITE_SOURCES, "crm_mapping")
 
 
@@ -135,7 +134,9 @@ GROWTH_STAGES = (*SITE_STAGE, refresh_account_growth)
 ALL_STAGES = (*GROWTH_STAGES, refresh_rolling_yoy)
 
 
-def refresh_metrics(tables: Tables, store: MetricsStore, run_at: datetime, stages: Sequence[Stage] = ALL_STAGES) -> None:
+def refresh_metrics(
+    tables: Tables, store: MetricsStore, run_at: datetime, stages: Sequence[Stage] = ALL_STAGES
+) -> None:
     """Check the sources, then refresh the tables in order. A failed stage stops the later ones."""
     require(tables, GROWTH_SOURCES if refresh_account_growth in stages else SITE_SOURCES)
     for refresh in stages:

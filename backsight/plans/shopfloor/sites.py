@@ -29,7 +29,9 @@ BASELINE_MONTHS = 12
 def roll_up_hierarchy(site_rows: DataFrame) -> DataFrame:
     """Monthly site rows added up per account, per company and overall. Orphans stay at every level."""
     accounts = site_rows.groupBy("month_start", "company_id", "account_id").agg(
-        F.count("*").alias("sites"), F.count_if(row_total(MEASURE_NAMES) > 0).alias("active_sites"), *sums(MEASURE_NAMES)
+        F.count("*").alias("sites"),
+        F.count_if(row_total(MEASURE_NAMES) > 0).alias("active_sites"),
+        *sums(MEASURE_NAMES),
     )
     levels = [["month_start", "company_id", "account_id"], ["month_start", "company_id"], ["month_start"]]
     level = first_label(all=F.grouping("company_id") == 1, company=F.grouping("account_id") == 1).otherwise("account")

@@ -18,7 +18,14 @@ from backsight.operators.joins import union_all
 from backsight.operators.merging import stamped, unmatched
 from backsight.plans.quality.loads import all_records
 from backsight.plans.shopfloor import activity, metrics, refresh
-from backsight.plans.shopfloor.activity import FIRST_MONTH, MEASURE_NAMES, Measure, closed_months, reported_months
+from backsight.plans.shopfloor.activity import (
+    ACTIVITY_TABLES,
+    FIRST_MONTH,
+    MEASURE_NAMES,
+    Measure,
+    closed_months,
+    reported_months,
+)
 from backsight.plans.shopfloor.hierarchy import flatten_hierarchy
 from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY, TOTALS
 from backsight.plans.shopfloor.pallets import pallet_placements, with_line_counts
@@ -45,8 +52,8 @@ def record_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records loaded after their month's last day, which a frozen month never gets to see."""
     last_day = F.date_add(F.add_months(month_of("created_at"), 1), -1)
-    days_late = F.datediff(day_of("loaded_at"), last_day)
-    return activity_records(spark, data_dir).withColumns({"last_day": last_day, "days_late": days_late}).where("days_late > 0")
+    records = activity_records(spark, data_dir).withColumn("last_day", last_day)
+    return records.withColumn("days_late", F.datediff(day_of("loaded_at"), "last_day")).where("days_late > 0")
 
 
 def future_activity(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -116,9 +123,9 @@ def staged_counts(spark: SparkSession, data_dir: str, view: str = "site_month_co
 def active_sites_per_month(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every reported month, with the number of sites that had any activity in it."""
     months = reported_months(run_date)
-    active = activity.site_activity(Warehouse(spark, data_dir), months).groupBy("month_start").count()
-    calendar = spark.range(1).select(each_month(months))
-    return calendar.join(active, "month_start", "left").select("month_start", F.zeroifnull("count").alias("active_sites"))
+    active = activity.site_activity(Warehouse(spark, data_dir), months)
+    counts = active.groupBy("month_start").agg(F.count("*").alias("active_sites"))
+    return spark.range(1).select(each_month(months)).join(counts, "month_start", "left").fillna(0)
 
 
 def site_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +145,8 @@ def zero_filled_counts(spark: SparkSession, data_dir: str, run_date: date = DEFA
 
 def mapped_site_months(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each site month once per mapping row of the site, or once with a null account."""
-    return zero_filled_counts(spark, data_dir, run_date).join(Warehouse(spark, data_dir)["crm_mapping"], "site_id", "left")
+    mapping = Warehouse(spark, data_dir)["crm_mapping"]
+    return zero_filled_counts(spark, data_dir, run_date).join(mapping, "site_id", "left")
 
 
 def site_month_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -186,7 +194,9 @@ def feed_freshness(spark: SparkSession, data_dir: str, run_at: datetime = DEFAUL
     return _freshness(Warehouse(spark, data_dir), run_at)
 
 
-def feed_freshness_log(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES) -> DataFrame:
+def feed_freshness_log(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES
+) -> DataFrame:
     """An audit table to which every run appends what it saw of each activity table."""
     log = StoredTable(spark, new_folder(spark, "feed-freshness"), FRESHNESS_SCHEMA)
     for tables, run_at in Warehouse(spark, data_dir).replay(run_times):
@@ -194,21 +204,27 @@ def feed_freshness_log(spark: SparkSession, data_dir: str, run_times: Sequence[d
     return log.read()
 
 
-def pending_site_rows(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES) -> DataFrame:
+def pending_site_rows(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES
+) -> DataFrame:
     """A dry run: the rows that the last run would append to the site table."""
     tables = Warehouse(spark, data_dir)
     store = _before_last_stage(tables, run_times, refresh.SITE_STAGE)
     return store.site_metrics.conform(refresh.due_site_rows(tables, store, run_times[-1]))
 
 
-def pending_growth_rows(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES) -> DataFrame:
+def pending_growth_rows(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES
+) -> DataFrame:
     """A dry run: the rows that the last run would append to the growth table."""
     tables = Warehouse(spark, data_dir)
     store = _before_last_stage(tables, run_times, refresh.GROWTH_STAGES)
     return store.account_growth.conform(refresh.due_growth_rows(tables, store, run_times[-1]))
 
 
-def pending_rolling_table(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES) -> DataFrame:
+def pending_rolling_table(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES
+) -> DataFrame:
     """A dry run: the rolling table as the last run's merge would leave it."""
     store = _before_last_stage(Warehouse(spark, data_dir), run_times, refresh.ALL_STAGES)
     return refresh.merged_rolling_rows(store, run_times[-1])
@@ -220,7 +236,9 @@ def never_recognised_keys(spark: SparkSession, data_dir: str, run_at: datetime =
     return unmatched(keys, keys, ACCOUNT_KEY)
 
 
-def newest_growth_versions(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES) -> DataFrame:
+def newest_growth_versions(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES
+) -> DataFrame:
     """The versions of the growth table's totals that the last run's rolling figures are built on."""
     return metrics.newest_closed_totals(refresh.account_growth_refresh(spark, data_dir, run_times), run_times[-1])
 
@@ -250,12 +268,8 @@ def _fresh_rolling(tables: Tables, months: Months) -> DataFrame:
 
 
 def _freshness(tables: Tables, run_at: datetime) -> DataFrame:
-    feeds = union_all(
-        tables[table].agg(
-            F.lit(table).alias("source_table"), F.count("*").alias("row_count"), F.max("loaded_at").alias("last_loaded_at")
-        )
-        for table in activity.ACTIVITY_TABLES
-    )
+    figures = [F.count("*").alias("row_count"), F.max("loaded_at").alias("last_loaded_at")]
+    feeds = union_all(tables[table].agg(F.lit(table).alias("source_table"), *figures) for table in ACTIVITY_TABLES)
     return stamped(feeds, run_at).withColumn("age_seconds", seconds_apart("last_loaded_at", "updated_at"))
 
 

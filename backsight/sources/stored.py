@@ -80,6 +80,10 @@ class StoredTable:
         older = [load for load in self._loads(finished_only=False) if live and load.number < live[-1].number]
         return [load.path for load in older if load not in live]
 
+    def read_load(self, label: str) -> DataFrame:
+        """The rows of the write with this label, even if it has since been superseded."""
+        return self.read_loads([load for load in self._loads() if load.label == label]).drop(LOAD)
+
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of some loads, with a `load` column that sorts in the order of writing."""
         schema = f"{self.schema}, {LOAD} string"
@@ -170,6 +174,11 @@ class KeyedTable:
         """Whether an upsert with this label has finished."""
         return self.storage.has_load(label)
 
+    def last_label(self) -> str | None:
+        """The label of the latest upsert, if there is one."""
+        loads = self.storage.live_loads()
+        return loads[-1].label if loads else None
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(DELETED)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Protocol
@@ -69,6 +70,9 @@ class Warehouse:
 
 
 def require(tables: Tables, names: Iterable[str]) -> None:
-    """Check the schemas of the named tables now, so that a job fails before its first write."""
-    for name in names:
-        check_schema(name, tables[name].schema)
+    """Check the schemas of the named tables now, so that a job fails before its first write.
+
+    Opening a table mostly waits for a file listing, so they are opened side by side.
+    """
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda name: check_schema(name, tables[name].schema), names))

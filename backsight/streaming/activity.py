@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backsight.functions.columns import sums
 from backsight.functions.dates import day_of, midnight, month_of, within
-from backsight.operators.joins import join_null_safe, union_all
+from backsight.operators.joins import join_null_safe, splittable, union_all
 from backsight.plans.shopfloor.activity import (
     FIRST_MONTH,
     MEASURES,
@@ -62,7 +62,8 @@ class PalletsProduced(StreamJob):
 
     def __init__(self, spark: SparkSession, static_tables: Tables, target: str):
         super().__init__(spark, static_tables, target)
-        self.seen = StoredTable(spark, f"{target}/seen", "pallet_id bigint, site_id bigint, month_start date, kind string")
+        halves = "pallet_id bigint, site_id bigint, month_start date, kind string"
+        self.seen = StoredTable(spark, f"{target}/seen", halves)
         self.counts = _site_month_table(spark, f"{target}/counts", f"{PALLETS.name} bigint")
 
     def transform(self, feeds: Tables) -> DataFrame:
@@ -75,7 +76,8 @@ class PalletsProduced(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         seen = self.seen.read()
         new = self.stage(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"))
-        halves = union_all([new.withColumn("is_new", F.lit(True)), seen.join(new.select("pallet_id").distinct(), "pallet_id")])
+        earlier = seen.join(splittable(new.select("pallet_id").distinct()), "pallet_id")
+        halves = union_all([new.withColumn("is_new", F.lit(True)), earlier])
         productions = halves.where("kind = 'production'").selectExpr("pallet_id", "is_new AS is_newly_produced")
         completed = halves.where("kind = 'pallet'").join(productions, "pallet_id").where("is_new OR is_newly_produced")
         counts = completed.groupBy(*SITE_KEY).agg(F.count("*").alias(PALLETS.name))
@@ -116,7 +118,10 @@ class MonthClose(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.late_receipts.append(batch.where("late"), label)
         single_rows = batch.selectExpr(
-            *SITE_KEY, "bigint(NOT late) AS frozen_count", "bigint(late) AS late_count", "IF(late, loaded_at, NULL) AS last_late_at"
+            *SITE_KEY,
+            "bigint(NOT late) AS frozen_count",
+            "bigint(late) AS late_count",
+            "IF(late, loaded_at, NULL) AS last_late_at",
         )
         accumulate(self.counts, single_rows, self._add_up, label)
 
@@ -125,7 +130,8 @@ class MonthClose(StreamJob):
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SITE_KEY).agg(*sums(["frozen_count", "late_count"]), F.max("last_late_at").alias("last_late_at"))
+        last_late_at = F.max("last_late_at").alias("last_late_at")
+        return rows.groupBy(*SITE_KEY).agg(*sums(["frozen_count", "late_count"]), last_late_at)
 
 
 class AccountTrailingWeek(StreamJob):
@@ -174,7 +180,8 @@ class ShipmentUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, static_tables: Tables, target: str):
         super().__init__(spark, static_tables, target)
-        self.shipments = KeyedTable(spark, f"{target}/shipments", f"{SCHEMAS['shipments']}, deliveries bigint", ["shipment_id"])
+        schema = f"{SCHEMAS['shipments']}, deliveries bigint"
+        self.shipments = KeyedTable(spark, f"{target}/shipments", schema, ["shipment_id"])
         self.quarantine = StoredTable(spark, f"{target}/quarantine", SCHEMAS["shipments"])
 
     def transform(self, feeds: Tables) -> DataFrame:
@@ -188,7 +195,8 @@ class ShipmentUpsert(StreamJob):
         return self.shipments.read()
 
     def _keep_latest(self, rows: DataFrame) -> DataFrame:
-        shipments = rows.groupBy("shipment_id").agg(F.max(F.struct(*self.precedence)).alias("winner"), *sums(["deliveries"]))
+        winner = F.max(F.struct(*self.precedence)).alias("winner")
+        shipments = rows.groupBy("shipment_id").agg(winner, F.sum("deliveries").alias("deliveries"))
         return shipments.select("shipment_id", "winner.*", "deliveries")
 
 

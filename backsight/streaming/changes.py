@@ -73,7 +73,12 @@ class FieldIntervals(StreamJob):
 
     def transform(self, feeds: Tables) -> DataFrame:
         return feeds["field_history"].selectExpr(
-            "opportunity_id", "field", "date(createddate) AS valid_from", "id AS change_id", "new_value", "createddate AS changed_at"
+            "opportunity_id",
+            "field",
+            "date(createddate) AS valid_from",
+            "id AS change_id",
+            "new_value",
+            "createddate AS changed_at",
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
@@ -81,7 +86,8 @@ class FieldIntervals(StreamJob):
         arrived = self.stage(self._last_of_each_day(batch))
         before = self.intervals.rows_matching(arrived, field)
         versions = self._last_of_each_day(union_all([before, arrived]).repartition(*field))
-        after = versions.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*field).orderBy("valid_from")))
+        timeline = Window.partitionBy(*field).orderBy("valid_from")
+        after = versions.withColumn("valid_to", F.lead("valid_from").over(timeline))
         self.intervals.upsert(changes_between(before, after, self.keys), label)
 
     def result(self) -> DataFrame:

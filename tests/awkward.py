@@ -8,7 +8,9 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-STAGES = ["Discovery", "Proposal", "proposal", "Proposal ", "Closed Won", "Closed Lost", "", "～", "\U0001f600", None]
+# These two sort one way by code point and the other way in UTF-16.
+WIDE_TEXTS = ["\uff5e", "\U0001f600"]
+STAGES = ["Discovery", "Proposal", "proposal", "Proposal ", "Closed Won", "Closed Lost", "", *WIDE_TEXTS, None]
 OWNERS = ["Ash", "Blair", "Zoë", "Zoë", None]
 DATE_TEXTS = [
     *("2023-01-15", "2023-03-31", "2023-04-01", "2023-06-30", "2024-02-29", "2024-03-31", "9999-12-31", "0001-01-01"),
@@ -93,9 +95,17 @@ def _sales(rng: random.Random) -> dict[str, list[dict]]:
             field, at = pick(list(FIELD_VALUES)), _moment(rng, SALES_DAYS)
             values = rng.sample(FIELD_VALUES[field], 3)
             for _ in range(pick([1, 1, 1, 2, 3, 7])):
-                change = {"field": field, "createddate": at, "old_value": pick(values), "new_value": pick(values)}
-                change_id = rng.randrange(-(2**62), 2**62)
-                changes.append({"id": change_id, "opportunity_id": 2**40 + n, **change, "loaded_at": _load_time(rng, at)})
+                changes.append(
+                    {
+                        "id": rng.randrange(-(2**62), 2**62),
+                        "opportunity_id": 2**40 + n,
+                        "field": field,
+                        "createddate": at,
+                        "old_value": pick(values),
+                        "new_value": pick(values),
+                        "loaded_at": _load_time(rng, at),
+                    }
+                )
     return {
         "opportunity": opportunities,
         "field_history": rng.sample(changes, len(changes)),
@@ -127,21 +137,20 @@ def _shop_floor(rng: random.Random) -> dict[str, list[dict]]:
             rows += [row | {name: pick(values) for name, values in choices.items()} for _ in range(pick([1, 1, 1, 3]))]
         return rows
 
+    names, parents, accounts = ["Plant", " Plant", None], [*range(1, 12), None], [1, 2, 3, 4, 99, None]
     statuses = ["completed", "completed", "completed", "Completed", "completed ", "", None]
+    line_kinds, directions = ["production", "receipt_item", "Production"], ["inbound", "outbound", "Inbound"]
     return {
         "org_units": [
-            {"unit_id": unit, "kind": kind, "name": pick(["Plant", " Plant", None]), "parent_id": pick([*range(1, 12), None])}
-            for unit, kind in kinds.items()
+            {"unit_id": unit, "kind": kinds[unit], "name": pick(names), "parent_id": pick(parents)} for unit in kinds
         ],
-        "crm_mapping": [{"site_id": pick([*site_ids, 24]), "crm_account_id": pick([1, 2, 3, 4, 99, None])} for _ in range(24)],
+        "crm_mapping": [{"site_id": pick([*site_ids, 24]), "crm_account_id": pick(accounts)} for _ in range(24)],
         "pallets": records("pallet_id", 400),
-        "pallet_lines": records(
-            "line_id", 400, kind=["production", "receipt_item", "Production"], pallet_id=[None, *[0] * 30, *range(350)]
-        ),
-        "shipments": records("shipment_id", 400, shipped=[True, True, False, None], notes=["", "～", "\U0001f600", None]),
+        "pallet_lines": records("line_id", 400, kind=line_kinds, pallet_id=[None, *[0] * 30, *range(350)]),
+        "shipments": records("shipment_id", 400, shipped=[True, True, False, None], notes=["", *WIDE_TEXTS, None]),
         "receipts": records("receipt_id", 300, status=statuses),
         "work_orders": records("work_order_id", 200),
         "stock_transfers": records(
-            "transfer_id", 400, direction=["inbound", "outbound", "Inbound"], transfer_status=statuses, status=[0, 1, 1, None]
+            "transfer_id", 400, direction=directions, transfer_status=statuses, status=[0, 1, 1, None]
         ),
     }

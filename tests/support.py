@@ -43,10 +43,15 @@ def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
 
 def defined(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition over the tables in a folder."""
+    return query_tables(definition(name), data_dir)
+
+
+def query_tables(sql: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
-        return pa.table(database.sql(definition(name)))
+        return pa.table(database.sql(sql))
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:

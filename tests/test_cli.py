@@ -4,7 +4,7 @@ import shutil
 
 from backsight.catalog import reports
 from backsight.cli import main
-from backsight.plans.sales.snapshots import snapshot_table
+from backsight.plans.sales.snapshot_table import SnapshotTable
 from backsight.plans.shopfloor.maintenance import restated_table
 from backsight.plans.shopfloor.refresh import MetricsStore
 from backsight.streaming.activity import MonthClose
@@ -39,7 +39,7 @@ def test_site_metrics_are_restated(spark, awkward_dir, tmp_path):
 
 def test_snapshots_are_refreshed(spark, awkward_dir, tmp_path):
     main(["refresh-snapshots", "--data", awkward_dir, "--target", str(tmp_path), *RUN_AT])
-    stored = snapshot_table(spark, str(tmp_path)).read()
+    stored = SnapshotTable(spark, str(tmp_path)).read()
     assert_same_rows(stored.drop("updated_at"), defined("opportunity_snapshots", awkward_dir))
 
 

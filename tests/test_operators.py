@@ -32,10 +32,10 @@ def window_steps(groups):
 
 @pytest.mark.parametrize("slice_rows", [1, 40])
 def test_slices_give_the_same_result_as_whole_groups(spark, slice_rows):
-    rng = random.Random(slice_rows)
+    pick = random.Random(slice_rows).choice
     rows = spark.createDataFrame(
         [
-            (rng.choice(["hot", "hot", None, f"cold {n % 90}"]), rng.choice([None, 1, 2]), n, rng.choice([None, 1, 2, n]))
+            (pick(["hot", "hot", None, f"cold {n % 90}"]), pick([None, 1, 2]), n, pick([None, 1, 2, n]))
             for n in range(600)
         ],
         "key string, time int, id int, value int",
@@ -83,7 +83,8 @@ def test_overlay_equals_grouping_every_position(spark):
 
 def test_months_are_filled_before_between_and_after_the_known_ones(spark):
     sparse = spark.createDataFrame(
-        [("a", date(2023, 12, 1), 5), ("a", date(2024, 2, 1), 7), (None, None, None)], "key string, month_start date, n int"
+        [("a", date(2023, 12, 1), 5), ("a", date(2024, 2, 1), 7), (None, None, None)],
+        "key string, month_start date, n int",
     )
     filled = rows_of(fill_months(sparse, ["key"], Months(date(2023, 11, 1), date(2024, 3, 1)), ["n"]))
     assert [month.month for _, month, _ in filled] == [11, 12, 1, 2, 3] * 2

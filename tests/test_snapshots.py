@@ -6,14 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from backsight.plans.sales.snapshots import (
-    DEFAULT_RULES,
-    SnapshotRules,
-    opportunity_snapshots,
-    refresh_snapshots,
-    snapshot_table,
-)
+from backsight.plans.sales.snapshot_table import SnapshotTable
+from backsight.plans.sales.snapshots import DEFAULT_RULES, SnapshotRules, opportunity_snapshots
 from backsight.plans.sales.states import opportunity_end_of_day
+from backsight.sources.stored import KeyedTable
 from backsight.sources.warehouse import Warehouse
 from tests.support import rows_of, write_tables
 
@@ -124,18 +120,44 @@ def test_rows_are_sorted_by_name_with_nulls_last_and_then_by_date(spark, awkward
 
 
 def test_refresh_writes_only_what_changed(spark, data_dir, snapshots, tmp_path):
-    tables, table = Warehouse(spark, data_dir), snapshot_table(spark, str(tmp_path))
+    tables, table = Warehouse(spark, data_dir), SnapshotTable(spark, str(tmp_path))
     first, second, third = datetime(2023, 1, 8, 12), datetime(2023, 1, 22, 12), datetime(2023, 1, 22, 13)
-    refresh_snapshots(tables.as_of(first), table, first)
+    table.refresh(tables.as_of(first), first)
     assert by_day(table.read().collect(), "chain", "main_stage") == {2: "Today", 9: "Today"}
 
     for run_at in (second, second, third):
-        refresh_snapshots(tables, table, run_at)
+        table.refresh(tables, run_at)
     stored = table.read().collect()
     assert {row[:-1] for row in stored} == set(map(tuple, snapshots))
     assert by_day(stored, "no history", "updated_at") == {2: first, 9: first, 15: second, 16: second, 23: second}
     assert set(by_day(stored, "cleared", "updated_at").values()) == {second}
 
-    loads = table.storage.live_loads()
-    assert len(loads) == 3
-    assert rows_of(table.storage.read_loads(loads[-1:])) == []
+    storage = table.rows.storage
+    assert len(storage.live_loads()) == 3
+    assert rows_of(storage.read_load(table.rows.last_label())) == []
+
+
+def test_refresh_catches_up_on_a_run_that_stopped_and_was_never_resumed(
+    spark, data_dir, snapshots, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise ConnectionError
+
+    tables, table = Warehouse(spark, data_dir), SnapshotTable(spark, str(tmp_path))
+    table.refresh(tables.as_of(datetime(2023, 1, 8)), datetime(2023, 1, 8))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        table.refresh(tables, datetime(2023, 1, 16))
+    table.refresh(tables, datetime(2023, 1, 22))
+    assert {row[:-1] for row in table.read().collect()} == set(map(tuple, snapshots))
+
+
+@pytest.mark.parametrize(
+    ("earlier_rules", "earlier_run"),
+    [(SnapshotRules(weekday=SUNDAY), datetime(2023, 1, 20)), (DEFAULT_RULES, datetime(2023, 2, 20))],
+)
+def test_refresh_removes_dates_that_left_the_calendar(spark, data_dir, snapshots, tmp_path, earlier_rules, earlier_run):
+    tables, table = Warehouse(spark, data_dir), SnapshotTable(spark, str(tmp_path))
+    SnapshotTable(spark, str(tmp_path), earlier_rules).refresh(tables, earlier_run)
+    table.refresh(tables, datetime(2023, 1, 22))
+    assert {row[:-1] for row in table.read().collect()} == set(map(tuple, snapshots))

@@ -113,7 +113,8 @@ def test_upserts_insert_replace_and_delete(spark, tmp_path, max_change_loads, li
 
 def test_matching_rows_are_looked_up_in_their_own_partitions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id int, day date", ["id", "day"], "day")
-    table.upsert(values(spark, "(1, DATE '2024-01-01'), (1, DATE '2024-01-02'), (2, DATE '2024-01-02')", "id, day"), "all")
+    stored = "(1, DATE '2024-01-01'), (1, DATE '2024-01-02'), (2, DATE '2024-01-02')"
+    table.upsert(values(spark, stored, "id, day"), "all")
     found = table.rows_matching(values(spark, "(1, DATE '2024-01-02')", "id, day"))
     assert rows_of(found) == [(1, date(2024, 1, 2))]
     assert "= 2024-01-02)" in physical_plan(found).split("PartitionFilters")[1].split("]")[0]

@@ -49,7 +49,9 @@ def test_chances_equal_following_the_logged_moves(spark, awkward_dir):
         if row["field"] == "StageName" and row["opportunity_id"] in deal_types
     }
     weights = Counter(
-        ((deal_types[deal], old), new) for deal, old, new in changes if old not in (None, new, WON, LOST) and new is not None
+        ((deal_types[deal], old), new)
+        for deal, old, new in changes
+        if old not in (None, new, WON, LOST) and new is not None
     )
     out_weights = Counter(state for state, _ in weights.elements())
 
