@@ -20,8 +20,8 @@ from backsight.sources.scratch import stage
 SLICE_ROWS_SETTING = "spark.backsight.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# Slices grow rather than exceed this number, which bounds everything that is broadcast here.
-MAX_SLICES = 32_768
+# Slices grow rather than take more cuts than this, which bounds everything that is broadcast here.
+MAX_CUTS = 65_536
 _PROBES_PER_SLICE = 16
 _SLICE = "_slice"
 
@@ -157,13 +157,15 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     if total is None:
         return None
 
-    growth = max(1.0, total / per_slice / MAX_SLICES)
+    # Aim well below the limit on cuts. Were it ever reached, some slices would just be larger.
+    growth = max(1.0, 2 * total / per_slice / MAX_CUTS)
     group = Window.partitionBy(*keys)
     cuts = (
         positions.sample(per_slice / slice_rows / growth, seed=0)
         .withColumn("_rank", F.row_number().over(group.orderBy("_position")))
         .withColumn("_probes", F.count("*").over(group))
         .where((F.col("_probes") >= 2 * per_slice) & (F.col("_rank") % per_slice == 0))
+        .limit(MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )

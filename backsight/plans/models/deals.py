@@ -1,20 +1,20 @@
 """Whether a deal will be won, and how long it will take.
 
-Both models are linear over hashed features, so their size is fixed and a category that was never
-seen simply has no effect. The creation date is left out: among deals that have already closed, the
-recent ones are the quick ones, and a model would mistake that for a trend.
+Both models are linear in the deal's size and its most common traits, so their size is bounded and a
+category that was never seen simply has no effect. The creation date is left out: among deals that
+have already closed, the recent ones are the quick ones, and a model would mistake that for a trend.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backsight.functions.columns import first_label, holds
-from backsight.plans.models.fitting import fit_and_score
+from backsight.plans.models.fitting import fit_and_score, linear_model
 from backsight.plans.sales.fields import WON, is_closed, with_function_type, with_owner
 from backsight.sources.scratch import new_folder, stage
 from backsight.sources.warehouse import Tables, Warehouse
@@ -31,40 +31,33 @@ CATEGORIES = (
     "opportunity_owner_role",
     "opportunity_owner_active",
 )
-FEATURE_SLOTS = 2**13
+MAX_TRAITS = 1000
 TYPICAL_DEAL_SIZE = 25_000
-# The penalty on weights is worth this many deals, so it mostly holds back rare categories.
-PRIOR_DEALS = 8
-LONGEST_DEAL_DAYS = 36_500
+LONGEST_DEAL_DAYS = 36_500.0
 
 
 def deal_features(tables: Tables) -> DataFrame:
-    """Every opportunity's stage and dates, and `features` that use neither."""
+    """Every opportunity's stage and dates, and the model inputs `traits` and `size`, which use neither."""
     deals = with_function_type(with_owner(tables["opportunity"], tables["crm_user"]), tables["crm_account"])
-    size = F.coalesce(*(F.when(F.col(name) > 0, F.col(name)) for name in ("amount", "forecast_acv")))
-    inputs = {
-        **{name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in CATEGORIES},
-        "size": F.coalesce(F.log(size.cast("double") / TYPICAL_DEAL_SIZE), F.lit(0.0)),
-        "has_size": size.isNotNull(),
+    value = F.coalesce(*(F.when(F.col(name) > 0, F.col(name)) for name in ("amount", "forecast_acv")))
+    categories = {
+        **{name: F.col(name) for name in CATEGORIES},
+        "has_value": value.isNotNull(),
         "is_customer": holds(F.col("existing_acv") > 0),
     }
-    prepared = deals.withColumns(inputs).select("opportunity_id", "stage", "created_date", "close_date", *inputs)
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS)
-    return hasher.transform(stage(prepared, "deal-features"))
+    traits = F.array(*(F.concat_ws("=", F.lit(name), category) for name, category in categories.items()))
+    size = F.zeroifnull(F.log(value.cast("double") / TYPICAL_DEAL_SIZE))
+    inputs = [traits.alias("traits"), size.alias("size")]
+    return stage(deals.select("opportunity_id", "stage", "created_date", "close_date", *inputs), "deal-features")
 
 
 def predict_wins(deals: DataFrame, test_from: date, model_path: str) -> DataFrame:
     """Score every deal with a logistic model of the deals that closed before `test_from`."""
     deals = deals.withColumn("won", F.when(is_closed("stage"), F.col("stage") == WON))
     deals = deals.withColumn("data_split", _split("won", test_from))
-    scored = fit_and_score(
-        lambda rows: LogisticRegression(regParam=PRIOR_DEALS / rows, standardization=False, family="binomial"),
-        deals.where("data_split = 'train'").select("features", F.col("won").cast("double").alias("label")),
-        deals,
-        model_path,
-        without_training=0.5,
-    )
-    return scored.select("opportunity_id", "data_split", "won", F.col("score").alias("win_probability"))
+    training = deals.where("data_split = 'train'").withColumn("label", F.col("won").cast("double"))
+    scored = fit_and_score(partial(_deal_model, "binomial"), training, deals, model_path, without_training=0.5)
+    return scored.select("opportunity_id", "data_split", "won", F.col("prediction").alias("win_probability"))
 
 
 def predict_days(deals: DataFrame, test_from: date, model_path: str) -> DataFrame:
@@ -76,14 +69,9 @@ def predict_days(deals: DataFrame, test_from: date, model_path: str) -> DataFram
     days = F.datediff("close_date", "created_date")
     deals = deals.withColumn("actual_days", F.when(is_closed("stage") & (days >= 0), days))
     deals = deals.withColumn("data_split", _split("actual_days", test_from))
-    scored = fit_and_score(
-        lambda rows: LinearRegression(regParam=PRIOR_DEALS / rows, standardization=False),
-        deals.where("data_split = 'train'").select("features", F.log1p("actual_days").alias("label")),
-        deals,
-        model_path,
-        without_training=0.0,
-    )
-    predicted = F.least(F.greatest(F.expm1("score"), F.lit(0.0)), F.lit(float(LONGEST_DEAL_DAYS)))
+    training = deals.where("data_split = 'train'").withColumn("label", F.log1p("actual_days"))
+    scored = fit_and_score(partial(_deal_model, "gaussian"), training, deals, model_path, without_training=0.0)
+    predicted = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_DEAL_DAYS))
     return scored.select("opportunity_id", "data_split", "actual_days", predicted.alias("predicted_days"))
 
 
@@ -103,6 +91,12 @@ def days_to_close_model(
     return predict_days(deals, test_from, model_path or new_folder(spark, "days-model"))
 
 
+def _deal_model(family: str, row_count: int) -> Pipeline:
+    indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=MAX_TRAITS)
+    features = VectorAssembler(inputCols=["indicators", "size"], outputCol="features")
+    return Pipeline(stages=[indicators, features, linear_model(family, row_count)])
+
+
 def _split(outcome: str, test_from: date) -> Column:
     known = F.isnotnull(outcome)
     return first_label(

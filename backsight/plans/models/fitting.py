@@ -3,10 +3,22 @@
 from collections.abc import Callable
 
 from pyspark.ml import Estimator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The penalty on a linear model's weights is worth this many rows, so it mostly holds back rare features.
+PRIOR_ROWS = 30
+
+
+def linear_model(family: str, row_count: int) -> Estimator:
+    """A ridge-penalised linear model: "binomial" predicts a probability, "gaussian" a number.
+
+    It is fitted by Newton steps, which take a handful of passes over the data and converge so far
+    that the result doesn't depend on how the rows are partitioned.
+    """
+    return GeneralizedLinearRegression(family=family, regParam=PRIOR_ROWS / row_count)
+
 
 def fit_and_score(
     estimator_for: Callable[[int], Estimator],
@@ -15,17 +27,14 @@ def fit_and_score(
     model_path: str,
     without_training: float,
 ) -> DataFrame:
-    """Fit on `training`, save the model at the unused `model_path`, and add its `score` to `scoring`.
+    """Fit on `training`, save the model at the unused `model_path`, and add its `prediction` to `scoring`.
 
-    `estimator_for` gets the number of training rows. The score is a classifier's probability of
-    the label 1, or any other model's prediction. With nothing to learn from, no model is saved
-    and every row scores `without_training`.
+    `estimator_for` gets the number of training rows. With nothing to learn from, no model is saved
+    and the prediction is `without_training`.
     """
     row_count = training.count()
     if row_count == 0:
-        return scoring.withColumn("score", F.lit(without_training))
+        return scoring.withColumn("prediction", F.lit(without_training))
     fitted = estimator_for(row_count).fit(training)
     fitted.save(model_path)
-    stored = type(fitted).load(model_path)
-    score = vector_to_array(F.col("probability"))[1] if stored.hasParam("probabilityCol") else F.col("prediction")
-    return stored.transform(scoring).withColumn("score", score)
+    return type(fitted).load(model_path).transform(scoring)

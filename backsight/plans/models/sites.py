@@ -1,8 +1,8 @@
 """Which sites are about to go silent, and what kinds of site there are."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from backsight.functions.columns import sums
 from backsight.functions.ratios import ratio
 from backsight.operators.joins import spread
 from backsight.operators.series import by_month, fill_months, rolling_sum
-from backsight.plans.models.fitting import fit_and_score
+from backsight.plans.models.fitting import fit_and_score, linear_model
 from backsight.plans.models.seasons import seasonal_index
 from backsight.plans.shopfloor.activity import MEASURE_NAMES, closed_months, site_activity
 from backsight.plans.shopfloor.metrics import SITE_KEY
@@ -63,13 +63,13 @@ def predict_churn(active: DataFrame, months: Months, model_path: str) -> DataFra
     examples = stage(examples, "churn-examples")
     settled = examples.where(F.col("month_start") <= month_start(known.last, -CHURN_MONTHS))
     scored = fit_and_score(
-        lambda rows: LogisticRegression(regParam=1 / rows, family="binomial", tol=1e-5),
+        partial(linear_model, "binomial"),
         settled.select("features", F.col("churned").cast("double").alias("label")),
         examples.where(F.col("month_start") == known.last),
         model_path,
         without_training=0.5,
     )
-    return scored.select("site_id", "recent_activity", "churned", F.col("score").alias("churn_probability"))
+    return scored.select("site_id", "recent_activity", "churned", F.col("prediction").alias("churn_probability"))
 
 
 def segment_sites(active: DataFrame, segments: int, min_activity: int, model_path: str) -> DataFrame:
@@ -91,7 +91,7 @@ def segment_sites(active: DataFrame, segments: int, min_activity: int, model_pat
         model_path,
         without_training=0,
     )
-    return scored.select(*mixes.columns, F.col("score").alias("segment"))
+    return scored.select(*mixes.columns, F.col("prediction").alias("segment"))
 
 
 def site_churn_model(

@@ -18,12 +18,13 @@ from backsight.plans.shopfloor.activity import (
     PALLETS,
     RECORD_IDS,
     SHIPMENTS,
+    SITE_SOURCES,
     counted_rows,
     produced_ids,
     reported_months,
 )
 from backsight.plans.shopfloor.hierarchy import site_ids, with_site_known
-from backsight.sources.warehouse import Tables, Warehouse
+from backsight.sources.warehouse import Tables, Warehouse, require
 
 DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p98_seconds": 0.98}
 COUNTED_WITHOUT_ID = ("shipments", "receipts")
@@ -63,6 +64,7 @@ def missing_targets(tables: Tables, key: ForeignKey) -> DataFrame:
 
 def reconcile_activity(tables: Tables, months: Months) -> DataFrame:
     """The number of rows per table and outcome: counted, or the first reason for leaving them out."""
+    require(tables, SITE_SOURCES)
     tallies = union_all(_tally(tables, table).withColumn("source_table", F.lit(table)) for table in RECORD_IDS)
     reason = first_label(
         no_time=F.isnull("month_start"),
@@ -125,6 +127,7 @@ def audit_mapping(tables: Tables) -> DataFrame:
 
 def summarise_load_delays(tables: Tables) -> DataFrame:
     """Per activity table and month, how long its rows took to reach the warehouse."""
+    require(tables, ACTIVITY_TABLES)
     feeds = union_all(
         tables[table].select(F.lit(table).alias("source_table"), "created_at", "loaded_at") for table in ACTIVITY_TABLES
     )
@@ -144,6 +147,7 @@ def summarise_load_delays(tables: Tables) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id that the sources refer to but that doesn't exist. Reports drop or blank such rows silently."""
     tables = Warehouse(spark, data_dir)
+    require(tables, {table for key in FOREIGN_KEYS for table in (key.table, key.target)})
     return union_all(missing_targets(tables, key) for key in FOREIGN_KEYS)
 
 

@@ -12,7 +12,7 @@ from backsight.operators.calendars import ReportingCalendar
 from backsight.operators.chains import order_by_chain
 from backsight.operators.joins import join_null_safe, splittable
 from backsight.operators.ordered import OrderedGroups
-from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, with_owner
+from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, changes_of, with_owner
 from backsight.plans.sales.snapshots import DEFAULT_RULES
 from backsight.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def find_chain_breaks(log: DataFrame) -> DataFrame:
 def find_value_drift(log: DataFrame, opportunities: DataFrame, users: DataFrame) -> DataFrame:
     """The tracked fields whose last logged value, once typed, isn't the opportunity's current one."""
     last_changes = (
-        log.where(F.col("field").isin([field.name for field in TRACKED_FIELDS]))
+        changes_of(log)
         .groupBy("opportunity_id", "field")
         .agg(F.max(F.struct(*LOG_ORDER, "new_value")).alias("last"))
         .selectExpr("opportunity_id", "field", "last.id AS change_id", "last.new_value AS logged_value")

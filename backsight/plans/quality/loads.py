@@ -13,11 +13,11 @@ from backsight.operators.joins import union_all
 from backsight.operators.ordered import OrderedGroups
 from backsight.plans.sales.fields import CLOSE_DATE, MONEY_FIELDS
 from backsight.plans.shopfloor.activity import RECORD_IDS
-from backsight.plans.shopfloor.hierarchy import with_site_known
+from backsight.plans.shopfloor.hierarchy import site_ids
 from backsight.sources.schemas import SCHEMAS
-from backsight.sources.scratch import new_folder
+from backsight.sources.scratch import new_folder, stage
 from backsight.sources.stored import StoredTable
-from backsight.sources.warehouse import Tables, Warehouse
+from backsight.sources.warehouse import Tables, Warehouse, require
 
 TYPED_CHANGE_SCHEMA = """
     id bigint, opportunity_id bigint, field string, createddate timestamp_ntz,
@@ -72,6 +72,7 @@ def type_changes(log: DataFrame, opportunities: DataFrame) -> DataFrame:
 
 def all_records(tables: Tables) -> DataFrame:
     """Every row of the five record tables, whatever its status, in the ledger's columns."""
+    require(tables, RECORD_TYPES)
     return union_all(
         tables[table].selectExpr(
             f"{record_type} AS record_type", f"{RECORD_IDS[table]} AS record_id", "site_id", "created_at", "loaded_at"
@@ -85,15 +86,22 @@ def check_records(records: DataFrame, units: DataFrame) -> DataFrame:
     defect = first_label(
         no_id=F.isnull("record_id"),
         no_site=F.isnull("site_id"),
-        unknown_site=~F.col("site_known"),
+        unknown_site=F.col("site_unknown"),
         no_time=F.isnull("created_at"),
         future=F.col("created_at") > F.col("loaded_at"),
     )
+    # Unknown sites are usually few. Joining them rather than all sites spares the records a shuffle.
+    unknown = records.select("site_id").distinct().join(site_ids(units), "site_id", "left_anti")
+    unknown = stage(unknown, "unknown-sites").withColumn("site_unknown", F.lit(True))
     # The copy number only lets a flood of identical rows be cut up; it doesn't matter which one wins.
-    copies = with_site_known(records.withColumn("copy_no", F.monotonically_increasing_id()), units)
-    inspected = copies.withColumn("problem", defect)
-    precedence = ["loaded_at", "created_at", "site_id", "copy_no"]
-    deliveries = OrderedGroups.of(inspected.where("problem IS NULL"), ["record_type", "record_id"], precedence)
+    copies = records.withColumn("copy_no", F.monotonically_increasing_id())
+    inspected = copies.join(unknown, "site_id", "left").withColumn("problem", defect)
+    deliveries = OrderedGroups.of(
+        inspected.where("problem IS NULL"),
+        keys=["record_type", "record_id"],
+        order=["loaded_at", "created_at", "site_id", "copy_no"],
+        stand_in=copies.where("record_id IS NOT NULL"),
+    )
     repeat = first_label(repeat=F.isnotnull("next_copy"))
     sound = deliveries.shift(next_copy=("copy_no", 1)).rows.withColumn("problem", repeat)
     return union_all([sound, inspected.where("problem IS NOT NULL")]).select(*records.columns, "problem")

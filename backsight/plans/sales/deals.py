@@ -10,21 +10,22 @@ from backsight.functions.columns import holds, sums
 from backsight.functions.dates import day_of, quarter_of
 from backsight.functions.ratios import ratio
 from backsight.operators.ranking import with_median
-from backsight.plans.sales.fields import CLOSE_DATE, LOG_ORDER, OWNER, WON, is_closed, with_owner
+from backsight.plans.sales.fields import CLOSE_DATE, OWNER, WON, is_closed, with_owner
+from backsight.plans.sales.states import daily_changes
 from backsight.sources.warehouse import Warehouse
 
 
 def owners_at_close(log: DataFrame, opportunities: DataFrame, users: DataFrame) -> DataFrame:
     """The closed deals that have a close date, each with the `owner` it had at the end of that day."""
     closed = opportunities.where(is_closed("stage") & F.col("close_date").isNotNull())
-    by_close = day_of("createddate") <= F.col("close_date")
+    by_close = F.col("day") <= F.col("close_date")
     handovers = (
-        log.where(OWNER.is_changed)
+        daily_changes(log, [OWNER])
         .join(closed.select("opportunity_id", "close_date"), "opportunity_id")
         .groupBy("opportunity_id")
         .agg(
-            F.max(F.when(by_close, F.struct(*LOG_ORDER, F.col("new_value").alias("name")))).alias("latest"),
-            F.min(F.struct(*LOG_ORDER, F.col("old_value").alias("name"))).alias("earliest"),
+            F.max(F.when(by_close, F.struct("day", F.col("new_value").alias("name")))).alias("latest"),
+            F.min(F.struct("day", F.col("old_value").alias("name"))).alias("earliest"),
         )
     )
     logged = F.coalesce("latest", "earliest")

@@ -1,6 +1,6 @@
 """The opportunity fields whose history is tracked, and what their values mean."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +53,11 @@ TRACKED_FIELDS = (STAGE, OWNER, CLOSE_DATE, AMOUNT, FORECAST_ACV, TOTAL_ACV)
 MONEY_FIELDS = (AMOUNT, FORECAST_ACV, TOTAL_ACV)
 
 
+def changes_of(log: DataFrame, fields: Iterable[TrackedField] = TRACKED_FIELDS) -> DataFrame:
+    """The log rows of some fields."""
+    return log.where(F.col("field").isin([field.name for field in fields]))
+
+
 def is_closed(stage: ColumnOrName) -> Column:
     """Whether a stage is exactly won or lost. A null stage is open."""
     return holds(as_column(stage).isin(WON, LOST))

@@ -16,7 +16,7 @@ from backsight.functions.dates import day_of
 from backsight.operators.calendars import ReportingCalendar
 from backsight.operators.joins import spread, union_all
 from backsight.operators.spans import differing_spans
-from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, TrackedField, with_owner
+from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, TrackedField, changes_of, with_owner
 from backsight.plans.sales.snapshots import DEFAULT_RULES, VALUE_COLUMNS, covering_intervals, snapshot_spans
 from backsight.sources.scratch import new_folder
 from backsight.sources.stored import StoredTable
@@ -27,6 +27,19 @@ HISTORY_SCHEMA = """
     amount decimal(18,2), forecast_acv decimal(18,2), forecast_total_acv_backup decimal(18,2)"""
 
 
+def daily_changes(log: DataFrame, fields: Sequence[TrackedField]) -> DataFrame:
+    """Each field's net change per `day`: the first change's `old_value` and the last one's `new_value`.
+
+    This bounds the rows of an opportunity by the calendar, however many changes it has.
+    """
+    order = F.struct(*LOG_ORDER)
+    return (
+        changes_of(log, fields)
+        .groupBy("opportunity_id", "field", day_of("createddate").alias("day"))
+        .agg(F.min_by("old_value", order).alias("old_value"), F.max_by("new_value", order).alias("new_value"))
+    )
+
+
 def state_history(
     log: DataFrame, opportunities: DataFrame, fields: Sequence[TrackedField], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,17 +49,8 @@ def state_history(
     has the new value of its last change so far; before its first change, that change's old value;
     and without changes, today's value. The opportunity columns in `keep` are passed along.
     """
-    # Reducing to days first bounds the rows per opportunity, however many changes it has.
-    daily = (
-        log.where(F.col("field").isin([field.name for field in fields]))
-        .groupBy("opportunity_id", "field", day_of("createddate").alias("day"))
-        .agg(
-            F.min_by("old_value", F.struct(*LOG_ORDER)).alias("old_value"),
-            F.max_by("new_value", F.struct(*LOG_ORDER)).alias("new_value"),
-        )
-    )
     creations = opportunities.selectExpr("opportunity_id", "created_date AS day")
-    events = spread(union_all([daily, creations]), "opportunity_id")
+    events = spread(union_all([daily_changes(log, fields), creations]), "opportunity_id")
 
     timeline = Window.partitionBy("opportunity_id").orderBy("day")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)

@@ -16,7 +16,7 @@ from backsight.operators.joins import not_in, union_all
 from backsight.operators.ordered import OrderedGroups
 from backsight.operators.spans import overlay
 from backsight.plans.sales import snapshots, versions
-from backsight.plans.sales.fields import CLOSE_DATE, LOG_ORDER, LOST, MONEY_FIELDS, TRACKED_FIELDS, WON
+from backsight.plans.sales.fields import CLOSE_DATE, LOG_ORDER, LOST, MONEY_FIELDS, TRACKED_FIELDS, WON, changes_of
 from backsight.plans.sales.snapshots import DEFAULT_RULES, SNAPSHOT_COLUMNS, VALUE_COLUMNS
 from backsight.sources.warehouse import Warehouse
 
@@ -77,7 +77,7 @@ def unset_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_new_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a date or money field, with the value that its text is read as."""
     fields = [CLOSE_DATE, *MONEY_FIELDS]
-    changes = raw_change_log(spark, data_dir).where(F.col("field").isin([field.name for field in fields]))
+    changes = changes_of(raw_change_log(spark, data_dir), fields)
     values = [field.typed("new_value").alias(field.column) for field in fields]
     return changes.select("id", "field", "new_value", *values)
 

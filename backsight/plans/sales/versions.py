@@ -14,7 +14,7 @@ from backsight.clock import DEFAULT_RUN_DATE
 from backsight.functions.columns import any_of, differs, holds
 from backsight.functions.dates import day_of, instant, midnight
 from backsight.operators.ordered import OrderedGroups
-from backsight.plans.sales.fields import LOG_ORDER, OWNER, TRACKED_FIELDS, TrackedField
+from backsight.plans.sales.fields import LOG_ORDER, OWNER, TRACKED_FIELDS, TrackedField, changes_of
 from backsight.sources.scratch import stage
 from backsight.sources.warehouse import Warehouse
 
@@ -136,7 +136,7 @@ def with_history_flags(
 ) -> DataFrame:
     """Add each field's flag, true when the log has no row at all for that opportunity and field."""
     logged = (
-        log.where(F.col("field").isin([field.name for field in fields]))
+        changes_of(log, fields)
         .groupBy("opportunity_id")
         .agg(*(F.bool_and(~field.is_changed).alias(field.no_history_flag) for field in fields))
     )

@@ -96,7 +96,9 @@ def account_growth(site_rows: DataFrame, mapping: DataFrame, months: Months) ->
 def newest_closed_totals(growth_versions: DataFrame, run_date: date) -> DataFrame:
     """The newest stored totals of each account and month before the run's own."""
     closed = growth_versions.where(F.col("month_start") < month_start(run_date))
-    return newest(closed.repartition("crm_account_id"), ACCOUNT_KEY, ["updated_at"]).select(*ACCOUNT_KEY, *TOTALS)
+    # Partitioning by account alone lets the rolling windows share this shuffle.
+    latest = newest(closed.repartition("crm_account_id"), ACCOUNT_KEY, ["updated_at", *TOTALS])
+    return latest.select(*ACCOUNT_KEY, *TOTALS)
 
 
 def with_rolling_years(totals: DataFrame) -> DataFrame:

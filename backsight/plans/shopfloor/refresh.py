@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from backsight.clock import DEFAULT_RUN_AT, DEFAULT_RUN_TIMES, Months, month_start, run_label
 from backsight.functions.columns import sum_if, sums
 from backsight.functions.dates import instant
-from backsight.operators.calendars import each_month
 from backsight.operators.joins import union_all
-from backsight.operators.merging import merged, new_or_current, newest, stamped
+from backsight.operators.merging import merged, new_or_current, newest, stamped, unmatched
 from backsight.plans.shopfloor import metrics
 from backsight.plans.shopfloor.activity import MEASURE_NAMES, SITE_SOURCES, reported_months
 from backsight.plans.shopfloor.hierarchy import site_ids
@@ -71,27 +70,18 @@ class MetricsStore:
 Stage = Callable[[Tables, MetricsStore, datetime], None]
 
 
-def due_site_months(units: DataFrame, stored: DataFrame, run_at: datetime, months_ahead: int = 1) -> DataFrame:
-    """The sites and months for which a run appends a row."""
-    grid = site_ids(units).select("site_id", each_month(reported_months(run_at, months_ahead)))
-    return new_or_current(grid, stored, SITE_KEY, month_start(run_at))
-
-
 def due_site_rows(tables: Tables, store: MetricsStore, run_at: datetime) -> DataFrame:
     """The rows that a run appends to the site table.
 
-    Activity is read only from the earliest month that is due. Unless a site is new, that is the
-    current month, and the cost of a run doesn't grow with the history behind it.
+    A site's months are stored without gaps. So if every site has last month, nothing older is due,
+    and only the activity created from this month on is counted.
     """
-    months = reported_months(run_at, store.rules.months_ahead)
-    if not store.site_metrics.live_loads():
-        return stamped(metrics.site_metrics(tables, months), run_at)
+    months, current = reported_months(run_at, store.rules.months_ahead), month_start(run_at)
     stored = store.site_metrics.read()
-    due = due_site_months(tables["org_units"], stored, run_at, store.rules.months_ahead)
-    first = due.agg(F.min("month_start")).first()[0] or months.last
-    fresh = metrics.site_metrics(tables, Months(first, months.last))
-    recent = stored.where(F.col("month_start") >= first)
-    return stamped(new_or_current(fresh, recent, SITE_KEY, month_start(run_at)), run_at)
+    last_month = stored.where(F.col("month_start") == month_start(current, -1))
+    if unmatched(site_ids(tables["org_units"]), last_month, ["site_id"]).isEmpty():
+        months, stored = Months(current, months.last), stored.where(F.col("month_start") >= current)
+    return stamped(new_or_current(metrics.site_metrics(tables, months), stored, SITE_KEY, current), run_at)
 
 
 def due_growth_rows(tables: Tables, store: MetricsStore, run_at: datetime) -> DataFrame:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ten years of month folders are listed faster without starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # One refresh generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No row is ever too late, so streaming state is never evicted and belongs on disk.

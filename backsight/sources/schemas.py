@@ -1,5 +1,7 @@
 """The declared columns of the twelve source tables."""
 
+from functools import cache
+
 from pyspark.sql.types import (
     DataType,
     DecimalType,
@@ -47,6 +49,12 @@ class SchemaError(ValueError):
     """A table lacks a declared column, or holds it with an unrelated type."""
 
 
+@cache
+def parse_schema(columns: str) -> StructType:
+    """A column list such as "id bigint, name string" as a struct type."""
+    return StructType.fromDDL(columns)
+
+
 def check_schema(table: str, found: StructType) -> None:
     """Raise `SchemaError` unless `found` has every declared column of `table`.
 
@@ -54,7 +62,7 @@ def check_schema(table: str, found: StructType) -> None:
     """
     types = {field.name.lower(): field.dataType for field in found}
     problems = []
-    for field in StructType.fromDDL(SCHEMAS[table]):
+    for field in parse_schema(SCHEMAS[table]):
         if field.name not in types:
             problems.append(f"missing column {field.name}")
         elif not _related(types[field.name], field.dataType):

@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from backsight.operators.joins import join_null_safe
 from backsight.operators.merging import DELETED, newest
 from backsight.sources.files import glob
+from backsight.sources.schemas import parse_schema
 
 LOAD = "load"
 _LOAD_FOLDER = re.compile(rf"{LOAD}=(?P<number>\d+)\.(?P<kind>add|full)\.(?P<label>[\w-]+)")
@@ -61,7 +61,7 @@ class StoredTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's columns and types. A missing column is an error."""
-        schema = StructType.fromDDL(self.schema)
+        schema = parse_schema(self.schema)
         return rows.selectExpr(*schema.names).to(schema)
 
     def has_load(self, label: str) -> bool:
@@ -90,7 +90,7 @@ class StoredTable:
         if not loads:
             return self.spark.createDataFrame([], schema).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(load.path for load in loads)).to(StructType.fromDDL(schema))
+        return reader.parquet(*(load.path for load in loads)).to(parse_schema(schema))
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label and self.has_load(label):

@@ -10,10 +10,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from backsight.functions.dates import instant
-from backsight.sources.schemas import SCHEMAS, check_schema
+from backsight.sources.schemas import SCHEMAS, check_schema, parse_schema
 
 CATALOG_PREFIX = "catalog:"
 
@@ -63,7 +62,7 @@ class Warehouse:
         if self.location.startswith(CATALOG_PREFIX):
             rows = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}")
             check_schema(table, rows.schema)
-            return rows.to(StructType.fromDDL(declared))
+            return rows.to(parse_schema(declared))
         path = f"{self.location}/{table}.parquet"
         check_schema(table, self.spark.read.parquet(path).schema)
         return self.spark.read.schema(declared).parquet(path)

@@ -9,7 +9,7 @@ from backsight.functions.columns import holds, sums
 from backsight.functions.dates import day_of, midnight, seconds_apart
 from backsight.operators.joins import union_all
 from backsight.operators.merging import changes_between
-from backsight.plans.sales.fields import LOG_ORDER, STAGE, TRACKED_FIELDS
+from backsight.plans.sales.fields import LOG_ORDER, STAGE, TRACKED_FIELDS, changes_of
 from backsight.sources.stored import KeyedTable
 from backsight.sources.warehouse import Tables
 from backsight.streaming.job import StreamJob
@@ -36,8 +36,7 @@ class OpportunityState(StreamJob):
     def transform(self, feeds: Tables) -> DataFrame:
         change = F.struct(*LOG_ORDER, "new_value")
         return (
-            feeds["field_history"]
-            .where(F.col("field").isin([field.name for field in TRACKED_FIELDS]))
+            changes_of(feeds["field_history"])
             .groupBy("opportunity_id")
             .agg(
                 *(F.max(F.when(field.is_changed, change)).alias(field.column) for field in TRACKED_FIELDS),

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 
 from backsight.plans.models.deals import DEFAULT_TEST_FROM, days_to_close_model, win_probability_model
@@ -56,7 +56,7 @@ def test_wins_are_ranked_and_calibrated_on_later_deals(spark, tmp_path):
     test = win_probability_model(spark, sample_dir("sf0.1"), model_path=path).where("data_split = 'test'").toPandas()
     assert area_under_roc(test.won, test.win_probability) >= 0.70
     assert abs(test.win_probability.mean() - test.won.mean()) <= 0.08
-    assert LogisticRegressionModel.load(path).numClasses == 2
+    assert "deal_type=Renewal" in PipelineModel.load(path).stages[0].vocabulary
 
 
 def test_days_to_close_beat_the_median_on_later_deals(spark):

@@ -46,11 +46,11 @@ def test_slices_give_the_same_result_as_whole_groups(spark, slice_rows):
     assert rows_of(window_steps(sliced)) == rows_of(window_steps(OrderedGroups(["key"], ["time", "id"], rows)))
 
 
-@pytest.mark.parametrize(("max_slices", "expected_slices"), [(1000, 100), (10, 10)])
+@pytest.mark.parametrize(("max_cuts", "expected_slices"), [(2000, 100), (20, 10)])
 def test_a_key_with_a_third_of_the_rows_is_cut_into_a_bounded_number_of_slices(
-    spark, monkeypatch, max_slices, expected_slices
+    spark, monkeypatch, max_cuts, expected_slices
 ):
-    monkeypatch.setattr(ordered, "MAX_SLICES", max_slices)
+    monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
     rows = spark.range(300_000).selectExpr("IF(id < 100000, -1, id) AS key", "0 AS time", "id")
     with spark_settings(spark, {SLICE_ROWS_SETTING: "1000"}):
         groups = OrderedGroups.of(rows, ["key"], ["time", "id"])
