@@ -2,8 +2,9 @@
 
 import heapq
 import sys
+from array import array
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -87,7 +88,7 @@ def _walk(rows: DataFrame, tie: Sequence[str]) -> DataFrame:
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         changes = (change for batch in batches for change in zip(*batch.to_pydict().values()))
         for key, tied in groupby(changes, lambda change: change[:-3]):
-            ids, old, new = zip(*(change[-3:] for change in tied))
+            ids, old, new = _as_columns(change[-3:] for change in tied)
             visit_no, turn = 0, ids[0]
             for chain_no, (chain, in_cycle) in enumerate(follow_chains(old, new), 1):
                 turn = _LAST_TURN if in_cycle else max(turn, ids[chain[0]])
@@ -103,6 +104,16 @@ def _walk(rows: DataFrame, tie: Sequence[str]) -> DataFrame:
     return in_order.mapInArrow(walk_partition, schema)
 
 
+def _as_columns(changes: Iterable[tuple]) -> tuple[Sequence[int], list, list]:
+    """A tie's ids, old values and new values, holding each distinct text only once."""
+    ids, old, new, texts = array("q"), [], [], {}
+    for change_id, old_value, new_value in changes:
+        ids.append(change_id)
+        old.append(texts.setdefault(old_value, old_value))
+        new.append(texts.setdefault(new_value, new_value))
+    return ids, old, new
+
+
 def _order_large_ties(rows: DataFrame, tie: Sequence[str]) -> DataFrame:
     """Walk only the changes that touch a junction: a value that the tie both arrives at and leaves.
 

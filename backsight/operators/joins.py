@@ -1,4 +1,4 @@
-"""Unions, joins and shuffles with particular handling of null keys and of hot keys."""
+"""Unions, and joins with particular handling of null keys and of hot keys."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -31,21 +31,6 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows by `keys` over all shuffle partitions, ahead of a step that multiplies them.
-
-    Adaptive execution sizes tasks by what they read, and would leave that step to too few of them.
-    """
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of `rows` starts with."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
-
-
 def not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
     """The rows for which SQL's `key NOT IN (SELECT key FROM excluded)` is true.
 

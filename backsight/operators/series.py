@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from backsight.clock import Months
 from backsight.functions.columns import sums
 from backsight.functions.dates import months_apart
-from backsight.operators.joins import spread
+from backsight.operators.partitioning import spread
 
 
 def by_month(*keys: str | Column) -> WindowSpec:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backsight.functions.columns import differs
-from backsight.operators.joins import spread, union_all
+from backsight.operators.joins import union_all
+from backsight.operators.partitioning import spread
 
 
 def overlay(spans: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from backsight.clock import DEFAULT_RUN_DATE, Months, month_start
 from backsight.functions.columns import sums
 from backsight.functions.ratios import ratio
-from backsight.operators.joins import spread
+from backsight.operators.partitioning import spread
 from backsight.operators.series import by_month, fill_months, rolling_sum
 from backsight.plans.models.fitting import fit_and_score, linear_model
 from backsight.plans.models.seasons import seasonal_index

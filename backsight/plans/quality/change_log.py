@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from backsight.clock import DEFAULT_RUN_DATE
 from backsight.functions.columns import any_of, differs
 from backsight.functions.dates import day_of, month_of, within
+from backsight.functions.sketches import distinct_sketch, estimate_distinct
 from backsight.operators.calendars import ReportingCalendar
 from backsight.operators.chains import order_by_chain
 from backsight.operators.joins import join_null_safe, splittable
@@ -16,9 +17,6 @@ from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, changes_of,
 from backsight.plans.sales.snapshots import DEFAULT_RULES
 from backsight.sources.warehouse import Warehouse
 
-# 2^14 registers give a standard error of 0.8%.
-SKETCH_BITS = 14
-
 
 def find_chain_breaks(log: DataFrame) -> DataFrame:
     """The changes whose old value isn't the new value of the field's previous change."""
@@ -88,12 +86,13 @@ def estimate_edited_deals(log: DataFrame, calendar: ReportingCalendar, days: int
     daily = (
         log.where(within("createddate", calendar.first - timedelta(days - 1), calendar.last + timedelta(1)))
         .groupBy("field", day_of("createddate").alias("day"))
-        .agg(F.count("*").alias("changes"), F.hll_sketch_agg("opportunity_id", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("changes"), distinct_sketch("opportunity_id").alias("sketch"))
     )
     dates = calendar.each_date(calendar.position("day"), calendar.position(F.date_add("day", days)))
-    return daily.select("*", dates).groupBy("scaffold_date", "field").agg(
-        F.sum("changes").alias("changes"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("opportunities_estimate"),
+    return (
+        daily.select("*", dates)
+        .groupBy("scaffold_date", "field")
+        .agg(F.sum("changes").alias("changes"), estimate_distinct("sketch").alias("opportunities_estimate"))
     )
 
 

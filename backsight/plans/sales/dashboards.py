@@ -1,4 +1,8 @@
-"""Totals and rankings over the snapshots."""
+"""Totals and rankings over the snapshots.
+
+Spans that cover the same dates are reduced together first. The calendar bounds how many different
+spans there can be, so single dates are generated for few rows however many deals there are.
+"""
 
 from datetime import date
 
@@ -6,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backsight.clock import DEFAULT_RUN_DATE
+from backsight.functions.columns import sums
 from backsight.functions.ratios import ratio
+from backsight.functions.values import MONEY_TOTAL
+from backsight.operators.calendars import ReportingCalendar
 from backsight.operators.joins import join_null_safe
 from backsight.operators.ranking import top_per_group
 from backsight.plans.sales.fields import is_closed
@@ -15,23 +22,30 @@ from backsight.sources.scratch import stage
 from backsight.sources.warehouse import Warehouse
 
 
-def total_by_stage(snapshots: DataFrame) -> DataFrame:
-    """Count and add up snapshot rows per date, line of business, currency and stage."""
-    deals = snapshots.where("opportunity_id IS NOT NULL")
-    return deals.groupBy("scaffold_date", "function_type", "opportunity_currency", "main_stage").agg(
-        F.count("*").alias("opportunities"),
-        F.sum("amount").alias("total_amount"),
-        F.sum("forecast_acv").alias("total_forecast_acv"),
+def total_by_stage(spans: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Count and add up deals per reporting date, line of business, currency and stage."""
+    group, money = ["function_type", "opportunity_currency", "main_stage"], ["amount", "forecast_acv"]
+    totals = [F.sum(column).cast(MONEY_TOTAL).alias(f"total_{column}") for column in money]
+    return (
+        spans.groupBy(*group, "start", "stop")
+        .agg(F.count("*").alias("opportunities"), *sums(money))
+        .select("*", calendar.each_date("start", "stop"))
+        .groupBy("scaffold_date", *group)
+        .agg(F.sum("opportunities").alias("opportunities"), *totals)
     )
 
 
-def largest_deals(deals: DataFrame, count: int) -> DataFrame:
-    """The `count` largest deals per date and currency, with their share of all those deals' value."""
-    keys = ["scaffold_date", "opportunity_currency"]
-    largest = top_per_group(deals, keys, [F.desc("amount"), F.asc("opportunity_id")], count, "deal_rank")
-    totals = deals.groupBy(*keys).agg(F.sum("amount").alias("total"))
-    return join_null_safe(largest, totals, keys).select(
-        *keys, "deal_rank", "opportunity_id", "main_stage", "amount", ratio("amount", "total").alias("value_share")
+def largest_deals(spans: DataFrame, calendar: ReportingCalendar, count: int) -> DataFrame:
+    """The `count` largest deals per reporting date and currency, with their share of all deals' value."""
+    same_span, same_date = ["opportunity_currency", "start", "stop"], ["scaffold_date", "opportunity_currency"]
+    order, each_date = [F.desc("amount"), F.asc("opportunity_id")], calendar.each_date("start", "stop")
+
+    contenders = top_per_group(spans, same_span, order, count, "span_rank").select("*", each_date)
+    largest = top_per_group(contenders, same_date, order, count, "deal_rank")
+    span_totals = spans.groupBy(*same_span).agg(F.sum("amount").alias("total")).select("*", each_date)
+    totals = span_totals.groupBy(*same_date).agg(F.sum("total").alias("total"))
+    return join_null_safe(largest, totals, same_date).select(
+        *same_date, "deal_rank", "opportunity_id", "main_stage", "amount", ratio("amount", "total").alias("value_share")
     )
 
 
@@ -39,12 +53,10 @@ def snapshot_stage_totals(spark: SparkSession, data_dir: str, run_date: date = D
     """The number and value of opportunities in each stage on each reporting date."""
     tables = Warehouse(spark, data_dir)
     spans = snapshot_spans(tables, covering_intervals(tables, run_date))
-    return total_by_stage(spans.select("*", DEFAULT_RULES.calendar(run_date).each_date("start", "stop")))
+    return total_by_stage(spans, DEFAULT_RULES.calendar(run_date))
 
 
-def top_open_deals(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, count: int = 10
-) -> DataFrame:
+def top_open_deals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, count: int = 10) -> DataFrame:
     """The largest open deals per currency on each reporting date, and their share of all open value."""
     tables = Warehouse(spark, data_dir)
     open_spans = (
@@ -52,5 +64,4 @@ def top_open_deals(
         .where((F.col("amount") > 0) & ~is_closed("main_stage"))
         .select("opportunity_id", "opportunity_currency", "main_stage", "amount", "start", "stop")
     )
-    each_date = DEFAULT_RULES.calendar(run_date).each_date("start", "stop")
-    return largest_deals(stage(open_spans, "open-deals").select("*", each_date), count)
+    return largest_deals(stage(open_spans, "open-deals"), DEFAULT_RULES.calendar(run_date), count)

@@ -1,13 +1,13 @@
 """The opportunity fields whose history is tracked, and what their values mean."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backsight.functions.columns import ColumnOrName, as_column, holds
-from backsight.functions.values import parse_date, parse_money
+from backsight.functions.values import MONEY, parse_date, parse_money
 
 WON = "Closed Won"
 LOST = "Closed Lost"
@@ -24,13 +24,17 @@ class TrackedField:
     column: str
     current_column: str
     no_history_flag: str
-    parse: Callable[[ColumnOrName], Column] = as_column
+    data_type: str = "string"
 
     @property
     def is_changed(self) -> Column:
         """Whether a log row is about this field."""
         return F.col("field") == self.name
 
+    def parse(self, text: ColumnOrName) -> Column:
+        """Logged text as a value of this field's type, null if it isn't one."""
+        return {"string": as_column, "date": parse_date, MONEY: parse_money}[self.data_type](text)
+
     def typed(self, text: ColumnOrName) -> Column:
         """The typed value of `text` on this field's rows, and null on all others."""
         return F.when(self.is_changed, self.parse(text))
@@ -39,18 +43,19 @@ class TrackedField:
 # Each field's name in the CRM log, its report column, the column with its current value, and its flag.
 STAGE = TrackedField("StageName", "main_stage", "stage", "no_stage")
 OWNER = TrackedField("Owner", "owner", "opportunity_owner_name", "no_owner")
-CLOSE_DATE = TrackedField("CloseDate", "close_date", "close_date", "no_close_date", parse_date)
-AMOUNT = TrackedField("Amount", "amount", "amount", "no_amount", parse_money)
-FORECAST_ACV = TrackedField("ForecastACV__c", "forecast_acv", "forecast_acv", "no_forecast_acv", parse_money)
+CLOSE_DATE = TrackedField("CloseDate", "close_date", "close_date", "no_close_date", "date")
+AMOUNT = TrackedField("Amount", "amount", "amount", "no_amount", MONEY)
+FORECAST_ACV = TrackedField("ForecastACV__c", "forecast_acv", "forecast_acv", "no_forecast_acv", MONEY)
 TOTAL_ACV = TrackedField(
     "Forecast_Total_ACV_Backup__c",
     "forecast_total_acv_backup",
     "forecast_total_acv_backup",
     "no_forecast_total_acv",
-    parse_money,
+    MONEY,
 )
 TRACKED_FIELDS = (STAGE, OWNER, CLOSE_DATE, AMOUNT, FORECAST_ACV, TOTAL_ACV)
 MONEY_FIELDS = (AMOUNT, FORECAST_ACV, TOTAL_ACV)
+TRACKED_SCHEMA = ", ".join(f"{field.column} {field.data_type}" for field in TRACKED_FIELDS)
 
 
 def changes_of(log: DataFrame, fields: Iterable[TrackedField] = TRACKED_FIELDS) -> DataFrame:

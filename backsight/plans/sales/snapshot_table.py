@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from backsight.clock import FIRST_AND_LAST_RUN, run_label
 from backsight.operators.calendars import ReportingCalendar
-from backsight.operators.joins import spread
 from backsight.operators.merging import DELETED, changes_between, stamped
+from backsight.operators.partitioning import spread
 from backsight.operators.spans import differing_spans
 from backsight.plans.sales.snapshots import DEFAULT_RULES, SNAPSHOT_COLUMNS, SnapshotRules, all_spans, snapshot_rows
 from backsight.sources.scratch import discarding_staged, new_folder

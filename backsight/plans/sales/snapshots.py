@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from backsight.clock import DEFAULT_RUN_DATE
 from backsight.functions.dates import day_of, next_whole_day
 from backsight.operators.calendars import ReportingCalendar
-from backsight.operators.joins import shuffle_partitions, splittable, spread, union_all
+from backsight.operators.joins import splittable, union_all
+from backsight.operators.partitioning import spread, spread_in_order
 from backsight.operators.spans import overlay
 from backsight.plans.sales.fields import TRACKED_FIELDS, with_function_type, with_owner
 from backsight.plans.sales.versions import validity_intervals, with_history_flags
@@ -110,6 +111,7 @@ def snapshot_spans(tables: Tables, intervals: DataFrame) -> DataFrame:
     logged = logged_values()
     spans = overlay(intervals.withColumns(logged), "opportunity_id", list(logged))
     profiles = with_history_flags(opportunity_profiles(tables), tables["field_history"])
+    # A merge join keeps the result spread out for generating dates, even where one side could be broadcast.
     return spans.join(spread(profiles, "opportunity_id").hint("merge"), "opportunity_id").withColumns(reported_values())
 
 
@@ -145,8 +147,7 @@ def sort_spans(spans: DataFrame, opportunities: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence("start", F.when(whole, F.col("start")).otherwise(F.col("stop") - 1))))
         .withColumn("stop", F.when(whole, F.col("stop")).otherwise(F.col("start") + 1))
     )
-    order = [F.asc_nulls_last(name), "start", "opportunity_id"]
-    return pieces.repartitionByRange(shuffle_partitions(pieces), *order).sortWithinPartitions(*order)
+    return spread_in_order(pieces, F.asc_nulls_last(name), "start", "opportunity_id")
 
 
 def snapshot_rows(spans: DataFrame, calendar: ReportingCalendar) -> DataFrame:

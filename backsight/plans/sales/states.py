@@ -14,17 +14,16 @@ from backsight.clock import DEFAULT_RUN_DATE
 from backsight.functions.columns import differs, first_label
 from backsight.functions.dates import day_of
 from backsight.operators.calendars import ReportingCalendar
-from backsight.operators.joins import spread, union_all
+from backsight.operators.joins import union_all
+from backsight.operators.partitioning import spread
 from backsight.operators.spans import differing_spans
-from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, TrackedField, changes_of, with_owner
+from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, TRACKED_SCHEMA, TrackedField, changes_of, with_owner
 from backsight.plans.sales.snapshots import DEFAULT_RULES, VALUE_COLUMNS, covering_intervals, snapshot_spans
 from backsight.sources.scratch import new_folder
 from backsight.sources.stored import StoredTable
 from backsight.sources.warehouse import Tables, Warehouse
 
-HISTORY_SCHEMA = """
-    opportunity_id bigint, valid_from date, valid_to date, main_stage string, owner string, close_date date,
-    amount decimal(18,2), forecast_acv decimal(18,2), forecast_total_acv_backup decimal(18,2)"""
+HISTORY_SCHEMA = f"opportunity_id bigint, valid_from date, valid_to date, {TRACKED_SCHEMA}"
 
 
 def daily_changes(log: DataFrame, fields: Sequence[TrackedField]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from backsight.functions.columns import sums
 from backsight.functions.dates import month_of, within
+from backsight.functions.sketches import distinct_sketch, estimate_distinct
 from backsight.operators.joins import splittable
 from backsight.plans.shopfloor.activity import FIRST_MONTH, PALLETS, only_produced
 from backsight.plans.shopfloor.hierarchy import at_known_sites, distinct_links
@@ -16,8 +17,6 @@ from backsight.sources.warehouse import Warehouse
 LINE_COUNTS = {"production_lines": "production", "receipt_item_lines": "receipt_item"}
 
 SKETCH_SCHEMA = "site_id bigint, month_start date, sketch binary, created_year int"
-# 2^14 registers give a standard error of 0.8%. Small sets are stored sparsely and are near exact.
-SKETCH_BITS = 14
 
 
 def pallet_placements(pallets: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def count_origins(pallets: DataFrame, lines: DataFrame) -> DataFrame:
 def sketch_produced_pallets(pallets: DataFrame, lines: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the produced pallet ids per site and month."""
     produced = only_produced(pallet_placements(pallets), lines)
-    sketches = produced.groupBy(*SITE_KEY).agg(F.hll_sketch_agg("pallet_id", SKETCH_BITS).alias("sketch"))
+    sketches = produced.groupBy(*SITE_KEY).agg(distinct_sketch("pallet_id").alias("sketch"))
     return sketches.withColumn("created_year", F.year("month_start"))
 
 
@@ -58,7 +57,7 @@ def estimate_pallets(sketches: DataFrame, mapping: DataFrame) -> DataFrame:
     keys = ["crm_account_id", "created_year"]
     linked = sketches.join(distinct_links(mapping), "site_id")
     yearly = linked.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
-    return yearly.cube(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("pallets_estimate"))
+    return yearly.cube(*keys).agg(estimate_distinct("sketch").alias("pallets_estimate"))
 
 
 def pallet_origin_counts(spark: SparkSession, data_dir: str) -> DataFrame:

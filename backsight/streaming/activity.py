@@ -4,18 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backsight.functions.columns import sums
-from backsight.functions.dates import day_of, midnight, month_of, within
+from backsight.functions.dates import midnight, month_of, within
 from backsight.operators.joins import join_null_safe, splittable, union_all
-from backsight.plans.shopfloor.activity import (
-    FIRST_MONTH,
-    MEASURES,
-    PALLETS,
-    RECEIPTS,
-    SHIPMENTS,
-    count_by_month,
-    counted_rows,
-)
-from backsight.plans.shopfloor.hierarchy import at_known_sites, distinct_links
+from backsight.plans.shopfloor.activity import FIRST_MONTH, MEASURES, PALLETS, RECEIPTS, count_by_month
+from backsight.plans.shopfloor.hierarchy import at_known_sites
 from backsight.plans.shopfloor.metrics import SITE_KEY
 from backsight.sources.schemas import SCHEMAS
 from backsight.sources.stored import KeyedTable, StoredTable
@@ -67,8 +59,10 @@ class PalletsProduced(StreamJob):
         self.counts = _site_month_table(spark, f"{target}/counts", f"{PALLETS.name} bigint")
 
     def transform(self, feeds: Tables) -> DataFrame:
-        pallets = feeds["pallets"].where(within("created_at", FIRST_MONTH)).select(
-            "pallet_id", "site_id", month_of("created_at").alias("month_start"), F.lit("pallet").alias("kind")
+        pallets = (
+            feeds["pallets"]
+            .where(within("created_at", FIRST_MONTH))
+            .select("pallet_id", "site_id", month_of("created_at").alias("month_start"), F.lit("pallet").alias("kind"))
         )
         productions = feeds["pallet_lines"].where("kind = 'production'").select("pallet_id", "kind")
         return union_all([pallets, productions]).where(PALLETS.condition)
@@ -134,72 +128,6 @@ class MonthClose(StreamJob):
         return rows.groupBy(*SITE_KEY).agg(*sums(["frozen_count", "late_count"]), last_late_at)
 
 
-class AccountTrailingWeek(StreamJob):
-    """Shipped shipments per CRM account in seven-day windows, one of which starts every day.
-
-    A batch is counted per site and day before it meets the mapping and is spread over its windows.
-    """
-
-    feeds = ("shipments",)
-    window_days = 7
-    keys = ("crm_account_id", "window_start", "window_year")
-
-    def __init__(self, spark: SparkSession, static_tables: Tables, target: str):
-        super().__init__(spark, static_tables, target)
-        schema = f"crm_account_id bigint, window_start date, window_year int, {SHIPMENTS.name} bigint"
-        self.windows = KeyedTable(spark, f"{target}/windows", schema, self.keys, "window_year")
-
-    def transform(self, feeds: Tables) -> DataFrame:
-        return counted_rows(feeds, FIRST_MONTH, period_of=day_of, measures=[SHIPMENTS])
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        windows = (
-            batch.groupBy("site_id", "period")
-            .agg(F.count("*").alias(SHIPMENTS.name))
-            .join(distinct_links(self.static_tables["crm_mapping"]), "site_id")
-            .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
-            .withColumn("window_start", F.date_sub("period", "days_back"))
-            .withColumn("window_year", F.year("window_start"))
-        )
-        accumulate(self.windows, windows, self._add_up, label)
-
-    def result(self) -> DataFrame:
-        window_end = F.date_add("window_start", self.window_days - 1).alias("window_end")
-        return self.windows.read().select("crm_account_id", "window_start", window_end, SHIPMENTS.name)
-
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*sums([SHIPMENTS.name]))
-
-
-class ShipmentUpsert(StreamJob):
-    """The latest delivery of each shipment. Deliveries without an id go to `quarantine`."""
-
-    feeds = ("shipments",)
-    # The delivery that is greatest in these columns wins. They are all its columns, so there are no ties.
-    precedence = ("loaded_at", "shipped", "created_at", "site_id", "notes")
-
-    def __init__(self, spark: SparkSession, static_tables: Tables, target: str):
-        super().__init__(spark, static_tables, target)
-        schema = f"{SCHEMAS['shipments']}, deliveries bigint"
-        self.shipments = KeyedTable(spark, f"{target}/shipments", schema, ["shipment_id"])
-        self.quarantine = StoredTable(spark, f"{target}/quarantine", SCHEMAS["shipments"])
-
-    def transform(self, feeds: Tables) -> DataFrame:
-        return feeds["shipments"].withColumn("deliveries", F.lit(1).cast("long"))
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(batch.where("shipment_id IS NULL"), label)
-        accumulate(self.shipments, batch.where("shipment_id IS NOT NULL"), self._keep_latest, label)
-
-    def result(self) -> DataFrame:
-        return self.shipments.read()
-
-    def _keep_latest(self, rows: DataFrame) -> DataFrame:
-        winner = F.max(F.struct(*self.precedence)).alias("winner")
-        shipments = rows.groupBy("shipment_id").agg(winner, F.sum("deliveries").alias("deliveries"))
-        return shipments.select("shipment_id", "winner.*", "deliveries")
-
-
 def stream_site_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five of the monthly site counts, after replaying the activity tables as streams."""
     return SiteMonthCounts.replay(spark, data_dir).result()
@@ -213,13 +141,3 @@ def stream_pallets_produced(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frozen and late receipts per site and month, after replaying the receipts as a stream."""
     return MonthClose.replay(spark, data_dir).result()
-
-
-def stream_account_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day shipment counts per CRM account, after replaying the shipments as a stream."""
-    return AccountTrailingWeek.replay(spark, data_dir).result()
-
-
-def stream_shipment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per shipment despite repeats and corrections, after replaying the shipments as a stream."""
-    return ShipmentUpsert.replay(spark, data_dir).result()

@@ -9,7 +9,7 @@ from backsight.functions.columns import holds, sums
 from backsight.functions.dates import day_of, midnight, seconds_apart
 from backsight.operators.joins import union_all
 from backsight.operators.merging import changes_between
-from backsight.plans.sales.fields import LOG_ORDER, STAGE, TRACKED_FIELDS, changes_of
+from backsight.plans.sales.fields import LOG_ORDER, STAGE, TRACKED_FIELDS, TRACKED_SCHEMA, changes_of
 from backsight.sources.stored import KeyedTable
 from backsight.sources.warehouse import Tables
 from backsight.streaming.job import StreamJob
@@ -24,10 +24,7 @@ class OpportunityState(StreamJob):
 
     feeds = ("field_history",)
     output_mode = "update"
-    schema = """
-        opportunity_id bigint, main_stage string, owner string, close_date date, amount decimal(18,2),
-        forecast_acv decimal(18,2), forecast_total_acv_backup decimal(18,2), changes bigint,
-        last_changed_at timestamp_ntz"""
+    schema = f"opportunity_id bigint, {TRACKED_SCHEMA}, changes bigint, last_changed_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, static_tables: Tables, target: str):
         super().__init__(spark, static_tables, target)

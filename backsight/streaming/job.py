@@ -1,12 +1,10 @@
 """What all streaming jobs share: reading an inbox, writing each batch exactly once, and replay."""
 
-from __future__ import annotations
-
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import pairwise
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,23 +66,19 @@ class StreamJob(ABC):
         )
 
     @classmethod
-    def replay(
-        cls, spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS
-    ) -> StreamJob:
+    def replay(cls, spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS) -> Self:
         """Run a new job over the warehouse tables, delivered in the order in which they were loaded.
 
         A delivery ends at each cutoff, and the last holds the rest. The job stops after every
         delivery and resumes from its checkpoint for the next, as it would on a schedule.
         """
         tables, folder = Warehouse(spark, data_dir), new_folder(spark, "replay")
-        job, loaded_at = cls(spark, tables, f"{folder}/tables"), F.col("loaded_at")
-        for after, through in pairwise([None, *sorted(cutoffs), None]):
-            is_due = (loaded_at > instant(after) if after else F.lit(True)) & (
-                loaded_at <= instant(through) if through else F.lit(True)
-            )
+        job, inbox = cls(spark, tables, f"{folder}/tables"), f"{folder}/inbox"
+        loaded_by = [F.lit(False), *(F.col("loaded_at") <= instant(cutoff) for cutoff in sorted(cutoffs)), F.lit(True)]
+        for delivered, due in pairwise(loaded_by):
             for table in cls.feeds:
-                tables[table].where(is_due).write.mode("append").parquet(f"{folder}/inbox/{table}")
-            job.start(f"{folder}/inbox").awaitTermination()
+                tables[table].where(due & ~delivered).write.mode("append").parquet(f"{inbox}/{table}")
+            job.start(inbox).awaitTermination()
         return job
 
     def _handle_batch(self, batch: DataFrame, number: int) -> None:

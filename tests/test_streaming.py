@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from backsight.catalog import reports
 from backsight.sources.stored import StoredTable
 from backsight.sources.warehouse import Warehouse
-from backsight.streaming import activity, changes
+from backsight.streaming import activity, changes, shipments
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, defined, rows_of, sample_dir
 
@@ -18,8 +18,8 @@ JOBS = {
     "stream_site_month_counts": activity.SiteMonthCounts,
     "stream_pallets_produced": activity.PalletsProduced,
     "stream_month_close": activity.MonthClose,
-    "stream_account_trailing_week": activity.AccountTrailingWeek,
-    "stream_shipment_upsert": activity.ShipmentUpsert,
+    "stream_account_trailing_week": shipments.AccountTrailingWeek,
+    "stream_shipment_upsert": shipments.ShipmentUpsert,
     "stream_opportunity_state": changes.OpportunityState,
     "stream_field_intervals": changes.FieldIntervals,
     "stream_edit_sessions": changes.EditSessions,
@@ -66,7 +66,7 @@ def test_random_arrival_with_a_stop_inside_a_batch(spark, awkward_dir, tmp_path,
     assert_same_rows(job.result(), expected)
     if isinstance(job, activity.MonthClose):
         assert job.late_receipts.read().count() == sum(expected["late_count"].to_pylist()) > 0
-    if isinstance(job, activity.ShipmentUpsert):
+    if isinstance(job, shipments.ShipmentUpsert):
         assert job.quarantine.read().count() == sum(row["shipment_id"] is None for row in tables["shipments"]) > 0
 
 
