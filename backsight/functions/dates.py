@@ -10,7 +10,7 @@ from backsight.functions.columns import ColumnOrName, as_column
 
 def instant(moment: date) -> Column:
     """A zone-free timestamp literal. A date stands for the midnight that starts it."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def day_of(time: ColumnOrName) -> Column:

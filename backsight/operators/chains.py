@@ -9,13 +9,13 @@ from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from backsight.operators.joins import splittable, union_all
-from backsight.operators.ordered import OrderedGroups
+from backsight.operators.joins import union_all
+from backsight.operators.ordered import SLICE, OrderedGroups
 from backsight.sources.scratch import stage
 
 # The walk travels with its tasks, so executors don't need this package installed.
@@ -120,12 +120,24 @@ def _order_large_ties(rows: DataFrame, tie: Sequence[str]) -> DataFrame:
     Every other change, such as one in a flood of copies, is a chain of its own that takes its
     turn by id. Those are merged with the walked chains by a distributed numbering.
     """
-    arrivals = rows.selectExpr(*tie, "new_value AS value")
-    junctions = splittable(arrivals.intersect(rows.selectExpr(*tie, "old_value AS value")))
+    junctions, part = _junctions(rows, tie), [*tie, SLICE]
     for side in ("old_value", "new_value"):
-        rows = rows.join(junctions.selectExpr(*tie, f"value AS {side}", f"true AS {side}_links"), [*tie, side], "left")
+        marks = junctions.selectExpr(*part, f"value AS {side}", f"true AS {side}_links")
+        rows = rows.join(marks, [*part, side], "left")
     linked = F.coalesce("old_value_links", "new_value_links", F.lit(False))
     alone = rows.where(~linked).selectExpr(*tie, "id", "1 AS starts_chain", "id AS turn")
     walked = _walk(rows.where(linked), tie).drop("chain_no").withColumnRenamed("visit_no", "step")
     merged = OrderedGroups.of(stage(union_all([alone, walked]), "tie-turns"), tie, ["turn", "step"])
     return merged.number("visit_no").running_sum("chain_no", F.col("starts_chain")).rows
+
+
+def _junctions(rows: DataFrame, tie: Sequence[str]) -> DataFrame:
+    """Each junction `value` once per slice that has it, so that joining it back has no hot key."""
+    everywhere = Window.partitionBy(*tie, "value")
+    return (
+        rows.selectExpr(*tie, SLICE, "stack(2, old_value, true, new_value, false) AS (value, is_old)")
+        .groupBy(*tie, SLICE, "value")
+        .agg(F.bool_or("is_old").alias("is_left"), F.bool_or(~F.col("is_old")).alias("is_reached"))
+        .withColumn("is_junction", F.bool_or("is_left").over(everywhere) & F.bool_or("is_reached").over(everywhere))
+        .where("is_junction")
+    )

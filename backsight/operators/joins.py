@@ -31,6 +31,18 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose `keys` occur in a batch of `wanted` rows.
+
+    The batch's key ranges are looked up first and applied as filters. The scan can then skip whole
+    partitions and pages, and rows outside the ranges are never shuffled.
+    """
+    ranges = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    for key, (lowest, highest) in zip(keys, ranges):
+        rows = rows.where(F.col(key).between(lowest, highest))
+    return rows.join(splittable(wanted.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
     """The rows for which SQL's `key NOT IN (SELECT key FROM excluded)` is true.
 

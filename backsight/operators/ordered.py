@@ -23,14 +23,15 @@ DEFAULT_SLICE_ROWS = 50_000
 # Slices grow rather than take more cuts than this, which bounds everything that is broadcast here.
 MAX_CUTS = 65_536
 _PROBES_PER_SLICE = 16
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and ordered within each group by `order`, ascending.
 
-    `order` must tell the rows of a group apart. Null keys form a group like any other.
+    `order` must tell the rows of a group apart. Null keys form a group like any other. The rows of
+    crowded groups, if there are any, are kept apart from the ordinary ones and carry their `SLICE`.
     """
 
     keys: Sequence[str]
@@ -58,7 +59,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded.drop(_SLICE))
+        return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded.drop(SLICE))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet `condition`. Later steps see only those."""
@@ -66,7 +67,7 @@ class OrderedGroups:
 
     def shift(self, **sources: tuple[str, int]) -> OrderedGroups:
         """Add `name=(column, offset)`: the column `offset` rows later, or earlier if negative."""
-        whole, sliced = self._window(), self._window(_SLICE)
+        whole, sliced = self._window(), self._window(SLICE)
         reach = max(abs(offset) for _, offset in sources.values())
 
         def in_groups(rows: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ class OrderedGroups:
             return F.lead(F.struct(F.col(column).alias("value")), offset).over(window)
 
         def in_slices(rows: DataFrame) -> DataFrame:
-            near_cut = F.lag(_SLICE, reach).over(sliced).isNull() | F.lead(_SLICE, reach).over(sliced).isNull()
+            near_cut = F.lag(SLICE, reach).over(sliced).isNull() | F.lead(SLICE, reach).over(sliced).isNull()
             rows = rows.withColumns({"_near_cut": near_cut, **{name: boxed(name, sliced) for name in sources}})
             # A neighbour beyond a cut is itself near that cut, so these rows complete each other.
             mended = rows.where("_near_cut").withColumns(
@@ -125,14 +126,14 @@ class OrderedGroups:
 
         def in_slices(rows: DataFrame) -> DataFrame:
             keys = [*self.keys, *per]
-            earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+            earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
             carried = (
-                rows.groupBy(*keys, _SLICE)
+                rows.groupBy(*keys, SLICE)
                 .agg(fold(value).alias("_earlier"))
                 .withColumn("_earlier", fold(F.col("_earlier")).over(earlier_slices))
             )
-            rows = join_null_safe(rows, carried if per else F.broadcast(carried), [*keys, _SLICE])
-            return rows.withColumn(name, combine(so_far(*per, _SLICE), F.col("_earlier"))).drop("_earlier")
+            rows = join_null_safe(rows, carried if per else F.broadcast(carried), [*keys, SLICE])
+            return rows.withColumn(name, combine(so_far(*per, SLICE), F.col("_earlier"))).drop("_earlier")
 
         return self._update(lambda rows: rows.withColumn(name, so_far(*per)), in_slices)
 
@@ -174,9 +175,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
 
 def _assign_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row, by a binary search with one projection per step."""
-    rows = rows.withColumn(_SLICE, F.lit(0))
+    rows = rows.withColumn(SLICE, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length() + 1)):
-        further = F.col(_SLICE) + (1 << bit)
+        further = F.col(SLICE) + (1 << bit)
         passed = F.try_element_at("_cuts", further) <= F.struct(*order)
-        rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
+        rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
     return rows.drop("_cuts")

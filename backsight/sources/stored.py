@@ -145,16 +145,6 @@ class KeyedTable:
             rows = self._overlay(rows, changes)
         return rows.drop(DELETED)
 
-    def rows_matching(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The rows that agree with a row of `wanted` in the columns `on`, by default the keys.
-
-        Only the partitions that `wanted` names are read.
-        """
-        on, rows, partition = list(on or self.keys), self.read(), self.storage.partition_by
-        if partition in on:
-            rows = rows.where(F.col(partition).isin(wanted.agg(F.collect_set(partition)).first()[0]))
-        return rows.join(wanted.select(*on), on, "left_semi")
-
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key, or delete the key where `deleted` is true.
 
@@ -162,13 +152,12 @@ class KeyedTable:
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        load_count = len(self.storage.live_loads())
-        if load_count == 0:
-            self.storage.replace(changes.where(~F.col(DELETED)), label)
-        elif load_count <= self.max_change_loads:
+        if 0 < len(self.storage.live_loads()) <= self.max_change_loads:
             self.storage.append(changes, label)
         else:
-            self.storage.replace(self._overlay(self.read().withColumn(DELETED, F.lit(False)), changes), label)
+            # Sorted files let later lookups skip the pages outside their range of keys.
+            rows = self._overlay(self.read().withColumn(DELETED, F.lit(False)), changes)
+            self.storage.replace(rows if self.storage.partition_by else rows.sortWithinPartitions(*self.keys), label)
 
     def has_load(self, label: str) -> bool:
         """Whether an upsert with this label has finished."""

@@ -58,14 +58,15 @@ class Warehouse:
         yield self, latest
 
     def _open(self, table: str) -> DataFrame:
-        declared = SCHEMAS[table]
+        declared = parse_schema(SCHEMAS[table])
         if self.location.startswith(CATALOG_PREFIX):
             rows = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}")
             check_schema(table, rows.schema)
-            return rows.to(parse_schema(declared))
-        path = f"{self.location}/{table}.parquet"
-        check_schema(table, self.spark.read.parquet(path).schema)
-        return self.spark.read.schema(declared).parquet(path)
+        else:
+            path = f"{self.location}/{table}.parquet"
+            check_schema(table, self.spark.read.parquet(path).schema)
+            rows = self.spark.read.schema(declared).parquet(path)
+        return rows.to(declared)
 
 
 def require(tables: Tables, names: Iterable[str]) -> None:

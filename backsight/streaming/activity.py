@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from backsight.functions.columns import sums
 from backsight.functions.dates import midnight, month_of, within
-from backsight.operators.joins import join_null_safe, splittable, union_all
+from backsight.operators.joins import matching, union_all
 from backsight.plans.shopfloor.activity import FIRST_MONTH, MEASURES, PALLETS, RECEIPTS, count_by_month
 from backsight.plans.shopfloor.hierarchy import at_known_sites
 from backsight.plans.shopfloor.metrics import SITE_KEY
 from backsight.sources.schemas import SCHEMAS
 from backsight.sources.stored import KeyedTable, StoredTable
 from backsight.sources.warehouse import Tables
-from backsight.streaming.job import StreamJob, accumulate
+from backsight.streaming.job import StreamJob
 
 ROW_MEASURES = tuple(measure for measure in MEASURES if measure != PALLETS)
 
@@ -68,16 +68,16 @@ class PalletsProduced(StreamJob):
         return union_all([pallets, productions]).where(PALLETS.condition)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        seen = self.seen.read()
-        new = self.stage(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"))
-        earlier = seen.join(splittable(new.select("pallet_id").distinct()), "pallet_id")
-        halves = union_all([new.withColumn("is_new", F.lit(True)), earlier])
+        arrived = self.stage(batch.distinct())
+        earlier = matching(self.seen.read(), arrived, ["pallet_id"]).withColumn("was_seen", F.lit(True))
+        is_new = (F.count("was_seen") == 0).alias("is_new")
+        halves = self.stage(union_all([arrived, earlier]).groupBy(*arrived.columns).agg(is_new))
         productions = halves.where("kind = 'production'").selectExpr("pallet_id", "is_new AS is_newly_produced")
         completed = halves.where("kind = 'pallet'").join(productions, "pallet_id").where("is_new OR is_newly_produced")
         counts = completed.groupBy(*SITE_KEY).agg(F.count("*").alias(PALLETS.name))
         # The counts go first: until `seen` has the batch, a repeat finds the same new halves.
-        accumulate(self.counts, at_known_sites(counts, self.static_tables["org_units"]), self._add_up, label)
-        self.seen.append(new, label)
+        self.accumulate(self.counts, at_known_sites(counts, self.static_tables["org_units"]), self._add_up, label)
+        self.seen.append(halves.where("is_new").sortWithinPartitions("pallet_id"), label)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -117,7 +117,7 @@ class MonthClose(StreamJob):
             "bigint(late) AS late_count",
             "IF(late, loaded_at, NULL) AS last_late_at",
         )
-        accumulate(self.counts, single_rows, self._add_up, label)
+        self.accumulate(self.counts, single_rows, self._add_up, label)
 
     def result(self) -> DataFrame:
         return self.counts.read()

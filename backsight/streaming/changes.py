@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backsight.functions.columns import holds, sums
 from backsight.functions.dates import day_of, midnight, seconds_apart
-from backsight.operators.joins import union_all
+from backsight.operators.joins import matching, union_all
 from backsight.operators.merging import changes_between
 from backsight.plans.sales.fields import LOG_ORDER, STAGE, TRACKED_FIELDS, TRACKED_SCHEMA, changes_of
 from backsight.sources.stored import KeyedTable
@@ -80,7 +80,7 @@ class FieldIntervals(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         field = ["opportunity_id", "field"]
         arrived = self.stage(self._last_of_each_day(batch))
-        before = self.intervals.rows_matching(arrived, field)
+        before = matching(self.intervals.read(), arrived, field)
         versions = self._last_of_each_day(union_all([before, arrived]).repartition(*field))
         timeline = Window.partitionBy(*field).orderBy("valid_from")
         after = versions.withColumn("valid_to", F.lead("valid_from").over(timeline))
@@ -128,7 +128,7 @@ class EditSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         arrived = self.stage(self._fuse(batch, "day", "slot"))
-        before = self.sessions.rows_matching(arrived, ["opportunity_id"])
+        before = matching(self.sessions.read(), arrived, ["opportunity_id"])
         timeline = Window.partitionBy("opportunity_id").orderBy("first_change", "last_change")
         reached = F.max("last_change").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         pieces = (

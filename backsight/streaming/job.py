@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from backsight.clock import DEFAULT_RUN_TIMES
 from backsight.functions.dates import instant
+from backsight.operators.joins import matching
 from backsight.sources.schemas import SCHEMAS
 from backsight.sources.scratch import discarding_staged, new_folder, stage
 from backsight.sources.stored import KeyedTable
@@ -19,6 +20,10 @@ from backsight.sources.warehouse import Tables, Warehouse
 
 DEFAULT_CUTOFFS = DEFAULT_RUN_TIMES[:-1]
 
+# Reduces rows in a table's columns to one per key. It must give the same result in any order and
+# grouping, as sums and maxima do; then batch boundaries cannot show in the table.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class StreamJob(ABC):
     """Keeps the tables below `target` current from Parquet files that arrive in `<inbox>/<table>/`.
@@ -52,6 +57,16 @@ class StreamJob(ABC):
         """Compute rows of a batch once, and carry on in the job's session, which can adapt its plans."""
         return stage(rows, "batch", self.spark)
 
+    def accumulate(self, table: KeyedTable, rows: DataFrame, combine: Combine, label: str) -> None:
+        """Fold `rows` into `table`, touching only their keys."""
+        if table.has_load(label):
+            return
+        changed = combine(rows)
+        if table.last_label():
+            arrived = self.stage(changed)
+            changed = combine(matching(table.read(), arrived, table.keys).unionByName(arrived))
+        table.upsert(changed, label)
+
     def start(self, inbox: str, interval: str | None = None, max_files_per_batch: int = 10_000) -> StreamingQuery:
         """Start or resume the job. Without an `interval`, such as "1 minute", it ends once it has caught up."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
@@ -84,18 +99,3 @@ class StreamJob(ABC):
     def _handle_batch(self, batch: DataFrame, number: int) -> None:
         with discarding_staged(self.spark):
             self.write_batch(batch, f"batch-{number}")
-
-
-def accumulate(table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-    """Fold `rows` into `table`, touching only their keys.
-
-    `combine` reduces rows in the table's columns to one per key. It must give the same result in
-    any order and grouping, as sums and maxima do; then batch boundaries cannot show in the table.
-    """
-    if table.has_load(label):
-        return
-    arrived = combine(rows)
-    if table.storage.live_loads():
-        arrived = stage(arrived, "batch", table.storage.spark)
-        arrived = combine(table.rows_matching(arrived).unionByName(arrived))
-    table.upsert(arrived, label)

@@ -10,7 +10,7 @@ from backsight.plans.shopfloor.hierarchy import distinct_links
 from backsight.sources.schemas import SCHEMAS
 from backsight.sources.stored import KeyedTable, StoredTable
 from backsight.sources.warehouse import Tables
-from backsight.streaming.job import StreamJob, accumulate
+from backsight.streaming.job import StreamJob
 
 
 class AccountTrailingWeek(StreamJob):
@@ -40,7 +40,7 @@ class AccountTrailingWeek(StreamJob):
             .withColumn("window_start", F.date_sub("period", "days_back"))
             .withColumn("window_year", F.year("window_start"))
         )
-        accumulate(self.windows, windows, self._add_up, label)
+        self.accumulate(self.windows, windows, self._add_up, label)
 
     def result(self) -> DataFrame:
         window_end = F.date_add("window_start", self.window_days - 1).alias("window_end")
@@ -68,7 +68,7 @@ class ShipmentUpsert(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.quarantine.append(batch.where("shipment_id IS NULL"), label)
-        accumulate(self.shipments, batch.where("shipment_id IS NOT NULL"), self._keep_latest, label)
+        self.accumulate(self.shipments, batch.where("shipment_id IS NOT NULL"), self._keep_latest, label)
 
     def result(self) -> DataFrame:
         return self.shipments.read()

@@ -22,9 +22,12 @@ ORDER_DEPENDENT = [
     "opportunity_snapshots",
     "stage_stays",
 ]
+# The step views share their code with the jobs, so the awkward tables are enough for them.
+JOBS_AND_REPORTS = [name for name in DEFINED if not reports()[name].__module__.endswith(".steps")]
 CASES = [
-    *((name, tables) for tables in ("awkward", "sample", "empty") for name in DEFINED),
+    *((name, "awkward") for name in DEFINED),
     *((name, "sliced") for name in ORDER_DEPENDENT),
+    *((name, tables) for tables in ("sample", "empty") for name in JOBS_AND_REPORTS),
 ]
 
 

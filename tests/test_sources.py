@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from backsight.operators.joins import matching
 from backsight.sources.schemas import SchemaError
 from backsight.sources.scratch import discarding_staged, shared_folder, stage
 from backsight.sources.stored import KeyedTable, StoredTable
@@ -115,6 +116,6 @@ def test_matching_rows_are_looked_up_in_their_own_partitions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id int, day date", ["id", "day"], "day")
     stored = "(1, DATE '2024-01-01'), (1, DATE '2024-01-02'), (2, DATE '2024-01-02')"
     table.upsert(values(spark, stored, "id, day"), "all")
-    found = table.rows_matching(values(spark, "(1, DATE '2024-01-02')", "id, day"))
+    found = matching(table.read(), values(spark, "(1, DATE '2024-01-02')", "id, day"), table.keys)
     assert rows_of(found) == [(1, date(2024, 1, 2))]
     assert "= 2024-01-02)" in physical_plan(found).split("PartitionFilters")[1].split("]")[0]
