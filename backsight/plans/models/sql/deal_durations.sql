@@ -4,6 +4,7 @@ SELECT opportunity_id,
     days::INTEGER AS actual_days
 FROM (
     SELECT *,
-        if(stage IN ('Closed Won', 'Closed Lost') AND close_date >= created_date, close_date - created_date, NULL) AS days
+        if(stage IN ('Closed Won', 'Closed Lost') AND close_date >= created_date, close_date - created_date, NULL)
+            AS days
     FROM opportunity
 )

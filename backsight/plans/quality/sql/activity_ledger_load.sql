@@ -11,4 +11,5 @@ FROM (
         END AS defect
     FROM activity_records
 )
-WINDOW deliveries AS (PARTITION BY record_type, record_id, defect ORDER BY loaded_at DESC, created_at DESC, site_id DESC)
+WINDOW deliveries
+    AS (PARTITION BY record_type, record_id, defect ORDER BY loaded_at DESC, created_at DESC, site_id DESC)

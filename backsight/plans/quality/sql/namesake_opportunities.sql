@@ -5,5 +5,6 @@ WITH deals AS (
 )
 SELECT a.opportunity_id, a.opportunity_name, count(*) AS namesakes,
     coalesce(len(list_intersect(a.fields, flatten(list(b.fields)))), 0) AS contested_fields
-FROM deals a JOIN deals b ON a.opportunity_name IS NOT DISTINCT FROM b.opportunity_name AND a.opportunity_id <> b.opportunity_id
+FROM deals a JOIN deals b
+    ON a.opportunity_name IS NOT DISTINCT FROM b.opportunity_name AND a.opportunity_id <> b.opportunity_id
 GROUP BY a.opportunity_id, a.opportunity_name, a.fields

@@ -1,6 +1,8 @@
 -- uses: typed_texts
-SELECT opportunity_id, count(*) FILTER (moved_to > moved_from) AS pushes, count(*) FILTER (moved_to < moved_from) AS pulls,
-    sum(moved_to - moved_from)::BIGINT AS net_days, greatest(max(moved_to - moved_from), 0)::INTEGER AS longest_push_days,
+SELECT opportunity_id, count(*) FILTER (moved_to > moved_from) AS pushes,
+    count(*) FILTER (moved_to < moved_from) AS pulls,
+    sum(moved_to - moved_from)::BIGINT AS net_days,
+    greatest(max(moved_to - moved_from), 0)::INTEGER AS longest_push_days,
     count(*) FILTER (date_trunc('quarter', moved_to) > moved_from) AS quarter_slips
 FROM (
     SELECT DISTINCT opportunity_id, createddate, a.as_date AS moved_from, b.as_date AS moved_to

@@ -3,7 +3,8 @@
 WITH days AS (
     SELECT opportunity_id, created_date AS day FROM opportunity
     UNION
-    SELECT opportunity_id, greatest(createddate::DATE, created_date) FROM field_history JOIN opportunity USING (opportunity_id)
+    SELECT opportunity_id, greatest(createddate::DATE, created_date)
+    FROM field_history JOIN opportunity USING (opportunity_id)
 ),
 texts AS (
     SELECT opportunity_id, day, field,
@@ -25,6 +26,7 @@ SELECT opportunity_id, day,
     if('CloseDate' IN logged, logged['CloseDate'].as_date, close_date) AS close_date,
     if('Amount' IN logged, logged['Amount'].as_money, amount) AS amount,
     if('ForecastACV__c' IN logged, logged['ForecastACV__c'].as_money, forecast_acv) AS forecast_acv,
-    if('Forecast_Total_ACV_Backup__c' IN logged, logged['Forecast_Total_ACV_Backup__c'].as_money, forecast_total_acv_backup)
+    if('Forecast_Total_ACV_Backup__c' IN logged, logged['Forecast_Total_ACV_Backup__c'].as_money,
+        forecast_total_acv_backup)
         AS forecast_total_acv_backup
 FROM days JOIN current_values USING (opportunity_id) LEFT JOIN fields USING (opportunity_id, day)

@@ -14,7 +14,8 @@ WITH deals AS (
 SELECT month_start, opportunity_currency,
     sum(if(was_open, start_amount, 0))::DECIMAL(28, 2) AS opening,
     sum(if(is_open AND NOT was_open, end_amount, 0))::DECIMAL(28, 2) AS added,
-    (sum(if(is_open AND was_open, end_amount, 0)) - sum(if(is_open AND was_open, start_amount, 0)))::DECIMAL(28, 2) AS resized,
+    (sum(if(is_open AND was_open, end_amount, 0)) - sum(if(is_open AND was_open, start_amount, 0)))::DECIMAL(28, 2)
+        AS resized,
     sum(if(was_open AND main_stage = 'Closed Won', start_amount, 0))::DECIMAL(28, 2) AS won,
     sum(if(was_open AND main_stage = 'Closed Lost', start_amount, 0))::DECIMAL(28, 2) AS lost,
     sum(if(is_open, end_amount, 0))::DECIMAL(28, 2) AS closing

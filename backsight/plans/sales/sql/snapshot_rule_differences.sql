@@ -1,6 +1,7 @@
 -- uses: opportunity_snapshots, opportunity_end_of_day
 SELECT scaffold_date, opportunity_id,
-    CASE WHEN a.opportunity_id IS NULL THEN 'missing' WHEN b.opportunity_id IS NULL THEN 'extra' ELSE 'values' END AS difference,
+    CASE WHEN a.opportunity_id IS NULL THEN 'missing' WHEN b.opportunity_id IS NULL THEN 'extra'
+        ELSE 'values' END AS difference,
     CASE WHEN difference = 'values' THEN concat_ws(',',
         if(a.amount IS DISTINCT FROM b.amount, 'amount', NULL),
         if(a.close_date IS DISTINCT FROM b.close_date, 'close_date', NULL),

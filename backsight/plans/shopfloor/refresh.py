@@ -20,7 +20,7 @@ from backsight.functions.dates import instant
 from backsight.operators.joins import union_all
 from backsight.operators.merging import merged, new_or_current, newest, stamped, unmatched
 from backsight.plans.shopfloor import metrics
-from backsight.plans.shopfloor.activity import MEASURE_NAMES, SITE_SOURCES, reported_months
+from backsight.plans.shopfloor.activity import MEASURE_NAMES, SITE_SOURCES, closed_months, reported_months
 from backsight.plans.shopfloor.hierarchy import site_ids
 from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, GROWTH_SCHEMA, ROLLING_SCHEMA, SITE_KEY, SITE_SCHEMA
 from backsight.sources.scratch import new_folder
@@ -73,15 +73,23 @@ Stage = Callable[[Tables, MetricsStore, datetime], None]
 def due_site_rows(tables: Tables, store: MetricsStore, run_at: datetime) -> DataFrame:
     """The rows that a run appends to the site table.
 
-    A site's months are stored without gaps. So if every site has last month, nothing older is due,
-    and only the activity created from this month on is counted.
+    A site's months are stored without gaps, so closed months are due only for sites that lack last
+    month. All other sites are counted from the current month on, and the scans skip their history.
     """
     months, current = reported_months(run_at, store.rules.months_ahead), month_start(run_at)
-    stored = store.site_metrics.read()
-    last_month = stored.where(F.col("month_start") == month_start(current, -1))
-    if unmatched(site_ids(tables["org_units"]), last_month, ["site_id"]).isEmpty():
-        months, stored = Months(current, months.last), stored.where(F.col("month_start") >= current)
-    return stamped(new_or_current(metrics.site_metrics(tables, months), stored, SITE_KEY, current), run_at)
+    if not store.site_metrics.live_loads():
+        return stamped(metrics.site_metrics(tables, months), run_at)
+
+    stored, closed = store.site_metrics.read(), closed_months(run_at)
+    behind = unmatched(site_ids(tables["org_units"]), stored.where(F.col("month_start") == closed.last), ["site_id"])
+    lowest, highest = behind.agg(F.min("site_id"), F.max("site_id")).first()
+    may_be_behind = F.col("site_id").between(lowest, highest)
+
+    fresh = metrics.site_metrics(tables, Months(max(current, months.first), months.last))
+    if lowest is not None:
+        fresh = fresh.unionByName(metrics.site_metrics(tables, closed).where(may_be_behind))
+    comparable = stored.where((F.col("month_start") >= current) | may_be_behind)
+    return stamped(new_or_current(fresh, comparable, SITE_KEY, current), run_at)
 
 
 def due_growth_rows(tables: Tables, store: MetricsStore, run_at: datetime) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: closed_account_months
 WITH running AS (
     SELECT *,
-        (sum(activity) OVER (PARTITION BY crm_account_id, date_trunc('quarter', month_start) ORDER BY month_start))::BIGINT AS qtd,
+        (sum(activity) OVER (PARTITION BY crm_account_id, date_trunc('quarter', month_start)
+            ORDER BY month_start))::BIGINT AS qtd,
         (sum(activity) OVER (PARTITION BY crm_account_id, year(month_start) ORDER BY month_start))::BIGINT AS ytd
     FROM closed_account_months
 )

@@ -1,6 +1,8 @@
 SELECT *,
-    (SELECT count(*) FROM pallet_lines line WHERE line.pallet_id = p.pallet_id AND kind = 'production') AS production_lines,
-    (SELECT count(*) FROM pallet_lines line WHERE line.pallet_id = p.pallet_id AND kind = 'receipt_item') AS receipt_item_lines,
+    (SELECT count(*) FROM pallet_lines line WHERE line.pallet_id = p.pallet_id AND kind = 'production')
+        AS production_lines,
+    (SELECT count(*) FROM pallet_lines line WHERE line.pallet_id = p.pallet_id AND kind = 'receipt_item')
+        AS receipt_item_lines,
     (
         SELECT count(*)
         FROM (SELECT p.pallet_id)

@@ -1,6 +1,7 @@
 -- uses: stored_metrics
 WITH after_run AS (
-    SELECT run_at, stored_metrics.* FROM stored_metrics JOIN runs ON updated_at <= run_at WHERE table_name <> 'rolling_yoy'
+    SELECT run_at, stored_metrics.*
+    FROM stored_metrics JOIN runs ON updated_at <= run_at WHERE table_name <> 'rolling_yoy'
     UNION ALL
     SELECT run_at, 'rolling_yoy', month_start, updated_at, {{ sum_@ }}
     FROM rolling_by_run computed JOIN runs ON computed.run_no BETWEEN 1 AND runs.run_no

@@ -1,6 +1,7 @@
 -- uses: activity_events, site_hierarchy
 WITH daily AS (
-    SELECT site_id, created_at::DATE AS activity_date, count(DISTINCT pallet_id) + count(*) FILTER (pallet_id IS NULL) AS records
+    SELECT site_id, created_at::DATE AS activity_date,
+        count(DISTINCT pallet_id) + count(*) FILTER (pallet_id IS NULL) AS records
     FROM activity_events
     GROUP BY ALL
 )

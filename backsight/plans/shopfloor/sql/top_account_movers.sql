@@ -5,7 +5,8 @@ WITH moves AS (
     FROM closed_account_months
 )
 SELECT month_start, if(delta > 0, 'up', 'down') AS trend,
-    (row_number() OVER (PARTITION BY month_start, trend ORDER BY abs(delta) DESC, crm_account_id))::INTEGER AS mover_rank,
+    (row_number() OVER (PARTITION BY month_start, trend ORDER BY abs(delta) DESC, crm_account_id))::INTEGER
+        AS mover_rank,
     crm_account_id, activity, prev_activity, delta
 FROM moves
 WHERE delta <> 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from backsight.catalog import reports
 from backsight.operators.joins import splittable
 from backsight.plans.shopfloor import refresh
+from backsight.plans.shopfloor.activity import SITE_SOURCES
 from backsight.sources.warehouse import Warehouse
 from tests.support import physical_plan, spark_settings
 
@@ -61,6 +62,15 @@ def test_a_later_refresh_reads_only_the_current_month(spark, awkward_dir):
     assert "GreaterThanOrEqual(created_at,2020-06-01T00:00)" in scan_of(plan, "shipments")
 
 
+def test_history_is_read_only_for_the_sites_that_lack_it(spark, awkward_dir):
+    tables, store = Warehouse(spark, awkward_dir), refresh.MetricsStore(spark)
+    earlier = {name: tables[name] for name in SITE_SOURCES} | {"org_units": tables["org_units"].where("unit_id < 20")}
+    refresh.refresh_site_metrics(earlier, store, datetime(2020, 5, 10))
+    plan = physical_plan(refresh.due_site_rows(tables, store, datetime(2020, 6, 14)))
+    history = "\n".join(line for line in plan.splitlines() if "GreaterThanOrEqual(created_at,2020-01-01" in line)
+    assert "GreaterThanOrEqual(site_id,20)" in scan_of(history, "shipments")
+
+
 def test_snapshot_rows_are_generated_after_the_last_shuffle(spark, awkward_dir):
     assert "Generate" in plan_of(spark, awkward_dir, "opportunity_snapshots").split("Exchange")[0]
 
