@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from backsight import catalog, clock
 from backsight.plans.sales.snapshot_table import SnapshotTable
 from backsight.plans.shopfloor.maintenance import compact_versions, restate_site_metrics, restated_table
-from backsight.plans.shopfloor.metrics import SITE_KEY
+from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY
 from backsight.plans.shopfloor.refresh import MetricsStore, describe_run, refresh_metrics
 from backsight.session import build_session
 from backsight.sources.scratch import discarding_staged
@@ -67,10 +67,11 @@ def _restate_site_metrics(spark: SparkSession, options: argparse.Namespace) -> N
     restate_site_metrics(Warehouse(spark, options.data), restated_table(spark, options.target), options.run_at)
 
 
-def _compact_site_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Move superseded versions from the site table to its archive."""
+def _compact_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move superseded versions from the site and growth tables to their archives."""
     store = MetricsStore(spark, options.target)
     compact_versions(store.site_metrics, store.site_archive, SITE_KEY)
+    compact_versions(store.account_growth, store.growth_archive, ACCOUNT_KEY)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh-metrics", _refresh_metrics, "--data", "--target", "--run-at")
     add("refresh-snapshots", _refresh_snapshots, "--data", "--target", "--run-at")
     add("restate-site-metrics", _restate_site_metrics, "--data", "--target", "--run-at")
-    add("compact-site-metrics", _compact_site_metrics, "--target")
+    add("compact-metrics", _compact_metrics, "--target")
     stream = add("stream", _stream, "--data", "--inbox", "--target", "--interval")
     stream.add_argument("name", choices=sorted(catalog.stream_jobs()))
     return parser

@@ -23,6 +23,7 @@ from backsight.plans.sales.fields import (
     with_function_type,
 )
 from backsight.plans.sales.snapshots import DEFAULT_RULES
+from backsight.plans.sales.stages import win_chances
 from backsight.plans.sales.states import state_history
 from backsight.sources.warehouse import Warehouse
 
@@ -118,6 +119,27 @@ def monthly_bookings(opportunities: DataFrame, accounts: DataFrame, months: Mont
     )
 
 
+def expected_value(opportunities: DataFrame, chances: DataFrame) -> DataFrame:
+    """Open deals per planned close quarter and currency, with their amounts weighted by `win_chance`.
+
+    A deal in a stage that no deal of its type has ever left has no chance to go by. It is counted
+    as unrated rather than as lost.
+    """
+    rated = join_null_safe(opportunities.where(~is_closed("stage")), chances, ["deal_type", "stage"], "left")
+    return rated.groupBy(quarter_of("close_date").alias("quarter_start"), "opportunity_currency").agg(
+        F.count("*").alias("open_deals"),
+        F.zeroifnull(F.sum("amount")).alias("open_amount"),
+        sum_if(F.isnull("win_chance"), "amount").alias("unrated_amount"),
+        F.zeroifnull(F.sum(F.col("amount") * F.col("win_chance"))).alias("expected_amount"),
+    )
+
+
+def weighted_open_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the open deals of each quarter should bring in, going by how earlier deals moved between stages."""
+    tables = Warehouse(spark, data_dir)
+    return expected_value(tables["opportunity"], win_chances(tables["field_history"], tables["opportunity"]))
+
+
 def open_value_waterfall(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each closed month's change in open deal value, split into added, resized, won and lost."""
     tables = Warehouse(spark, data_dir)

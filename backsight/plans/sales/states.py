@@ -105,6 +105,20 @@ def compare_spans(original: DataFrame, corrected: DataFrame) -> DataFrame:
     )
 
 
+def find_movements(spans: DataFrame, calendar: ReportingCalendar, columns: Sequence[str]) -> DataFrame:
+    """Each reporting date on which a deal is new, or differs in `columns` from the reporting date before."""
+    timeline = Window.partitionBy("opportunity_id").orderBy("start")
+    values = [F.col(f"{side}.{column}").alias(f"{side}_{column}") for column in columns for side in ("old", "new")]
+    return (
+        spans.where("start < stop")
+        .withColumn("new", F.struct(*columns))
+        .withColumn("old", F.lag("new").over(timeline))
+        .where((F.col("start") > 0) & differs("old", "new"))
+        .withColumn("is_new", F.isnull("old"))
+        .select(calendar.each_date("start", F.col("start") + 1), "opportunity_id", "is_new", *values)
+    )
+
+
 def opportunity_wide_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store one row per unbroken state of an opportunity, so that any day can be looked up."""
     table = StoredTable(spark, target or new_folder(spark, "opportunity-history"), HISTORY_SCHEMA)
@@ -126,3 +140,10 @@ def snapshot_rule_differences(spark: SparkSession, data_dir: str, run_date: date
     return compare_spans(original, end_of_day_spans(tables, calendar)).select(
         calendar.each_date("start", "stop"), "opportunity_id", "difference", "differing_columns"
     )
+
+
+def deal_movements(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The deals that appeared, or changed stage, amount or close date, from one reporting date to the next."""
+    calendar = DEFAULT_RULES.calendar(run_date)
+    spans = end_of_day_spans(Warehouse(spark, data_dir), calendar)
+    return find_movements(spans, calendar, ["main_stage", "amount", "close_date"])

@@ -1,4 +1,4 @@
-"""Looking after the site table: compacting its versions, and measuring or restating frozen months."""
+"""Looking after the versioned tables: compacting them, and measuring or restating frozen months."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backsight.clock import DEFAULT_RUN_TIMES, FIRST_AND_LAST_RUN, run_label
+from backsight.operators.joins import join_null_safe
 from backsight.operators.merging import DELETED, changes_between, newest, stamped, superseded, unmatched
 from backsight.plans.shopfloor.activity import MEASURE_NAMES, closed_months, count_by_month, reported_months
-from backsight.plans.shopfloor.metrics import SITE_KEY, SITE_SCHEMA, site_metrics
-from backsight.plans.shopfloor.refresh import SITE_STAGE, replay_refreshes
+from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY, SITE_SCHEMA, site_metrics
+from backsight.plans.shopfloor.refresh import GROWTH_STAGES, SITE_STAGE, replay_refreshes
 from backsight.sources.scratch import new_folder
 from backsight.sources.stored import KeyedTable, StoredTable
 from backsight.sources.warehouse import Tables, Warehouse
@@ -25,10 +26,17 @@ def compact_versions(table: StoredTable, archive: StoredTable, keys: Sequence[st
     if all(load.full for load in table.live_loads()):
         return
     versions = table.read()
-    archive.append(unmatched(superseded(versions, keys, ["updated_at"]), archive.read(), [*keys, "updated_at"]))
+    outdated = superseded(versions, keys, ["updated_at"])
+    archive.append(unmatched(outdated, archive.read(), [*keys, "updated_at"], nulls_match=True))
     table.replace(newest(versions, keys, ["updated_at"]))
 
 
+def with_archived_versions(table: StoredTable, archive: StoredTable, keys: Sequence[str]) -> DataFrame:
+    """The rows of a compacted table, each with its key's number of `archived_versions`."""
+    archived = archive.read().groupBy(*keys).agg(F.count("*").alias("archived_versions"))
+    return join_null_safe(table.read(), archived, keys, "left").fillna(0, ["archived_versions"])
+
+
 def restated_table(spark: SparkSession, path: str) -> KeyedTable:
     """The site table with one row per site and month, in which closed months may change."""
     return KeyedTable(spark, path, SITE_SCHEMA, SITE_KEY, "month_start")
@@ -63,11 +71,16 @@ def site_metrics_compaction(
     """The site table after refreshes and a compaction, with each row's number of archived versions."""
     store = replay_refreshes(Warehouse(spark, data_dir), run_times, SITE_STAGE, target)
     compact_versions(store.site_metrics, store.site_archive, SITE_KEY)
-    archived = store.site_archive.read().groupBy(*SITE_KEY).agg(F.count("*").alias("archived_versions"))
-    kept = store.site_metrics.read()
-    return kept.join(archived, list(SITE_KEY), "left").select(
-        *kept.columns, F.zeroifnull("archived_versions").alias("archived_versions")
-    )
+    return with_archived_versions(store.site_metrics, store.site_archive, SITE_KEY)
+
+
+def account_growth_compaction(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES, target: str | None = None
+) -> DataFrame:
+    """The growth table after refreshes and a compaction, which also sheds the null account's repeated history."""
+    store = replay_refreshes(Warehouse(spark, data_dir), run_times, GROWTH_STAGES, target)
+    compact_versions(store.account_growth, store.growth_archive, ACCOUNT_KEY)
+    return with_archived_versions(store.account_growth, store.growth_archive, ACCOUNT_KEY)
 
 
 def site_metrics_restatement(

@@ -55,6 +55,7 @@ class MetricsStore:
         self.site_archive = StoredTable(spark, f"{folder}/site_archive", SITE_SCHEMA, partition_by="month_start")
         # Each run adds a row to every month for the null account. Month folders would fill with one-row files.
         self.account_growth = StoredTable(spark, f"{folder}/account_growth", GROWTH_SCHEMA, cluster_by="month_start")
+        self.growth_archive = StoredTable(spark, f"{folder}/growth_archive", GROWTH_SCHEMA, cluster_by="month_start")
         self.rolling_yoy = StoredTable(spark, f"{folder}/rolling_yoy", ROLLING_SCHEMA, cluster_by="month_start")
 
     def contents(self) -> dict[str, DataFrame]:

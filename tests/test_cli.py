@@ -26,7 +26,7 @@ def test_report_writes_its_result(spark, awkward_dir, tmp_path):
 
 def test_metrics_are_refreshed_and_compacted(spark, awkward_dir, tmp_path):
     main(["refresh-metrics", "--data", awkward_dir, "--target", str(tmp_path), *RUN_AT])
-    main(["compact-site-metrics", "--target", str(tmp_path)])
+    main(["compact-metrics", "--target", str(tmp_path)])
     store = MetricsStore(spark, str(tmp_path))
     assert_same_rows(store.site_metrics.read(), defined("site_monthly_metrics", awkward_dir))
     assert_same_rows(store.rolling_yoy.read(), defined("account_rolling_yoy", awkward_dir))

@@ -1,14 +1,16 @@
 """Absorption chances against hand-solved chains and against following the moves step by step."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from backsight.operators.absorption import MAX_MOVES_PER_TASK, absorption_chances
 from backsight.plans.sales.fields import LOST, WON
+from backsight.plans.sales.outlook import weighted_open_value
 from backsight.plans.sales.stages import stage_win_chances
 from tests.awkward import awkward_tables
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 MOVES = [
     (None, "a", "b", 1),
@@ -71,3 +73,23 @@ def test_chances_equal_following_the_logged_moves(spark, awkward_dir):
 
 def test_no_moves_give_no_rows(spark, empty_dir):
     assert rows_of(stage_win_chances(spark, empty_dir)) == []
+
+
+def test_open_value_is_weighted_by_the_chance_of_its_stage(spark, tmp_path):
+    due = date(2024, 8, 20)
+    deals = [(WON, 9, due), *[(LOST, 9, due)] * 3, ("Proposal", 400, due), ("Proposal", None, due), (None, 7, None)]
+    data_dir = write_tables(
+        tmp_path,
+        opportunity=[
+            {"opportunity_id": number, "stage": stage, "amount": amount, "close_date": close_date}
+            for number, (stage, amount, close_date) in enumerate(deals)
+        ],
+        field_history=[
+            {"opportunity_id": number, "field": "StageName", "old_value": "Proposal", "new_value": stage}
+            for number, (stage, _, _) in enumerate(deals)
+        ],
+    )
+    assert rows_of(weighted_open_value(spark, data_dir)) == [
+        (None, None, 1, 7, 7, 0),
+        (date(2024, 7, 1), None, 2, 400, 0, 100),
+    ]
