@@ -51,14 +51,15 @@ def _solve_in_tasks(moves: DataFrame, group: str, ends: Mapping[str, str]) -> Da
 
 
 def _solve(chain: pd.DataFrame, ends: Mapping[str, str]) -> pd.DataFrame:
-    out_weight = chain.groupby("state")["weight"].sum()
-    size = len(out_weight)
-    sources = out_weight.index.get_indexer(chain["state"])
-    targets = pd.Index([*out_weight.index, *ends.values()]).get_indexer(chain["next_state"])
-
-    # Moves to dead ends have the target -1, and land in a last column that is left unused.
-    step = np.zeros((size, size + len(ends) + 1))
-    step[sources, targets] = chain["weight"].to_numpy() / out_weight.to_numpy()[sources]
+    states = sorted(set(chain["state"]))
+    number, size = {state: n for n, state in enumerate([*states, *ends.values()])}, len(states)
+
+    # One column per state and per end, and a last one for all dead ends together.
+    weights = np.zeros((size, len(number) + 1), np.int64)
+    for state, next_state, weight in zip(chain["state"], chain["next_state"], chain["weight"]):
+        weights[number[state], number.get(next_state, -1)] += weight
+    out_weight = weights.sum(axis=1)
+    step = weights / out_weight[:, None]
     onward, finishing = step[:, :size], step[:, size:-1]
 
     # States that reach no end at all may form a closed loop, which would make the system singular.
@@ -67,7 +68,7 @@ def _solve(chain: pd.DataFrame, ends: Mapping[str, str]) -> pd.DataFrame:
     chances = np.zeros_like(finishing)
     chances[live] = np.linalg.solve(np.eye(live.sum()) - onward[np.ix_(live, live)], finishing[live])
     result = pd.DataFrame(np.where(reaches, chances.clip(0, 1), 0.0), columns=list(ends))
-    return result.assign(state=out_weight.index, out_weight=out_weight.to_numpy())
+    return result.assign(state=states, out_weight=out_weight)
 
 
 def _can_reach(onward: np.ndarray, goals: np.ndarray) -> np.ndarray:

@@ -12,12 +12,12 @@ from backsight.functions.values import parse_money
 from backsight.operators.joins import union_all
 from backsight.operators.ordered import OrderedGroups
 from backsight.plans.sales.fields import CLOSE_DATE, MONEY_FIELDS
-from backsight.plans.shopfloor.activity import RECORD_IDS
+from backsight.plans.shopfloor.activity import all_records
 from backsight.plans.shopfloor.hierarchy import site_ids
 from backsight.sources.schemas import SCHEMAS
 from backsight.sources.scratch import new_folder, stage
 from backsight.sources.stored import StoredTable
-from backsight.sources.warehouse import Tables, Warehouse, require
+from backsight.sources.warehouse import Warehouse
 
 TYPED_CHANGE_SCHEMA = """
     id bigint, opportunity_id bigint, field string, createddate timestamp_ntz,
@@ -26,15 +26,6 @@ QUARANTINED_CHANGE_SCHEMA = f"{TYPED_CHANGE_SCHEMA}, old_value string, new_value
 RECORD_SCHEMA = """
     record_type string, record_id bigint, site_id bigint, created_at timestamp_ntz, loaded_at timestamp_ntz"""
 
-# How the ledger names the records of each table.
-RECORD_TYPES = {
-    "pallets": "'pallet'",
-    "shipments": "'shipment'",
-    "receipts": "'receipt'",
-    "work_orders": "'work_order'",
-    "stock_transfers": "concat(direction, '_transfer')",
-}
-
 
 def load_checked(checked: DataFrame, accepted: StoredTable, quarantine: StoredTable) -> None:
     """Store the rows without a `problem` in one table and the others in the quarantine."""
@@ -70,17 +61,6 @@ def type_changes(log: DataFrame, opportunities: DataFrame) -> DataFrame:
     return log.join(creations, "opportunity_id", "left").withColumns(typed).withColumn("problem", problem)
 
 
-def all_records(tables: Tables) -> DataFrame:
-    """Every row of the five record tables, whatever its status, in the ledger's columns."""
-    require(tables, RECORD_TYPES)
-    return union_all(
-        tables[table].selectExpr(
-            f"{record_type} AS record_type", f"{RECORD_IDS[table]} AS record_id", "site_id", "created_at", "loaded_at"
-        )
-        for table, record_type in RECORD_TYPES.items()
-    )
-
-
 def check_records(records: DataFrame, units: DataFrame) -> DataFrame:
     """Add the first `problem` of each record. Of a record's sound deliveries, only the last has none."""
     defect = first_label(

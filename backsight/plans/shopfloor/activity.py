@@ -53,6 +53,14 @@ RECORD_IDS = {
     "work_orders": "work_order_id",
     "stock_transfers": "transfer_id",
 }
+# What the records of each table are called, as SQL expressions.
+RECORD_TYPES = {
+    "pallets": "'pallet'",
+    "shipments": "'shipment'",
+    "receipts": "'receipt'",
+    "work_orders": "'work_order'",
+    "stock_transfers": "concat(direction, '_transfer')",
+}
 ACTIVITY_TABLES = (*RECORD_IDS, "pallet_lines")
 SITE_SOURCES = ("org_units", *ACTIVITY_TABLES)
 
@@ -67,6 +75,17 @@ def closed_months(run_date: date) -> Months:
     return reported_months(run_date, months_ahead=-1)
 
 
+def all_records(tables: Tables) -> DataFrame:
+    """Every row of the five record tables, whatever its status, in the columns they all share."""
+    require(tables, RECORD_TYPES)
+    return union_all(
+        tables[table].selectExpr(
+            f"{record_type} AS record_type", f"{RECORD_IDS[table]} AS record_id", "site_id", "created_at", "loaded_at"
+        )
+        for table, record_type in RECORD_TYPES.items()
+    )
+
+
 def produced_ids(lines: DataFrame) -> DataFrame:
     """Each `pallet_id` that has a production line, once."""
     return lines.where("kind = 'production' AND pallet_id IS NOT NULL").select("pallet_id").distinct()

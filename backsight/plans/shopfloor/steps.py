@@ -16,7 +16,6 @@ from backsight.functions.dates import day_of, month_of, seconds_apart
 from backsight.operators.calendars import each_month
 from backsight.operators.joins import union_all
 from backsight.operators.merging import stamped, unmatched
-from backsight.plans.quality.loads import all_records
 from backsight.plans.shopfloor import activity, metrics, refresh
 from backsight.plans.shopfloor.activity import (
     ACTIVITY_TABLES,
@@ -39,7 +38,7 @@ FRESHNESS_SCHEMA = """
 
 def activity_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the five record tables, repeats included."""
-    return all_records(Warehouse(spark, data_dir))
+    return activity.all_records(Warehouse(spark, data_dir))
 
 
 def record_months(spark: SparkSession, data_dir: str) -> DataFrame:
