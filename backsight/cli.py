@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from backsight import catalog, clock
 from backsight.plans.sales.snapshot_table import SnapshotTable
+from backsight.plans.sales.snapshots import SnapshotRules
 from backsight.plans.shopfloor.maintenance import compact_versions, restate_site_metrics, restated_table
 from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY
-from backsight.plans.shopfloor.refresh import MetricsStore, describe_run, refresh_metrics
+from backsight.plans.shopfloor.refresh import MetricsStore, RefreshRules, describe_run, refresh_metrics
 from backsight.session import build_session
 from backsight.sources.scratch import discarding_staged
 from backsight.sources.warehouse import Warehouse
@@ -23,6 +24,10 @@ OPTIONS = {
     "--run-at": {"type": datetime.fromisoformat, "help": "run time (default: now, in UTC); repeat it to resume a run"},
     "--output": {"help": "new folder for the result as Parquet (default: print the first rows)"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute' (default: catch up and stop)"},
+    "--null-accounts-match": {"action": "store_true", "help": "don't store unmapped sites' history again"},
+    "--rolling-lag": {"type": int, "default": RefreshRules.rolling_lag, "help": "months between compared years"},
+    "--half-open": {"action": "store_true", "help": "on the day of a change, report the newer value"},
+    "--sequence-by": {"choices": ["opportunity_name", "opportunity_id"], "default": SnapshotRules.sequence_by},
 }
 
 
@@ -52,14 +57,16 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the site, growth and rolling tables."""
-    store = MetricsStore(spark, options.target)
+    rules = RefreshRules(null_accounts_match=options.null_accounts_match, rolling_lag=options.rolling_lag)
+    store = MetricsStore(spark, options.target, rules)
     refresh_metrics(Warehouse(spark, options.data), store, options.run_at)
     describe_run(store, options.run_at).show()
 
 
 def _refresh_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the table of sales snapshots."""
-    SnapshotTable(spark, options.target).refresh(Warehouse(spark, options.data), options.run_at)
+    rules = SnapshotRules(half_open=options.half_open, sequence_by=options.sequence_by)
+    SnapshotTable(spark, options.target, rules).refresh(Warehouse(spark, options.data), options.run_at)
 
 
 def _restate_site_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,8 +105,8 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report, "--data", "--run-at", "--output")
     report.add_argument("name", choices=sorted(catalog.reports()), metavar="name", help="a name that `list` shows")
-    add("refresh-metrics", _refresh_metrics, "--data", "--target", "--run-at")
-    add("refresh-snapshots", _refresh_snapshots, "--data", "--target", "--run-at")
+    add("refresh-metrics", _refresh_metrics, "--data", "--target", "--run-at", "--null-accounts-match", "--rolling-lag")
+    add("refresh-snapshots", _refresh_snapshots, "--data", "--target", "--run-at", "--half-open", "--sequence-by")
     add("restate-site-metrics", _restate_site_metrics, "--data", "--target", "--run-at")
     add("compact-metrics", _compact_metrics, "--target")
     stream = add("stream", _stream, "--data", "--inbox", "--target", "--interval")

@@ -22,8 +22,9 @@ DEFAULT_SLICE_ROWS = 50_000
 
 # Slices grow rather than take more cuts than this, which bounds everything that is broadcast here.
 MAX_CUTS = 65_536
-_PROBES_PER_SLICE = 16
+
 SLICE = "_slice"
+_PROBES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,7 @@ class OrderedGroups:
         def in_slices(rows: DataFrame) -> DataFrame:
             near_cut = F.lag(SLICE, reach).over(sliced).isNull() | F.lead(SLICE, reach).over(sliced).isNull()
             rows = rows.withColumns({"_near_cut": near_cut, **{name: boxed(name, sliced) for name in sources}})
+            rows = stage(rows, "shifted-slices")
             # A neighbour beyond a cut is itself near that cut, so these rows complete each other.
             mended = rows.where("_near_cut").withColumns(
                 {name: F.coalesce(name, boxed(name, whole)) for name in sources}

@@ -9,6 +9,7 @@ from backsight.clock import DEFAULT_RUN_DATE, Months, month_start
 from backsight.functions.columns import first_label, sum_if, sums
 from backsight.functions.dates import day_of
 from backsight.functions.ratios import percent_change
+from backsight.operators.fanout import fan_out
 from backsight.operators.joins import splittable, union_all
 from backsight.plans.sales.fields import WON, is_closed
 from backsight.plans.shopfloor.accounts import RECENT_MONTHS
@@ -63,7 +64,7 @@ def compare_shipping(tables: Tables, run_date: date, days: int) -> DataFrame:
         return F.zeroifnull(F.sum("shipped").over(timeline.rangeBetween(Window.unboundedPreceding, offset - 1)))
 
     around_wins = (
-        union_all([site_days.join(links, "site_id"), wins.selectExpr(*keys, "true AS won")])
+        union_all([fan_out(site_days, links, "site_id"), wins.selectExpr(*keys, "true AS won")])
         .groupBy(*keys)
         .agg(F.sum("count").alias("shipped"), F.bool_or("won").alias("won"))
         .withColumns(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from backsight.clock import Months, month_start
 from backsight.functions.columns import any_of, row_total, sums
 from backsight.functions.dates import month_of, within
+from backsight.operators.fanout import fan_out
 from backsight.operators.joins import splittable, union_all
 from backsight.operators.series import fill_months
 from backsight.plans.shopfloor.hierarchy import account_sites, at_known_sites
@@ -140,7 +141,7 @@ def linked_activity(tables: Tables, per_site: DataFrame, months: Months) -> Data
 
     A site without rows appears in the first month with nulls, so that its account isn't lost.
     """
-    linked = account_sites(tables).join(per_site, "site_id", "left")
+    linked = fan_out(per_site, account_sites(tables), "site_id", "right")
     return linked.withColumn("month_start", F.coalesce("month_start", F.lit(months.first)))
 
 

@@ -9,6 +9,7 @@ from backsight.clock import Months, month_start
 from backsight.functions.columns import sums
 from backsight.functions.ratios import percent_change, percent_change_or_zero
 from backsight.operators.calendars import each_month
+from backsight.operators.fanout import fan_out
 from backsight.operators.merging import newest
 from backsight.operators.ordered import OrderedGroups
 from backsight.operators.series import by_month, fill_months, rolling_sum
@@ -57,7 +58,7 @@ def mapped_totals(site_rows: DataFrame, mapping: DataFrame) -> DataFrame:
     repeats are counted first and applied as a factor, so they never multiply rows.
     """
     links = mapping.groupBy("site_id", "crm_account_id").agg(F.count("*").alias("copies"))
-    return site_rows.join(links, "site_id", "left").selectExpr(
+    return fan_out(site_rows, links, "site_id", "left").selectExpr(
         "site_id", *ACCOUNT_KEY, *(f"{measure} * coalesce(copies, 1) AS sum_{measure}" for measure in MEASURE_NAMES)
     )
 

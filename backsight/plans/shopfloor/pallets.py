@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from backsight.functions.columns import sums
 from backsight.functions.dates import month_of, within
 from backsight.functions.sketches import distinct_sketch, estimate_distinct
+from backsight.operators.fanout import fan_out
 from backsight.operators.joins import splittable
 from backsight.plans.shopfloor.activity import FIRST_MONTH, PALLETS, only_produced
 from backsight.plans.shopfloor.hierarchy import at_known_sites, distinct_links
@@ -55,7 +56,7 @@ def sketch_produced_pallets(pallets: DataFrame, lines: DataFrame) -> DataFrame:
 def estimate_pallets(sketches: DataFrame, mapping: DataFrame) -> DataFrame:
     """Distinct pallets per account and year, per account, per year and overall. Null stands for all."""
     keys = ["crm_account_id", "created_year"]
-    linked = sketches.join(distinct_links(mapping), "site_id")
+    linked = fan_out(sketches, distinct_links(mapping), "site_id")
     yearly = linked.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
     return yearly.cube(*keys).agg(estimate_distinct("sketch").alias("pallets_estimate"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from backsight.functions.columns import sums
 from backsight.functions.dates import day_of
+from backsight.operators.fanout import fan_out
 from backsight.plans.shopfloor.activity import FIRST_MONTH, SHIPMENTS, counted_rows
 from backsight.plans.shopfloor.hierarchy import distinct_links
 from backsight.sources.schemas import SCHEMAS
@@ -32,10 +33,9 @@ class AccountTrailingWeek(StreamJob):
         return counted_rows(feeds, FIRST_MONTH, period_of=day_of, measures=[SHIPMENTS])
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
+        site_days = batch.groupBy("site_id", "period").agg(F.count("*").alias(SHIPMENTS.name))
         windows = (
-            batch.groupBy("site_id", "period")
-            .agg(F.count("*").alias(SHIPMENTS.name))
-            .join(distinct_links(self.static_tables["crm_mapping"]), "site_id")
+            fan_out(site_days, distinct_links(self.static_tables["crm_mapping"]), "site_id")
             .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
             .withColumn("window_start", F.date_sub("period", "days_back"))
             .withColumn("window_year", F.year("window_start"))

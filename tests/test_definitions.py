@@ -6,11 +6,13 @@ import pytest
 
 from backsight.catalog import reports
 from backsight.definitions import definition_files
+from backsight.operators.fanout import UNSALTED_PARTNERS_SETTING
 from backsight.operators.ordered import SLICE_ROWS_SETTING
 from tests.support import assert_same_rows, defined, sample_dir
 
 DEFINED = sorted(name for name in reports() if name in definition_files() and not name.startswith("stream_"))
-ORDER_DEPENDENT = [
+SPLIT_HOT_KEYS = [
+    "account_growth_bridge",
     "account_totals",
     "activity_ledger_load",
     "amount_at_stage_change",
@@ -20,13 +22,14 @@ ORDER_DEPENDENT = [
     "field_validity_intervals",
     "neighbouring_change_times",
     "opportunity_snapshots",
+    "shipments_around_wins",
     "stage_stays",
 ]
 # The step views share their code with the jobs, so the awkward tables are enough for them.
 JOBS_AND_REPORTS = [name for name in DEFINED if not reports()[name].__module__.endswith(".steps")]
 CASES = [
     *((name, "awkward") for name in DEFINED),
-    *((name, "sliced") for name in ORDER_DEPENDENT),
+    *((name, "sliced") for name in SPLIT_HOT_KEYS),
     *((name, tables) for tables in ("sample", "empty") for name in JOBS_AND_REPORTS),
 ]
 
@@ -36,6 +39,7 @@ def inputs(spark, awkward_dir, empty_dir):
     """The session and tables of each case. "sliced" treats small groups as hot keys, and never broadcasts."""
     sliced = spark.newSession()
     sliced.conf.set(SLICE_ROWS_SETTING, "3")
+    sliced.conf.set(UNSALTED_PARTNERS_SETTING, "1")
     sliced.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return {
         "awkward": (spark, awkward_dir),

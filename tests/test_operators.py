@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from backsight.clock import Months
 from backsight.operators import ordered
 from backsight.operators.components import connected_components
+from backsight.operators.fanout import fan_out
 from backsight.operators.joins import not_in
 from backsight.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from backsight.operators.ranking import with_median
@@ -60,6 +62,16 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_a_bounded_number_of_slices(
     assert max(sizes) < 3 * 100_000 / expected_slices
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
+def test_a_row_with_very_many_partners_is_joined_in_many_tasks(spark, how):
+    rows = spark.sql("SELECT * FROM VALUES (0L, 'hot'), (1, 'cold'), (-1, 'alone'), (NULL, 'null') AS t(key, label)")
+    partners = spark.range(6000).selectExpr("CASE WHEN id >= 4000 THEN 0 WHEN id < 3000 THEN id END AS key", "id")
+    joined = fan_out(rows, partners, "key", how)
+    assert rows_of(joined) == rows_of(rows.join(partners, "key", how))
+    tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 @pytest.mark.parametrize("excluded", ["id < 0", "id = 1", "id = 1 OR id IS NULL"])
 def test_not_in_treats_nulls_as_sql_does(spark, excluded):
     rows = spark.sql("SELECT * FROM VALUES (1), (1), (2), (2), (NULL) AS t(id)")
