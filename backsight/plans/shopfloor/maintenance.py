@@ -18,7 +18,7 @@ from backsight.sources.warehouse import Tables, Warehouse
 
 
 def compact_versions(table: StoredTable, archive: StoredTable, keys: Sequence[str]) -> None:
-    """Move all but the newest version of each key from `table` to `archive`.
+    """Move all but the newest version of each key from a monthly `table` to `archive`.
 
     The archive is written first and takes no version twice, so a stop at any point loses nothing
     and a repeat doubles nothing. A table with no appends since its last compaction is left alone.
@@ -26,9 +26,13 @@ def compact_versions(table: StoredTable, archive: StoredTable, keys: Sequence[st
     if all(load.full for load in table.live_loads()):
         return
     versions = table.read()
-    outdated = superseded(versions, keys, ["updated_at"])
-    archive.append(unmatched(outdated, archive.read(), [*keys, "updated_at"], nulls_match=True))
-    table.replace(newest(versions, keys, ["updated_at"]))
+    # Only a month that several runs wrote to can hold several versions, so the others aren't ranked.
+    stamps = versions.groupBy("month_start").agg((F.min("updated_at") < F.max("updated_at")).alias("rewritten"))
+    rewritten = F.col("month_start").isin(stamps.where("rewritten").agg(F.collect_list("month_start")).first()[0])
+
+    outdated = superseded(versions.where(rewritten), keys, ["updated_at"])
+    archive.append(unmatched(outdated, archive.read().where(rewritten), [*keys, "updated_at"], nulls_match=True))
+    table.replace(newest(versions.where(rewritten), keys, ["updated_at"]).unionByName(versions.where(~rewritten)))
 
 
 def with_archived_versions(table: StoredTable, archive: StoredTable, keys: Sequence[str]) -> DataFrame:
@@ -43,7 +47,9 @@ def restated_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def restate_site_metrics(tables: Tables, target: KeyedTable, run_at: datetime) -> None:
-    """Recount all months, and upsert the rows that are new or whose measures changed."""
+    """Recount all months, and upsert the rows that are new or whose measures changed. A repeat does nothing."""
+    if target.has_load(run_label(run_at)):
+        return
     fresh = site_metrics(tables, reported_months(run_at))
     changes = changes_between(target.read(), fresh, SITE_KEY, MEASURE_NAMES).where(~F.col(DELETED))
     target.upsert(stamped(changes, run_at), run_label(run_at))
