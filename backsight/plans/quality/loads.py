@@ -15,7 +15,7 @@ from backsight.plans.sales.fields import CLOSE_DATE, MONEY_FIELDS
 from backsight.plans.shopfloor.activity import all_records
 from backsight.plans.shopfloor.hierarchy import site_ids
 from backsight.sources.schemas import SCHEMAS
-from backsight.sources.scratch import new_folder, stage
+from backsight.sources.scratch import discarding_staged, new_folder, stage
 from backsight.sources.stored import StoredTable
 from backsight.sources.warehouse import Warehouse
 
@@ -29,12 +29,10 @@ RECORD_SCHEMA = """
 
 def load_checked(checked: DataFrame, accepted: StoredTable, quarantine: StoredTable) -> None:
     """Store the rows without a `problem` in one table and the others in the quarantine."""
-    checked.persist()
-    try:
-        quarantine.replace(checked.where("problem IS NOT NULL"))
-        accepted.replace(checked.where("problem IS NULL"))
-    finally:
-        checked.unpersist()
+    with discarding_staged(checked.sparkSession):
+        staged = stage(checked, "checked-rows")
+        quarantine.replace(staged.where("problem IS NOT NULL"))
+        accepted.replace(staged.where("problem IS NULL"))
 
 
 def type_changes(log: DataFrame, opportunities: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ class SnapshotTable:
         self.rules = rules
         row_schema = f"{_schema(SNAPSHOT_COLUMNS)}, updated_at timestamp_ntz"
         self.rows = KeyedTable(spark, f"{folder}/rows", row_schema, KEY, partition_by="scaffold_date")
-        # Spans count reporting dates, so those of another calendar must never be compared.
         span_schema = f"{_schema(['opportunity_id', *CONTENT])}, start int, stop int"
-        self.spans = StoredTable(spark, f"{folder}/spans-{rules.first_date}-{rules.weekday:d}", span_schema)
+        # Spans count reporting dates, so those of another calendar must never be compared.
+        calendar_name = f"{rules.first_date}-{rules.weekday:d}-{rules.days_ahead}"
+        self.spans = StoredTable(spark, f"{folder}/spans-{calendar_name}", span_schema)
 
     def read(self) -> DataFrame:
         """The snapshots, each with the time of the last run that inserted or replaced it."""

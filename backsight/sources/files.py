@@ -6,13 +6,17 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as an object for it."""
-    context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below `folder` that match `pattern`. A missing folder has none."""
-    literal_folder = "".join(f"\\{character}" if character in "*?[]{}\\" else character for character in folder)
-    file_system, path = locate(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in `folder`. A missing folder has none."""
+    file_system, path = locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []

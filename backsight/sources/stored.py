@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from backsight.operators.joins import join_null_safe
 from backsight.operators.merging import DELETED, newest
-from backsight.sources.files import glob
+from backsight.sources.files import exists, list_names
 from backsight.sources.schemas import parse_schema
 
 LOAD = "load"
@@ -66,23 +66,26 @@ class StoredTable:
 
     def has_load(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(load.label == label for load in self._loads())
+        return bool(self._finished_with(label))
 
     def live_loads(self) -> list[Load]:
         """The finished loads from the last full one on, oldest first."""
-        loads = self._loads()
-        last_full = max((load.number for load in loads if load.full), default=0)
-        return [load for load in loads if load.number >= last_full]
+        live = []
+        for load in filter(self._is_finished, reversed(self._started_loads())):
+            live.append(load)
+            if load.full:
+                break
+        return live[::-1]
 
     def obsolete_folders(self) -> list[str]:
         """The superseded and abandoned loads. A retention job may remove them once their readers are done."""
         live = self.live_loads()
-        older = [load for load in self._loads(finished_only=False) if live and load.number < live[-1].number]
+        older = [load for load in self._started_loads() if live and load.number < live[-1].number]
         return [load.path for load in older if load not in live]
 
     def read_load(self, label: str) -> DataFrame:
         """The rows of the write with this label, even if it has since been superseded."""
-        return self.read_loads([load for load in self._loads() if load.label == label]).drop(LOAD)
+        return self.read_loads(self._finished_with(label)).drop(LOAD)
 
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of some loads, with a `load` column that sorts in the order of writing."""
@@ -95,7 +98,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label and self.has_load(label):
             return
-        number = 1 + max((load.number for load in self._loads(finished_only=False)), default=0)
+        number = 1 + max((load.number for load in self._started_loads()), default=0)
         folder = f"{LOAD}={number:08d}.{kind}.{label or 'unlabelled'}"
         if not _LOAD_FOLDER.fullmatch(folder):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
@@ -106,10 +109,15 @@ class StoredTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
 
-    def _loads(self, finished_only: bool = True) -> list[Load]:
+    def _finished_with(self, label: str) -> list[Load]:
+        return [load for load in self._started_loads() if load.label == label and self._is_finished(load)]
+
+    def _is_finished(self, load: Load) -> bool:
+        return exists(self.spark, f"{load.path}/_SUCCESS")
+
+    def _started_loads(self) -> list[Load]:
         loads = []
-        for path in glob(self.spark, self.path, f"{LOAD}=*/_SUCCESS" if finished_only else f"{LOAD}=*"):
-            folder = path.removesuffix("/_SUCCESS").rsplit("/", 1)[-1]
+        for folder in list_names(self.spark, self.path):
             if name := _LOAD_FOLDER.fullmatch(folder):
                 full = name["kind"] == "full"
                 loads.append(Load(int(name["number"]), full, name["label"], f"{self.path}/{folder}"))
@@ -130,7 +138,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         partition_by: str | None = None,
-        max_change_loads: int = 16,
+        max_change_loads: int = 50,
     ):
         self.keys = list(keys)
         self.max_change_loads = max_change_loads

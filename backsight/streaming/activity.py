@@ -55,7 +55,7 @@ class PalletsProduced(StreamJob):
     def __init__(self, spark: SparkSession, static_tables: Tables, target: str):
         super().__init__(spark, static_tables, target)
         halves = "pallet_id bigint, site_id bigint, month_start date, kind string"
-        self.seen = StoredTable(spark, f"{target}/seen", halves)
+        self.seen = KeyedTable(spark, f"{target}/seen", halves, ["pallet_id", "site_id", "month_start", "kind"])
         self.counts = _site_month_table(spark, f"{target}/counts", f"{PALLETS.name} bigint")
 
     def transform(self, feeds: Tables) -> DataFrame:
@@ -77,7 +77,7 @@ class PalletsProduced(StreamJob):
         counts = completed.groupBy(*SITE_KEY).agg(F.count("*").alias(PALLETS.name))
         # The counts go first: until `seen` has the batch, a repeat finds the same new halves.
         self.accumulate(self.counts, at_known_sites(counts, self.static_tables["org_units"]), self._add_up, label)
-        self.seen.append(halves.where("is_new").sortWithinPartitions("pallet_id"), label)
+        self.seen.upsert(halves.where("is_new").drop("is_new"), label)
 
     def result(self) -> DataFrame:
         return self.counts.read()

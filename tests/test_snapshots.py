@@ -154,7 +154,11 @@ def test_refresh_catches_up_on_a_run_that_stopped_and_was_never_resumed(
 
 @pytest.mark.parametrize(
     ("earlier_rules", "earlier_run"),
-    [(SnapshotRules(weekday=SUNDAY), datetime(2023, 1, 20)), (DEFAULT_RULES, datetime(2023, 2, 20))],
+    [
+        (SnapshotRules(weekday=SUNDAY), datetime(2023, 1, 20)),
+        (SnapshotRules(days_ahead=30), datetime(2023, 1, 20)),
+        (DEFAULT_RULES, datetime(2023, 2, 20)),
+    ],
 )
 def test_refresh_removes_dates_that_left_the_calendar(spark, data_dir, snapshots, tmp_path, earlier_rules, earlier_run):
     tables, table = Warehouse(spark, data_dir), SnapshotTable(spark, str(tmp_path))
