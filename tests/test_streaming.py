@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from backsight.catalog import reports
-from backsight.sources.stored import StoredTable
+from backsight.sources.stored import KeyedTable, StoredTable
 from backsight.sources.warehouse import Warehouse
 from backsight.streaming import activity, changes, shipments
 from tests.awkward import awkward_tables
@@ -41,26 +41,34 @@ def test_replay_in_load_order(spark, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_random_arrival_with_a_stop_inside_a_batch(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_random_arrival_with_a_stop_after_each_write_of_a_batch(spark, awkward_dir, tmp_path, monkeypatch, name):
     job, inbox = JOBS[name](spark, Warehouse(spark, awkward_dir), str(tmp_path / "tables")), tmp_path / "inbox"
     rng, tables = random.Random(0), awkward_tables(seed=1)
     shuffled = {table: rng.sample(tables[table], len(tables[table])) for table in job.feeds}
     append = StoredTable.append
 
-    def append_and_stop(*arguments):
-        append(*arguments)
-        raise ConnectionError("stopped after a write")
+    def append_and_stop(table, rows, label):
+        is_repeat = table.has_load(label)
+        append(table, rows, label)
+        if not is_repeat:
+            raise ConnectionError("stopped after a write")
 
     def receive(part):
         for table, rows in shuffled.items():
             deliver(inbox, table, rows[part::3])
+
+    def catch_up():
         job.start(str(inbox)).awaitTermination()
 
     receive(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after a write"):
-        patch.setattr(StoredTable, "append", append_and_stop)
-        receive(1)
+    catch_up()
+    receive(1)
+    for _ in filter(lambda part: isinstance(part, StoredTable | KeyedTable), vars(job).values()):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after a write"):
+            patch.setattr(StoredTable, "append", append_and_stop)
+            catch_up()
     receive(2)
+    catch_up()
 
     expected = defined(name, awkward_dir)
     assert_same_rows(job.result(), expected)
