@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
+BROADCAST_ROWS = 1_000_000
+
+
+def row_key() -> Column:
+    """What tells documents apart, even if ids are null or repeated. It is never null, and sorts by id, nulls last."""
+    doc_id = F.col("doc_id")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash"))
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Ask for staged rows of a few numbers each to be broadcast, if there are at most `BROADCAST_ROWS`."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def salt_of(*columns: Column | str) -> Column:

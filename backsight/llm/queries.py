@@ -3,14 +3,32 @@
 Bulky outputs, such as token ids and spans, are reduced to digests by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backsight.llm import exact_dedup, packing, token_files
+from backsight.llm import (
+    byte_bpe,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    pii,
+    token_files,
+    url_filter,
+)
 from backsight.llm.tokenizing import vocabulary_path
 from backsight.sources.scratch import new_folder
 
 SEQUENCE_TOKENS = 4096
+URL_RULES = (
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,6 +36,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for every page: that of `URL_RULES`, or else that of trees trained on the URLs that the rules label."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    model = url_filter.train_url_model(url_filter.label_by_rules(pages, URL_RULES))
+    return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and report from those files where each lies and what its checksum is."""
     folder = new_folder(spark, "token-files")
@@ -27,11 +52,52 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many base spans of each kind it has, a digest of them, and all spans with the tagger's."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_pii(docs, pii.train_pii_tagger(pii.label_by_patterns(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii.base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listed("pii.base_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, pii.KINDS), digest, listed("pii.spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models that haven't seen the quarter of them that is `held_out`."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    models = language_id.train_language_models(docs.where("doc_id IS NOT NULL AND NOT held_out"))
+    return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), models).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is a multiple of 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts and the one of them that stays."""
     return exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, with digests of its ids and of the text that came back."""
+    ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    ids = F.col("round_trip.token_ids")
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("round_trip.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -42,3 +108,13 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     tokenizer = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
     pieces = packing.cut_documents(docs, tokenizer, end_id=1, capacity=SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates."""
+    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that occurred earlier, and how many lines went."""
+    return line_dedup.delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -15,6 +15,7 @@ from backsight.sources.files import locate
 from backsight.sources.scratch import new_folder
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 11
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
@@ -41,7 +42,7 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def map_texts(spark: SparkSession, process: Callable[[pa.StringArray], pa.Array], returns: str) -> Callable[..., Column]:
+def map_texts(spark: SparkSession, process: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies `process` to slices of texts. Null texts reach it as empty ones."""
     ship_library(spark)
 
@@ -52,14 +53,13 @@ def map_texts(spark: SparkSession, process: Callable[[pa.StringArray], pa.Array]
     return F.arrow_udf(over_slices, returns)
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.StringArray]:
-    """Consecutive slices of at most `size` bytes, without nulls. A longer text is a slice of its own."""
+def text_slices(texts: pa.Array) -> Iterator[pa.StringArray]:
+    """Consecutive slices within `SLICE_BYTES` and `SLICE_ROWS`, without nulls. A longer text is a slice of its own."""
     texts = texts.cast(pa.string())
-    # A row counts for some bytes too, or a flood of empty texts would make one slice.
-    ends = utf8_view(texts)[1] + 64 * np.arange(len(texts) + 1)
+    ends = utf8_view(texts)[1] + SLICE_BYTES // SLICE_ROWS * np.arange(len(texts) + 1)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
         yield texts.slice(start, stop - start).fill_null("")
         start = stop
 

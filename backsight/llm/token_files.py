@@ -11,8 +11,10 @@ names the files that count, so a lost executor can't leave half a shard in the d
 """
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -66,7 +68,7 @@ def write_token_files(
             return
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid4().hex}.arrows"
-        file_system, root = FileSystem.from_uri(location)
+        file_system, root = _in_arrow(location)
         file_system.create_dir(root)
         with file_system.open_output_stream(f"{root}/{name}") as sink:
             writer = _ShardWriter(sink, id_type, sequence_length, batch_sequences)
@@ -99,7 +101,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     location = _absolute(folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(location)
+        file_system, root = _in_arrow(location)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with file_system.open_input_stream(f"{root}/{shard['file']}") as source:
                 yield from _documents(pa.ipc.open_stream(source), shard["start"])
@@ -199,3 +201,8 @@ def _documents(stream: pa.ipc.RecordBatchStreamReader, start: int) -> Iterator[p
 def _absolute(folder: str) -> str:
     """A location that means the same to Spark, to Arrow and on every executor."""
     return folder if ":/" in folder else f"file://{os.path.abspath(folder)}"
+
+
+def _in_arrow(location: str) -> tuple[FileSystem, str]:
+    """Arrow wants a proper URI where Spark takes paths as they are, and it has one scheme for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
