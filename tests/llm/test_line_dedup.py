@@ -12,7 +12,11 @@ from tests.support import rows_of
 
 
 def brute_force(rows, min_lines=3, min_bytes=200):
-    """Runs of any length count here, not only the shortest."""
+    """Lines go if they are in a repeated run of any length; blank ones only inside a shortest such run."""
+
+    def long_enough(run):
+        return len(run) >= min_lines or sum(map(len, run)) >= min_bytes
+
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         lines, deleted = (text or "").split("\n"), set()
@@ -20,8 +24,8 @@ def brute_force(rows, min_lines=3, min_bytes=200):
         for start in range(len(filled)):
             for stop in range(start + 1, len(filled) + 1):
                 numbers, run = zip(*filled[start:stop])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_bytes):
-                    deleted.update(range(numbers[0], numbers[-1] + 1))
+                if run in seen and long_enough(run):
+                    deleted.update(numbers if long_enough(run[:-1]) else range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
         remaining = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
         result.append((doc_id, None if text is None else remaining, len(deleted)))
