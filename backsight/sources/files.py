@@ -1,5 +1,7 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,3 +22,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders in `folder`. A missing folder has none."""
     file_system, path = locate(spark, folder)
     return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and the folders above it. An existing file is an error."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
