@@ -2,11 +2,13 @@
 
 Tag 0 is outside any span; kind k begins with tag 2k + 1 and goes on with 2k + 2. Gates and cells are
 clipped instead of squashed, which makes the network cheap enough for every character of a corpus.
-Arrays hold the windows along their last axis, and the two reading directions side by side.
+Arrays hold the windows along their last axis, and the two reading directions side by side. A state
+consists of the hidden units, a constant 1 that carries the biases, and the embedded character to read next.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ from backsight.llm.tasks import bounds_of, code_points
 EMBEDDING, HIDDEN = 8, 12
 # Windows overlap by two margins. Each character is scored by the window that has it in its core.
 CORE, MARGIN = 320, 32
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1200
 _TRAINING_WINDOW, _TRAINING_BATCH = 80, 48
 _NOT_ASCII, _EDGE = 128, 129
 
@@ -30,11 +32,10 @@ class Span(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """All that is learned. `recurrent` has the biases of the gates in its last column."""
+    """All that is learned. Per direction, `gates` reads a whole state and `outputs` its hidden units and its 1."""
 
     embedding: np.ndarray
-    inputs: np.ndarray
-    recurrent: np.ndarray
+    gates: np.ndarray
     outputs: np.ndarray
     transitions: np.ndarray
 
@@ -74,10 +75,14 @@ class Tagger:
 
     def _best_tags(self, stream: np.ndarray) -> np.ndarray:
         windows = np.lib.stride_tricks.sliding_window_view(stream, CORE + 2 * MARGIN)[::CORE]
-        scores = np.empty((CORE, len(self.weights.transitions), len(windows)), np.float32)
+        scores = np.zeros((CORE, len(self.weights.transitions), len(windows)), np.float32)
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
-            scores[..., some] = _emissions(self.weights, _read(self.weights, windows[some].T)[MARGIN:-MARGIN])
+            in_core = islice(_read(self.weights, windows[some].T), MARGIN, MARGIN + CORE)
+            for place, (_, _, hidden) in enumerate(in_core):
+                forwards, backwards = self.weights.outputs @ hidden
+                scores[place, :, some] += forwards
+                scores[-1 - place, :, some] += backwards
         # Only the outside tag is possible between texts.
         scores[:, 0][windows.T[MARGIN:-MARGIN] == _EDGE] = 1e6
         return best_path(scores, self.weights.transitions)
@@ -139,22 +144,21 @@ def initial_weights(tags: int, random: np.random.Generator) -> Weights:
     def normal(scale: float, *shape: int) -> np.ndarray:
         return random.normal(0, scale, shape).astype(np.float32)
 
-    recurrent = normal(0.05, 2, 4 * HIDDEN, HIDDEN + 1)
-    recurrent[..., -1] = np.repeat([0.5, 0.7, 0.6, 0.0], HIDDEN)
-    inputs, outputs = normal(0.1, 2, 4 * HIDDEN, EMBEDDING), normal(0.5, 2, tags, HIDDEN + 1)
-    outputs[:, 0, -1] = 2.0
-    return Weights(normal(0.5, _TRAITS.shape[1], EMBEDDING), inputs, recurrent, outputs, normal(0.01, tags, tags))
+    gates = np.concatenate([normal(0.05, 2, 4 * HIDDEN, HIDDEN + 1), normal(0.1, 2, 4 * HIDDEN, EMBEDDING)], 2)
+    gates[..., HIDDEN] = np.repeat([0.5, 0.7, 0.6, 0.0], HIDDEN)
+    outputs = normal(0.5, 2, tags, HIDDEN + 1)
+    outputs[:, 0, HIDDEN] = 2.0
+    return Weights(normal(0.5, _TRAITS.shape[1], EMBEDDING), gates, outputs, normal(0.01, tags, tags))
 
 
 def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
     """The mean negative log-likelihood of the tags of some windows, by place and window, and its gradients."""
-    trace: list[tuple] = []
-    states = _read(weights, symbols, trace)
-    loss, by_scores, by_transitions = _crf(_emissions(weights, states), weights.transitions, tags)
+    gates, cells, hidden = map(np.stack, zip(*(list(map(np.copy, step)) for step in _read(weights, symbols))))
+    halves = weights.outputs @ hidden
+    loss, by_scores, by_transitions = _crf(halves[:, 0] + halves[::-1, 1], weights.transitions, tags)
     by_scores = np.stack([by_scores, by_scores[::-1]], 1)
-    by_states = weights.outputs[..., :-1].mT @ by_scores
+    by_states = weights.outputs[..., :HIDDEN].mT @ by_scores
 
-    gates, cells = map(np.stack, zip(*trace))
     let_in, keep, let_out, news = np.split(gates, 4, 2)
     earlier_cells = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
     unclipped = (gates < 1) & (gates > np.repeat([0, 0, 0, -1], HIDDEN)[:, None])
@@ -164,56 +168,38 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
         by_state = by_state + by_states[place]
         by_cell = (by_cell + by_state * let_out[place]) * (np.abs(cells[place]) < 1)
         by_gates[place] *= np.concatenate([by_cell, by_cell, by_state, by_cell], 1)
-        by_state, by_cell = weights.recurrent[..., :-1].mT @ by_gates[place], by_cell * keep[place]
+        by_state, by_cell = weights.gates[..., :HIDDEN].mT @ by_gates[place], by_cell * keep[place]
 
     read = np.stack([symbols, symbols[::-1]], 1)
-    by_embedded = (by_gates.mT @ weights.inputs).reshape(-1, EMBEDDING)
+    by_embedded = (by_gates.mT @ weights.gates[..., -EMBEDDING:]).reshape(-1, EMBEDDING)
     by_symbol = np.stack([np.bincount(read.ravel(), column, len(_TRAITS)) for column in by_embedded.T], 1)
-    earlier_states = np.concatenate([_blank_states(states[:1].shape, states.dtype), states[:-1]])
-    return loss, Weights(
-        _TRAITS.T @ by_symbol,
-        (by_gates @ (_TRAITS @ weights.embedding)[read]).sum(0),
-        (by_gates @ earlier_states.mT).sum(0),
-        (by_scores @ states.mT).sum(0),
-        by_transitions,
-    )
+    states = np.concatenate([np.roll(hidden, 1, 0), (_TRAITS @ weights.embedding)[read].mT], 2)
+    states[0, :, :HIDDEN] = 0
+    by_weights = (by_gates @ states.mT).sum(0), (by_scores @ hidden.mT).sum(0)
+    return loss, Weights(_TRAITS.T @ by_symbol, *by_weights, by_transitions)
 
 
 def _symbols(text: str) -> np.ndarray:
     return np.minimum(code_points(text), _NOT_ASCII)
 
 
-def _blank_states(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
-    """States end with a constant 1, which carries the biases."""
-    states = np.zeros(shape, dtype)
-    states[..., -1, :] = 1
-    return states
-
-
-def _read(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """The states after each step of reading forwards and backwards. `trace` gets the gates and cells."""
+def _read(weights: Weights, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Read forwards and backwards. Each step overwrites and yields the gates, the cells, and the hidden units with 1."""
     embedded = _TRAITS @ weights.embedding
-    states = _blank_states((len(symbols) + 1, 2, HIDDEN + 1, symbols.shape[1]), embedded.dtype)
-    cell = np.zeros_like(states[0, :, :-1])
-    for step, both in enumerate(np.stack([symbols, symbols[::-1]], 1)):
-        gates = weights.inputs @ embedded.take(both, 0).mT
-        gates += weights.recurrent @ states[step]
-        valves, news = gates[:, :-HIDDEN], gates[:, -HIDDEN:]
+    heights = (HIDDEN + 1 + EMBEDDING, 4 * HIDDEN, HIDDEN)
+    state, gates, cell = (np.zeros((2, height, symbols.shape[1]), embedded.dtype) for height in heights)
+    state[:, HIDDEN] = 1
+    valves, (let_in, keep, let_out, news) = gates[:, :-HIDDEN], np.split(gates, 4, 1)
+    for both in np.stack([symbols, symbols[::-1]], 1):
+        state[:, -EMBEDDING:] = embedded.take(both, 0).mT
+        np.matmul(weights.gates, state, out=gates)
         valves.clip(0, 1, out=valves)
         news.clip(-1, 1, out=news)
-        cell = cell * valves[:, HIDDEN:-HIDDEN]
-        cell += news * valves[:, :HIDDEN]
+        cell *= keep
+        cell += news * let_in
         cell.clip(-1, 1, out=cell)
-        np.multiply(cell, valves[:, -HIDDEN:], out=states[step + 1, :, :-1])
-        if trace is not None:
-            trace.append((gates, cell))
-    return states[1:]
-
-
-def _emissions(weights: Weights, states: np.ndarray) -> np.ndarray:
-    scores = weights.outputs[0] @ states[:, 0]
-    scores += weights.outputs[1] @ states[::-1, 1]
-    return scores
+        np.multiply(cell, let_out, out=state[:, :HIDDEN])
+        yield gates, cell, state[:, : HIDDEN + 1]
 
 
 def _crf(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

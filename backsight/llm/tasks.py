@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from backsight.sources.files import locate
+from backsight.sources.files import write_file
 from backsight.sources.scratch import new_folder
 
 SLICE_BYTES = 1 << 20
@@ -34,11 +34,9 @@ def ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w") as archive:
                 for source in package.rglob("*.py"):
                     archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            file_system, path = locate(spark, f"{new_folder(spark, 'code')}/{package.name}-tasks.zip")
-            stream = file_system.create(path)
-            stream.write(content.getvalue())
-            stream.close()
-            context.addPyFile(file_system.makeQualified(path).toString())
+            path = f"{new_folder(spark, 'code')}/{package.name}-tasks.zip"
+            write_file(spark, path, content.getvalue())
+            context.addPyFile(path)
         _shipped_to.add(context.applicationId)
 
 
