@@ -1,104 +1,117 @@
-"""Where random walks over weighted moves come to an end: absorbing Markov chains, one per group."""
+"""Where random walks over weighted moves come to an end: absorbing Markov chains, one per group.
+
+The chains are solved exactly, by eliminating states. In each pass the remaining states are dealt into
+blocks. Of two linked states in different blocks one is held back, so that the blocks don't depend on
+each other. A task works out from which state a walk leaves its block, and joins then replace every move
+into the block by the moves out of it. Nothing is ever subtracted, so heavy loops cost no precision.
+
+The number of passes depends only on which moves there are, never on their weights: one if a chain fits
+into a block, logarithmically many for a sparse chain, and about one per block for a dense one.
+"""
 
 import sys
 from collections.abc import Mapping
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backsight.functions.columns import row_total
-from backsight.operators.joins import join_null_safe, splittable
+from backsight.functions.columns import sum_if
+from backsight.operators.joins import splittable, union_all
 from backsight.sources.scratch import stage
 
 # The solver travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A chain of this many moves has at most as many states, and its matrix takes 72 MB.
-MAX_MOVES_PER_TASK = 3000
-_TOLERANCE = 1e-13
-_STEPS_PER_WRITE = 4
+BLOCK_STATES = 512
+_FROM, _TO = ["chain", "state"], ["chain", "next_state"]
 
 
 def absorption_chances(
-    moves: DataFrame, group: str, ends: Mapping[str, str], max_moves_per_task: int = MAX_MOVES_PER_TASK
+    moves: DataFrame, group: str, ends: Mapping[str, str], block_states: int = BLOCK_STATES
 ) -> DataFrame:
     """Per group and `state` that can be left: its `out_weight` and the chance of stopping at each end.
 
     `moves` has one row per group, `state` and `next_state`, with a `weight`. `ends` maps result
     columns to the states at which a walk stops. It also stops at any state without moves.
-
-    Chains of a checked, small size are solved as linear systems, one per task. Larger ones are
-    iterated across the cluster until they no longer change.
     """
-    moves = stage(moves.where(~F.col("state").isin(*ends.values())), "moves")
-    large = moves.groupBy(group).count().where(F.col("count") > max_moves_per_task).select(group)
-    if large.isEmpty():
-        return _solve_in_tasks(moves, group, ends)
-    small_chains = _solve_in_tasks(join_null_safe(moves, large, [group], "left_anti"), group, ends)
-    return small_chains.unionByName(_iterate(join_null_safe(moves, large, [group], "left_semi"), group, ends))
-
-
-def _solve_in_tasks(moves: DataFrame, group: str, ends: Mapping[str, str]) -> DataFrame:
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        return _solve(chain, ends).assign(**{group: chain[group].iloc[0]})
-
-    chances = ", ".join(f"{name} double" for name in ends)
-    schema = f"{group} {dict(moves.dtypes)[group]}, state string, out_weight bigint, {chances}"
-    return moves.groupBy(group).applyInPandas(solve, schema)
-
-
-def _solve(chain: pd.DataFrame, ends: Mapping[str, str]) -> pd.DataFrame:
-    states = sorted(set(chain["state"]))
-    number, size = {state: n for n, state in enumerate([*states, *ends.values()])}, len(states)
-
-    # One column per state and per end, and a last one for all dead ends together.
-    weights = np.zeros((size, len(number) + 1), np.int64)
-    for state, next_state, weight in zip(chain["state"], chain["next_state"], chain["weight"]):
-        weights[number[state], number.get(next_state, -1)] += weight
-    out_weight = weights.sum(axis=1)
-    step = weights / out_weight[:, None]
-    onward, finishing = step[:, :size], step[:, size:-1]
-
-    # States that reach no end at all may form a closed loop, which would make the system singular.
-    reaches = np.column_stack([_can_reach(onward, column > 0) for column in finishing.T])
-    live = reaches.any(axis=1)
-    chances = np.zeros_like(finishing)
-    chances[live] = np.linalg.solve(np.eye(live.sum()) - onward[np.ix_(live, live)], finishing[live])
-    result = pd.DataFrame(np.where(reaches, chances.clip(0, 1), 0.0), columns=list(ends))
-    return result.assign(state=states, out_weight=out_weight)
-
-
-def _can_reach(onward: np.ndarray, goals: np.ndarray) -> np.ndarray:
-    reached = frontier = goals
-    while frontier.any():
-        frontier = onward[:, frontier].any(axis=1) & ~reached
-        reached = reached | frontier
-    return reached
-
-
-def _iterate(moves: DataFrame, group: str, ends: Mapping[str, str]) -> DataFrame:
-    """Extend the chance of stopping within n moves by one move at a time. It can only rise."""
-
-    def averaged_over_moves(name: str) -> Column:
-        on_arrival = F.when(F.col("next_state") == ends[name], 1.0).otherwise(F.zeroifnull(name))
-        return (F.sum(F.col("weight") * on_arrival) / F.sum("weight")).alias(name)
-
-    def one_more_move(chances: DataFrame) -> DataFrame:
-        ahead = splittable(chances.selectExpr(group, "state AS next_state", *ends))
-        return (
-            join_null_safe(moves, ahead, [group, "next_state"], "left")
-            .groupBy(group, "state")
-            .agg(F.sum("weight").alias("out_weight"), *map(averaged_over_moves, ends))
-        )
-
-    chances, total = moves.where(F.lit(False)).withColumns(dict.fromkeys(ends, F.lit(0.0))), 0.0
-    while True:
-        for _ in range(_STEPS_PER_WRITE):
-            chances = one_more_move(chances)
-        chances, previous = stage(chances, "chances"), total
-        total = chances.agg(F.sum(row_total(ends))).first()[0]
-        if total - previous <= _TOLERANCE * total:
-            return chances
+    # Within a struct, a null group joins like any other.
+    named = moves.select(F.struct(group).alias("chain"), "state", "next_state", "weight")
+    given = stage(named.where(~F.col("state").isin(*ends.values())), "moves")
+    moves = given.withColumns({"weight": F.col("weight").cast("double"), "solved": F.lit(False)})
+    for number in count():
+        if moves.where("NOT solved").isEmpty():
+            break
+        chosen = stage(_independent_blocks(moves.where("NOT solved"), block_states, number), "blocks")
+        moves = stage(_eliminate(moves, chosen), "moves")
+
+    chances = [F.least(sum_if(F.col("next_state") == end, "chance"), F.lit(1.0)).alias(n) for n, end in ends.items()]
+    both = union_all([given, moves.withColumnRenamed("weight", "chance")])
+    return both.groupBy(f"chain.{group}", "state").agg(F.sum("weight").alias("out_weight"), *chances)
+
+
+def _independent_blocks(moves: DataFrame, block_states: int, seed: int) -> DataFrame:
+    """States with their `block`, such that no move leads from one of the blocks into another."""
+    touched = moves.selectExpr("chain", "stack(2, state, true, next_state, false) AS (state, is_left)")
+    states = touched.groupBy(*_FROM).agg(F.count("*").alias("links"), F.bool_or("is_left").alias("is_left"))
+    states = stage(states.where("is_left"), "states")
+    block = F.pmod(F.xxhash64(F.lit(seed), "state"), F.ceil(F.col("count") / block_states))
+    # Hubs give way, because eliminating one would link all its neighbours to each other.
+    rank = F.struct(F.floor(F.log(8.0, "links")).alias("busy"), block.alias("block"))
+    ranked = states.join(splittable(states.groupBy("chain").count()), "chain").select(*_FROM, rank.alias("rank"))
+    held = (
+        moves.join(ranked, _FROM)
+        .join(ranked.toDF(*_TO, "next_rank"), _TO)
+        .where("rank.block != next_rank.block")
+        .selectExpr("chain", "IF(rank > next_rank, state, next_state) AS state")
+    )
+    return ranked.join(held.distinct(), _FROM, "left_anti").select(*_FROM, "rank.block")
+
+
+def _eliminate(moves: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Equivalent moves, none of which leads to a chosen state. The weights of `solved` states are chances."""
+    marked = stage(moves.join(chosen, _FROM, "left").join(chosen.toDF(*_TO, "next_block"), _TO, "left"), "moves")
+    own, others, enters = marked.where("block IS NOT NULL"), marked.where("block IS NULL"), F.isnotnull("next_block")
+    weight = F.sum("weight").alias("weight")
+
+    # A task gets all moves out of the block as one per state, so it holds a block's square at most.
+    inner = own.groupBy("block", *_FROM, F.when(enters, F.col("next_state")).alias("next_state")).agg(weight)
+    schema = inner.selectExpr(*_FROM, "state AS door", "weight AS factor").schema
+    doors = inner.groupBy("chain", "block").applyInPandas(_doors, schema)
+    ways_out = own.where(~enters).selectExpr("chain", "state AS door", "next_state", "weight")
+    exits = doors.join(ways_out, ["chain", "door"], "left").groupBy(*_FROM, "next_state")
+    exits = stage(exits.agg(F.expr("sum(factor * coalesce(weight, 1)) AS weight")), "exits")
+
+    onward = others.where(enters).join(exits.toDF(*_TO, "beyond", "chance"), _TO)
+    rerouted = onward.selectExpr(*_FROM, "beyond AS next_state", "weight * chance AS weight", "solved")
+    remaining = union_all([others.where(~enters), rerouted]).where("NOT state <=> next_state")
+    merged = remaining.groupBy(*_FROM, "next_state", "solved").agg(weight)
+    return merged.unionByName(exits.withColumn("solved", F.lit(True)))
+
+
+def _doors(block: pd.DataFrame) -> pd.DataFrame:
+    """For each state, the chance of leaving the block from each `door`, per unit of that door's outward weight.
+
+    A null door stands for never leaving.
+    """
+    states = pd.Index(sorted(set(block["state"])))
+    size = len(states)
+    rows, targets = states.get_indexer(block["state"]), states.get_indexer(block["next_state"])
+    # One column per state, one per door, and one for being trapped.
+    flow = np.zeros((size, 2 * size + 1))
+    flow[rows, np.where(targets < 0, size + rows, targets)] = block["weight"]
+    outward = np.append(flow[:, size:-1].diagonal(), 1.0)
+    for state, row in enumerate(flow):
+        row[state] = 0
+        row[-1] += not row.any()
+        row /= row.sum()
+        leading_here = np.flatnonzero(flow[:, state])
+        flow[leading_here] += np.outer(flow[leading_here, state], row)
+        flow[:, state] = 0
+    rows, doors = np.nonzero(flow[:, size:])
+    names = np.array([*states, None], object)
+    found = {"state": names[rows], "door": names[doors], "factor": flow[rows, size + doors] / outward[doors]}
+    return pd.DataFrame({"chain": [block["chain"].iloc[0]] * len(rows), **found})

@@ -3,9 +3,10 @@
 from collections import Counter
 from datetime import date
 
+import numpy as np
 import pytest
 
-from backsight.operators.absorption import MAX_MOVES_PER_TASK, absorption_chances
+from backsight.operators.absorption import BLOCK_STATES, absorption_chances
 from backsight.plans.sales.fields import LOST, WON
 from backsight.plans.sales.outlook import weighted_open_value
 from backsight.plans.sales.stages import stage_win_chances
@@ -27,10 +28,10 @@ MOVES = [
 ]
 
 
-@pytest.mark.parametrize("max_moves_per_task", [MAX_MOVES_PER_TASK, 2])
-def test_loops_dead_ends_and_reopened_deals(spark, max_moves_per_task):
+@pytest.mark.parametrize("block_states", [BLOCK_STATES, 2])
+def test_loops_dead_ends_and_reopened_deals(spark, block_states):
     moves = spark.createDataFrame(MOVES, "kind string, state string, next_state string, weight bigint")
-    chances = absorption_chances(moves, "kind", {"win": "won", "loss": "lost"}, max_moves_per_task)
+    chances = absorption_chances(moves, "kind", {"win": "won", "loss": "lost"}, block_states)
     assert rows_of(chances) == [
         (None, "a", 2, pytest.approx(2 / 7, abs=1e-12), pytest.approx(4 / 7, abs=1e-12)),
         (None, "b", 4, pytest.approx(4 / 7, abs=1e-12), pytest.approx(1 / 7, abs=1e-12)),
@@ -42,6 +43,33 @@ def test_loops_dead_ends_and_reopened_deals(spark, max_moves_per_task):
     ]
 
 
+def test_heavy_loops_are_exact_in_chains_of_any_size(spark):
+    sizes = {(3000, 100), (3001, 100), (4, 10**6), (4, 10**15)}
+    rows = [
+        (f"{size} {loop}", *move)
+        for size, loop in sizes
+        for move in [("a", "b", loop), ("b", "a", loop), ("a", "won", 1), ("b", "lost", 1)]
+        + [(f"feeder {number}", "a", 1) for number in range(size - 4)]
+    ]
+    moves = spark.createDataFrame(rows, "kind string, state string, next_state string, weight bigint")
+    chances = absorption_chances(moves, "kind", {"win": "won"}).collect()
+    assert len(chances) == sum(size - 2 for size, _ in sizes)
+    for kind, state, _, win in chances:
+        loop = int(kind.split()[1])
+        assert win == pytest.approx((loop + (state != "b")) / (2 * loop + 1), abs=1e-13)
+
+
+def test_a_tangle_over_many_blocks_equals_its_linear_system(spark):
+    random, size = np.random.default_rng(0), 30
+    weights = random.integers(1, 1000, (size, size + 2)) * (random.random((size, size + 2)) < 0.1)
+    weights[:, -1] += 1
+    rows = [(1, str(one), str(other), int(weights[one, other])) for one, other in zip(*np.nonzero(weights))]
+    moves = spark.createDataFrame(rows, "kind int, state string, next_state string, weight bigint")
+    found = dict(rows_of(absorption_chances(moves, "kind", {"win": str(size)}, block_states=10), "state", "win"))
+    expected = np.linalg.solve(np.diag(weights.sum(1)) - weights[:, :size], weights[:, size])
+    assert [found[str(state)] for state in range(size)] == pytest.approx(expected, abs=1e-10)
+
+
 def test_chances_equal_following_the_logged_moves(spark, awkward_dir):
     tables = awkward_tables(seed=1)
     deal_types = {row["opportunity_id"]: row["deal_type"] for row in tables["opportunity"]}
