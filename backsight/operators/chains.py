@@ -1,133 +1,215 @@
-"""Ordering simultaneous changes by following each new value to the change that starts from it."""
+"""Ordering simultaneous changes by following each new value to the change that starts from it.
+
+A chain starts at the unvisited change with the lowest id that no other unvisited change leads to or,
+if there is none, at the lowest unvisited id. It goes on to the lowest unvisited change that starts from
+its new value. Nulls never match.
+
+Each step depends on all steps before it, so one task walks one tie. A large tie is reduced first: changes
+that link to nothing stay in Spark, and runs of equal changes go to the walk as counts. Spark then hands
+out the places within those runs.
+"""
 
 import heapq
 import sys
-from array import array
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from backsight.operators.joins import union_all
+from backsight.functions.columns import differs
+from backsight.operators.joins import join_null_safe, union_all
 from backsight.operators.ordered import SLICE, OrderedGroups
+from backsight.operators.partitioning import spread
 from backsight.sources.scratch import stage
 
 # The walk travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VISIT_SCHEMA = "id bigint, visit_no bigint, chain_no bigint, starts_chain int, turn bigint"
+# The first changes of a run are walked singly, because chains often start there and that takes their ids.
+SINGLE_CHANGES = 64
 _LAST_TURN = 2**63 - 1
-_BATCH_ROWS = 10_000
+_BLOCK_ROWS = 10_000
 
 
-def order_by_chain(changes: DataFrame, tie: Sequence[str]) -> DataFrame:
-    """The `visit_no` and `chain_no` of every change that shares its `tie` columns with another.
+class Run(NamedTuple):
+    """Equal changes that follow each other among those with their old value. `id` is the first one's."""
 
-    `changes` has a unique `id`, an `old_value` and a `new_value`; `follow_chains` gives the rule.
-    Each step depends on all steps before it, so the linked changes of one tie are walked by one
-    task, in linear time. Ties large enough to matter first shed the changes that link to nothing.
-    """
-    rows = changes.select(*tie, "id", "old_value", "new_value")
-    ties = OrderedGroups.of(rows, tie, ["id"]).overall("size", F.count("*")).where(F.col("size") > 1)
-    ordered = [_walk(ties.ordinary, tie)]
-    if ties.crowded is not None:
-        ordered.append(_order_large_ties(ties.crowded, tie))
-    return union_all(part.select("id", *tie, "visit_no", "chain_no") for part in ordered)
+    id: int
+    old: int | None
+    new: int | None
+    size: int
 
 
-def follow_chains(old: Sequence[str | None], new: Sequence[str | None]) -> Iterator[tuple[list[int], bool]]:
-    """Yield each chain as positions in the lists, and whether it had to start inside a cycle.
+class Visits(NamedTuple):
+    """Of run number `run`, `changes` changes from the `nth` on are visited at `step` and every `stride` steps after.
 
-    A chain starts at the first unvisited change that no other unvisited change leads to or, if
-    there is none, at the first unvisited change. It goes on to the first unvisited change that
-    starts from its new value. Nulls never match.
+    `turn` is the highest id that has started a chain so far, or the last of all after a cycle. With a
+    stride of 0, each of the changes is a chain of its own, and waits for the turn of its id.
     """
-    leading_to = Counter(value for value in new if value is not None)
-    starting_from = defaultdict(deque)
-    for row, value in enumerate(old):
-        if value is not None:
-            starting_from[value].append(row)
-    visited = bytearray(len(old))
-
-    def is_head(row: int) -> bool:
-        return not visited[row] and leading_to[old[row]] <= (old[row] == new[row])
-
-    def follow(row: int | None) -> Iterator[int]:
-        while row is not None:
-            yield row
-            visited[row] = True
-            leading_to[new[row]] -= 1
-            onward = starting_from[new[row]]
-            if 0 <= leading_to[new[row]] <= 1:
-                for freed in filter(is_head, onward):
-                    heapq.heappush(heads, freed)
-            while onward and visited[onward[0]]:
-                onward.popleft()
-            row = onward[0] if onward else None
-
-    heads = list(filter(is_head, range(len(old))))
-    for first in range(len(old)):
-        while heads:
-            if not visited[head := heapq.heappop(heads)]:
-                yield list(follow(head)), False
-        if not visited[first]:
-            yield list(follow(first)), True
-
-
-def _walk(rows: DataFrame, tie: Sequence[str]) -> DataFrame:
-    """Walk each tie. `turn` is the highest id that has started a chain so far, or the last after a cycle."""
-    schema = StructType([*rows.select(*tie).schema, *StructType.fromDDL(_VISIT_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        changes = (change for batch in batches for change in zip(*batch.to_pydict().values()))
-        for key, tied in groupby(changes, lambda change: change[:-3]):
-            ids, old, new = _as_columns(change[-3:] for change in tied)
-            visit_no, turn = 0, ids[0]
-            for chain_no, (chain, in_cycle) in enumerate(follow_chains(old, new), 1):
-                turn = _LAST_TURN if in_cycle else max(turn, ids[chain[0]])
-                for row in chain:
-                    visit_no += 1
-                    yield *key, ids[row], visit_no, chain_no, int(row == chain[0]), turn
 
-    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batched(visits(batches), _BATCH_ROWS):
-            yield pa.record_batch([list(column) for column in zip(*batch)], schema=arrow_schema)
+    run: int
+    nth: int
+    changes: int
+    step: int
+    stride: int
+    chain: int
+    starts_chain: int
+    turn: int
 
-    in_order = rows.repartition(*tie).sortWithinPartitions(*tie, "id").select(*tie, "id", "old_value", "new_value")
-    return in_order.mapInArrow(walk_partition, schema)
 
+def order_by_chain(changes: DataFrame, tie: Sequence[str], single_changes: int = SINGLE_CHANGES) -> DataFrame:
+    """The `visit_no` and `chain_no` of every change that shares its `tie` columns with another.
 
-def _as_columns(changes: Iterable[tuple]) -> tuple[Sequence[int], list, list]:
-    """A tie's ids, old values and new values, holding each distinct text only once."""
-    ids, old, new, texts = array("q"), [], [], {}
-    for change_id, old_value, new_value in changes:
-        ids.append(change_id)
-        old.append(texts.setdefault(old_value, old_value))
-        new.append(texts.setdefault(new_value, new_value))
-    return ids, old, new
+    `changes` has a unique `id`, an `old_value` and a `new_value`. Values are compared by a 64-bit hash.
+    """
 
+    def code(side: str) -> Column:
+        return F.when(F.isnotnull(f"{side}_value"), F.xxhash64(f"{side}_value")).alias(side)
 
-def _order_large_ties(rows: DataFrame, tie: Sequence[str]) -> DataFrame:
+    rows = changes.select(*tie, "id", code("old"), code("new"), F.lit(1).cast("long").alias("size"))
+    ties = OrderedGroups.of(rows, tie, ["id"]).overall("tied", F.count("*")).where(F.col("tied") > 1)
+    ties = ties.overall("lowest", F.min("id"))
+    ordered = [_walk(ties.ordinary, tie, ["id"]).withColumnsRenamed({"step": "visit_no", "chain": "chain_no"})]
+    if ties.crowded is not None:
+        ordered.append(_order_large_ties(ties.crowded, tie, single_changes))
+    return union_all(part.select("id", *tie, "visit_no", "chain_no") for part in ordered)
+
+
+def follow_chains(runs: Sequence[Run]) -> list[Visits] | None:
+    """All visits to the runs of a tie, given in order of id. None if the order depends on an id inside a run."""
+    walk, waiting = _Walk(runs), False
+    for lowest in range(len(runs)):
+        while walk.heads or walk.left[lowest]:
+            in_cycle = not walk.heads
+            start = lowest if in_cycle else heapq.heappop(walk.heads)
+            run, left = runs[start], walk.left[start]
+            if not left:
+                continue
+            if not in_cycle and run.size > 1 and walk.run_from(run.new) is None:
+                walk.visit(start, left, walk.steps, stride=0, starts_chain=True)
+                waiting |= run.id < walk.turn
+            elif left < run.size or waiting and not in_cycle and run.id < walk.turn:
+                return None
+            else:
+                walk.follow(start, _LAST_TURN if in_cycle else max(walk.turn, run.id))
+                waiting = False
+    return walk.visits
+
+
+class _Walk:
+    """A tie that is being walked. `heads` is a heap of the runs that no other change leads to."""
+
+    def __init__(self, runs: Sequence[Run]):
+        self.runs, self.left = runs, [run.size for run in runs]
+        self.steps, self.chains, self.turn = 0, 0, runs[0].id
+        self.visits: list[Visits] = []
+        self._leading_to, self._starting_from = Counter(), defaultdict(deque)
+        for number, run in enumerate(runs):
+            if run.new is not None:
+                self._leading_to[run.new] += run.size
+            if run.old is not None:
+                self._starting_from[run.old].append(number)
+        self.heads = list(filter(self._is_head, range(len(runs))))
+
+    def run_from(self, value: int | None) -> int | None:
+        """The run with the lowest unvisited change that starts from a value."""
+        onward = self._starting_from[value]
+        while onward and not self.left[onward[0]]:
+            onward.popleft()
+        return onward[0] if onward else None
+
+    def visit(self, number: int, changes: int, step: int, stride: int, starts_chain: bool = False) -> None:
+        """Take the next changes of a run."""
+        nth = self.runs[number].size - self.left[number]
+        self.visits.append(Visits(number, nth, changes, step, stride, self.chains, int(starts_chain), self.turn))
+        self.left[number] -= changes
+        self._leading_to[self.runs[number].new] -= changes
+
+    def follow(self, start: int, turn: int) -> None:
+        """Walk one chain. A loop through runs that all have more changes is repeated in one go."""
+        self.chains, self.turn = self.chains + 1, turn
+        number, first_step, trail = start, self.steps + 1, {}
+        while number is not None:
+            if number in trail:
+                self._repeat(list(trail)[trail[number] :])
+                trail = {}
+            trail[number] = len(trail)
+            self.steps += 1
+            self.visit(number, 1, self.steps, 1, self.steps == first_step)
+            if not self.left[number]:
+                trail = {}
+            value = self.runs[number].new
+            if 0 <= self._leading_to[value] <= 1:
+                for freed in filter(self._is_head, self._starting_from[value]):
+                    heapq.heappush(self.heads, freed)
+            number = self.run_from(value)
+        if self._is_head(start):
+            heapq.heappush(self.heads, start)
+
+    def _repeat(self, loop: list[int]) -> None:
+        if laps := min(self.left[number] for number in loop) - 1:
+            for step, number in enumerate(loop, self.steps + 1):
+                self.visit(number, laps, step, len(loop))
+            self.steps += laps * len(loop)
+
+    def _is_head(self, number: int) -> bool:
+        run = self.runs[number]
+        return self.left[number] > 0 and self._leading_to[run.old] <= (run.old == run.new)
+
+
+def _walk(runs: DataFrame, tie: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """The `Visits` of each tie, with some columns of their run. An undecided tie has one row, of no `changes`."""
+    kept, figures = [*tie, *carried], Visits._fields[1:]
+
+    def walk_ties(rows: pa.Table) -> list[pa.RecordBatch]:
+        runs = list(map(Run, *(rows[name].to_pylist() for name in Run._fields)))
+        starts = np.flatnonzero(np.diff(rows["lowest"].to_numpy())) + 1
+        found = []
+        for start, stop in pairwise([0, *starts, len(runs)]):
+            found.append(np.array(follow_chains(runs[start:stop]) or [[0] * len(Visits._fields)], np.int64))
+            found[-1][:, 0] += start
+        places, *columns = np.concatenate(found).T
+        return pa.table([*rows.select(kept).take(places).columns, *columns], [*kept, *figures]).to_batches()
+
+    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            names = batch["lowest"].to_numpy()
+            last_tie = np.argmax(names == names[-1])
+            if last_tie:
+                yield from walk_ties(pa.Table.from_batches([*unfinished, batch[:last_tie]]))
+                unfinished = []
+            unfinished.append(batch[last_tie:])
+        if unfinished:
+            yield from walk_ties(pa.Table.from_batches(unfinished))
+
+    schema = runs.select(*kept, *(F.col("id").alias(name) for name in figures)).schema
+    in_order = runs.repartition(*tie).sortWithinPartitions(*tie, "id")
+    return in_order.select(*dict.fromkeys([*kept, *Run._fields]), "lowest").mapInArrow(walk_partition, schema)
+
+
+def _order_large_ties(rows: DataFrame, tie: Sequence[str], single_changes: int) -> DataFrame:
     """Walk only the changes that touch a junction: a value that the tie both arrives at and leaves.
 
-    Every other change, such as one in a flood of copies, is a chain of its own that takes its
-    turn by id. Those are merged with the walked chains by a distributed numbering.
+    Every other change is a chain of its own that takes its turn by id. Those are merged with the
+    walked chains by a distributed numbering.
     """
     junctions, part = _junctions(rows, tie), [*tie, SLICE]
-    for side in ("old_value", "new_value"):
+    for side in ("old", "new"):
         marks = junctions.selectExpr(*part, f"value AS {side}", f"true AS {side}_links")
         rows = rows.join(marks, [*part, side], "left")
-    linked = F.coalesce("old_value_links", "new_value_links", F.lit(False))
-    alone = rows.where(~linked).selectExpr(*tie, "id", "1 AS starts_chain", "id AS turn")
-    walked = _walk(rows.where(linked), tie).drop("chain_no").withColumnRenamed("visit_no", "step")
-    merged = OrderedGroups.of(stage(union_all([alone, walked]), "tie-turns"), tie, ["turn", "step"])
+    linked = F.coalesce("old_links", "new_links", F.lit(False)).alias("linked")
+    rows = stage(rows.select(*tie, *Run._fields, "lowest", linked), "large-ties")
+    alone = rows.where("NOT linked").selectExpr(*tie, "id", "1L AS starts_chain", "id AS turn")
+    walked = _walk_in_runs(rows.where("linked"), tie, single_changes)
+    turns = stage(union_all([alone, walked]), "tie-turns")
+    merged = OrderedGroups.of(turns, tie, ["turn", "step", "waits", "id"])
     return merged.number("visit_no").running_sum("chain_no", F.col("starts_chain")).rows
 
 
@@ -135,9 +217,31 @@ def _junctions(rows: DataFrame, tie: Sequence[str]) -> DataFrame:
     """Each junction `value` once per slice that has it, so that joining it back has no hot key."""
     everywhere = Window.partitionBy(*tie, "value")
     return (
-        rows.selectExpr(*tie, SLICE, "stack(2, old_value, true, new_value, false) AS (value, is_old)")
+        rows.selectExpr(*tie, SLICE, "stack(2, old, true, new, false) AS (value, is_old)")
         .groupBy(*tie, SLICE, "value")
         .agg(F.bool_or("is_old").alias("is_left"), F.bool_or(~F.col("is_old")).alias("is_reached"))
         .withColumn("is_junction", F.bool_or("is_left").over(everywhere) & F.bool_or("is_reached").over(everywhere))
         .where("is_junction")
     )
+
+
+def _walk_in_runs(rows: DataFrame, tie: Sequence[str], single_changes: int) -> DataFrame:
+    """Each change's `turn` and `step`, found by its `place` among the changes with its old value."""
+    queues = OrderedGroups.of(rows, [*tie, "old"], ["id"]).shift(earlier_new=("new", -1)).number("place")
+    begins_run = (F.col("place") == 1) | differs("new", "earlier_new")
+    placed = stage(queues.running_max("run_place", F.when(begins_run, F.col("place"))).rows, "tie-places")
+    first_place = F.least("place", F.col("run_place") + single_changes).alias("place")
+    by_run = placed.groupBy(*tie, "lowest", "old", "new", first_place)
+    runs = by_run.agg(F.min("id").alias("id"), F.count("*").alias("size"))
+    visits = stage(_walk(runs, tie, ["old", "place"]), "visits")
+    undecided = visits.where("changes = 0")
+    if not undecided.isEmpty():
+        visits = visits.where("changes > 0").union(_walk(placed.join(undecided, [*tie], "semi"), tie, ["old", "place"]))
+
+    blocks = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("changes") - 1, F.lit(_BLOCK_ROWS))))
+    lap = F.explode(F.sequence("block", F.least(F.col("block") + _BLOCK_ROWS, "changes") - 1))
+    single = spread(blocks, *tie, "old", "place", "block").withColumn("lap", lap)
+    single = single.withColumns({"place": F.expr("place + nth + lap"), "step": F.expr("step + lap * stride")})
+    turn = "IF(stride = 0, greatest(turn, id), turn) AS turn"
+    joined = join_null_safe(placed, single, [*tie, "old", "place"])
+    return joined.selectExpr(*tie, "id", "starts_chain", turn, "step", "stride = 0 AS waits")

@@ -1,12 +1,15 @@
 """The order of simultaneous changes against a brute-force reading of the rule."""
 
 from collections import defaultdict
+from itertools import groupby
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from backsight.operators.chains import follow_chains, order_by_chain
+from backsight.operators import chains
+from backsight.operators.chains import Run, follow_chains, order_by_chain
 from backsight.operators.ordered import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
 from backsight.plans.quality.change_log import tie_chain_order
 from tests.awkward import awkward_tables
@@ -17,7 +20,7 @@ VALUES = st.sampled_from([None, "", "a", "b", "c", "d"])
 
 def brute_force_chains(changes):
     """The chains of ids, for changes given as {id: (old value, new value)}."""
-    unvisited, chains = sorted(changes), []
+    unvisited, found = sorted(changes), []
 
     def leads(earlier, later):
         return earlier != later and changes[earlier][1] is not None and changes[earlier][1] == changes[later][0]
@@ -29,14 +32,73 @@ def brute_force_chains(changes):
             chain.append(candidates[0])
             unvisited.remove(chain[-1])
             candidates = [row for row in unvisited if leads(chain[-1], row)]
-        chains.append(chain)
-    return chains
+        found.append(chain)
+    return found
+
+
+def walked_chains(changes, members):
+    """The chains that the walk finds, given the ids in each run. None if it needs more ids."""
+    visits = follow_chains([Run(ids[0], *changes[ids[0]], len(ids)) for ids in members])
+    if visits is None:
+        return None
+    places = [
+        (own.turn if own.stride else max(own.turn, row), own.step + lap * own.stride, not own.stride, row, own)
+        for own in visits
+        for lap, row in enumerate(members[own.run][own.nth :][: own.changes])
+    ]
+    found = []
+    for *_, row, visit in sorted(places):
+        found += [[]] * visit.starts_chain
+        found[-1].append(row)
+    return found
 
 
 @given(st.lists(st.tuples(VALUES, VALUES), min_size=1, max_size=14))
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 def test_the_walk_follows_the_rule(changes):
-    assert [chain for chain, _ in follow_chains(*zip(*changes))] == brute_force_chains(dict(enumerate(changes)))
+    singly = [[row] for row in range(len(changes))]
+    assert walked_chains(changes, singly) == brute_force_chains(dict(enumerate(changes)))
+
+
+def repetitive_changes(seed):
+    random = Random(seed)
+    kinds = [tuple(random.choices([None, *"abcd"], k=2)) for _ in range(random.randint(1, 6))]
+    return random.choices(kinds, [random.choice([1, 8]) for _ in kinds], k=random.randint(2, 24))
+
+
+def test_the_walk_over_counted_runs_is_right_whenever_it_answers():
+    answered = 0
+    for changes in map(repetitive_changes, range(6000)):
+        queues = sorted(range(len(changes)), key=lambda row: changes[row][0] or "")
+        found = walked_chains(changes, sorted(list(run) for _, run in groupby(queues, changes.__getitem__)))
+        assert found in (None, brute_force_chains(dict(enumerate(changes)))), changes
+        answered += found is not None
+    assert answered > 3000
+
+
+def test_large_ties_of_repeated_changes_match_brute_force(spark):
+    flood, flip_flop = [("a", "b")] * 20 + [("b", "c")], [("a", "b"), ("b", "a")] * 12 + [("a", "b")] * 5
+    rows, expected = [], []
+    for tie, changes in enumerate([flood, flip_flop, [*flood, ("z", "a")], *map(repetitive_changes, range(80))]):
+        numbered = dict(enumerate(changes, len(rows)))
+        rows += [(row, tie, *change) for row, change in numbered.items()]
+        visits = [(row, number) for number, chain in enumerate(brute_force_chains(numbered), 1) for row in chain]
+        expected += [(row, tie, place, number) for place, (row, number) in enumerate(visits, 1)]
+    changes = spark.createDataFrame(rows, "id bigint, tie int, old_value string, new_value string")
+    with spark_settings(spark, {SLICE_ROWS_SETTING: "3"}):
+        assert rows_of(order_by_chain(changes, ["tie"], single_changes=1)) == sorted(expected)
+
+
+def test_floods_and_flip_flops_hand_the_walk_few_rows(spark, monkeypatch):
+    size, walk, walked = 200_000, chains._walk, []
+    monkeypatch.setattr(chains, "_walk", lambda runs, *rest: walked.append(runs) or walk(runs, *rest))
+    flood = spark.range(size + 1).selectExpr("id", "0", f"IF(id = {size}, 'b', 'a')", f"IF(id = {size}, 'c', 'b')")
+    flip_flop = spark.range(-size, 0).selectExpr("id", "1", "string(id % 2)", "string((id - 1) % 2)")
+    result = order_by_chain(flood.union(flip_flop).toDF("id", "tie", "old_value", "new_value"), ["tie"])
+    ordered = result.toArrow().sort_by("id")
+    assert ordered["visit_no"].to_pylist() == [*range(1, size + 1), 1, *range(3, size + 2), 2]
+    assert ordered["chain_no"].to_pylist() == [*[1] * size, *range(1, size + 1), 1]
+    assert sum(runs.count() for runs in walked) < 200
 
 
 @pytest.mark.parametrize("slice_rows", [DEFAULT_SLICE_ROWS, 1])
