@@ -1,19 +1,20 @@
 """Whether a deal will be won, and how long it will take.
 
-Both models are linear in the deal's size and its most common traits, so their size is bounded and a
-category that was never seen simply has no effect. The creation date is left out: among deals that
-have already closed, the recent ones are the quick ones, and a model would mistake that for a trend.
+Every value of every category gets an effect: how far its training deals lie from the average, shrunk
+where they are few. The effects stay a table that is joined to the deals, so there can be any number of
+values, and one that was never seen has no effect. Both models are linear in the effects and the deal's
+size. The creation date is left out: among deals that have already closed, the recent ones are the quick
+ones, and a model would mistake that for a trend.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backsight.functions.columns import first_label, holds
+from backsight.functions.columns import first_label, holds, sum_if
 from backsight.plans.models.fitting import fit_and_score, linear_model
 from backsight.plans.sales.fields import WON, is_closed, with_function_type, with_owner
 from backsight.sources.scratch import new_folder, stage
@@ -31,7 +32,10 @@ CATEGORIES = (
     "opportunity_owner_role",
     "opportunity_owner_active",
 )
-MAX_TRAITS = 1000
+# A value's effect is shrunk as if it had this many more deals, all average.
+PRIOR_DEALS = 10
+# A training deal gets effects that leave out its own fold, so that they don't give its outcome away.
+FOLDS = 8
 TYPICAL_DEAL_SIZE = 25_000
 LONGEST_DEAL_DAYS = 36_500.0
 
@@ -55,8 +59,7 @@ def predict_wins(deals: DataFrame, test_from: date, model_path: str) -> DataFram
     """Score every deal with a logistic model of the deals that closed before `test_from`."""
     deals = deals.withColumn("won", F.when(is_closed("stage"), F.col("stage") == WON))
     deals = deals.withColumn("data_split", _split("won", test_from))
-    training = deals.where("data_split = 'train'").withColumn("label", F.col("won").cast("double"))
-    scored = fit_and_score(partial(_deal_model, "binomial"), training, deals, model_path, without_training=0.5)
+    scored = _fit_and_score(deals, F.col("won").cast("double"), "binomial", model_path, without_training=0.5)
     return scored.select("opportunity_id", "data_split", "won", F.col("prediction").alias("win_probability"))
 
 
@@ -69,8 +72,7 @@ def predict_days(deals: DataFrame, test_from: date, model_path: str) -> DataFram
     days = F.datediff("close_date", "created_date")
     deals = deals.withColumn("actual_days", F.when(is_closed("stage") & (days >= 0), days))
     deals = deals.withColumn("data_split", _split("actual_days", test_from))
-    training = deals.where("data_split = 'train'").withColumn("label", F.log1p("actual_days"))
-    scored = fit_and_score(partial(_deal_model, "gaussian"), training, deals, model_path, without_training=0.0)
+    scored = _fit_and_score(deals, F.log1p("actual_days"), "gaussian", model_path, without_training=0.0)
     predicted = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_DEAL_DAYS))
     return scored.select("opportunity_id", "data_split", "actual_days", predicted.alias("predicted_days"))
 
@@ -91,10 +93,30 @@ def days_to_close_model(
     return predict_days(deals, test_from, model_path or new_folder(spark, "days-model"))
 
 
-def _deal_model(family: str, row_count: int) -> Pipeline:
-    indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=MAX_TRAITS)
-    features = VectorAssembler(inputCols=["indicators", "size"], outputCol="features")
-    return Pipeline(stages=[indicators, features, linear_model(family, row_count)])
+def _fit_and_score(deals: DataFrame, label: Column, family: str, model_path: str, without_training: float) -> DataFrame:
+    """Store the `effects` and the `linear` model below `model_path`, and score all deals with the stored ones."""
+    is_training = F.col("data_split") == "train"
+    fold = F.pmod(F.hash("opportunity_id"), F.lit(FOLDS))
+    deals = deals.withColumns({"label": F.when(is_training, label), "fold": F.when(is_training, fold).otherwise(FOLDS)})
+    _effects(deals.where(is_training)).write.parquet(f"{model_path}/effects")
+
+    traits = deals.select("opportunity_id", "fold", F.posexplode("traits").alias("place", "trait"))
+    found = traits.join(deals.sparkSession.read.parquet(f"{model_path}/effects"), "trait", "left")
+    effect = F.struct("place", F.zeroifnull(F.get("effects", "fold")).alias("value"))
+    gathered = found.groupBy("opportunity_id").agg(F.sort_array(F.collect_list(effect)).alias("effects"))
+    features = array_to_vector(F.array_append("effects.value", F.col("size")))
+    inputs = stage(deals.join(gathered, "opportunity_id").withColumn("features", features), "deal-inputs")
+    estimator_for = partial(linear_model, family)
+    return fit_and_score(estimator_for, inputs.where(is_training), inputs, f"{model_path}/linear", without_training)
+
+
+def _effects(training: DataFrame) -> DataFrame:
+    """Per `trait`, its effect without each of the folds, and last with all of them."""
+    deviation = F.col("label") - training.agg(F.avg("label")).scalar()
+    traits = training.withColumn("deviation", deviation).select("fold", "deviation", F.explode("traits").alias("trait"))
+    others = (F.col("fold") != fold for fold in range(FOLDS + 1))
+    effects = [sum_if(counted, "deviation") / (F.count_if(counted) + PRIOR_DEALS) for counted in others]
+    return traits.groupBy("trait").agg(F.array(*effects).alias("effects"))
 
 
 def _split(outcome: str, test_from: date) -> Column:

@@ -82,15 +82,10 @@ def segment_sites(active: DataFrame, segments: int, min_activity: int, model_pat
         .select("site_id", "activity", *shares)
     )
     points = stage(mixes, "site-mixes").withColumn("features", array_to_vector(F.array(*SHARES)))
-    # K-means fails on a single distinct point, where there is nothing to learn anyway.
+    # A single distinct point is its own centre from the start, and K-means fails if it iterates on that.
     varied = points.agg(F.min(F.struct(*SHARES)) != F.max(F.struct(*SHARES))).first()[0]
-    scored = fit_and_score(
-        lambda _: KMeans(k=segments, maxIter=100, seed=1),
-        points.where(F.lit(bool(varied))),
-        points,
-        model_path,
-        without_training=0,
-    )
+    clustering = KMeans(k=segments, maxIter=100 if varied else 0, seed=1)
+    scored = fit_and_score(lambda _: clustering, points, points, model_path, without_training=0)
     return scored.select(*mixes.columns, F.col("prediction").alias("segment"))
 
 

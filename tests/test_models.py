@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 
 from backsight.plans.models.deals import DEFAULT_TEST_FROM, days_to_close_model, win_probability_model
@@ -56,7 +55,33 @@ def test_wins_are_ranked_and_calibrated_on_later_deals(spark, tmp_path):
     test = win_probability_model(spark, sample_dir("sf0.1"), model_path=path).where("data_split = 'test'").toPandas()
     assert area_under_roc(test.won, test.win_probability) >= 0.70
     assert abs(test.win_probability.mean() - test.won.mean()) <= 0.08
-    assert "deal_type=Renewal" in PipelineModel.load(path).stages[0].vocabulary
+    assert spark.read.parquet(f"{path}/effects").where("trait = 'deal_type=Renewal'").count() == 1
+
+
+def test_every_one_of_thousands_of_rare_owners_moves_the_predictions(spark, tmp_path):
+    created = date(2023, 1, 1)
+    deals = [
+        {"opportunity_owner": owner, "stage": stage, "created_date": created, "close_date": created + timedelta(days)}
+        for owner in range(6000)
+        for stage, days in [*[(WON, 10) if owner % 2 else (LOST, 200)] * 5, ("Proposal", 0)]
+    ]
+    data_dir = write_tables(tmp_path, opportunity=[deal | {"opportunity_id": n} for n, deal in enumerate(deals)])
+    for row in win_probability_model(spark, data_dir).where("data_split = 'score'").collect():
+        assert row.win_probability == pytest.approx(row.opportunity_id // 6 % 2, abs=0.1)
+    for row in days_to_close_model(spark, data_dir).where("data_split = 'score'").collect():
+        assert row.predicted_days == pytest.approx(10 if row.opportunity_id // 6 % 2 else 200, rel=0.6)
+
+
+def test_a_single_mix_is_stored_as_the_only_centre(spark, tmp_path):
+    day = datetime(2024, 1, 5)
+    data_dir = write_tables(
+        tmp_path,
+        org_units=[{"unit_id": site, "kind": "site"} for site in (1, 2)],
+        shipments=[{"site_id": site, "shipped": True, "created_at": day} for site in (1, 2)] * 12,
+    )
+    segments = site_usage_segments(spark, data_dir, model_path=str(tmp_path / "centres")).collect()
+    assert [site.segment for site in segments] == [0, 0]
+    np.testing.assert_array_equal(KMeansModel.load(str(tmp_path / "centres")).clusterCenters(), [[0, 1, 0, 0, 0, 0]])
 
 
 def test_days_to_close_beat_the_median_on_later_deals(spark):
