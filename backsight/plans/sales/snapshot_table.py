@@ -24,8 +24,8 @@ class SnapshotTable:
     """The snapshots below one folder, in one partition per reporting date.
 
     A late change or a new namesake can alter any past date, so a refresh has to compare them all.
-    It does so on spans, which it stores beside the rows. The rows themselves are not read, and
-    only those that are new, different or gone are generated and written.
+    It does so on spans, which it stores beside the rows. Only the rows that are new, different or
+    gone are generated, and only the dates that have such rows are written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: SnapshotRules = DEFAULT_RULES):

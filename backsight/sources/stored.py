@@ -7,22 +7,28 @@ deleted. A write that stops halfway therefore leaves the table as it was, and a
 the label in a folder's name that it has already written. Each table takes one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backsight.operators.joins import join_null_safe
-from backsight.operators.merging import DELETED, newest
-from backsight.sources.files import exists, list_names
+from backsight.operators.joins import join_null_safe, splittable
+from backsight.operators.merging import DELETED
+from backsight.sources.files import exists, list_names, read_file, write_file
 from backsight.sources.schemas import parse_schema
 
 LOAD = "load"
 _LOAD_FOLDER = re.compile(rf"{LOAD}=(?P<number>\d+)\.(?P<kind>add|full)\.(?P<label>[\w-]+)")
 
+# A keyed table without a partition column is cut into ranges of its first key, which share a bounded number of folders.
+KEY_RANGE, IDS_PER_RANGE, RANGE_FOLDERS = "key_range", 1 << 22, 4096
+_EARLIER_PARTITIONS = "_earlier_partitions.json"
+
 
 class Load(NamedTuple):
     """One write. A `full` load supersedes all loads before it."""
@@ -38,7 +44,8 @@ class StoredTable:
     """A table that is appended to or replaced as a whole. A missing table reads as empty.
 
     `partition_by` gives each value of a column its own folder. `cluster_by` only keeps equal
-    values in the same files, so that readers skip the others by their statistics.
+    values in the same files, so that readers skip the others by their statistics. `view` names
+    a view in the session's catalog that every write keeps showing the table's rows.
     """
 
     spark: SparkSession
@@ -46,6 +53,7 @@ class StoredTable:
     schema: str
     partition_by: str | None = None
     cluster_by: str | None = None
+    view: str | None = None
 
     def read(self) -> DataFrame:
         """The table's rows, with the declared schema."""
@@ -89,25 +97,52 @@ class StoredTable:
 
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of some loads, with a `load` column that sorts in the order of writing."""
+        return self.read_folders([load.path for load in loads])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some loads or of some of their partitions, with their `load`."""
         schema = f"{self.schema}, {LOAD} string"
-        if not loads:
-            return self.spark.createDataFrame([], schema).where(F.lit(False))
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(load.path for load in loads)).to(parse_schema(schema))
+        if not folders:
+            return self.spark.sql(_no_rows(schema))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(parse_schema(schema))
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label and self.has_load(label):
+    def publish(self) -> None:
+        """Point `view` at the present loads. It is plain SQL over the folder, so readers need none of this code."""
+        if not self.view:
             return
+        loads, query = self.live_loads(), _no_rows(self.schema)
+        if any(not name.startswith(("_", ".")) for load in loads for name in list_names(self.spark, load.path)):
+            columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in _types(self.schema))
+            names = ", ".join(f"'{load.path.rpartition('=')[2]}'" for load in loads)
+            query = f"SELECT {columns} FROM parquet.`{self.path.replace('`', '``')}` WHERE {LOAD} IN ({names})"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.view.rpartition('.')[0] or 'default'}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
+
+    def next_folder(self, kind: str, label: str | None) -> str:
+        """Where the next load goes."""
         number = 1 + max((load.number for load in self._started_loads()), default=0)
         folder = f"{LOAD}={number:08d}.{kind}.{label or 'unlabelled'}"
         if not _LOAD_FOLDER.fullmatch(folder):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
+        return f"{self.path}/{folder}"
+
+    def write_load(self, rows: DataFrame, folder: str) -> None:
+        """Write and finish the load in a folder that `next_folder` has named."""
         rows = self.conform(rows)
         if column := self.partition_by or self.cluster_by:
             # Rebalancing gives few files per value, yet splits a large value over many tasks.
             rows = rows.hint("rebalance", column)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        writer.parquet(folder, mode="append", partitionBy=self.partition_by)
+
+    def last_load(self) -> Load | None:
+        """The latest finished load."""
+        return next(filter(self._is_finished, reversed(self._started_loads())), None)
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        if not (label and self.has_load(label)):
+            self.write_load(rows, self.next_folder(kind, label))
+        self.publish()
 
     def _finished_with(self, label: str) -> list[Load]:
         return [load for load in self._started_loads() if load.label == label and self._is_finished(load)]
@@ -125,47 +160,47 @@ class StoredTable:
 
 
 class KeyedTable:
-    """A table with one row per key, where an upsert writes only the rows that changed.
+    """A table with one row per key, which is merged when it is written, so that reading is a plain scan.
 
-    Reading lays the changes over the last full load. After `max_change_loads` upserts the next
-    one writes the table out in full, so that reading stays cheap. Null keys equal each other.
+    An upsert writes new versions of the partitions that it touches, and notes where the others lie.
+    `partition_by` is one of the keys, with few and plain values, such as months. Without it, the
+    partitions are ranges of the first key, which must be an integer. Null keys equal each other.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        partition_by: str | None = None,
-        max_change_loads: int = 50,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str = KEY_RANGE):
         self.keys = list(keys)
-        self.max_change_loads = max_change_loads
-        self.storage = StoredTable(spark, path, f"{schema}, {DELETED} boolean", partition_by)
+        ranges = f", {KEY_RANGE} bigint" if partition_by == KEY_RANGE else ""
+        self.storage = StoredTable(spark, path, f"{schema}, {DELETED} boolean{ranges}", partition_by)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        loads = self.storage.live_loads()
-        rows = self.storage.read_loads(loads[:1]).drop(LOAD)
-        if loads[1:]:
-            changes = newest(self.storage.read_loads(loads[1:]), self.keys, [LOAD]).drop(LOAD)
-            rows = self._overlay(rows, changes)
-        return rows.drop(DELETED)
+        return self._read(self._partitions())
+
+    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose `keys`, which must settle the partition, occur in `wanted`. No other partition is read."""
+        candidates = self._read(self._touched_by(wanted, self._partitions()))
+        return candidates.join(splittable(wanted.select(*keys).distinct()), list(keys), "left_semi")
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key, or delete the key where `deleted` is true.
 
         Nothing happens if an upsert with this label has already finished.
         """
+        if self.has_load(label):
+            return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if 0 < len(self.storage.live_loads()) <= self.max_change_loads:
-            self.storage.append(changes, label)
-        else:
-            # Sorted files let later lookups skip the pages outside their range of keys.
-            rows = self._overlay(self.read().withColumn(DELETED, F.lit(False)), changes)
-            self.storage.replace(rows if self.storage.partition_by else rows.sortWithinPartitions(*self.keys), label)
+        earlier = self._partitions()
+        if not earlier:
+            self._write(changes, earlier, label)
+            return
+        try:
+            touched = self._touched_by(changes.persist(), earlier)
+            replacing = changes.where(self._partition_name().isin(*touched)).select(*self.keys)
+            kept = join_null_safe(self._read(touched), replacing, self.keys, "left_anti")
+            self._write(kept.withColumn(DELETED, F.lit(False)).unionByName(changes), earlier, label)
+        finally:
+            changes.unpersist()
 
     def has_load(self, label: str) -> bool:
         """Whether an upsert with this label has finished."""
@@ -173,9 +208,55 @@ class KeyedTable:
 
     def last_label(self) -> str | None:
         """The label of the latest upsert, if there is one."""
-        loads = self.storage.live_loads()
-        return loads[-1].label if loads else None
+        load = self.storage.last_load()
+        return load.label if load else None
+
+    def obsolete_folders(self) -> list[str]:
+        """The superseded partitions. A retention job may remove them once their readers are done."""
+        live = {f"{self.storage.path}/{folder}" for folder in self._partitions().values()}
+        written = (folder for load in self.storage.live_loads() for folder in self._partitions_of(load).values())
+        return sorted({f"{self.storage.path}/{folder}" for folder in written} - live)
+
+    def _write(self, rows: DataFrame, earlier: dict[str, str], label: str) -> None:
+        """Deletions are written too, so that a partition that loses all its rows still gets a new version."""
+        folder = self.storage.next_folder("add", label)
+        write_file(self.storage.spark, f"{folder}/{_EARLIER_PARTITIONS}", json.dumps(earlier).encode())
+        self.storage.write_load(rows.withColumn(self.storage.partition_by, self._partition()), folder)
+
+    def _read(self, partitions: dict[str, str]) -> DataFrame:
+        rows = self.storage.read_folders([f"{self.storage.path}/{folder}" for folder in partitions.values()])
+        return rows.where(~F.col(DELETED)).drop(LOAD, DELETED, KEY_RANGE)
+
+    def _partition(self) -> Column:
+        return key_range(self.keys[0]) if self.storage.partition_by == KEY_RANGE else F.col(self.storage.partition_by)
+
+    def _partition_name(self) -> Column:
+        return F.coalesce(self._partition().cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+    def _touched_by(self, rows: DataFrame, partitions: dict[str, str]) -> dict[str, str]:
+        names = rows.agg(F.collect_set(self._partition_name())).first()[0] if partitions else []
+        return {name: partitions[name] for name in names if name in partitions}
+
+    def _partitions(self) -> dict[str, str]:
+        """The folder, below the table's, with the current version of each partition."""
+        if not (load := self.storage.last_load()):
+            return {}
+        earlier = json.loads(read_file(self.storage.spark, f"{load.path}/{_EARLIER_PARTITIONS}"))
+        return earlier | self._partitions_of(load)
+
+    def _partitions_of(self, load: Load) -> dict[str, str]:
+        names = (name for name in list_names(self.storage.spark, load.path) if "=" in name)
+        return {unquote(name.partition("=")[2]): f"{load.path.rpartition('/')[2]}/{name}" for name in names}
+
+
+def key_range(key: str) -> Column:
+    """The partition of an integer key."""
+    return F.expr(f"pmod(coalesce({key}, 0) DIV {IDS_PER_RANGE}, {RANGE_FOLDERS})")
+
+
+def _types(schema: str) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in parse_schema(schema)]
+
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(DELETED)))
+def _no_rows(schema: str) -> str:
+    return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in _types(schema))} WHERE false"

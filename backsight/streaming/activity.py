@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backsight.functions.columns import sums
 from backsight.functions.dates import midnight, month_of, within
-from backsight.operators.joins import matching, union_all
+from backsight.operators.joins import union_all
 from backsight.plans.shopfloor.activity import FIRST_MONTH, MEASURES, PALLETS, RECEIPTS, count_by_month
 from backsight.plans.shopfloor.hierarchy import at_known_sites
 from backsight.plans.shopfloor.metrics import SITE_KEY
@@ -69,7 +69,7 @@ class PalletsProduced(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         arrived = self.stage(batch.distinct())
-        earlier = matching(self.seen.read(), arrived, ["pallet_id"]).withColumn("was_seen", F.lit(True))
+        earlier = self.seen.matching(arrived, ["pallet_id"]).withColumn("was_seen", F.lit(True))
         is_new = (F.count("was_seen") == 0).alias("is_new")
         halves = self.stage(union_all([arrived, earlier]).groupBy(*arrived.columns).agg(is_new))
         productions = halves.where("kind = 'production'").selectExpr("pallet_id", "is_new AS is_newly_produced")

@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backsight.functions.columns import holds, sums
-from backsight.functions.dates import day_of, midnight, seconds_apart
+from backsight.functions.dates import day_of, midnight, month_of, seconds_apart
 from backsight.operators.joins import matching, union_all
 from backsight.operators.merging import changes_between
 from backsight.plans.sales.fields import LOG_ORDER, STAGE, TRACKED_FIELDS, TRACKED_SCHEMA, changes_of
-from backsight.sources.stored import KeyedTable
+from backsight.sources.stored import KeyedTable, key_range
 from backsight.sources.warehouse import Tables
 from backsight.streaming.job import StreamJob
 
@@ -44,7 +44,10 @@ class OpportunityState(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.states.upsert(self.stage(batch), label)
+        if self.states.has_load(label):
+            # Spark needs the state of a repeated batch computed, even though its rows are stored.
+            batch.write.format("noop").mode("append").save()
+        self.states.upsert(batch, label)
 
     def result(self) -> DataFrame:
         return self.states.read()
@@ -53,19 +56,20 @@ class OpportunityState(StreamJob):
 class FieldIntervals(StreamJob):
     """Daily validity intervals per opportunity and field. A late change splits the interval it lands in.
 
-    Only the fields that a batch touches are rebuilt, from at most one row per day each, and only
-    the intervals that come out different are written.
+    Closed intervals are stored by the month in which they end, apart from the open ones. A change can
+    only alter intervals that end after it, so a batch reads no month before that of its earliest change.
+    The fields that it touches are rebuilt from at most one row per day each.
     """
 
     feeds = ("field_history",)
     keys = ("opportunity_id", "field", "valid_from")
     schema = """
         opportunity_id bigint, field string, valid_from date, valid_to date, change_id bigint,
-        new_value string, changed_at timestamp_ntz"""
+        new_value string, changed_at timestamp_ntz, shelf string"""
 
     def __init__(self, spark: SparkSession, static_tables: Tables, target: str):
         super().__init__(spark, static_tables, target)
-        self.intervals = KeyedTable(spark, f"{target}/intervals", self.schema, self.keys)
+        self.intervals = KeyedTable(spark, f"{target}/intervals", self.schema, [*self.keys, "shelf"], "shelf")
 
     def transform(self, feeds: Tables) -> DataFrame:
         return feeds["field_history"].selectExpr(
@@ -80,14 +84,16 @@ class FieldIntervals(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         field = ["opportunity_id", "field"]
         arrived = self.stage(self._last_of_each_day(batch))
-        before = matching(self.intervals.read(), arrived, field)
+        before = self.stage(_reached(self.intervals, arrived, field, month_of("valid_from").cast("string")))
         versions = self._last_of_each_day(union_all([before, arrived]).repartition(*field))
         timeline = Window.partitionBy(*field).orderBy("valid_from")
         after = versions.withColumn("valid_to", F.lead("valid_from").over(timeline))
-        self.intervals.upsert(changes_between(before, after, self.keys), label)
+        # The shelves of open intervals sort after all months.
+        shelf = F.coalesce(month_of("valid_to").cast("string"), F.concat(F.lit("open-"), key_range("opportunity_id")))
+        self.intervals.upsert(changes_between(before, after.withColumn("shelf", shelf), self.intervals.keys), label)
 
     def result(self) -> DataFrame:
-        return self.intervals.read().drop("changed_at")
+        return self.intervals.read().drop("changed_at", "shelf")
 
     def _last_of_each_day(self, changes: DataFrame) -> DataFrame:
         last = F.max(F.struct("changed_at", "change_id", "new_value")).alias("last")
@@ -100,18 +106,19 @@ class EditSessions(StreamJob):
     Spark's session windows drop rows behind a watermark, so sessions are merged in the stored
     table instead. A batch is first reduced to time slots as long as the gap, whose changes must
     share a session; that bounds an opportunity's rows by the clock, however much it is edited.
+    Sessions are stored by the month in which they end, and a batch reads none that ended out of its reach.
     """
 
     feeds = ("field_history",)
     gap = timedelta(minutes=30)
-    keys = ("opportunity_id", "first_change")
+    keys = ("opportunity_id", "first_change", "last_month")
     schema = """
         opportunity_id bigint, first_change timestamp_ntz, last_change timestamp_ntz, changes bigint,
-        stage_changes bigint"""
+        stage_changes bigint, last_month date"""
 
     def __init__(self, spark: SparkSession, static_tables: Tables, target: str):
         super().__init__(spark, static_tables, target)
-        self.sessions = KeyedTable(spark, f"{target}/sessions", self.schema, self.keys)
+        self.sessions = KeyedTable(spark, f"{target}/sessions", self.schema, self.keys, "last_month")
 
     def transform(self, feeds: Tables) -> DataFrame:
         day = day_of("createddate")
@@ -128,18 +135,20 @@ class EditSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         arrived = self.stage(self._fuse(batch, "day", "slot"))
-        before = matching(self.sessions.read(), arrived, ["opportunity_id"])
+        reach = month_of(F.col("first_change") - F.lit(self.gap))
+        before = self.stage(_reached(self.sessions, arrived, ["opportunity_id"], reach))
         timeline = Window.partitionBy("opportunity_id").orderBy("first_change", "last_change")
         reached = F.max("last_change").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         pieces = (
-            before.unionByName(arrived)
+            union_all([before, arrived])
             .withColumn("starts_session", ~holds(F.col("first_change") - reached <= F.lit(self.gap)))
             .withColumn("session", F.count_if("starts_session").over(timeline))
         )
-        self.sessions.upsert(changes_between(before, self._fuse(pieces, "session"), self.keys), label)
+        after = self._fuse(pieces, "session").withColumn("last_month", month_of("last_change"))
+        self.sessions.upsert(changes_between(before, after, self.keys), label)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("last_month")
 
     @staticmethod
     def _fuse(pieces: DataFrame, *by: str) -> DataFrame:
@@ -160,3 +169,9 @@ def stream_field_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of editing per opportunity, after replaying the change log as a stream."""
     return EditSessions.replay(spark, data_dir).result()
+
+
+def _reached(table: KeyedTable, arrived: DataFrame, keys: list[str], first_partition: Column) -> DataFrame:
+    """The stored rows with the `keys` of a batch, from the first partition on that any of its rows can affect."""
+    first = arrived.agg(F.min(first_partition)).first()[0]
+    return matching(table.read().where(F.col(table.storage.partition_by) >= F.lit(first)), arrived, keys)

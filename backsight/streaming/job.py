@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from backsight.clock import DEFAULT_RUN_TIMES
 from backsight.functions.dates import instant
-from backsight.operators.joins import matching
 from backsight.sources.schemas import SCHEMAS
 from backsight.sources.scratch import discarding_staged, new_folder, stage
 from backsight.sources.stored import KeyedTable
@@ -64,7 +63,7 @@ class StreamJob(ABC):
         changed = combine(rows)
         if table.last_label():
             arrived = self.stage(changed)
-            changed = combine(matching(table.read(), arrived, table.keys).unionByName(arrived))
+            changed = combine(table.matching(arrived, table.keys).unionByName(arrived))
         table.upsert(changed, label)
 
     def start(self, inbox: str, interval: str | None = None, max_files_per_batch: int = 10_000) -> StreamingQuery:

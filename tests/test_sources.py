@@ -9,10 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from backsight.operators.joins import matching
 from backsight.sources.schemas import SchemaError
 from backsight.sources.scratch import discarding_staged, shared_folder, stage
-from backsight.sources.stored import KeyedTable, StoredTable
+from backsight.sources.stored import IDS_PER_RANGE, KeyedTable, StoredTable
 from backsight.sources.warehouse import Warehouse
 from tests.support import physical_plan, rows_of
 
@@ -97,9 +96,9 @@ def test_rows_without_a_declared_column_or_with_a_bad_label_are_refused(spark, t
         table.append(values(spark, "(1, 'a')"), "../elsewhere")
 
 
-@pytest.mark.parametrize(("max_change_loads", "live_loads"), [(16, 4), (2, 1)])
-def test_upserts_insert_replace_and_delete(spark, tmp_path, max_change_loads, live_loads):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_change_loads=max_change_loads)
+@pytest.mark.parametrize("layout", [{}, {"partition_by": "id"}])
+def test_upserts_insert_replace_and_delete(spark, tmp_path, layout):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], **layout)
     batches = [
         "(1, 'a', false), (2, 'b', false), (3, 'c', false), (NULL, 'd', false), (9, 'x', true)",
         "(1, 'e', false), (2, NULL, true), (3, NULL, true)",
@@ -109,13 +108,34 @@ def test_upserts_insert_replace_and_delete(spark, tmp_path, max_change_loads, li
     for number, batch in [*enumerate(batches), (1, batches[1])]:
         table.upsert(values(spark, batch, "id, note, deleted"), f"batch-{number}")
     assert rows_of(table.read()) == [(None, "g"), (1, "e"), (3, "f"), (5, "i")]
-    assert len(table.storage.live_loads()) == live_loads
+    assert "Exchange" not in physical_plan(table.read())
+    assert table.obsolete_folders()
+    assert not any(folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
+
+
+def test_an_upsert_leaves_other_key_ranges_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(values(spark, f"(1, 'a'), (2, 'b'), ({IDS_PER_RANGE}, 'c')"), "first")
+    before = set(table.read().inputFiles())
+    table.upsert(values(spark, "(2, 'd')"), "second")
+    assert rows_of(table.read(), "note") == [("a",), ("c",), ("d",)]
+    assert ["key_range=1" in file for file in before & set(table.read().inputFiles())] == [True]
+
+
+def test_a_view_follows_the_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "named"), SCHEMA, partition_by="id", view="shown.notes")
+    table.append(values(spark, "(1, 'a')").limit(0))
+    assert (spark.table("shown.notes").dtypes, rows_of(spark.table("shown.notes"))) == (table.read().dtypes, [])
+    table.append(values(spark, "(1, 'a'), (2, 'b')"))
+    table.replace(table.read().where("id = 2"))
+    table.append(values(spark, "(3, 'c')"))
+    assert rows_of(spark.newSession().sql("SELECT * FROM shown.notes")) == [(2, "b"), (3, "c")]
 
 
 def test_matching_rows_are_looked_up_in_their_own_partitions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id int, day date", ["id", "day"], "day")
     stored = "(1, DATE '2024-01-01'), (1, DATE '2024-01-02'), (2, DATE '2024-01-02')"
     table.upsert(values(spark, stored, "id, day"), "all")
-    found = matching(table.read(), values(spark, "(1, DATE '2024-01-02')", "id, day"), table.keys)
+    found = table.matching(values(spark, "(1, DATE '2024-01-02')", "id, day"), table.keys)
     assert rows_of(found) == [(1, date(2024, 1, 2))]
-    assert "= 2024-01-02)" in physical_plan(found).split("PartitionFilters")[1].split("]")[0]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"day=2024-01-02"}

@@ -12,7 +12,7 @@ from backsight.sources.stored import KeyedTable, StoredTable
 from backsight.sources.warehouse import Warehouse
 from backsight.streaming import activity, changes, shipments
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, defined, rows_of, sample_dir
+from tests.support import arrow_table, assert_same_rows, defined, rows_of, sample_dir, write_tables
 
 JOBS = {
     "stream_site_month_counts": activity.SiteMonthCounts,
@@ -45,13 +45,11 @@ def test_random_arrival_with_a_stop_after_each_write_of_a_batch(spark, awkward_d
     job, inbox = JOBS[name](spark, Warehouse(spark, awkward_dir), str(tmp_path / "tables")), tmp_path / "inbox"
     rng, tables = random.Random(0), awkward_tables(seed=1)
     shuffled = {table: rng.sample(tables[table], len(tables[table])) for table in job.feeds}
-    append = StoredTable.append
+    write_load = StoredTable.write_load
 
-    def append_and_stop(table, rows, label):
-        is_repeat = table.has_load(label)
-        append(table, rows, label)
-        if not is_repeat:
-            raise ConnectionError("stopped after a write")
+    def write_and_stop(*arguments):
+        write_load(*arguments)
+        raise ConnectionError("stopped after a write")
 
     def receive(part):
         for table, rows in shuffled.items():
@@ -65,7 +63,7 @@ def test_random_arrival_with_a_stop_after_each_write_of_a_batch(spark, awkward_d
     receive(1)
     for _ in filter(lambda part: isinstance(part, StoredTable | KeyedTable), vars(job).values()):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after a write"):
-            patch.setattr(StoredTable, "append", append_and_stop)
+            patch.setattr(StoredTable, "write_load", write_and_stop)
             catch_up()
     receive(2)
     catch_up()
@@ -99,3 +97,27 @@ def test_a_late_change_joins_two_sessions_of_a_running_job(spark, tmp_path):
         assert rows_of(job.result()) == [(1, noon, noon + timedelta(hours=1), 3, 0)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("name", ["stream_field_intervals", "stream_edit_sessions"])
+def test_current_changes_read_no_old_month_and_late_ones_still_count(spark, tmp_path, name):
+    job, inbox, log = JOBS[name](spark, {}, str(tmp_path / "tables")), tmp_path / "inbox", []
+
+    def receive(*times):
+        rows = [{"opportunity_id": deal, "field": "Amount", "createddate": at} for at in times for deal in (1, 9**9)]
+        log.extend(row | {"id": number} for number, row in enumerate(rows, len(log)))
+        deliver(inbox, "field_history", log[-len(rows) :])
+        job.start(str(inbox)).awaitTermination()
+
+    receive(datetime(2023, 1, 5), datetime(2023, 1, 31, 23, 40), datetime(2023, 2, 1, 0, 30), datetime(2024, 5, 1))
+    old_files = {file: file.read_bytes() for file in tmp_path.glob("tables/*/*/*=2023-*/*.parquet")}
+    assert old_files
+    # The old months are damaged on purpose, so that reading them would fail.
+    for file in old_files:
+        file.write_bytes(b"unreadable")
+    receive(datetime(2024, 6, 10))
+    for file, content in old_files.items():
+        file.write_bytes(content)
+    receive(datetime(2023, 2, 1, 0, 5))
+    receive(datetime(2023, 1, 20))
+    assert_same_rows(job.result(), defined(name, write_tables(tmp_path / "all", field_history=log)))
