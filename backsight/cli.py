@@ -5,17 +5,18 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from backsight import catalog, clock
 from backsight.plans.sales.snapshot_table import SnapshotTable
 from backsight.plans.sales.snapshots import SnapshotRules
-from backsight.plans.shopfloor.maintenance import compact_versions, restate_site_metrics, restated_table
+from backsight.plans.shopfloor.maintenance import audit_drift, compact_versions, restate_site_metrics, restated_table
 from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY
-from backsight.plans.shopfloor.refresh import MetricsStore, RefreshRules, describe_run, refresh_metrics
+from backsight.plans.shopfloor.refresh import STAGES, MetricsStore, RefreshRules, describe_run, refresh_metrics
+from backsight.plans.shopfloor.separate_sources import SEPARATE_SOURCES, load_separate_sources
 from backsight.session import build_session
 from backsight.sources.scratch import discarding_staged
-from backsight.sources.warehouse import Warehouse
+from backsight.sources.warehouse import Warehouse, table_location
 
 OPTIONS = {
     "--data": {"required": True, "help": "folder with the source tables, or catalog:<database>"},
@@ -23,6 +24,10 @@ OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which new files arrive, with one subfolder per table"},
     "--run-at": {"type": datetime.fromisoformat, "help": "run time (default: now, in UTC); repeat it to resume a run"},
     "--output": {"help": "new folder for the result as Parquet (default: print the first rows)"},
+    "--stages": {"nargs": "+", "choices": list(STAGES), "default": list(STAGES), "help": "the tables to refresh"},
+    "--namespace": {"help": "catalog namespace in which the tables are kept as views"},
+    "--model-path": {"help": "new folder for the fitted model"},
+    "--earlier-runs": {"nargs": "+", "type": datetime.fromisoformat, "default": [], "help": "runs to replay first"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute' (default: catch up and stop)"},
     "--null-accounts-match": {"action": "store_true", "help": "don't store unmapped sites' history again"},
     "--rolling-lag": {"type": int, "default": RefreshRules.rolling_lag, "help": "months between compared years"},
@@ -46,23 +51,37 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute one report."""
     report = catalog.reports()[options.name]
-    times = {"run_at": options.run_at, "run_date": options.run_at.date(), "run_times": [options.run_at]}
-    accepted = inspect.signature(report).parameters
-    result = report(spark, options.data, **{name: value for name, value in times.items() if name in accepted})
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    run_at, accepted = options.run_at, inspect.signature(report).parameters
+    times = {"run_at": run_at, "run_date": run_at.date(), "run_times": [*options.earlier_runs, run_at]}
+    places = {name: place for name in ("target", "model_path", "namespace") if (place := getattr(options, name))}
+    if unknown := places.keys() - accepted.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}.")
+    _deliver(report(spark, options.data, **places, **{name: times[name] for name in times.keys() & accepted}), options)
 
 
 def _refresh_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Refresh the site, growth and rolling tables."""
+    """Refresh the site, growth and rolling tables, or some of them."""
     rules = RefreshRules(null_accounts_match=options.null_accounts_match, rolling_lag=options.rolling_lag)
-    store = MetricsStore(spark, options.target, rules)
-    refresh_metrics(Warehouse(spark, options.data), store, options.run_at)
+    store = MetricsStore(spark, options.target, rules, options.namespace)
+    stages = [refresh for table, refresh in STAGES.items() if table in options.stages]
+    if not options.data and options.stages != ["rolling_yoy"]:
+        raise SystemExit("Only the rolling table can be refreshed without --data.")
+    refresh_metrics(Warehouse(spark, options.data) if options.data else {}, store, options.run_at, stages)
     describe_run(store, options.run_at).show()
 
 
+def _load_separate_sources(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh the site table from the shop-floor system's own eleven tables."""
+    locations = {name: table_location(options.data, name) for name in SEPARATE_SOURCES}
+    load_separate_sources(spark, locations, options.target, options.run_at)
+
+
+def _audit_drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare the closed months of the stored site table with the sources, without changing it."""
+    site_table = MetricsStore(spark, options.target).site_metrics
+    _deliver(audit_drift(Warehouse(spark, options.data), site_table, options.run_at), options)
+
+
 def _refresh_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the table of sales snapshots."""
     rules = SnapshotRules(half_open=options.half_open, sequence_by=options.sequence_by)
@@ -76,7 +95,7 @@ def _restate_site_metrics(spark: SparkSession, options: argparse.Namespace) -> N
 
 def _compact_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Move superseded versions from the site and growth tables to their archives."""
-    store = MetricsStore(spark, options.target)
+    store = MetricsStore(spark, options.target, namespace=options.namespace)
     compact_versions(store.site_metrics, store.site_archive, SITE_KEY)
     compact_versions(store.account_growth, store.growth_archive, ACCOUNT_KEY)
 
@@ -87,6 +106,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(options.inbox, options.interval).awaitTermination()
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="backsight")
     parser.add_argument("--master", help="Spark master (default: as submitted, or local)")
@@ -96,19 +122,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the reports.")
 
-    def add(name: str, run: Callable, *flags: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, *flags: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(run))
         for flag in flags:
             command.add_argument(flag, **OPTIONS[flag])
+        for flag in optional:
+            command.add_argument(flag, **OPTIONS[flag] | {"required": False})
         command.set_defaults(run=run, run_at=clock.now())
         return command
 
-    report = add("report", _report, "--data", "--run-at", "--output")
+    places = ["--output", "--target", "--model-path", "--namespace"]
+    report = add("report", _report, "--data", "--run-at", "--earlier-runs", optional=places)
     report.add_argument("name", choices=sorted(catalog.reports()), metavar="name", help="a name that `list` shows")
-    add("refresh-metrics", _refresh_metrics, "--data", "--target", "--run-at", "--null-accounts-match", "--rolling-lag")
+    choices = ["--data", "--stages", "--namespace", "--null-accounts-match", "--rolling-lag"]
+    add("refresh-metrics", _refresh_metrics, "--target", "--run-at", optional=choices)
+    add("load-separate-sources", _load_separate_sources, "--data", "--target", "--run-at")
+    add("audit-drift", _audit_drift, "--data", "--target", "--run-at", "--output")
     add("refresh-snapshots", _refresh_snapshots, "--data", "--target", "--run-at", "--half-open", "--sequence-by")
     add("restate-site-metrics", _restate_site_metrics, "--data", "--target", "--run-at")
-    add("compact-metrics", _compact_metrics, "--target")
+    add("compact-metrics", _compact_metrics, "--target", "--namespace")
     stream = add("stream", _stream, "--data", "--inbox", "--target", "--interval")
     stream.add_argument("name", choices=sorted(catalog.stream_jobs()))
     return parser

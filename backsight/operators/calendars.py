@@ -29,7 +29,7 @@ class ReportingCalendar:
 
     first: date
     last: date
-    weekday: int = MONDAY
+    weekday: int | None = MONDAY
     month_days: tuple[int, ...] = (1, 15)
 
     @cached_property

@@ -15,29 +15,42 @@ DEFAULT_UNSALTED_PARTNERS = 500
 _SALTS = 4096
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """The same as `rows.join(partners, key, how)`, with the partners of crowded keys shared among tasks.
+class Partners:
+    """The side of a join that may have very many rows for a key. Its rows must be distinct.
 
-    `partners` must be distinct rows, and `rows` should have few per key, such as one per day.
+    Crowded keys are looked for at once, and only once for all that the partners are used in.
     """
-    limit = int(rows.sparkSession.conf.get(UNSALTED_PARTNERS_SETTING, str(DEFAULT_UNSALTED_PARTNERS)))
-    salt = F.pmod(F.hash(*partners.columns), F.lit(_SALTS))
-    crowded = (
-        partners.where(F.isnotnull(key))
-        .groupBy(key)
-        .agg(F.count("*").alias("_partners"), F.collect_set(salt).alias("_salts"))
-        .where(F.col("_partners") > limit)
-        .drop("_partners")
-    )
-    if crowded.isEmpty():
-        return rows.join(partners, key, how)
-
-    salts_in_use = stage(crowded, "crowded-keys")
-
-    def salted(side: DataFrame, own_salt: Column) -> DataFrame:
-        # Both sides are spread, because Spark may broadcast either one.
-        return spread(side.join(salts_in_use, key, "left").withColumn("_salt", own_salt).drop("_salts"), key, "_salt")
-
-    every_salt = F.explode(F.coalesce("_salts", F.array(F.lit(0))))
-    one_salt = F.when(F.isnull("_salts"), 0).otherwise(salt)
-    return salted(rows, every_salt).join(salted(partners, one_salt), [key, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.rows, self.key = rows, key
+        limit = int(rows.sparkSession.conf.get(UNSALTED_PARTNERS_SETTING, str(DEFAULT_UNSALTED_PARTNERS)))
+        self._salt = F.pmod(F.hash(*rows.columns), F.lit(_SALTS))
+        crowded = (
+            rows.where(F.isnotnull(key))
+            .groupBy(key)
+            .agg(F.count("*").alias("_partners"), F.collect_set(self._salt).alias("_salts"))
+            .where(F.col("_partners") > limit)
+            .drop("_partners")
+        )
+        self.is_crowded = not crowded.isEmpty()
+        self._salts_in_use = stage(crowded, "crowded-keys") if self.is_crowded else crowded
+
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The same as `rows.join(self.rows, key, how)`. `rows` should have few per key, such as one per day."""
+        if not self.is_crowded:
+            return rows.join(self.rows, self.key, how)
+        salted_key = [self.key, "_salt"]
+
+        def salted(side: DataFrame, own_salt: Column) -> DataFrame:
+            # Both sides are spread, because Spark may broadcast either one.
+            marked = side.join(self._salts_in_use, self.key, "left")
+            return spread(marked.withColumn("_salt", own_salt).drop("_salts"), *salted_key)
+
+        every_salt = F.explode(F.coalesce("_salts", F.array(F.lit(0))))
+        one_salt = F.when(F.isnull("_salts"), 0).otherwise(self._salt)
+        return salted(rows, every_salt).join(salted(self.rows, one_salt), salted_key, how).drop("_salt")
+
+
+def fan_out(rows: DataFrame, partners: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The same as `rows.join(partners, key, how)`, with the `Partners` of crowded keys shared among tasks."""
+    return Partners(partners, key).join_to(rows, how)

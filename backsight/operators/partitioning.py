@@ -11,15 +11,16 @@ from backsight.functions.columns import ColumnOrName
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by `keys` over all shuffle partitions."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def spread_in_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Sort rows as `orderBy` does, but over all shuffle partitions."""
-    return rows.repartitionByRange(_shuffle_partitions(rows), *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(shuffle_partitions(rows), *order).sortWithinPartitions(*order)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of these rows shuffles, before any are merged."""
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or settings.get("spark.sql.shuffle.partitions"))

@@ -169,3 +169,8 @@ def opportunity_snapshots(
 ) -> DataFrame:
     """Every opportunity as it was on every reporting date, rebuilt from the change log."""
     return take_snapshots(Warehouse(spark, data_dir), run_date, rules)
+
+
+def snapshot_half_open(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The snapshots with two corrections: a change ends the version before it, and namesakes are kept apart."""
+    return opportunity_snapshots(spark, data_dir, run_date, SnapshotRules(sequence_by="opportunity_id", half_open=True))

@@ -15,7 +15,7 @@ from backsight.clock import Months, month_start
 from backsight.functions.columns import any_of, row_total, sums
 from backsight.functions.dates import month_of, within
 from backsight.operators.fanout import fan_out
-from backsight.operators.joins import splittable, union_all
+from backsight.operators.joins import union_all
 from backsight.operators.series import fill_months
 from backsight.plans.shopfloor.hierarchy import account_sites, at_known_sites
 from backsight.sources.warehouse import Tables, require
@@ -93,8 +93,13 @@ def produced_ids(lines: DataFrame) -> DataFrame:
 
 
 def only_produced(pallets: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows of pallets that have a production line, whatever that line's site or time."""
-    return pallets.join(splittable(produced_ids(lines)), "pallet_id", "left_semi")
+    """The rows of pallets that have a production line, whatever that line's site or time.
+
+    The lines are made distinct by more than the join key. Both sides of the join then come straight
+    from a shuffle, which lets adaptive execution split a hot pallet id.
+    """
+    productions = lines.where("kind = 'production'").select("pallet_id", "kind").distinct()
+    return pallets.join(productions, "pallet_id", "left_semi")
 
 
 def counted_rows(
@@ -114,7 +119,7 @@ def counted_rows(
         rows = tables[table].where(within("created_at", start, end) & any_of(conditions.values()))
         rows = rows.withColumn("period", period_of("created_at"))
         if table == PALLETS.table:
-            rows = only_produced(rows.select("pallet_id", "site_id", "period").distinct(), tables["pallet_lines"])
+            rows = only_produced(rows.select("pallet_id", "site_id", "period"), tables["pallet_lines"]).distinct()
         return rows.select("site_id", "period", *(condition.alias(name) for name, condition in conditions.items()))
 
     return union_all(map(rows_of, dict.fromkeys(measure.table for measure in measures)))

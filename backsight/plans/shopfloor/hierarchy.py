@@ -1,8 +1,11 @@
 """Sites, the tenant accounts and companies above them, and their links to CRM accounts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backsight.functions.dates import instant
 from backsight.sources.warehouse import Tables
 
 
@@ -11,6 +14,11 @@ def site_ids(units: DataFrame) -> DataFrame:
     return _level(units, "site").select("site_id")
 
 
+def named_sites(units: DataFrame) -> DataFrame:
+    """The `site_id` and `site_name` of every site."""
+    return _level(units, "site").drop("parent_id")
+
+
 def at_known_sites(rows: DataFrame, units: DataFrame) -> DataFrame:
     """The rows whose `site_id` names a site."""
     return rows.join(site_ids(units), "site_id", "left_semi")
@@ -30,6 +38,21 @@ def flatten_hierarchy(units: DataFrame) -> DataFrame:
     return sites.select("site_name", "account_name", "company_name", "company_id", "account_id", "site_id")
 
 
+def units_as_of(units: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
+    """The units as they were at a moment, by undoing the changes that were loaded after it.
+
+    A unit is absent if all its 'added' rows came later, and has the parent that its first later move left.
+    """
+    later, kind = F.col("loaded_at") > instant(moment), F.col("change_type")
+    undone = changes.groupBy("unit_id").agg(
+        F.bool_and(F.when(kind == "added", later)).alias("absent"),
+        F.min(F.when(later & (kind == "moved"), F.struct("loaded_at", "change_id", "old_parent_id"))).alias("move"),
+    )
+    present = units.join(undone, "unit_id", "left").where("absent IS NOT TRUE")
+    parent = F.expr("IF(move IS NULL, parent_id, move.old_parent_id)")
+    return present.withColumn("parent_id", parent).select(units.columns)
+
+
 def distinct_links(mapping: DataFrame) -> DataFrame:
     """Each pair of `site_id` and `crm_account_id` once. A null links nothing."""
     return mapping.select("site_id", "crm_account_id").dropna().distinct()

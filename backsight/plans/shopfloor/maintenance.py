@@ -11,7 +11,7 @@ from backsight.operators.joins import join_null_safe
 from backsight.operators.merging import DELETED, changes_between, newest, stamped, superseded, unmatched
 from backsight.plans.shopfloor.activity import MEASURE_NAMES, closed_months, count_by_month, reported_months
 from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY, SITE_SCHEMA, site_metrics
-from backsight.plans.shopfloor.refresh import GROWTH_STAGES, SITE_STAGE, replay_refreshes
+from backsight.plans.shopfloor.refresh import GROWTH_STAGES, SITE_STAGE, MetricsStore, replay_refreshes
 from backsight.sources.scratch import new_folder
 from backsight.sources.stored import KeyedTable, StoredTable
 from backsight.sources.warehouse import Tables, Warehouse
@@ -24,6 +24,7 @@ def compact_versions(table: StoredTable, archive: StoredTable, keys: Sequence[st
     and a repeat doubles nothing. A table with no appends since its last compaction is left alone.
     """
     if all(load.full for load in table.live_loads()):
+        table.publish()
         return
     versions = table.read()
     # Only a month that several runs wrote to can hold several versions, so the others aren't ranked.
@@ -71,6 +72,15 @@ def count_drift(frozen: DataFrame, recounted: DataFrame) -> DataFrame:
     return compared.withColumn("missed", F.expr("source_count - stored_count")).where("missed != 0")
 
 
+def audit_drift(tables: Tables, site_table: StoredTable, run_at: datetime) -> DataFrame:
+    """Compare the closed months of a stored site table with the sources. Nothing is written."""
+    if not site_table.last_load():
+        raise FileNotFoundError(f"There is no site table to audit at {site_table.path}.")
+    months = closed_months(run_at)
+    frozen = newest(site_table.read().where(F.col("month_start") <= months.last), SITE_KEY, ["updated_at"])
+    return count_drift(frozen, count_by_month(tables, months.first, months.end))
+
+
 def site_metrics_compaction(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES, target: str | None = None
 ) -> DataFrame:
@@ -102,8 +112,12 @@ def site_metrics_restatement(
 def frozen_month_drift(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES, target: str | None = None
 ) -> DataFrame:
-    """How far the frozen figures of closed months have fallen behind the source tables."""
-    tables, months = Warehouse(spark, data_dir), closed_months(run_times[-1])
-    versions = replay_refreshes(tables, run_times, SITE_STAGE, target).site_metrics.read()
-    frozen = newest(versions.where(F.col("month_start") <= months.last), SITE_KEY, ["updated_at"])
-    return count_drift(frozen, count_by_month(tables, months.first, months.end))
+    """How far the frozen figures of closed months have fallen behind the source tables.
+
+    The store at `target` is only read, as of the last run time. Without one, the runs are replayed into a new store.
+    """
+    tables = Warehouse(spark, data_dir)
+    if not target and len(run_times) < 2:
+        raise ValueError("A table cannot drift in a single run. Name a target, or several run times to replay.")
+    store = MetricsStore(spark, target) if target else replay_refreshes(tables, run_times, SITE_STAGE)
+    return audit_drift(tables, store.site_metrics, run_times[-1])

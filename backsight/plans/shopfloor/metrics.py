@@ -9,7 +9,7 @@ from backsight.clock import Months, month_start
 from backsight.functions.columns import sums
 from backsight.functions.ratios import percent_change, percent_change_or_zero
 from backsight.operators.calendars import each_month
-from backsight.operators.fanout import fan_out
+from backsight.operators.fanout import Partners
 from backsight.operators.merging import newest
 from backsight.operators.ordered import OrderedGroups
 from backsight.operators.series import by_month, fill_months, rolling_sum
@@ -26,20 +26,21 @@ TOTALS = [f"sum_{measure}" for measure in MEASURE_NAMES]
 ROLLING_LAG = 11
 
 
-def _per_measure(columns: str) -> str:
+def per_measure(columns: str) -> str:
+    """A list of columns, repeated with each measure's name in place of `{m}`."""
     return ", ".join(columns.format(m=measure) for measure in MEASURE_NAMES)
 
 
 SITE_SCHEMA = f"""
     month_start date, site_name string, account_name string, company_name string, company_id bigint,
-    account_id bigint, site_id bigint, {_per_measure("{m} bigint")}, updated_at timestamp_ntz"""
+    account_id bigint, site_id bigint, {per_measure("{m} bigint")}, updated_at timestamp_ntz"""
 GROWTH_SCHEMA = f"""
     crm_account_id bigint, month_start date,
-    {_per_measure("sum_{m} bigint, prev_{m} bigint, prev_year_{m} bigint, mom_{m} double, yoy_{m} double")},
+    {per_measure("sum_{m} bigint, prev_{m} bigint, prev_year_{m} bigint, mom_{m} double, yoy_{m} double")},
     updated_at timestamp_ntz"""
 ROLLING_SCHEMA = f"""
     crm_account_id bigint, month_start date,
-    {_per_measure("sum_{m} bigint, rolling_12m_{m} bigint, prev_year_rolling_12m_{m} bigint, yoy_{m} double")},
+    {per_measure("sum_{m} bigint, rolling_12m_{m} bigint, prev_year_rolling_12m_{m} bigint, yoy_{m} double")},
     updated_at timestamp_ntz"""
 
 
@@ -51,40 +52,47 @@ def site_metrics(tables: Tables, months: Months) -> DataFrame:
     return fill_months(sparse, ["site_id"], months, MEASURE_NAMES)
 
 
-def mapped_totals(site_rows: DataFrame, mapping: DataFrame) -> DataFrame:
+def counted_links(mapping: DataFrame) -> Partners:
+    """Each pair of site and CRM account, with how many `copies` of it the mapping has."""
+    return Partners(mapping.groupBy("site_id", "crm_account_id").agg(F.count("*").alias("copies")), "site_id")
+
+
+def mapped_totals(site_rows: DataFrame, links: Partners) -> DataFrame:
     """The `sum_` of each measure per site, CRM account and month, from one row per site and month.
 
     An unmapped site has a null account, and a repeated mapping row counts the site again. The
     repeats are counted first and applied as a factor, so they never multiply rows.
     """
-    links = mapping.groupBy("site_id", "crm_account_id").agg(F.count("*").alias("copies"))
-    return fan_out(site_rows, links, "site_id", "left").selectExpr(
+    return links.join_to(site_rows, "left").selectExpr(
         "site_id", *ACCOUNT_KEY, *(f"{measure} * coalesce(copies, 1) AS sum_{measure}" for measure in MEASURE_NAMES)
     )
 
 
-def with_earlier_totals(totals: DataFrame, mapping: DataFrame, months: Months, **rows_back: int) -> DataFrame:
+def with_earlier_totals(totals: DataFrame, links: Partners, months: Months, **rows_back: int) -> DataFrame:
     """Add `<prefix>_<measure>` for each `prefix=n`: the site's total `n` rows earlier.
 
     A site's rows are ordered by month, then account with null last. They are rows rather than
-    calendar months, so a site with two accounts interleaves them. `mapping` and `months` only
+    calendar months, so a site with two accounts interleaves them. `links` and `months` only
     serve to foresee which sites have very many rows.
     """
     unmapped = {"unmapped": F.isnull("crm_account_id")}
-    expected_rows = mapping.select("*", each_month(months)).withColumns(unmapped)
     order = ["month_start", "unmapped", "crm_account_id"]
     earlier = {
         f"{prefix}_{measure}": (f"sum_{measure}", -count)
         for prefix, count in rows_back.items()
         for measure in MEASURE_NAMES
     }
-    sites = OrderedGroups.of(totals.withColumns(unmapped), ["site_id"], order, stand_in=expected_rows)
+    sites = OrderedGroups(["site_id"], order, totals.withColumns(unmapped))
+    if links.is_crowded:
+        expected_rows = links.rows.select("*", each_month(months)).withColumns(unmapped)
+        sites = OrderedGroups.of(sites.rows, sites.keys, order, stand_in=expected_rows)
     return sites.shift(**earlier).rows.drop("unmapped")
 
 
 def account_growth(site_rows: DataFrame, mapping: DataFrame, months: Months) -> DataFrame:
     """Per CRM account and month, each measure with its month-over-month and year-over-year change."""
-    lagged = with_earlier_totals(mapped_totals(site_rows, mapping), mapping, months, prev=1, prev_year=12)
+    links = counted_links(mapping)
+    lagged = with_earlier_totals(mapped_totals(site_rows, links), links, months, prev=1, prev_year=12)
     figures = [column for column in lagged.columns if column not in ("site_id", *ACCOUNT_KEY)]
     changes = {
         f"{change}_{measure}": percent_change(f"sum_{measure}", f"{base}_{measure}")
@@ -121,3 +129,9 @@ def rolling_growth(totals: DataFrame, lag: int = ROLLING_LAG) -> DataFrame:
     return with_earlier_years(with_rolling_years(totals), lag).withColumns(
         {f"yoy_{m}": percent_change_or_zero(f"rolling_12m_{m}", f"prev_year_rolling_12m_{m}") for m in MEASURE_NAMES}
     )
+
+
+def rolling_from_sources(tables: Tables, months: Months) -> DataFrame:
+    """The rolling figures that a first load would store, without the tables in between."""
+    totals = mapped_totals(site_metrics(tables, months), counted_links(tables["crm_mapping"]))
+    return rolling_growth(totals.groupBy(*ACCOUNT_KEY).agg(*sums(TOTALS)))

@@ -7,7 +7,7 @@ from backsight.functions.columns import sums
 from backsight.functions.dates import month_of, within
 from backsight.functions.sketches import distinct_sketch, estimate_distinct
 from backsight.operators.fanout import fan_out
-from backsight.operators.joins import splittable
+from backsight.operators.joins import splittable, union_all
 from backsight.plans.shopfloor.activity import FIRST_MONTH, PALLETS, only_produced
 from backsight.plans.shopfloor.hierarchy import at_known_sites, distinct_links
 from backsight.plans.shopfloor.metrics import SITE_KEY
@@ -58,7 +58,9 @@ def estimate_pallets(sketches: DataFrame, mapping: DataFrame) -> DataFrame:
     keys = ["crm_account_id", "created_year"]
     linked = fan_out(sketches, distinct_links(mapping), "site_id")
     yearly = linked.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
-    return yearly.cube(*keys).agg(estimate_distinct("sketch").alias("pallets_estimate"))
+    estimate = F.zeroifnull(estimate_distinct("sketch")).alias("pallets_estimate")
+    # Grouping sets give no row for no input, so the overall row is an aggregate of its own.
+    return union_all([yearly.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(estimate), yearly.agg(estimate)])
 
 
 def pallet_origin_counts(spark: SparkSession, data_dir: str) -> DataFrame:

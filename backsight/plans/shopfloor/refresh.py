@@ -20,15 +20,13 @@ from backsight.functions.dates import instant
 from backsight.operators.joins import union_all
 from backsight.operators.merging import merged, new_or_current, newest, stamped, unmatched
 from backsight.plans.shopfloor import metrics
-from backsight.plans.shopfloor.activity import MEASURE_NAMES, SITE_SOURCES, closed_months, reported_months
+from backsight.plans.shopfloor.activity import MEASURE_NAMES, RECORD_IDS, SITE_SOURCES, closed_months, reported_months
 from backsight.plans.shopfloor.hierarchy import site_ids
 from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, GROWTH_SCHEMA, ROLLING_SCHEMA, SITE_KEY, SITE_SCHEMA
-from backsight.sources.scratch import new_folder
+from backsight.sources.scratch import new_folder, stage
 from backsight.sources.stored import StoredTable
 from backsight.sources.warehouse import Tables, Warehouse, require
 
-GROWTH_SOURCES = (*SITE_SOURCES, "crm_mapping")
-
 
 @dataclass(frozen=True)
 class RefreshRules:
@@ -46,17 +44,32 @@ class RefreshRules:
 
 
 class MetricsStore:
-    """The metrics tables below one folder, by default a new one in the shared folder."""
+    """The metrics tables below one folder, by default a new one in the shared folder.
+
+    With a `namespace`, the three `tables` are also kept as views of their names in the session's catalog.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, rules: RefreshRules | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        rules: RefreshRules | None = None,
+        namespace: str | None = None,
+    ):
         folder = folder or new_folder(spark, "metrics")
         self.rules = rules or RefreshRules()
-        self.site_metrics = StoredTable(spark, f"{folder}/site_metrics", SITE_SCHEMA, partition_by="month_start")
-        self.site_archive = StoredTable(spark, f"{folder}/site_archive", SITE_SCHEMA, partition_by="month_start")
+
+        def table(name: str, schema: str, **layout: str) -> StoredTable:
+            view = f"{namespace}.{name}" if namespace and name in STAGES else None
+            return StoredTable(spark, f"{folder}/{name}", schema, view=view, **layout)
+
+        self.site_metrics = table("site_metrics", SITE_SCHEMA, partition_by="month_start")
+        self.site_archive = table("site_archive", SITE_SCHEMA, partition_by="month_start")
         # Each run adds a row to every month for the null account. Month folders would fill with one-row files.
-        self.account_growth = StoredTable(spark, f"{folder}/account_growth", GROWTH_SCHEMA, cluster_by="month_start")
-        self.growth_archive = StoredTable(spark, f"{folder}/growth_archive", GROWTH_SCHEMA, cluster_by="month_start")
-        self.rolling_yoy = StoredTable(spark, f"{folder}/rolling_yoy", ROLLING_SCHEMA, cluster_by="month_start")
+        self.account_growth = table("account_growth", GROWTH_SCHEMA, cluster_by="month_start")
+        self.growth_archive = table("growth_archive", GROWTH_SCHEMA, cluster_by="month_start")
+        self.rolling_yoy = table("rolling_yoy", ROLLING_SCHEMA, cluster_by="month_start")
+        self.tables = dict(zip(STAGES, (self.site_metrics, self.account_growth, self.rolling_yoy)))
 
     def contents(self) -> dict[str, DataFrame]:
         """Per table, the month, stamp and six measures of the rows stored now. Later runs don't show."""
@@ -88,18 +101,37 @@ def due_site_rows(tables: Tables, store: MetricsStore, run_at: datetime) -> Data
 
     fresh = metrics.site_metrics(tables, Months(max(current, months.first), months.last))
     if lowest is not None:
-        fresh = fresh.unionByName(metrics.site_metrics(tables, closed).where(may_be_behind))
+        fresh = fresh.unionByName(metrics.site_metrics(_only_sites(tables, behind), closed).where(may_be_behind))
     comparable = stored.where((F.col("month_start") >= current) | may_be_behind)
     return stamped(new_or_current(fresh, comparable, SITE_KEY, current), run_at)
 
 
+def _only_sites(tables: Tables, sites: DataFrame) -> Tables:
+    """The site sources without the records and units of other sites. Lines count whatever their site."""
+    sites, units = stage(sites, "sites"), tables["org_units"]
+    own_units = units.join(sites, F.expr("unit_id = site_id"), "left_semi").where("kind = 'site'")
+    records = {table: tables[table].join(sites, "site_id", "left_semi") for table in RECORD_IDS}
+    parents = units.where("kind != 'site'")
+    return records | {"org_units": own_units.union(parents), "pallet_lines": tables["pallet_lines"]}
+
+
 def due_growth_rows(tables: Tables, store: MetricsStore, run_at: datetime) -> DataFrame:
-    """The rows that a run appends to the growth table, from the newest stored site rows."""
-    current = month_start(run_at)
-    versions = store.site_metrics.read().where(F.col("month_start") <= current)
+    """The rows that a run appends to the growth table, from the newest stored site rows.
+
+    An account's months are stored without gaps. So a site whose accounts all have last month adds to
+    the current month only, and that looks back no more than twelve months.
+    """
+    current, stored, month = month_start(run_at), store.account_growth.read(), F.col("month_start")
+    versions = store.site_metrics.read().where(month <= current)
+    if store.account_growth.last_load():
+        up_to_date = stored.where(month == month_start(run_at, -1)).select(*ACCOUNT_KEY)
+        links = tables["crm_mapping"].join(up_to_date, "crm_account_id", "left")
+        settled = links.groupBy("site_id").agg(F.bool_and(month.isNotNull()).alias("settled")).where("settled")
+        recent = month >= month_start(run_at, -12)
+        versions = versions.where(recent).unionByName(versions.where(~recent).join(settled, "site_id", "left_anti"))
     site_rows = newest(versions.repartition("site_id"), SITE_KEY, ["updated_at"])
     fresh = metrics.account_growth(site_rows, tables["crm_mapping"], reported_months(run_at, months_ahead=0))
-    due = new_or_current(fresh, store.account_growth.read(), ACCOUNT_KEY, current, store.rules.null_accounts_match)
+    due = new_or_current(fresh, stored, ACCOUNT_KEY, current, store.rules.null_accounts_match)
     return stamped(due, run_at)
 
 
@@ -131,13 +163,19 @@ def refresh_rolling_yoy(_tables: Tables, store: MetricsStore, run_at: datetime)
 SITE_STAGE = (refresh_site_metrics,)
 GROWTH_STAGES = (*SITE_STAGE, refresh_account_growth)
 ALL_STAGES = (*GROWTH_STAGES, refresh_rolling_yoy)
+# The stage that writes each table, and the source tables that each stage reads.
+STAGES = dict(zip(("site_metrics", "account_growth", "rolling_yoy"), ALL_STAGES))
+STAGE_SOURCES = {refresh_site_metrics: SITE_SOURCES, refresh_account_growth: ("crm_mapping",)}
 
 
 def refresh_metrics(
     tables: Tables, store: MetricsStore, run_at: datetime, stages: Sequence[Stage] = ALL_STAGES
 ) -> None:
-    """Check the sources, then refresh the tables in order. A failed stage stops the later ones."""
-    require(tables, GROWTH_SOURCES if refresh_account_growth in stages else SITE_SOURCES)
+    """Check the sources that the stages read, then run them in order. A failed stage stops the later ones."""
+    require(tables, [source for refresh in stages for source in STAGE_SOURCES.get(refresh, ())])
+    # A run may have stopped between a write and its view, or the catalog may be new.
+    for table in store.tables.values():
+        table.publish()
     for refresh in stages:
         refresh(tables, store, run_at)
 

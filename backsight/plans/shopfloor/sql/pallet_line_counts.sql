@@ -1,4 +1,4 @@
-SELECT *,
+SELECT pallet_id, unit_id AS site_id, name AS site_name, month_start,
     (SELECT count(*) FROM pallet_lines line WHERE line.pallet_id = p.pallet_id AND kind = 'production')
         AS production_lines,
     (SELECT count(*) FROM pallet_lines line WHERE line.pallet_id = p.pallet_id AND kind = 'receipt_item')
@@ -14,3 +14,4 @@ FROM (
     FROM pallets
     WHERE pallet_id IS NOT NULL AND created_at >= DATE '2020-01-01'
 ) p
+LEFT JOIN org_units site ON unit_id = p.site_id AND site.kind = 'site'

@@ -1,4 +1,5 @@
 -- uses: account_period_growth
-SELECT a.crm_account_id, a.month_start
-FROM account_period_growth a LEFT JOIN account_period_growth b USING (crm_account_id, month_start)
-WHERE b.updated_at IS NULL
+SELECT crm_account_id, month_start
+FROM account_period_growth
+LEFT JOIN (FROM growth_by_run WHERE run_no = 1 AND month_start <= updated_at) stored USING (crm_account_id, month_start)
+WHERE stored.updated_at IS NULL

@@ -10,10 +10,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backsight.clock import DEFAULT_RUN_AT, DEFAULT_RUN_DATE, DEFAULT_RUN_TIMES, Months, month_start, run_label
-from backsight.functions.columns import first_label, sums
-from backsight.functions.dates import day_of, month_of, seconds_apart
+from backsight.clock import (
+    DEFAULT_RUN_AT,
+    DEFAULT_RUN_DATE,
+    DEFAULT_RUN_TIMES,
+    FIRST_AND_LAST_RUN,
+    Months,
+    month_start,
+    run_label,
+)
+from backsight.functions.columns import first_label
+from backsight.functions.dates import day_of, month_of, seconds_apart, within
 from backsight.operators.calendars import each_month
+from backsight.operators.fanout import fan_out
 from backsight.operators.joins import union_all
 from backsight.operators.merging import stamped, unmatched
 from backsight.plans.shopfloor import activity, metrics, refresh
@@ -25,9 +34,9 @@ from backsight.plans.shopfloor.activity import (
     closed_months,
     reported_months,
 )
-from backsight.plans.shopfloor.hierarchy import flatten_hierarchy
-from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY, TOTALS
-from backsight.plans.shopfloor.pallets import pallet_placements, with_line_counts
+from backsight.plans.shopfloor.hierarchy import flatten_hierarchy, named_sites, site_ids
+from backsight.plans.shopfloor.metrics import ACCOUNT_KEY, SITE_KEY, rolling_from_sources
+from backsight.plans.shopfloor.pallets import LINE_COUNTS, pallet_placements, with_line_counts
 from backsight.sources.scratch import new_folder, stage
 from backsight.sources.stored import StoredTable
 from backsight.sources.warehouse import Tables, Warehouse
@@ -57,8 +66,8 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_activity(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Records dated in months after the run's own. They are why next month's row isn't always zero."""
-    dated = activity_records(spark, data_dir).withColumn("month_start", month_of("created_at"))
-    ahead = dated.where(F.col("month_start") > month_start(run_date))
+    records = activity_records(spark, data_dir).where(within("created_at", month_start(run_date, 1)))
+    ahead = records.withColumn("month_start", month_of("created_at"))
     return ahead.groupBy("record_type", *SITE_KEY).agg(F.count("*").alias("records"))
 
 
@@ -76,10 +85,18 @@ def completed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pallet_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pallet's lines by kind, and the rows that joining it to both kinds would give."""
+    """Each pallet's site, null if unknown, its lines by kind, and the rows that joining both kinds would give."""
     tables = Warehouse(spark, data_dir)
     pallets = with_line_counts(pallet_placements(tables["pallets"]), tables["pallet_lines"])
-    return pallets.withColumn("joined_rows", F.expr("greatest(production_lines, 1) * greatest(receipt_item_lines, 1)"))
+    sites = named_sites(tables["org_units"]).withColumn("known_site_id", F.col("site_id"))
+    return pallets.join(sites, "site_id", "left").selectExpr(
+        "pallet_id",
+        "known_site_id AS site_id",
+        "site_name",
+        "month_start",
+        *LINE_COUNTS,
+        "greatest(production_lines, 1) * greatest(receipt_item_lines, 1) AS joined_rows",
+    )
 
 
 def pallets_produced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +162,9 @@ def zero_filled_counts(spark: SparkSession, data_dir: str, run_date: date = DEFA
 def mapped_site_months(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each site month once per mapping row of the site, or once with a null account."""
     mapping = Warehouse(spark, data_dir)["crm_mapping"]
-    return zero_filled_counts(spark, data_dir, run_date).join(mapping, "site_id", "left")
+    # Numbering makes repeated mapping rows distinct, so that they too are shared among tasks.
+    links = stage(mapping.withColumn("link", F.monotonically_increasing_id()), "links")
+    return fan_out(zero_filled_counts(spark, data_dir, run_date), links, "site_id", "left").drop("link")
 
 
 def site_month_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -175,17 +194,17 @@ def account_changes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
 
 def rolling_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The 12-month totals per CRM account and closed month, straight from the sources."""
-    return _figures(_fresh_rolling(Warehouse(spark, data_dir), closed_months(run_date)), "rolling_12m")
+    return _figures(rolling_from_sources(Warehouse(spark, data_dir), closed_months(run_date)), "rolling_12m")
 
 
 def earlier_rolling_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The 12-month totals that each closed month is compared with."""
-    return _figures(_fresh_rolling(Warehouse(spark, data_dir), closed_months(run_date)), "prev_year_rolling_12m")
+    return _figures(rolling_from_sources(Warehouse(spark, data_dir), closed_months(run_date)), "prev_year_rolling_12m")
 
 
 def rolling_changes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The yearly percentages of the 12-month totals, 0 where the base is 0."""
-    return _figures(_fresh_rolling(Warehouse(spark, data_dir), closed_months(run_date)), "yoy")
+    return _figures(rolling_from_sources(Warehouse(spark, data_dir), closed_months(run_date)), "yoy")
 
 
 def feed_freshness(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
@@ -229,10 +248,17 @@ def pending_rolling_table(
     return refresh.merged_rolling_rows(store, run_times[-1])
 
 
-def never_recognised_keys(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
-    """The stored growth keys that don't match even themselves, and that every run therefore appends again."""
-    keys = refresh.account_period_growth(spark, data_dir, run_at).select(*ACCOUNT_KEY)
-    return unmatched(keys, keys, ACCOUNT_KEY)
+def unstored_growth_keys(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = FIRST_AND_LAST_RUN
+) -> DataFrame:
+    """The last run's keys that the growth table doesn't match: new months, new accounts and the null account."""
+    tables = Warehouse(spark, data_dir)
+    store = refresh.MetricsStore(spark)
+    for run_at in run_times[:-1]:
+        refresh.refresh_metrics(tables.as_of(run_at), store, run_at, refresh.GROWTH_STAGES)
+    accounts = site_ids(tables["org_units"]).join(tables["crm_mapping"], "site_id", "left").select("crm_account_id")
+    keys = accounts.distinct().select("*", each_month(reported_months(run_times[-1], months_ahead=0)))
+    return unmatched(keys, store.account_growth.read(), ACCOUNT_KEY)
 
 
 def newest_growth_versions(
@@ -251,21 +277,19 @@ def _figures(rows: DataFrame, *prefixes: str) -> DataFrame:
 
 
 def _fresh_totals(tables: Tables, months: Months) -> DataFrame:
-    return metrics.mapped_totals(metrics.site_metrics(tables, months), tables["crm_mapping"])
+    return metrics.mapped_totals(metrics.site_metrics(tables, months), metrics.counted_links(tables["crm_mapping"]))
 
 
 def _earlier_totals(tables: Tables, months: Months, **rows_back: int) -> DataFrame:
-    return metrics.with_earlier_totals(_fresh_totals(tables, months), tables["crm_mapping"], months, **rows_back)
+    links = metrics.counted_links(tables["crm_mapping"])
+    totals = metrics.mapped_totals(metrics.site_metrics(tables, months), links)
+    return metrics.with_earlier_totals(totals, links, months, **rows_back)
 
 
 def _fresh_growth(tables: Tables, months: Months) -> DataFrame:
     return metrics.account_growth(metrics.site_metrics(tables, months), tables["crm_mapping"], months)
 
 
-def _fresh_rolling(tables: Tables, months: Months) -> DataFrame:
-    return metrics.rolling_growth(_fresh_totals(tables, months).groupBy(*ACCOUNT_KEY).agg(*sums(TOTALS)))
-
-
 def _freshness(tables: Tables, run_at: datetime) -> DataFrame:
     figures = [F.count("*").alias("row_count"), F.max("loaded_at").alias("last_loaded_at")]
     feeds = union_all(tables[table].agg(F.lit(table).alias("source_table"), *figures) for table in ACTIVITY_TABLES)

@@ -1,4 +1,4 @@
-"""The declared columns of the twelve source tables."""
+"""The declared columns of the thirteen source tables."""
 
 from functools import cache
 
@@ -24,6 +24,8 @@ SCHEMAS = {
     "crm_user": "id bigint, name string, role string, active boolean",
     "crm_account": "id bigint, name string, function_type string",
     "org_units": "unit_id bigint, kind string, name string, parent_id bigint",
+    "org_unit_changes": """
+        change_id bigint, unit_id bigint, change_type string, old_parent_id bigint, loaded_at timestamp_ntz""",
     "crm_mapping": "site_id bigint, crm_account_id bigint",
     "pallets": "pallet_id bigint, site_id bigint, created_at timestamp_ntz, loaded_at timestamp_ntz",
     "pallet_lines": """
@@ -55,14 +57,14 @@ def parse_schema(columns: str) -> StructType:
     return StructType.fromDDL(columns)
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise `SchemaError` unless `found` has every declared column of `table`.
+def check_schema(table: str, found: StructType, declared: str | None = None) -> None:
+    """Raise `SchemaError` unless `found` has every `declared` column, by default those of `table` in `SCHEMAS`.
 
     Parquet reads a missing column as null, which would silently empty a report.
     """
     types = {field.name.lower(): field.dataType for field in found}
     problems = []
-    for field in parse_schema(SCHEMAS[table]):
+    for field in parse_schema(declared or SCHEMAS[table]):
         if field.name not in types:
             problems.append(f"missing column {field.name}")
         elif not _related(types[field.name], field.dataType):

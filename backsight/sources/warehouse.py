@@ -58,15 +58,24 @@ class Warehouse:
         yield self, latest
 
     def _open(self, table: str) -> DataFrame:
-        declared = parse_schema(SCHEMAS[table])
-        if self.location.startswith(CATALOG_PREFIX):
-            rows = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}")
-            check_schema(table, rows.schema)
-        else:
-            path = f"{self.location}/{table}.parquet"
-            check_schema(table, self.spark.read.parquet(path).schema)
-            rows = self.spark.read.schema(declared).parquet(path)
-        return rows.to(declared)
+        return open_table(self.spark, table_location(self.location, table), table, SCHEMAS[table])
+
+
+def table_location(location: str, table: str) -> str:
+    """Where a table lies in a folder or in `catalog:<database>`."""
+    return f"{location}.{table}" if location.startswith(CATALOG_PREFIX) else f"{location}/{table}.parquet"
+
+
+def open_table(spark: SparkSession, location: str, table: str, schema: str) -> DataFrame:
+    """The declared columns of the table at a Parquet path or at `catalog:<name>`. A missing column is an error."""
+    declared = parse_schema(schema)
+    if location.startswith(CATALOG_PREFIX):
+        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+        check_schema(table, rows.schema, schema)
+    else:
+        check_schema(table, spark.read.parquet(location).schema, schema)
+        rows = spark.read.schema(declared).parquet(location)
+    return rows.to(declared)
 
 
 def require(tables: Tables, names: Iterable[str]) -> None:

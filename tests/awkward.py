@@ -57,7 +57,7 @@ RUN_BOUNDARIES = [datetime(2024, 5, 10, 12), datetime(2024, 5, 10, 12, 0, 0, 1),
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
+    """The rows of all source tables."""
     rng = random.Random(seed)
     return {**_sales(rng), **_shop_floor(rng)}
 
@@ -153,4 +153,14 @@ def _shop_floor(rng: random.Random) -> dict[str, list[dict]]:
         "stock_transfers": records(
             "transfer_id", 400, direction=directions, transfer_status=statuses, status=[0, 1, 1, None]
         ),
+        "org_unit_changes": [
+            {
+                "change_id": change_id,
+                "unit_id": pick([*kinds, 999]),
+                "change_type": pick(["added", "moved", "moved", "Moved"]),
+                "old_parent_id": pick(parents),
+                "loaded_at": pick([*RUN_BOUNDARIES, datetime(2020, 1, 1), datetime(2024, 7, 1)]),
+            }
+            for change_id in rng.sample(range(1000), 90)
+        ],
     }

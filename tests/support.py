@@ -18,6 +18,8 @@ from backsight.sources.schemas import SCHEMAS
 
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables at one scale, such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -34,7 +36,7 @@ def _arrow_schema(table: str) -> pa.Schema:
 
 
 def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
-    """Write all twelve source tables. Those that aren't named are empty."""
+    """Write all source tables. Those that aren't named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
         pq.write_table(arrow_table(table, rows.get(table, [])), folder / f"{table}.parquet")

@@ -2,13 +2,17 @@
 
 import shutil
 
+import pytest
+
 from backsight.catalog import reports
 from backsight.cli import main
 from backsight.plans.sales.snapshot_table import SnapshotTable
 from backsight.plans.shopfloor.maintenance import restated_table
 from backsight.plans.shopfloor.refresh import MetricsStore
+from backsight.plans.shopfloor.separate_sources import SEPARATE_SOURCES
+from backsight.sources.schemas import SchemaError, parse_schema
 from backsight.streaming.activity import MonthClose
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, rows_of
 
 RUN_AT = ["--run-at", "2024-06-14T12:00"]
 
@@ -24,12 +28,53 @@ def test_report_writes_its_result(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), defined("field_validity_intervals", awkward_dir))
 
 
-def test_metrics_are_refreshed_and_compacted(spark, awkward_dir, tmp_path):
-    main(["refresh-metrics", "--data", awkward_dir, "--target", str(tmp_path), *RUN_AT])
-    main(["compact-metrics", "--target", str(tmp_path)])
-    store = MetricsStore(spark, str(tmp_path))
-    assert_same_rows(store.site_metrics.read(), defined("site_monthly_metrics", awkward_dir))
-    assert_same_rows(store.rolling_yoy.read(), defined("account_rolling_yoy", awkward_dir))
+def test_a_load_goes_to_its_target_and_other_reports_refuse_one(spark, awkward_dir, tmp_path):
+    main(["report", "change_log_dedup", "--data", awkward_dir, "--target", str(tmp_path)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("load"), defined("change_log_dedup", awkward_dir))
+    with pytest.raises(SystemExit, match="takes no target"):
+        main(["report", "stage_stays", "--data", awkward_dir, "--target", str(tmp_path)])
+
+
+def test_metrics_are_refreshed_stage_by_stage_compacted_and_named(spark, awkward_dir, tmp_path):
+    place, only_mapping = ["--target", str(tmp_path / "tables"), "--namespace", "by_command"], tmp_path / "mapping"
+    only_mapping.mkdir()
+    shutil.copy(f"{awkward_dir}/crm_mapping.parquet", only_mapping)
+    main(["refresh-metrics", "--stages", "site_metrics", "--data", awkward_dir, *place, *RUN_AT])
+    main(["refresh-metrics", "--stages", "account_growth", "--data", str(only_mapping), *place, *RUN_AT])
+    main(["refresh-metrics", "--stages", "rolling_yoy", *place, *RUN_AT])
+    main(["compact-metrics", *place])
+    assert_same_rows(spark.table("by_command.site_metrics"), defined("site_monthly_metrics", awkward_dir))
+    assert_same_rows(spark.table("by_command.rolling_yoy"), defined("account_rolling_yoy", awkward_dir))
+
+
+def test_drift_is_found_without_writing_to_the_store(spark, awkward_dir, tmp_path):
+    store, output = tmp_path / "tables", str(tmp_path / "drift")
+    place = ["--data", awkward_dir, "--target", str(store), *RUN_AT]
+    with pytest.raises(FileNotFoundError):
+        main(["audit-drift", *place])
+    main(["report", "site_metrics_refresh", *place, "--earlier-runs", "2024-05-10T12:00", "2024-05-24T12:00"])
+    files = set(store.rglob("*"))
+    main(["report", "frozen_month_drift", *place, "--output", output])
+    assert_same_rows(spark.read.parquet(output), defined("frozen_month_drift", awkward_dir))
+    assert set(store.rglob("*")) == files
+
+
+def test_separate_sources_keep_units_with_one_id_apart(spark, tmp_path):
+    # Every id in these made-up tables is 1.
+    values = {"created_at": "TIMESTAMP_NTZ '2021-01-05'", "shipped": "true", "name": "'{}'"}
+    for name, source in SEPARATE_SOURCES.items():
+        schema = parse_schema(source.schema)
+        texts = {field.name: "'completed'" for field in schema if field.dataType.typeName() == "string"}
+        columns = [f"{(texts | values).get(column, '1').format(name)} AS {column}" for column in schema.names]
+        spark.range(1).selectExpr(*columns).to(schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    command = ["load-separate-sources", "--data", str(tmp_path), "--target", str(tmp_path / "tables"), *RUN_AT]
+    main(command)
+    active = MetricsStore(spark, str(tmp_path / "tables")).site_metrics.read().where("month_start = '2021-01-01'")
+    assert [row[1:-1] for row in rows_of(active)] == [("sites", "accounts", "companies", *[1] * 9)]
+
+    spark.range(1).write.mode("overwrite").parquet(str(tmp_path / "receipt_items.parquet"))
+    with pytest.raises(SchemaError, match="receipt_items: missing column pallet_id"):
+        main(command)
 
 
 def test_site_metrics_are_restated(spark, awkward_dir, tmp_path):

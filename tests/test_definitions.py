@@ -20,6 +20,7 @@ SPLIT_HOT_KEYS = [
     "change_tie_winners",
     "change_time_ranks",
     "field_validity_intervals",
+    "mapped_site_months",
     "neighbouring_change_times",
     "opportunity_snapshots",
     "shipments_around_wins",
@@ -65,4 +66,6 @@ def results(request, inputs):
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_report_matches_definition(inputs, results, name, tables):
     _, data_dir = inputs[tables]
-    assert_same_rows(results[name, tables].result(), defined(name, data_dir))
+    rows = results[name, tables].result()
+    assert_same_rows(rows, defined(name, data_dir))
+    assert rows.num_rows or tables in ("sample", "empty")

@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from backsight.catalog import reports
+from backsight.operators.fanout import UNSALTED_PARTNERS_SETTING
 from backsight.operators.joins import splittable
 from backsight.plans.shopfloor import refresh
-from backsight.plans.shopfloor.activity import SITE_SOURCES
+from backsight.plans.shopfloor.activity import FIRST_MONTH, PALLETS, SITE_SOURCES, count_by_month
 from backsight.sources.warehouse import Warehouse
 from tests.support import physical_plan, spark_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def plan_of(spark, data_dir, name):
@@ -71,6 +76,36 @@ def test_history_is_read_only_for_the_sites_that_lack_it(spark, awkward_dir):
     assert "GreaterThanOrEqual(site_id,20)" in scan_of(history, "shipments")
 
 
+def test_future_activity_is_filtered_in_the_scans(spark, awkward_dir):
+    assert plan_of(spark, awkward_dir, "future_activity").count("GreaterThanOrEqual(created_at,2024-07-01T00:00)") == 5
+
+
+def test_the_pallet_measure_takes_four_shuffles(spark, awkward_dir):
+    assert plan_of(spark, awkward_dir, "pallets_produced").count("Exchange") == 4
+
+
+def test_a_hot_pallet_id_is_split(spark):
+    ids = spark.range(0, 200_000, 1, 8).selectExpr("IF(rand(1) < 0.7, 0, id) AS pallet_id", "id AS site_id")
+    tables = {
+        "pallets": ids.withColumn("created_at", F.expr("TIMESTAMP_NTZ '2021-01-01'")),
+        "pallet_lines": ids.withColumn("kind", F.expr("IF(site_id % 9 = 0, 'receipt_item', 'production')")),
+    }
+    with spark_settings(spark, NO_BROADCAST | SMALL_SKEW_LIMITS):
+        counts = count_by_month(tables, FIRST_MONTH, measures=[PALLETS]).agg(F.sum(PALLETS.name))
+        counts.collect()
+        assert "skew=true" in physical_plan(counts)
+
+
+def test_a_site_with_many_mapping_rows_is_salted(spark, awkward_dir):
+    with spark_settings(spark, {UNSALTED_PARTNERS_SETTING: "1"}):
+        assert "_salt" in plan_of(spark, awkward_dir, "mapped_site_months")
+
+
+@pytest.mark.parametrize("name", ["snapshot_refresh", "stream_shipment_upsert"])
+def test_reading_an_upserted_table_is_a_plain_scan(spark, awkward_dir, name):
+    assert not re.search("Exchange|Join", plan_of(spark, awkward_dir, name))
+
+
 def test_snapshot_rows_are_generated_after_the_last_shuffle(spark, awkward_dir):
     assert "Generate" in plan_of(spark, awkward_dir, "opportunity_snapshots").split("Exchange")[0]
 
@@ -82,11 +117,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, awkward_dir, name):
 
 def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark):
     rows = spark.range(0, 200_000, 1, 8).select(F.expr("IF(rand(1) < 0.7, 0, id DIV 100)").alias("key"), "id")
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with spark_settings(spark, NO_BROADCAST | small_limits):
+    with spark_settings(spark, NO_BROADCAST | SMALL_SKEW_LIMITS):
         joined = rows.join(splittable(rows.groupBy("key").count()), "key").agg(F.sum("id"), F.max("count"))
         joined.collect()
         assert "skew=true" in physical_plan(joined)
