@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backsight.llm.groups import salt_of, with_group_totals
+from backsight.llm.groups import with_group_totals
 from backsight.sources.scratch import stage
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -35,9 +35,7 @@ def duplicate_groups(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) ->
     unique, suspects = split_by_filter(digests, digests, broadcast_words)
 
     precedence = _precedence(F.col("size"), F.col("doc_id"))
-    compared = with_group_totals(
-        suspects, "digest", salt_of("doc_id"), best=(F.min, precedence), group_size=(F.sum, F.lit(1))
-    )
+    compared = with_group_totals(suspects, "digest", "doc_id", best=(F.min, precedence), group_size=(F.sum, F.lit(1)))
     first_of_part = F.row_number().over(Window.partitionBy("digest", "_salt").orderBy(precedence)) == 1
     kept = first_of_part & (precedence == F.col("best"))
     return (

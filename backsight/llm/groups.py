@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 256
+from backsight.operators.partitioning import shuffle_partitions
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -20,28 +21,29 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
-def salt_of(*columns: Column | str) -> Column:
-    """Which of the `SALTS` parts of its group a row belongs to."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+def with_salt(rows: DataFrame, by: Column | str) -> DataFrame:
+    """Add `_salt`, which cuts a group into as many parts as a shuffle has partitions. It rises with `xxhash64(by)`."""
+    upper_bits = F.shiftright(F.xxhash64(by), 32) + (1 << 31)
+    return rows.withColumn("_salt", F.shiftright(upper_bits * shuffle_partitions(rows), 32).cast("int"))
 
 
 def with_group_totals(
-    rows: DataFrame, key: str, salt: Column, **totals: tuple[Callable[[Column], Column], Column]
+    rows: DataFrame, key: str, salt_by: Column | str, **totals: tuple[Callable[[Column], Column], Column]
 ) -> DataFrame:
     """Add totals over the rows of each `key`, which must not be null, and leave the salt in `_salt`.
 
     A total is given as (aggregate, value), with an aggregate that can be applied to its own results,
     such as a sum or a minimum. No task sees more than one part of a group, or one row for each part.
     """
-    salted = rows.withColumn("_salt", salt)
+    salted = with_salt(rows, salt_by)
     parts = salted.groupBy(key, "_salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
     group = Window.partitionBy(key)
     merged = parts.withColumns({name: total(F.col(name)).over(group) for name, (total, _) in totals.items()})
     return salted.join(merged, [key, "_salt"])
 
 
-def look_up(rows: DataFrame, facts: DataFrame, key: str, salt: Column, how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, facts: DataFrame, key: str, salt_by: Column | str, how: str = "inner") -> DataFrame:
     """The same as `rows.join(facts, key, how)` for one row of facts per key, with crowded keys shared among tasks."""
-    salted = rows.withColumn("_salt", salt)
+    salted = with_salt(rows, salt_by)
     copies = salted.select(key, "_salt").distinct().join(facts, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
-from backsight.llm.groups import broadcast_if_small, row_key, salt_of, with_group_totals
+from backsight.llm.groups import broadcast_if_small, row_key, with_group_totals
 from backsight.llm.tasks import map_texts
 from backsight.sources.scratch import stage
 
@@ -101,7 +101,7 @@ def _extended(positions: DataFrame) -> DataFrame:
 def _later_lines(windows: DataFrame) -> DataFrame:
     """Per document, the numbers of the lines in windows whose content begins earlier somewhere."""
     place = F.struct("key", "first")
-    matched = with_group_totals(windows, "content", salt_of(place), earliest=(F.min, place))
+    matched = with_group_totals(windows, "content", place, earliest=(F.min, place))
     later = matched.where(place > F.col("earliest"))
     numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     return stage(later.groupBy("key").agg(numbers.alias("deleted")), "deleted-lines")

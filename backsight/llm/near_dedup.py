@@ -8,12 +8,14 @@ reaches the threshold. A class is a connected set of texts. The work goes in fou
 3. Each bucket's members are compared with its most central one, which settles most of a large group.
 4. Members outside the centre's class are compared with the other classes in their bucket, block by block.
 
-A comparison first counts agreeing registers, inside the join. Only pairs that could reach the threshold
-become rows, and their texts are then compared exactly. No bucket and no number of partners is capped.
+Inside the join, a comparison counts the agreeing registers of two longer sketches, and then applies an exact
+upper bound. Only pairs that could still reach the threshold become rows, and their texts are compared
+exactly. No bucket and no number of partners is capped.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from math import comb
 
@@ -24,16 +26,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from backsight.llm import probminhash
-from backsight.llm.groups import broadcast_if_small, look_up, row_key, salt_of, with_group_totals
+from backsight.llm.groups import broadcast_if_small, look_up, row_key, with_group_totals
 from backsight.llm.tasks import map_texts, mix64
 from backsight.operators.components import connected_components
 from backsight.operators.partitioning import spread
 from backsight.sources.scratch import stage
 
-REGISTERS = 512
-# Sketches keep four bits of each register, sixteen to a number.
-_SKETCH_WORDS = REGISTERS // 16
-_LOWEST_BITS = 0x1111111111111111
+# Only nodes that share a bucket get a sketch. It holds the lowest bits of all registers, then the second lowest.
+SKETCH_REGISTERS = 512
+_WORDS_PER_BIT = SKETCH_REGISTERS // 64
+_PARITY_BITS = 4096
+_SUMMARY = "sketch array<long>, outline struct<parity: array<long>, shingles: double, weight: double>"
 
 
 @dataclass(frozen=True)
@@ -41,20 +44,20 @@ class Similarity:
     """What makes a link, and how links are looked for.
 
     `miss_chance` is the chance, for the bands and for the sketches each, that a pair exactly at the
-    threshold is overlooked; it falls steeply above it. The default bands suit thresholds from 0.7 on.
+    threshold is overlooked; it falls steeply above it. The default bands suit thresholds from 0.75 on.
     `block_nodes` is the number of a bucket's members that one task compares against.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 48
+    bands: int = 32
     band_registers: int = 4
     miss_chance: float = 3e-5
     block_nodes: int = 256
 
     def __post_init__(self) -> None:
-        if self.bands * self.band_registers > REGISTERS:
-            raise ValueError(f"The bands can use at most {REGISTERS} registers.")
+        if (self.bands * self.band_registers).bit_count() != 1:
+            raise ValueError("The number of registers in all bands together must be a power of two.")
         if not self.shared_bands:
             raise ValueError("These bands would miss links at this threshold. Use more bands, or narrower ones.")
 
@@ -66,7 +69,7 @@ class Similarity:
     @property
     def agreeing_registers(self) -> int:
         """In how many registers the sketches of a linked pair are all but sure to agree."""
-        return self._least_successes(REGISTERS, self.threshold + (1 - self.threshold) / 16)
+        return self._least_successes(SKETCH_REGISTERS, self.threshold + (1 - self.threshold) / 4)
 
     def _least_successes(self, trials: int, chance: float) -> int:
         at_most = accumulate(comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(trials + 1))
@@ -95,47 +98,60 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = docs.select(row_key().alias("key"), "text")
-    sketched = stage(_sketched(rows, similarity), "sketches")
-    distinct = sketched.dropDuplicates(["content"])
-    nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    candidates = stage(_in_shared_buckets(nodes, similarity), "candidates")
-    wanted = broadcast_if_small(candidates.select("key", "node"))
-    texts = stage(rows.join(wanted, "key").select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    banded = stage(_banded(rows, similarity), "bands")
+    nodes = stage(banded.dropDuplicates(["content"]).withColumn("node", F.monotonically_increasing_id()), "nodes")
+    sharing = stage(_in_shared_buckets(nodes, similarity), "sharing")
+    texts = rows.join(broadcast_if_small(sharing.select("key")), "key").dropDuplicates(["key"])
+    summary = map_texts(docs.sparkSession, partial(_summaries, similarity), _SUMMARY)("text")
+    summarised = spread(texts.join(sharing, "key"), "node").withColumn("summary", summary)
+    candidates = stage(summarised.select("*", "summary.*").drop("summary"), "candidates")
 
     members = stage(_with_centres(candidates), "bucket-members")
-    near_centres = _verified(_centre_pairs(members, candidates, similarity), texts, similarity)
+    near_centres = _verified(_centre_pairs(members, candidates, similarity), candidates, similarity)
     settled = connected_components(near_centres, "left", "right")
-    further = _verified(_outsider_pairs(members, candidates, settled, similarity), texts, similarity)
+    further = _verified(_outsider_pairs(members, candidates, settled, similarity), candidates, similarity)
     components = connected_components(further.union(settled), "left", "right")
 
     labels = _labelled(nodes.select("content", "node"), components).select("content", "component")
-    labelled = look_up(sketched.select("key", "content"), labels, "content", salt_of("key"))
+    labelled = look_up(banded.select("key", "content"), labels, "content", "key")
     totals = {"first": (F.min, F.col("key")), "class_size": (F.sum, F.lit(1))}
-    classes = with_group_totals(stage(labelled.drop("content"), "labels"), "component", salt_of("key"), **totals)
+    classes = with_group_totals(stage(labelled.drop("content"), "labels"), "component", "key", **totals)
     first_of_part = F.row_number().over(Window.partitionBy("component", "_salt").orderBy("key")) == 1
     return classes.withColumn("kept", first_of_part & (F.col("key") == F.col("first")))
 
 
-def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `content` (a hash of its weighted shingles), its `buckets`, one per band, and its `sketch`."""
+def _banded(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's `content`, a hash of its weighted shingles, and its `buckets`, one per band."""
 
-    def as_lists(numbers: np.ndarray) -> pa.ListArray:
-        offsets = np.arange(len(numbers) + 1, dtype=np.int32) * numbers.shape[1]
-        return pa.ListArray.from_arrays(offsets, numbers.ravel())
-
-    def sketch(texts: pa.StringArray) -> pa.StructArray:
+    def band(texts: pa.StringArray) -> pa.StructArray:
         shingles = probminhash.shingle(texts, similarity.shingle_words)
         contents = [xxh3_128_digest(keys.tobytes() + weights.tobytes()) for keys, weights in shingles.per_text()]
-        signatures = probminhash.signatures(shingles, REGISTERS)
+        signatures = probminhash.signatures(shingles, similarity.bands * similarity.band_registers)
         buckets = mix64(np.arange(1, similarity.bands + 1, dtype=np.uint64))
-        for start in range(0, similarity.bands * similarity.band_registers, similarity.bands):
-            buckets = mix64(buckets ^ signatures[:, start : start + similarity.bands])
-        packed = (signatures[:, ::2] & 15 | signatures[:, 1::2] << 4).astype(np.uint8)
-        columns = [pa.array(contents, pa.binary()), as_lists(buckets.view(np.int64)), as_lists(packed.view(np.int64))]
-        return pa.StructArray.from_arrays(columns, ["content", "buckets", "sketch"])
+        for registers in np.hsplit(signatures, similarity.band_registers):
+            buckets = mix64(buckets ^ registers)
+        return pa.StructArray.from_arrays([pa.array(contents, pa.binary()), _as_lists(buckets)], ["content", "buckets"])
+
+    bands_of = map_texts(rows.sparkSession, band, "content binary, buckets array<long>")
+    return rows.select("key", bands_of("text").alias("banded")).select("key", "banded.*")
+
 
-    sketch_of = map_texts(rows.sparkSession, sketch, "content binary, buckets array<long>, sketch array<long>")
-    return rows.select("key", sketch_of("text").alias("sketched")).select("key", "sketched.*")
+def _summaries(similarity: Similarity, texts: pa.StringArray) -> pa.StructArray:
+    """Each text's `sketch`, and its `outline`: its sizes, and bits of which each distinct shingle flips one."""
+    shingles = probminhash.shingle(texts, similarity.shingle_words)
+    signatures = probminhash.signatures(shingles, SKETCH_REGISTERS)
+    flips = (np.bincount(keys.view(np.int64) % _PARITY_BITS, None, _PARITY_BITS) for keys, _ in shingles.per_text())
+    parity = [counts % 2 > 0 for counts in flips]
+    sizes = np.diff(shingles.bounds).astype(float), np.add.reduceat(shingles.weights, shingles.bounds[:-1], dtype=float)
+    outline = pa.StructArray.from_arrays([_as_lists(np.packbits(parity, 1)), *sizes], ["parity", "shingles", "weight"])
+    sketch = _as_lists(np.packbits(np.hstack([signatures & 1, signatures & 2]), 1))
+    return pa.StructArray.from_arrays([sketch, outline], ["sketch", "outline"])
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The bits of each row as a list of 64-bit numbers."""
+    numbers = matrix.view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(numbers) + 1, dtype=np.int32) * numbers.shape[1], numbers.ravel())
 
 
 def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -153,14 +169,14 @@ def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         gathered.agg(by_size.alias("by_size"), F.sum("count").alias("centrality"))
         .where(needed > 0)
         .select("node", "centrality", F.slice("by_size.bucket", 1, needed).alias("buckets"))
-        .join(nodes.select("node", "key", "sketch"), "node")
+        .join(nodes.select("node", "key"), "node")
     )
 
 
 def _with_centres(candidates: DataFrame) -> DataFrame:
     entries = candidates.select("node", "centrality", F.explode("buckets").alias("bucket"))
     totals = {"central": (F.max, F.struct("centrality", "node")), "size": (F.sum, F.lit(1))}
-    members = with_group_totals(entries, "bucket", salt_of("node"), **totals)
+    members = with_group_totals(entries, "bucket", "node", **totals)
     return members.where("size > 1").select("bucket", "size", "node", F.col("central.node").alias("centre"))
 
 
@@ -176,10 +192,10 @@ def _outsider_pairs(members: DataFrame, candidates: DataFrame, settled: DataFram
     outside = F.col("component") != F.coalesce("centre_component", "centre")
     blocks = F.ceil(F.col("size") / similarity.block_nodes)
     marked = others.select("bucket", "node", "component", outside.alias("outside"), blocks.alias("blocks"))
-    entries = stage(marked, "open-members").join(candidates.select("node", "buckets", "sketch"), "node")
+    entries = stage(marked, "open-members").join(candidates.select("node", "buckets", "sketch", "outline"), "node")
 
     def side(rows: DataFrame, name: str, block: Column) -> DataFrame:
-        own = [F.col(column).alias(f"{name}_{column}") for column in ("component", "outside", "buckets", "sketch")]
+        own = [F.col(n).alias(f"{name}_{n}") for n in ("component", "outside", "buckets", "sketch", "outline")]
         return spread(rows.select("bucket", block.alias("block"), F.col("node").alias(name), *own), "bucket", "block")
 
     left = side(entries.where("outside"), "left", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -187,17 +203,36 @@ def _outsider_pairs(members: DataFrame, candidates: DataFrame, settled: DataFram
     apart = ~F.col("right_outside") | (F.col("left_component") < F.col("right_component"))
     first_shared = F.get(F.array_intersect("left_buckets", "right_buckets"), 0) == F.col("bucket")
     compared = left.join(right, ["bucket", "block"]).where(apart & _plausible(similarity) & first_shared)
-    return compared.select("left", "right")
+    return compared.where(_within_bound(similarity)).select("left", "right")
 
 
 def _plausible(similarity: Similarity) -> Column:
     """Whether `left_sketch` and `right_sketch` agree in enough registers for a link."""
 
+    # Kept short on purpose: the JVM doesn't compile a generated method of more than 8,000 bytes.
     def differing(word: int) -> str:
-        bits = f"(left_sketch[{word}] ^ right_sketch[{word}])"
-        return f"bit_count(({bits} | ({bits} >> 1) | ({bits} >> 2) | ({bits} >> 3)) & {_LOWEST_BITS})"
+        return " | ".join(f"(get(left_sketch, {n}) ^ get(right_sketch, {n}))" for n in (word, word + _WORDS_PER_BIT))
+
+    disagreeing = F.expr(" + ".join(f"bit_count({differing(word)})" for word in range(_WORDS_PER_BIT)))
+    return disagreeing <= SKETCH_REGISTERS - similarity.agreeing_registers
+
+
+def _within_bound(similarity: Similarity) -> Column:
+    """Whether the outlines allow a link.
+
+    Each differing bit proves a shingle that only one text has. If a and b are the odds of each text's
+    weight lying on such shingles, the similarity is at most 1 / (1 + a + b).
+    """
+    left, right = F.col("left_outline"), F.col("right_outline")
+    flips = F.zip_with(left["parity"], right["parity"], lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    surplus = left["shingles"] - right["shingles"]
+
+    def allows(flipped: Column) -> Column:
+        unshared = [(F.greatest(flipped, F.abs(surplus)) + sign * surplus) / 2 for sign in (1, -1)]
+        odds = sum(F.try_divide(own, side["weight"] - own) for own, side in zip(unshared, (left, right)))
+        return odds <= 1 / similarity.threshold - 1 + 1e-6
 
-    return F.expr(" + ".join(map(differing, range(_SKETCH_WORDS)))) <= REGISTERS - similarity.agreeing_registers
+    return F.aggregate(flips, F.lit(0), lambda total, count: total + count, allows)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

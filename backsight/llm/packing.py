@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backsight.llm.groups import salt_of
+from backsight.llm.groups import with_salt
 from backsight.llm.tasks import map_texts
 from backsight.llm.tokenizing import ID_TYPE, Vocabulary, document_encoder
 from backsight.sources.scratch import stage
@@ -173,8 +173,8 @@ class _Plan:
 
 def _ranked_by_length(rows: DataFrame) -> DataFrame:
     """Number the rows of each length from 0, in salted parts, since full pieces and copies share one length."""
-    salted = rows.withColumn("order", F.xxhash64(F.to_json("row"))).withColumn("salt", salt_of("order"))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    parts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
-    in_part = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order"))
-    return salted.join(parts, ["length", "salt"]).withColumn("rank", F.col("earlier") + in_part - 1)
+    salted = with_salt(rows.withColumn("draw", F.xxhash64(F.to_json("row"))), "draw")
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("_salt")) - F.col("count")
+    parts = salted.groupBy("length", "_salt").count().select("length", "_salt", earlier.alias("earlier"))
+    in_part = F.row_number().over(Window.partitionBy("length", "_salt").orderBy(F.xxhash64("draw")))
+    return salted.join(parts, ["length", "_salt"]).withColumn("rank", F.col("earlier") + in_part - 1)

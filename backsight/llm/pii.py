@@ -5,12 +5,12 @@ patterns miss, such as disguised addresses, local phone numbers, and numbers tha
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -173,7 +173,7 @@ def _is_valid(kind: str, found: str) -> bool:
     return True
 
 
-def _in_order(spans: Iterator[Span] | list[Span]) -> list[Span]:
+def _in_order(spans: Iterable[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, (*KINDS, span.kind).index(span.kind)))
 
 
@@ -181,8 +181,9 @@ def _anchor(stratum: Column, place: Column) -> Column:
     return F.struct(stratum.alias("stratum"), F.greatest(place - _LEAD, F.lit(0)).cast("int").alias("first"))
 
 
-def _example(row) -> tuple[str, tuple[Span, ...]]:
-    shifted = (Span(s.kind, max(s.start - row.first, 0), min(s.end - row.first, len(row.text))) for s in row.spans or ())
+def _example(row: Row) -> tuple[str, tuple[Span, ...]]:
+    first, size = row.first, len(row.text)
+    shifted = (Span(own.kind, max(own.start - first, 0), min(own.end - first, size)) for own in row.spans or ())
     return row.text, tuple(span for span in shifted if span.kind and span.start < span.end)
 
 

@@ -184,7 +184,7 @@ def _symbols(text: str) -> np.ndarray:
 
 
 def _read(weights: Weights, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Read forwards and backwards. Each step overwrites and yields the gates, the cells, and the hidden units with 1."""
+    """Read forwards and backwards. Each step overwrites and yields gates, cells, and hidden units with their 1."""
     embedded = _TRAITS @ weights.embedding
     heights = (HIDDEN + 1 + EMBEDDING, 4 * HIDDEN, HIDDEN)
     state, gates, cell = (np.zeros((2, height, symbols.shape[1]), embedded.dtype) for height in heights)

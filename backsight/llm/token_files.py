@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 
 from backsight.llm.tasks import ship_library, text_slices
 from backsight.llm.tokenizing import ID_TYPE, Vocabulary, document_encoder
+from backsight.operators.partitioning import spread
 
 _MANIFEST = pa.schema(
     {
@@ -107,8 +108,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _documents(pa.ipc.open_stream(source), shard["start"])
 
     # A fixed number of tasks, because adaptive execution would take the small manifest for little work.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = read_manifest(spark, folder).select("file", "start").repartition(tasks)
+    shards = spread(read_manifest(spark, folder).select("file", "start"))
     return shards.mapInArrow(read_shards, from_arrow_schema(_DOCUMENTS))
 
 

@@ -19,6 +19,7 @@ from tests.llm.test_tokens import TRICKY
 from tests.support import rows_of
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+BORDER_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf1\xf4\xff"
 
 
 def by_tiktoken(ranks):
@@ -60,7 +61,7 @@ def test_lookahead_does_not_grow_with_a_word(rank_file):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf1\xf4\xff"), max_size=4)))
+@given(st.lists(st.lists(st.sampled_from(BORDER_BYTES), max_size=4)))
 def test_the_stream_decoder_agrees_with_python_on_broken_bytes(chunks):
     decoder = StreamDecoder(token_table(SINGLE_BYTES))
     assert "".join(map(decoder.feed, chunks)) + decoder.finish() == bytes(sum(chunks, [])).decode(errors="replace")

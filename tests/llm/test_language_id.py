@@ -40,8 +40,8 @@ def textbook_entropy(training_texts, text):
         if not gram:
             return 2**-16
         seen = {other: count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]}
-        lower = probability(gram[1:])
-        return (max(seen.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * len(seen) * lower) / sum(seen.values()) if seen else lower
+        lower, total = probability(gram[1:]), sum(seen.values())
+        return (max(seen.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * len(seen) * lower) / total if seen else lower
 
     return np.mean([-log2(probability(gram)) for gram in grams_of(text)])
 

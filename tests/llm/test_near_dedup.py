@@ -85,7 +85,8 @@ def test_clouds_chains_and_shared_passages_lose_no_link(spark):
 def test_dropping_keeps_one_whole_row_per_class(spark):
     random = Random(1)
     one, two, three = (prose(random, 200) for _ in range(3))
-    rows = [(None, one), (5, edited(random, one, 1)), (7, one.upper()), (8, two), (8, two), (8, three), (9, None), (10, " ")]
+    rows = [(None, one), (5, edited(random, one, 1)), (7, one.upper()), (8, two), (8, two), (8, three)]
+    rows += [(9, None), (10, " ")]
     kept = drop_near_duplicates(documents(spark, rows)).toArrow()
     assert sorted(kept["doc_id"].to_pylist()) == [5, 8, 8, 9] and keeps_clashing(kept)
 

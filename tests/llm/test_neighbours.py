@@ -15,7 +15,8 @@ from tests.support import rows_of, sample_dir
 
 def embeddings(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
-    return with_clashing(spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return with_clashing(spark.createDataFrame(table))
 
 
 def brute_force(rows, query_ids, k=10):
