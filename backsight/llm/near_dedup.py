@@ -174,7 +174,7 @@ def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_centres(candidates: DataFrame) -> DataFrame:
-    entries = candidates.select("node", "centrality", F.explode("buckets").alias("bucket"))
+    entries = stage(candidates.select("node", "centrality", F.explode("buckets").alias("bucket")), "bucket-entries")
     totals = {"central": (F.max, F.struct("centrality", "node")), "size": (F.sum, F.lit(1))}
     members = with_group_totals(entries, "bucket", "node", **totals)
     return members.where("size > 1").select("bucket", "size", "node", F.col("central.node").alias("centre"))
