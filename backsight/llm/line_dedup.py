@@ -1,7 +1,7 @@
 """Deleting runs of lines that occurred earlier in a corpus, found by winnowing over line hashes.
 
-A window is the shortest run from a given line on that is long enough to delete. The smallest line hash
-in each window is a fingerprint, so any two copies of such a run share one (Schleimer et al., 2003).
+A window is the shortest run, from or up to a given line, that is long enough to delete. The smallest line
+hash in each window is a fingerprint, so any two copies of such a run share one (Schleimer et al., 2003).
 Positions with a shared fingerprint are joined and extended both ways, to each window around them.
 Matching windows overlap and chain up, which extends a match to the whole repeated run.
 
@@ -9,8 +9,8 @@ Matches are found by grouping the extensions, never by pairing positions, so a p
 documents costs no more per copy than any other.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,14 +22,14 @@ from backsight.llm.groups import broadcast_if_small, row_key, with_group_totals
 from backsight.llm.tasks import map_texts
 from backsight.sources.scratch import stage
 
-# A fingerprint with the lines around it, and the width of each window among them that selected it.
+# A fingerprint with the lines around it, and the bounds of each window among them that selected it.
 _POSITIONS = pa.list_(
     pa.struct(
         {
             "fingerprint": pa.int64(),
             "hashes": pa.list_(pa.int64()),
             "numbers": pa.list_(pa.int32()),
-            "widths": pa.list_(pa.int32()),
+            "windows": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})),
         }
     )
 )
@@ -68,14 +68,17 @@ def _positions(text: bytes, min_lines: int, min_bytes: int) -> Iterator[tuple]:
     lines = {number: bare for number, line in enumerate(text.split(b"\n")) if (bare := line.strip())}
     numbers, sizes = list(lines), list(map(len, lines.values()))
     hashes = [xxh3_64_intdigest(line) - (1 << 63) for line in lines.values()]
-    windows = _windows(sizes, min_lines, min_bytes)
-    for lowest, selecting in groupby(windows, lambda window: min(window, key=hashes.__getitem__)):
-        own = list(selecting)
-        around = slice(own[0].start, own[-1].stop)
-        yield hashes[lowest], hashes[around], numbers[around], list(map(len, own))
+    end, selecting = len(sizes), defaultdict(list)
+    backwards = ((end - stop, end - start) for start, stop in _windows(sizes[::-1], min_lines, min_bytes))
+    for window in sorted({*_windows(sizes, min_lines, min_bytes), *backwards}):
+        selecting[min(range(*window), key=hashes.__getitem__)].append(window)
+    for lowest, windows in selecting.items():
+        first, last = windows[0][0], max(stop for _, stop in windows)
+        shifted = [(start - first, stop - first) for start, stop in windows]
+        yield hashes[lowest], hashes[first:last], numbers[first:last], shifted
 
 
-def _windows(sizes: list[int], min_lines: int, min_bytes: int) -> Iterator[range]:
+def _windows(sizes: list[int], min_lines: int, min_bytes: int) -> Iterator[tuple[int, int]]:
     stop = size = 0
     for start in range(len(sizes)):
         while stop - start < min_lines and size < min_bytes:
@@ -83,18 +86,18 @@ def _windows(sizes: list[int], min_lines: int, min_bytes: int) -> Iterator[range
                 return
             size += sizes[stop]
             stop += 1
-        yield range(start, stop)
+        yield start, stop
         size -= sizes[start]
 
 
 def _extended(positions: DataFrame) -> DataFrame:
     """Every way to extend a position to the left and right into a window: its content and its lines."""
-    shift, width = F.col("shift"), F.col("width")
-    return positions.select("*", F.posexplode("widths").alias("shift", "width")).select(
+    start, stop = F.col("start"), F.col("stop")
+    return positions.select("*", F.inline("windows")).select(
         "key",
-        F.xxhash64(F.slice("hashes", shift + 1, width)).alias("content"),
-        F.col("numbers")[shift].alias("first"),
-        F.col("numbers")[shift + width - 1].alias("last"),
+        F.xxhash64(F.slice("hashes", start + 1, stop - start)).alias("content"),
+        F.col("numbers")[start].alias("first"),
+        F.col("numbers")[stop - 1].alias("last"),
     )
 
 

@@ -36,7 +36,8 @@ class Shingles(NamedTuple):
 
 def shingle(texts: pa.StringArray, width: int) -> Shingles:
     """All runs of `width` lower-case words, split at white space, for a slice of texts. A shorter text is one run."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Without trimming, Arrow can return white space at the end of a text as a word.
+    split = pc.utf8_split_whitespace(pc.utf8_lower(pc.utf8_trim_whitespace(texts)))
     filled = pc.not_equal(split.flatten(), "")
     words = split.flatten().dictionary_encode().filter(filled)
     spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -25,7 +25,8 @@ def brute_force(rows, min_lines=3, min_bytes=200):
             for stop in range(start + 1, len(filled) + 1):
                 numbers, run = zip(*filled[start:stop])
                 if run in seen and long_enough(run):
-                    deleted.update(numbers if long_enough(run[:-1]) else range(numbers[0], numbers[-1] + 1))
+                    shortest = not (long_enough(run[1:]) and long_enough(run[:-1]))
+                    deleted.update(range(numbers[0], numbers[-1] + 1) if shortest else numbers)
                 seen.add(run)
         remaining = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
         result.append((doc_id, None if text is None else remaining, len(deleted)))

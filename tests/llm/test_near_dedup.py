@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from backsight.llm import probminhash, queries
@@ -48,6 +48,7 @@ def edited(random, text, edits):
 
 @settings(max_examples=200, deadline=None)
 @given(*[st.lists(st.sampled_from(["a", "B", "b", "é", "\n"]), max_size=30).map(" ".join)] * 2)
+@example("", "\n \n")
 def test_exact_similarity_follows_its_definition(one, other):
     (found,) = probminhash.similarities(pa.array([one]), pa.array([other]), 2)
     assert found == pytest.approx(probability_jaccard(weighted_shingles(one, 2), weighted_shingles(other, 2)))
