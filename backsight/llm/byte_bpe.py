@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backsight.llm.tasks import map_texts, ship_library
+from backsight.llm.tasks import map_texts, prepare_tasks
 from backsight.llm.tokenizing import Vocabulary, WordCache
 from backsight.llm.transducer import StreamDecoder, Transducer, parse_ranks, token_table
 
@@ -31,7 +31,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add the `decoded` text of each row's `token_ids`."""
-    ship_library(encoded.sparkSession)
+    prepare_tasks(encoded.sparkSession)
     vocabulary = Vocabulary.send(encoded.sparkSession, ranks_path)
 
     @F.arrow_udf("string")
@@ -60,12 +60,12 @@ class Codec:
         ranks = parse_ranks(rank_file)
         self._transducer, self._tokens = Transducer(ranks), token_table(ranks)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._words = WordCache(lambda words: map(self._encode_word, words), limit=48 << 20)
+        self._words = WordCache(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The token ids of each text."""
         ids, bounds = self._words.encode(texts)
-        return pa.ListArray.from_arrays(bounds, ids.view(np.int32))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
 
     def decode(self, token_ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""

@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from backsight.llm.tasks import bounds_of, code_points, map_texts, mix64, ship_library, text_slices
+from backsight.llm.tasks import bounds_of, code_points, map_texts, mix64, prepare_tasks, text_slices
 from backsight.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -31,6 +32,7 @@ CALIBRATION_FOLDS = 10
 LEAST_CALIBRATION_TEXTS = 20
 LEAST_REJECTED_EXCESS = 0.3
 _SHORT_TEXT = 100
+_HELD_COUNTS = 250_000
 _SPACE = ord(" ")
 _PREDICTION = "lang_pred string, score double, cross_entropy double, n_symbols long, rejected boolean"
 
@@ -129,7 +131,7 @@ def train_language_models(
     `max_ngrams` bounds what is collected and broadcast per language: all n-grams are counted, and the
     rarest are left to shorter ones if there are more.
     """
-    ship_library(labelled.sparkSession)
+    prepare_tasks(labelled.sparkSession)
     held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     rows = labelled.select(F.col("lang").cast("string"), held_out.alias("held_out"), "text").dropna()
     counts = rows.mapInArrow(_count_grams, "lang string, held_out boolean, gram long, count long")
@@ -189,14 +191,30 @@ def _mask(order: int) -> int:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbered = pa.table({"lang": batch["lang"], "held_out": batch["held_out"], "row": np.arange(len(batch))})
-        for group in numbered.group_by(["lang", "held_out"]).aggregate([("row", "list")]).to_pylist():
-            slices = text_slices(batch["text"].take(group["row_list"]))
-            found = [pc.value_counts(character_grams(texts.to_pylist())[0].view(np.int64)) for texts in slices]
-            sums = pa.Table.from_struct_array(pa.concat_arrays(found)).group_by("values").aggregate([("counts", "sum")])
-            labels = {name: pa.repeat(group[name], len(sums)) for name in ("lang", "held_out")}
-            yield from pa.table({**labels, "gram": sums["values"], "count": sums["counts_sum"]}).to_batches()
+    """Add up a task's counts, and pass them on early only if there are too many different ones."""
+
+    def added_up(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by(["lang", "held_out", "gram"], use_threads=False)
+        return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+    parts: list[pa.Table] = []
+    for counts in chain.from_iterable(map(_batch_counts, batches)):
+        parts.append(counts)
+        if sum(map(len, parts)) > 2 * _HELD_COUNTS:
+            parts = [added_up(parts)]
+            if len(parts[0]) > _HELD_COUNTS:
+                yield from parts.pop().to_batches()
+    if parts:
+        yield from added_up(parts).to_batches()
+
+
+def _batch_counts(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    numbered = pa.table({"lang": batch["lang"], "held_out": batch["held_out"], "row": np.arange(len(batch))})
+    for group in numbered.group_by(["lang", "held_out"], use_threads=False).aggregate([("row", "list")]).to_pylist():
+        for texts in text_slices(batch["text"].take(group["row_list"])):
+            grams, counts = pc.value_counts(character_grams(texts.to_pylist())[0].view(np.int64)).flatten()
+            labels = {name: pa.repeat(group[name], len(grams)) for name in ("lang", "held_out")}
+            yield pa.table({**labels, "gram": grams, "count": counts})
 
 
 def _kneser_ney(counts: DataFrame) -> DataFrame:

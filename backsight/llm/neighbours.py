@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from backsight.llm.multiprobe import Hashing, distances, tune_hashing
-from backsight.llm.tasks import ship_library
+from backsight.llm.tasks import prepare_tasks
 from backsight.operators.partitioning import spread
 from backsight.sources.scratch import stage
 
@@ -78,7 +78,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _search(vectors: DataFrame, queries: DataFrame, k: int, hashing: Hashing | None, task_components: int) -> DataFrame:
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     (rows, components), (_, asked) = (side.agg(F.count("*"), _components()).first() for side in (vectors, queries))
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_SHARD_ROWS)
     shards, blocks = max(1, busy_cores, ceil(components / task_components)), max(1, ceil(asked / task_components))

@@ -16,13 +16,19 @@ from backsight.sources.scratch import new_folder
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 11
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * SLICE_BYTES
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the tasks of the session, whether or not the executors have it installed."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this library importable in the session's tasks, and keep their batches small unless a size is set.
+
+    Batches are copied outside the Java heap on both sides, where Spark's default size is costly with long texts.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
@@ -42,7 +48,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_texts(spark: SparkSession, process: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies `process` to slices of texts. Null texts reach it as empty ones."""
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from backsight.llm.tasks import ship_library, text_slices
+from backsight.llm.tasks import prepare_tasks, text_slices
 from backsight.llm.tokenizing import ID_TYPE, Vocabulary, document_encoder
 from backsight.operators.partitioning import spread
 
@@ -58,7 +58,7 @@ def write_token_files(
     ignored. No rows give an empty manifest. Ids take 16 bits if the vocabulary allows, else 32.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     vocabulary = Vocabulary.send(spark, tokenizer_path)
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
     id_type = np.dtype(np.uint16 if largest_id < 1 << 16 else np.uint32)
@@ -98,7 +98,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The stored documents: `doc_id`, `start` among all ids, `n_tokens`, and `ids` as little-endian 32-bit numbers."""
-    ship_library(spark)
+    prepare_tasks(spark)
     location = _absolute(folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

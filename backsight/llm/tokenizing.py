@@ -5,24 +5,25 @@ therefore cut where such a split is certain, and only unseen words go to the tok
 """
 
 import os
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
-from backsight.llm.tasks import utf8_view
+from backsight.llm.tasks import bounds_of, ranges, utf8_view
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 120
+CACHE_BYTES = 56 << 20
+_ENTRY_BYTES = 24
 # Has every kind of place at which texts are cut, to find out whether a tokenizer allows that.
 _PROBE = "It's a  test,\n\n of CUTS: x1 (a_b)\tdon't é,   end.\nNew York 3 <a> "
 
@@ -53,13 +54,15 @@ class Vocabulary:
 
 
 class WordCache:
-    """Encodes texts word by word through `encode_words`, and remembers words up to `limit` bytes."""
+    """Encodes texts word by word through `encode_words`, and remembers words up to `limit` bytes.
+
+    A word is known by a 128-bit hash: one half is looked up in a sorted array, and the other confirms it.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = CACHE_BYTES):
         self._encode_words = encode_words
         self._limit = limit
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the bounds of the texts in them."""
@@ -67,20 +70,32 @@ class WordCache:
         word_bounds = _word_bounds(content, text_bounds)
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.binary(), len(word_bounds) - 1, buffers).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        ids, id_bounds = utf8_view(packed.take(words.indices))
-        return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        if self._bytes > self._limit:
-            self._known, self._bytes = {}, 0
-        packed = list(map(self._known.get, words))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unseen, self._encode_words([words[place].decode() for place in unseen])):
-            word = words[place]
-            packed[place] = self._known[word] = pack(f"<{len(ids)}I", *ids)
-            self._bytes += _ENTRY_BYTES + len(word) + 4 * len(ids)
-        return packed
+        entries = self._entries_of(words.dictionary.to_numpy(zero_copy_only=False))
+        starts, stops = (np.asarray(self._bounds)[entries + end][words.indices.to_numpy()] for end in (0, 1))
+        ids = np.asarray(self._ids, ID_TYPE)[ranges(starts, stops - starts)]
+        return ids, bounds_of(stops - starts)[np.searchsorted(word_bounds, text_bounds)]
+
+    def _forget(self) -> None:
+        """Leave one empty entry under the highest key, so that every search ends at an entry."""
+        self._keys, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._checks, self._bounds, self._ids = array("Q", [0]), array("i", [0, 0]), array("I")
+
+    def _entries_of(self, words: np.ndarray) -> np.ndarray:
+        if _ENTRY_BYTES * len(self._keys) + ID_TYPE.itemsize * len(self._ids) > self._limit:
+            self._forget()
+        keys, checks = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.uint64).reshape(-1, 2).T
+        order, places = np.argsort(keys), np.empty(len(keys), np.intp)
+        places[order] = np.searchsorted(self._keys, keys[order])
+        entries = self._entries[places]
+        unseen = order[((self._keys[places] != keys) | (np.asarray(self._checks)[entries] != checks))[order]]
+        entries[unseen] = len(self._checks) + np.arange(len(unseen))
+        for ids in self._encode_words([word.decode() for word in words[unseen]]):
+            self._ids.extend(ids)
+            self._bounds.append(len(self._ids))
+        self._checks.frombytes(checks[unseen].tobytes())
+        self._keys = np.insert(self._keys, places[unseen], keys[unseen])
+        self._entries = np.insert(self._entries, places[unseen], entries[unseen])
+        return entries
 
 
 def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from backsight.llm.tasks import utf8_view
 
-MAX_TRANSITIONS = 400_000
+MAX_TRANSITIONS = 300_000
 
 # The UTF-8 state machine of RFC 3629, as (state, lowest byte, highest byte, next state).
 _UTF8_MOVES = (
@@ -56,7 +56,7 @@ class Transducer:
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
         self._ranks = ranks
         self._unfinished = {token[:length] for token in ranks for length in range(len(token))}
-        self._merged = lru_cache(1 << 16)(self._merge)
+        self._merged = lru_cache(1 << 15)(self._merge)
         self._max_transitions, self._transitions = max_transitions, 0
         self._states: dict[bytes, _State] = {}
 

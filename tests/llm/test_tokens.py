@@ -59,7 +59,7 @@ def test_a_full_word_cache_starts_afresh():
     cache = WordCache(lambda words: [asked.append(word) or [len(word)] for word in words], limit=1)
     for _ in range(2):
         assert cache.encode(pa.array(["a bb bb"]))[0].tolist() == [1, 3, 3]
-    assert asked == ["a", " bb"] * 2
+    assert sorted(asked[:2]) == sorted(asked[2:]) == [" bb", "a"]
 
 
 def test_slices_are_bounded_and_complete():
