@@ -10,7 +10,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -73,7 +73,7 @@ def train_pii_tagger(labelled: DataFrame, examples_per_kind: int = 400, seed: in
     span = F.get(spans, F.pmod(draw, F.greatest(F.array_size(spans), F.lit(1))).cast("int"))
     digit = F.regexp_instr(text, F.lit("[0-9]")) - 1
     anchor = (
-        F.when(span.isNotNull(), _anchor(span["kind"], span["start"]))
+        F.when(span["kind"].isNotNull(), _anchor(span["kind"], span["start"]))
         .when(digit >= 0, _anchor(F.lit("(digits)"), digit))
         .otherwise(_anchor(F.lit("(plain)"), F.pmod(draw, F.length(text) + 1)))
     )
@@ -85,11 +85,11 @@ def train_pii_tagger(labelled: DataFrame, examples_per_kind: int = 400, seed: in
         F.substring(text, first + 1, _EXCERPT).alias("text"),
         F.filter(spans, lambda own: (own["end"] > first) & (own["start"] < first + _EXCERPT)).alias("spans"),
     )
-    # Spark applies this limit before the shuffle, so a task sends no more than the sample.
-    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
-    sample = excerpts.withColumn("rank", rank).where(F.col("rank") <= examples_per_kind).collect()
+    # Each place in the sample keeps its lowest draw, so tasks reduce their excerpts first and no key is hot.
+    places = excerpts.groupBy("stratum", F.pmod(F.hash("draw"), F.lit(examples_per_kind)).alias("place"))
+    sample = places.agg(F.min_by(F.struct("first", "text", "spans"), "draw").alias("excerpt")).collect()
 
-    examples = list(dict.fromkeys(map(_example, sorted(sample, key=lambda row: (row.stratum, row.rank)))))
+    examples = list(dict.fromkeys(_example(row.excerpt) for row in sorted(sample, key=lambda row: row[:2])))
     if not any(spans for _, spans in examples):
         return None
     random = Random(seed)
