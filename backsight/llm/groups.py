@@ -16,9 +16,13 @@ def row_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash"))
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Ask for staged rows of a few numbers each to be broadcast, if there are at most `BROADCAST_ROWS`."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+def broadcast_if_small(keys: DataFrame, counted_as: Column | None = None) -> DataFrame:
+    """Ask for staged rows to be broadcast if there are at most `BROADCAST_ROWS`, and leave them to a shuffle if not.
+
+    A row should hold a few numbers. A longer one must be `counted_as` several rows.
+    """
+    size = keys.count() if counted_as is None else keys.agg(F.sum(counted_as)).first()[0] or 0
+    return F.broadcast(keys) if size <= BROADCAST_ROWS else keys
 
 
 def with_salt(rows: DataFrame, by: Column | str) -> DataFrame:

@@ -107,7 +107,8 @@ def _later_lines(windows: DataFrame) -> DataFrame:
     matched = with_group_totals(windows, "content", place, earliest=(F.min, place))
     later = matched.where(place > F.col("earliest"))
     numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
-    return stage(later.groupBy("key").agg(numbers.alias("deleted")), "deleted-lines")
+    deletions = stage(later.groupBy("key").agg(numbers.alias("deleted")), "deleted-lines")
+    return broadcast_if_small(deletions, counted_as=1 + F.size("deleted") / 16)
 
 
 def _without_lines(text: Column, deleted: Column) -> Column:
