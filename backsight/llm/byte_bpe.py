@@ -5,7 +5,6 @@ ordinary text. All rows and columns are kept; a column with the name of a result
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backsight.llm.tasks import map_texts, prepare_tasks
+from backsight.llm.tasks import held_while_used, map_texts, prepare_tasks
 from backsight.llm.tokenizing import Vocabulary, WordCache
 from backsight.llm.transducer import StreamDecoder, Transducer, parse_ranks, token_table
 
@@ -81,6 +80,6 @@ class Codec:
         yield decoder.finish()
 
 
-@lru_cache(maxsize=1)
+@held_while_used
 def _codec(vocabulary: Vocabulary) -> Codec:
     return Codec(vocabulary.content.value)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from backsight.llm.tasks import bounds_of, code_points, map_texts, mix64, prepare_tasks, text_slices
+from backsight.llm.tasks import bounds_of, code_points, map_texts, mix64, prepare_tasks, release_memory, text_slices
 from backsight.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -206,6 +206,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from parts.pop().to_batches()
     if parts:
         yield from added_up(parts).to_batches()
+    release_memory()
 
 
 def _batch_counts(batch: pa.RecordBatch) -> Iterator[pa.Table]:

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from backsight.llm import probminhash
 from backsight.llm.groups import broadcast_if_small, look_up, row_key, with_group_totals
-from backsight.llm.tasks import map_texts, mix64
+from backsight.llm.tasks import map_texts, mix64, release_memory
 from backsight.operators.components import connected_components
 from backsight.operators.partitioning import spread
 from backsight.sources.scratch import stage
@@ -241,6 +241,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         for left, right in batches:
             exact = np.fromiter(probminhash.similarities(left, right, similarity.shingle_words), float)
             yield pa.array(exact >= similarity.threshold - 1e-9)
+        release_memory()
 
     with_texts = _with_both(pairs, texts, "text")
     # Asked for as a column, so that Spark doesn't make the Python call a condition of the join.

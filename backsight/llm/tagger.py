@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from backsight.llm.tasks import bounds_of, code_points
+from backsight.llm.tasks import bounds_of, code_points, runs_within
 
 EMBEDDING, HIDDEN = 8, 12
 # Windows overlap by two margins. Each character is scored by the window that has it in its core.
@@ -63,12 +63,17 @@ class Tagger:
         lengths = np.array([len(text) for text in texts], np.int64)
         # Every text begins a core and is followed by a margin, so no window reads two texts.
         starts = bounds_of(-(-(lengths + MARGIN) // CORE) * CORE)
+        # Scores take tens of bytes per character, so they are held only for the texts that are read at once.
+        runs = runs_within(starts, _WINDOWS_AT_ONCE * CORE)
+        return [own for a, b in runs for own in self._tag_together(texts[a:b], starts[a : b + 1] - starts[a])]
+
+    def _tag_together(self, texts: Sequence[str], starts: np.ndarray) -> list[list[Span]]:
         stream = np.full(starts[-1] + 2 * MARGIN, _EDGE, np.uint8)
         for text, start in zip(texts, starts + MARGIN):
             stream[start : start + len(text)] = _symbols(text)
 
         spans: list[list[Span]] = [[] for _ in texts]
-        for tag, start, end in _runs(self._best_tags(stream)) if texts else ():
+        for tag, start, end in _runs(self._best_tags(stream)):
             owner = np.searchsorted(starts, start, "right") - 1
             spans[owner].append(Span(self.kinds[(tag - 1) // 2], int(start - starts[owner]), int(end - starts[owner])))
         return spans

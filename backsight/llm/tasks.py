@@ -1,10 +1,15 @@
 """Running Python over texts inside tasks, in slices of bounded size."""
 
+import ctypes
+import gc
 import io
+import sys
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from functools import wraps
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,11 @@ BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch",
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
+Built = TypeVar("Built")
+# What this worker keeps between tasks, and what of it the current task has asked for.
+_held: dict[Hashable, object] = {}
+_asked_for: set[Hashable] = set()
+
 
 def prepare_tasks(spark: SparkSession) -> None:
     """Make this library importable in the session's tasks, and keep their batches small unless a size is set.
@@ -53,18 +63,56 @@ def map_texts(spark: SparkSession, process: Callable[[pa.Array], pa.Array], retu
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(process, text_slices(batch))
+        release_memory()
 
     return F.arrow_udf(over_slices, returns)
 
 
+def held_while_used(build: Callable[[Hashable], Built]) -> Callable[[Hashable], Built]:
+    """Keep what `build` made in the worker, until a task asks for something else or ends without having used it."""
+
+    @wraps(build)
+    def held(argument: Hashable) -> Built:
+        key = (build, argument)
+        if key not in _held:
+            _held.clear()
+            _held[key] = build(argument)
+        _asked_for.add(key)
+        return _held[key]
+
+    return held
+
+
+def release_memory() -> None:
+    """End a task: drop what it didn't use of earlier tasks, and hand free pages back to the operating system.
+
+    Spark reuses a Python worker for all operators of a job. Arrow and NumPy each keep their freed pages,
+    so a worker would otherwise grow to the sum of the operators' needs, instead of the largest of them.
+    """
+    if _held and _asked_for.isdisjoint(_held):
+        _held.clear()
+        gc.collect()
+    _asked_for.clear()
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.StringArray]:
     """Consecutive slices within `SLICE_BYTES` and `SLICE_ROWS`, without nulls. A longer text is a slice of its own."""
     texts = texts.cast(pa.string())
     ends = utf8_view(texts)[1] + SLICE_BYTES // SLICE_ROWS * np.arange(len(texts) + 1)
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+    for start, stop in runs_within(ends, SLICE_BYTES):
         yield texts.slice(start, stop - start).fill_null("")
+
+
+def runs_within(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Start and stop of consecutive runs of the parts with these bounds, each within `limit` or a single part."""
+    start = 0
+    while start < len(bounds) - 1:
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        yield start, stop
         start = stop
 
 

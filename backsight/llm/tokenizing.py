@@ -8,7 +8,6 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import sha256
 from pathlib import Path
 
@@ -19,7 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from backsight.llm.tasks import bounds_of, ranges, utf8_view
+from backsight.llm.tasks import bounds_of, held_while_used, ranges, utf8_view
 
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 56 << 20
@@ -138,7 +137,7 @@ class DocumentEncoder:
                 yield encoding.ids
 
 
-@lru_cache(maxsize=1)
+@held_while_used
 def document_encoder(vocabulary: Vocabulary) -> DocumentEncoder:
     """The worker's encoder for a vocabulary, which keeps its words from task to task."""
     return DocumentEncoder(vocabulary.content.value.decode())

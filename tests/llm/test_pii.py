@@ -129,3 +129,10 @@ def test_query_keeps_every_base_span(spark, tmp_path, filled):
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
+
+
+def test_spans_do_not_depend_on_the_texts_tagged_alongside(tagger):
+    texts = [f"{'on the ' * repeats}(415) 555-2671 of the" for repeats in (1, 30_000, 2, 30_000, 70_000, 3)]
+    together = tagger.tag(texts)
+    assert together == [tagger.tag([text])[0] for text in texts] and all(together)
+    assert tagger.tag([]) == []
