@@ -101,10 +101,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     banded = stage(_banded(rows, similarity), "bands")
     nodes = stage(banded.dropDuplicates(["content"]).withColumn("node", F.monotonically_increasing_id()), "nodes")
     sharing = stage(_in_shared_buckets(nodes, similarity), "sharing")
-    texts = rows.join(broadcast_if_small(sharing.select("key")), "key").dropDuplicates(["key"])
-    summary = map_texts(docs.sparkSession, partial(_summaries, similarity), _SUMMARY)("text")
-    summarised = spread(texts.join(sharing, "key"), "node").withColumn("summary", summary)
-    candidates = stage(summarised.select("*", "summary.*").drop("summary"), "candidates")
+    candidates = stage(_summarised(rows, sharing, similarity), "candidates")
 
     members = stage(_with_centres(candidates), "bucket-members")
     near_centres = _verified(_centre_pairs(members, candidates, similarity), candidates, similarity)
@@ -136,6 +133,14 @@ def _banded(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.select("key", bands_of("text").alias("banded")).select("key", "banded.*")
 
 
+def _summarised(rows: DataFrame, sharing: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sharing nodes with `text`, `sketch` and `outline`. Texts are summarised before they are shuffled by node."""
+    texts = rows.join(broadcast_if_small(sharing.select("key", "node")), "key")
+    summary = map_texts(rows.sparkSession, partial(_summaries, similarity), _SUMMARY)("text")
+    summarised = texts.select("node", "text", summary.alias("summary")).dropDuplicates(["node"])
+    return summarised.select("node", "text", "summary.*").join(sharing.drop("key"), "node")
+
+
 def _summaries(similarity: Similarity, texts: pa.StringArray) -> pa.StructArray:
     """Each text's `sketch`, and its `outline`: its sizes, and bits of which each distinct shingle flips one."""
     shingles = probminhash.shingle(texts, similarity.shingle_words)
