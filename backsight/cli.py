@@ -85,12 +85,14 @@ def _audit_drift(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the table of sales snapshots."""
     rules = SnapshotRules(half_open=options.half_open, sequence_by=options.sequence_by)
-    SnapshotTable(spark, options.target, rules).refresh(Warehouse(spark, options.data), options.run_at)
+    table = SnapshotTable(spark, options.target, rules, options.namespace)
+    table.refresh(Warehouse(spark, options.data), options.run_at)
 
 
 def _restate_site_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh a site table in which late activity changes closed months."""
-    restate_site_metrics(Warehouse(spark, options.data), restated_table(spark, options.target), options.run_at)
+    table = restated_table(spark, options.target, options.namespace)
+    restate_site_metrics(Warehouse(spark, options.data), table, options.run_at)
 
 
 def _compact_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,8 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh-metrics", _refresh_metrics, "--target", "--run-at", optional=choices)
     add("load-separate-sources", _load_separate_sources, "--data", "--target", "--run-at")
     add("audit-drift", _audit_drift, "--data", "--target", "--run-at", "--output")
-    add("refresh-snapshots", _refresh_snapshots, "--data", "--target", "--run-at", "--half-open", "--sequence-by")
-    add("restate-site-metrics", _restate_site_metrics, "--data", "--target", "--run-at")
+    choices = ["--namespace", "--half-open", "--sequence-by"]
+    add("refresh-snapshots", _refresh_snapshots, "--data", "--target", "--run-at", optional=choices)
+    add("restate-site-metrics", _restate_site_metrics, "--data", "--target", "--run-at", "--namespace")
     add("compact-metrics", _compact_metrics, "--target", "--namespace")
     stream = add("stream", _stream, "--data", "--inbox", "--target", "--interval")
     stream.add_argument("name", choices=sorted(catalog.stream_jobs()))

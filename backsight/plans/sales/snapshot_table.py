@@ -26,13 +26,18 @@ class SnapshotTable:
     A late change or a new namesake can alter any past date, so a refresh has to compare them all.
     It does so on spans, which it stores beside the rows. Only the rows that are new, different or
     gone are generated, and only the dates that have such rows are written again.
+
+    With a `namespace`, the rows are also kept as the view `opportunity_snapshots` in the session's catalog.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: SnapshotRules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: SnapshotRules = DEFAULT_RULES, namespace: str | None = None
+    ):
         self.spark = spark
         self.rules = rules
         row_schema = f"{_schema(SNAPSHOT_COLUMNS)}, updated_at timestamp_ntz"
-        self.rows = KeyedTable(spark, f"{folder}/rows", row_schema, KEY, partition_by="scaffold_date")
+        view = f"{namespace}.opportunity_snapshots" if namespace else None
+        self.rows = KeyedTable(spark, f"{folder}/rows", row_schema, KEY, partition_by="scaffold_date", view=view)
         span_schema = f"{_schema(['opportunity_id', *CONTENT])}, start int, stop int"
         # Spans count reporting dates, so those of another calendar must never be compared.
         calendar_name = f"{rules.first_date}-{rules.weekday:d}-{rules.days_ahead}"
@@ -46,6 +51,8 @@ class SnapshotTable:
         """Bring the table up to date. A run that has already finished changes nothing."""
         label = run_label(run_at)
         if self.rows.has_load(label):
+            # The run may have stopped between its write and its view, or the catalog may be new.
+            self.rows.publish()
             return
         with discarding_staged(self.spark):
             self.spans.replace(all_spans(tables, run_at.date(), self.rules), label)

@@ -42,14 +42,16 @@ def with_archived_versions(table: StoredTable, archive: StoredTable, keys: Seque
     return join_null_safe(table.read(), archived, keys, "left").fillna(0, ["archived_versions"])
 
 
-def restated_table(spark: SparkSession, path: str) -> KeyedTable:
+def restated_table(spark: SparkSession, path: str, namespace: str | None = None) -> KeyedTable:
     """The site table with one row per site and month, in which closed months may change."""
-    return KeyedTable(spark, path, SITE_SCHEMA, SITE_KEY, "month_start")
+    view = f"{namespace}.restated_site_metrics" if namespace else None
+    return KeyedTable(spark, path, SITE_SCHEMA, SITE_KEY, "month_start", view)
 
 
 def restate_site_metrics(tables: Tables, target: KeyedTable, run_at: datetime) -> None:
-    """Recount all months, and upsert the rows that are new or whose measures changed. A repeat does nothing."""
+    """Recount all months, and upsert the rows that are new or whose measures changed. A repeat changes no row."""
     if target.has_load(run_label(run_at)):
+        target.publish()
         return
     fresh = site_metrics(tables, reported_months(run_at))
     changes = changes_between(target.read(), fresh, SITE_KEY, MEASURE_NAMES).where(~F.col(DELETED))

@@ -9,7 +9,7 @@ the label in a folder's name that it has already written. Each table takes one w
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -28,6 +28,7 @@ _LOAD_FOLDER = re.compile(rf"{LOAD}=(?P<number>\d+)\.(?P<kind>add|full)\.(?P<lab
 # A keyed table without a partition column is cut into ranges of its first key, which share a bounded number of folders.
 KEY_RANGE, IDS_PER_RANGE, RANGE_FOLDERS = "key_range", 1 << 22, 4096
 _EARLIER_PARTITIONS = "_earlier_partitions.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Load(NamedTuple):
@@ -110,13 +111,10 @@ class StoredTable:
         """Point `view` at the present loads. It is plain SQL over the folder, so readers need none of this code."""
         if not self.view:
             return
-        loads, query = self.live_loads(), _no_rows(self.schema)
-        if any(not name.startswith(("_", ".")) for load in loads for name in list_names(self.spark, load.path)):
-            columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in _types(self.schema))
-            names = ", ".join(f"'{load.path.rpartition('=')[2]}'" for load in loads)
-            query = f"SELECT {columns} FROM parquet.`{self.path.replace('`', '``')}` WHERE {LOAD} IN ({names})"
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.view.rpartition('.')[0] or 'default'}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
+        loads = self.live_loads()
+        filled = any(not name.startswith(("_", ".")) for load in loads for name in list_names(self.spark, load.path))
+        live = f"{LOAD} IN ({_literals(load.path.rpartition('=')[2] for load in loads)})"
+        _define_view(self, self.view, self.schema, live if filled else None)
 
     def next_folder(self, kind: str, label: str | None) -> str:
         """Where the next load goes."""
@@ -165,10 +163,19 @@ class KeyedTable:
     An upsert writes new versions of the partitions that it touches, and notes where the others lie.
     `partition_by` is one of the keys, with few and plain values, such as months. Without it, the
     partitions are ranges of the first key, which must be an integer. Null keys equal each other.
+    `view` names a view in the session's catalog that every upsert keeps showing the current rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str = KEY_RANGE):
-        self.keys = list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: str = KEY_RANGE,
+        view: str | None = None,
+    ):
+        self.schema, self.keys, self.view = schema, list(keys), view
         ranges = f", {KEY_RANGE} bigint" if partition_by == KEY_RANGE else ""
         self.storage = StoredTable(spark, path, f"{schema}, {DELETED} boolean{ranges}", partition_by)
 
@@ -184,23 +191,20 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key, or delete the key where `deleted` is true.
 
-        Nothing happens if an upsert with this label has already finished.
+        No row changes if an upsert with this label has already finished.
         """
-        if self.has_load(label):
-            return
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        earlier = self._partitions()
-        if not earlier:
-            self._write(changes, earlier, label)
+        if not self.has_load(label):
+            self._merge(changes, label)
+        self.publish()
+
+    def publish(self) -> None:
+        """Point `view` at the current version of each partition. Its readers scan no other version."""
+        if not self.view:
             return
-        try:
-            touched = self._touched_by(changes.persist(), earlier)
-            replacing = changes.where(self._partition_name().isin(*touched)).select(*self.keys)
-            kept = join_null_safe(self._read(touched), replacing, self.keys, "left_anti")
-            self._write(kept.withColumn(DELETED, F.lit(False)).unionByName(changes), earlier, label)
-        finally:
-            changes.unpersist()
+        partition = f"coalesce(CAST({self.storage.partition_by} AS string), '{_NULL_PARTITION}')"
+        versions = [f"{folder.partition('/')[0]}/{name}" for name, folder in self._partitions().items()]
+        current = f"NOT {DELETED} AND concat('{LOAD}=', {LOAD}, '/', {partition}) IN ({_literals(versions)})"
+        _define_view(self.storage, self.view, self.schema, current if versions else None)
 
     def has_load(self, label: str) -> bool:
         """Whether an upsert with this label has finished."""
@@ -217,6 +221,21 @@ class KeyedTable:
         written = (folder for load in self.storage.live_loads() for folder in self._partitions_of(load).values())
         return sorted({f"{self.storage.path}/{folder}" for folder in written} - live)
 
+    def _merge(self, changes: DataFrame, label: str) -> None:
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        earlier = self._partitions()
+        if not earlier:
+            self._write(changes, earlier, label)
+            return
+        try:
+            touched = self._touched_by(changes.persist(), earlier)
+            replacing = changes.where(self._partition_name().isin(*touched)).select(*self.keys)
+            kept = join_null_safe(self._read(touched), replacing, self.keys, "left_anti")
+            self._write(kept.withColumn(DELETED, F.lit(False)).unionByName(changes), earlier, label)
+        finally:
+            changes.unpersist()
+
     def _write(self, rows: DataFrame, earlier: dict[str, str], label: str) -> None:
         """Deletions are written too, so that a partition that loses all its rows still gets a new version."""
         folder = self.storage.next_folder("add", label)
@@ -231,7 +250,7 @@ class KeyedTable:
         return key_range(self.keys[0]) if self.storage.partition_by == KEY_RANGE else F.col(self.storage.partition_by)
 
     def _partition_name(self) -> Column:
-        return F.coalesce(self._partition().cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        return F.coalesce(self._partition().cast("string"), F.lit(_NULL_PARTITION))
 
     def _touched_by(self, rows: DataFrame, partitions: dict[str, str]) -> dict[str, str]:
         names = rows.agg(F.collect_set(self._partition_name())).first()[0] if partitions else []
@@ -254,6 +273,20 @@ def key_range(key: str) -> Column:
     return F.expr(f"pmod(coalesce({key}, 0) DIV {IDS_PER_RANGE}, {RANGE_FOLDERS})")
 
 
+def _define_view(table: StoredTable, view: str, schema: str, condition: str | None) -> None:
+    """Show the rows in a table's folder that meet a condition. Without one, the view is empty and reads no file."""
+    query = _no_rows(schema)
+    if condition:
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in _types(schema))
+        query = f"SELECT {columns} FROM parquet.`{table.path.replace('`', '``')}` WHERE {condition}"
+    table.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {view.rpartition('.')[0] or 'default'}")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
+def _literals(texts: Iterable[str]) -> str:
+    return ", ".join("'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'" for text in texts)
+
+
 def _types(schema: str) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in parse_schema(schema)]
 

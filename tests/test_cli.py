@@ -78,15 +78,23 @@ def test_separate_sources_keep_units_with_one_id_apart(spark, tmp_path):
 
 
 def test_site_metrics_are_restated(spark, awkward_dir, tmp_path):
-    main(["restate-site-metrics", "--data", awkward_dir, "--target", str(tmp_path), *RUN_AT])
+    main(["restate-site-metrics", "--data", awkward_dir, "--target", str(tmp_path), "--namespace", "late", *RUN_AT])
+    assert_same_rows(spark.table("late.restated_site_metrics"), defined("site_monthly_metrics", awkward_dir))
     assert_same_rows(restated_table(spark, str(tmp_path)).read(), defined("site_monthly_metrics", awkward_dir))
 
 
 def test_snapshots_are_refreshed(spark, awkward_dir, tmp_path):
-    main(["refresh-snapshots", "--data", awkward_dir, "--target", str(tmp_path), *RUN_AT])
+    command = ["refresh-snapshots", "--data", awkward_dir, "--target", str(tmp_path), *RUN_AT]
+    main(command)
     stored = SnapshotTable(spark, str(tmp_path)).read()
     assert_same_rows(stored.drop("updated_at"), defined("opportunity_snapshots", awkward_dir))
 
+    files = set(tmp_path.rglob("*"))
+    main([*command, "--namespace", "sales"])
+    named = spark.table("sales.opportunity_snapshots")
+    assert_same_rows(named.drop("updated_at"), defined("opportunity_snapshots", awkward_dir))
+    assert named.dtypes == stored.dtypes and set(tmp_path.rglob("*")) == files
+
 
 def test_a_stream_catches_up_and_stops(spark, awkward_dir, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "tables")

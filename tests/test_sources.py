@@ -132,6 +132,23 @@ def test_a_view_follows_the_table(spark, tmp_path):
     assert rows_of(spark.newSession().sql("SELECT * FROM shown.notes")) == [(2, "b"), (3, "c")]
 
 
+@pytest.mark.parametrize("layout", [{}, {"partition_by": "id"}, {"partition_by": "note"}])
+def test_a_view_follows_the_upserts(spark, tmp_path, layout):
+    table = KeyedTable(spark, str(tmp_path), f"{SCHEMA}, size int", ["id", "note"], view="shown.keyed", **layout)
+    table.publish()
+    assert (spark.table("shown.keyed").dtypes, rows_of(spark.table("shown.keyed"))) == (table.read().dtypes, [])
+    batches = [
+        r"(1, 'a', 1, false), (2, 'b', 1, false), (3, 'it\'s', 1, false), (NULL, NULL, 1, false)",
+        "(1, 'a', 2, false), (2, 'b', NULL, true)",
+    ]
+    for number, batch in enumerate(batches):
+        table.upsert(values(spark, batch, "id, note, size, deleted"), f"batch-{number}")
+    shown = spark.newSession().table("shown.keyed")
+    assert rows_of(shown) == [(None, None, 1), (1, "a", 2), (3, "it's", 1)]
+    assert shown.dtypes == table.read().dtypes
+    assert "concat(" in physical_plan(shown).partition("PartitionFilters: [")[2].partition("]")[0]
+
+
 def test_matching_rows_are_looked_up_in_their_own_partitions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id int, day date", ["id", "day"], "day")
     stored = "(1, DATE '2024-01-01'), (1, DATE '2024-01-02'), (2, DATE '2024-01-02')"
