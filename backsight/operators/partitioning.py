@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from backsight.functions.columns import ColumnOrName
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows by `keys` over all shuffle partitions."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
+def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+    """Partition rows by `keys` over all shuffle partitions, or over `at_least` partitions if those are more."""
+    return rows.repartition(max(shuffle_partitions(rows), at_least), *keys)
 
 
 def spread_in_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:

@@ -7,6 +7,7 @@ A key has at most one row per period, which bounds every window here by the cale
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from backsight.functions.columns import sums
 from backsight.functions.dates import months_apart
 from backsight.operators.partitioning import spread
 
+# About how many days of all series together one task works on. More series take more tasks, not more memory.
+DAYS_PER_TASK = 1_000_000
+
 
 def by_month(*keys: str | Column) -> WindowSpec:
     """The window over one series' rows in month order."""
@@ -63,8 +67,10 @@ def trailing_totals(
     per key and `day`, all within the range; a key without any may have a row with a null day.
 
     A total changes only when a day enters or leaves its window. The running sum is taken over
-    these steps alone, and the days between them are generated last.
+    these steps alone, and the days between them are generated last. A key has at most one step
+    per day, so the keys are counted at once to choose a number of tasks that bounds each one's steps.
     """
+    all_days = daily.select(key).distinct().count() * ((last - first).days + 1)
     day, amount = F.coalesce("day", F.lit(first)), F.zeroifnull(value)
 
     def step(when: Column, signs: Mapping[str, int]) -> Column:
@@ -77,7 +83,7 @@ def trailing_totals(
     )
     window = Window.partitionBy(key).orderBy("day")
     levels = (
-        spread(daily, key)
+        spread(daily, key, at_least=ceil(all_days / DAYS_PER_TASK))
         .select(key, F.inline(steps))
         .where(F.col("day") <= last)
         .groupBy(key, "day")

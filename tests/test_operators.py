@@ -15,7 +15,7 @@ from backsight.operators.fanout import fan_out
 from backsight.operators.joins import not_in
 from backsight.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from backsight.operators.ranking import with_median
-from backsight.operators.series import fill_months
+from backsight.operators.series import fill_months, trailing_totals
 from backsight.operators.spans import overlay
 from tests.support import rows_of, spark_settings
 
@@ -117,3 +117,15 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
     edges = [*zip(path, path[1:]), *((1500, leaf) for leaf in range(1000, 2000)), (5000, 5000), (1500, 1000)]
     components = connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b")
     assert rows_of(components) == [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in range(1001, 2000)]
+
+
+@pytest.mark.parametrize("keys", [1500, 4500])
+def test_more_series_take_more_tasks_instead_of_larger_ones(spark, keys):
+    first, last = date(2020, 1, 1), date(2023, 12, 31)
+    daily = spark.range(keys).selectExpr("nullif(id, 0) AS key", "DATE '2020-01-01' + int(id % 999) AS day", "2L AS n")
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        totals = trailing_totals(daily, "key", "n", first, last, {"week": 7})
+        tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*").alias("days"), F.sum("week").alias("total"))
+        days, amounts = zip(*rows_of(tasks, "days", "total"))
+    assert max(days) < 1_200_000
+    assert (sum(days), sum(amounts)) == (keys * 1461, keys * 2 * 7)
