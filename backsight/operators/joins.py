@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter lets more rows through rather than take more 64-bit words than this, which bounds its broadcast.
+MAX_FILTER_WORDS = 1 << 20
+
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 4
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, repeats included. A column that a part lacks is null in its rows."""
@@ -43,6 +48,22 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(splittable(wanted.select(*keys).distinct()), list(keys), "left_semi")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `keys` may occur in `wanted` and those whose keys don't.
+
+    The test is a Bloom filter sized for `wanted_count` keys. It misses no match, null keys included,
+    but passes a few other rows, so an exact join must follow. Both sides need the same key types.
+    """
+    words = min(wanted_count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({digest}, {6 * _BITS_PER_KEY}) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
     """The rows for which SQL's `key NOT IN (SELECT key FROM excluded)` is true.
 

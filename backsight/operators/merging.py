@@ -10,7 +10,7 @@ from backsight.functions.columns import differs
 from backsight.functions.dates import instant
 from backsight.operators.joins import join_null_safe
 
-DELETED = "deleted"
+DELETED, INSERTED = "deleted", "_inserted"
 
 
 def stamped(rows: DataFrame, run_at: datetime) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from backsight.clock import FIRST_AND_LAST_RUN, run_label
 from backsight.operators.calendars import ReportingCalendar
-from backsight.operators.merging import DELETED, changes_between, stamped
+from backsight.operators.merging import DELETED, INSERTED, changes_between, stamped
 from backsight.operators.partitioning import spread
 from backsight.operators.spans import differing_spans
 from backsight.plans.sales.snapshots import DEFAULT_RULES, SNAPSHOT_COLUMNS, SnapshotRules, all_spans, snapshot_rows
 from backsight.sources.scratch import discarding_staged, new_folder
-from backsight.sources.stored import KeyedTable, StoredTable
+from backsight.sources.stored import KEY_QUARTER, KeyedTable, StoredTable
 from backsight.sources.warehouse import Tables, Warehouse
 
 KEY = ("scaffold_date", "opportunity_id")
@@ -21,11 +21,15 @@ CONTENT = [name for name in SNAPSHOT_COLUMNS if name not in KEY]
 
 
 class SnapshotTable:
-    """The snapshots below one folder, in one partition per reporting date.
+    """The snapshots below one folder, in one partition per quarter.
 
     A late change or a new namesake can alter any past date, so a refresh has to compare them all.
     It does so on spans, which it stores beside the rows. Only the rows that are new, different or
-    gone are generated, and only the dates that have such rows are written again.
+    gone are generated, and only the quarters that have such rows are written again.
+
+    Rows are written as their spans generate them. An opportunity's dates thus lie side by side,
+    where the values that they repeat take next to no space. A table that is stored by reporting
+    date can still be read, and its next refresh copies it into quarters.
 
     With a `namespace`, the rows are also kept as the view `opportunity_snapshots` in the session's catalog.
     """
@@ -37,7 +41,8 @@ class SnapshotTable:
         self.rules = rules
         row_schema = f"{_schema(SNAPSHOT_COLUMNS)}, updated_at timestamp_ntz"
         view = f"{namespace}.opportunity_snapshots" if namespace else None
-        self.rows = KeyedTable(spark, f"{folder}/rows", row_schema, KEY, partition_by="scaffold_date", view=view)
+        self.rows = KeyedTable(spark, f"{folder}/quarters", row_schema, KEY, KEY_QUARTER, view, arranged=True)
+        self.rows_by_date = KeyedTable(spark, f"{folder}/rows", row_schema, KEY, "scaffold_date")
         span_schema = f"{_schema(['opportunity_id', *CONTENT])}, start int, stop int"
         # Spans count reporting dates, so those of another calendar must never be compared.
         calendar_name = f"{rules.first_date}-{rules.weekday:d}-{rules.days_ahead}"
@@ -45,12 +50,14 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The snapshots, each with the time of the last run that inserted or replaced it."""
-        return self.rows.read()
+        return (self.rows if self.rows.last_label() else self.rows_by_date).read()
 
     def refresh(self, tables: Tables, run_at: datetime) -> None:
         """Bring the table up to date. A run that has already finished changes nothing."""
         label = run_label(run_at)
-        if self.rows.has_load(label):
+        if not self.rows.last_label() and (carried := self.rows_by_date.last_label()):
+            self.rows.upsert(self.rows_by_date.read(), carried)
+        if self.rows.has_load(label) or self.rows_by_date.has_load(label):
             # The run may have stopped between its write and its view, or the catalog may be new.
             self.rows.publish()
             return
@@ -66,8 +73,8 @@ class SnapshotTable:
         if previous is None or previous > label or not self.spans.has_load(previous):
             return changes_between(self.rows.read(), snapshot_rows(fresh, calendar), KEY)
         differences = differing_spans(self.spans.read_load(previous), fresh, "opportunity_id", CONTENT)
-        gone = F.isnull("after").alias(DELETED)
-        return differences.select(calendar.each_date("start", "stop"), "opportunity_id", "after.*", gone)
+        gone, new = F.isnull("after").alias(DELETED), F.isnull("before").alias(INSERTED)
+        return differences.select(calendar.each_date("start", "stop"), "opportunity_id", "after.*", gone, new)
 
 
 def snapshot_refresh(

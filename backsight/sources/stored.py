@@ -9,7 +9,8 @@ the label in a folder's name that it has already written. Each table takes one w
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -17,8 +18,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backsight.operators.joins import join_null_safe, splittable
-from backsight.operators.merging import DELETED
+from backsight.functions.dates import quarter_of
+from backsight.operators.joins import join_null_safe, sift, splittable
+from backsight.operators.merging import DELETED, INSERTED
 from backsight.sources.files import exists, list_names, read_file, write_file
 from backsight.sources.schemas import parse_schema
 
@@ -27,9 +29,17 @@ _LOAD_FOLDER = re.compile(rf"{LOAD}=(?P<number>\d+)\.(?P<kind>add|full)\.(?P<lab
 
 # A keyed table without a partition column is cut into ranges of its first key, which share a bounded number of folders.
 KEY_RANGE, IDS_PER_RANGE, RANGE_FOLDERS = "key_range", 1 << 22, 4096
+KEY_QUARTER = "key_quarter"
 _EARLIER_PARTITIONS = "_earlier_partitions.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# An upsert broadcasts the keys that it replaces up to this many, and beyond that a Bloom filter of them.
+MAX_BROADCAST_KEYS = 100_000
+
+# Every open file buffers a row group, so these two bound the memory of a task that writes without sorting.
+_OPEN_FILES, _ROW_GROUP_BYTES = 24, 16 << 20
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Load(NamedTuple):
     """One write. A `full` load supersedes all loads before it."""
@@ -46,7 +56,8 @@ class StoredTable:
 
     `partition_by` gives each value of a column its own folder. `cluster_by` only keeps equal
     values in the same files, so that readers skip the others by their statistics. `view` names
-    a view in the session's catalog that every write keeps showing the table's rows.
+    a view in the session's catalog that every write keeps showing the table's rows. With `arranged`,
+    each task writes the rows that it has, in their order, and the caller decides which those are.
     """
 
     spark: SparkSession
@@ -55,6 +66,7 @@ class StoredTable:
     partition_by: str | None = None
     cluster_by: str | None = None
     view: str | None = None
+    arranged: bool = False
 
     def read(self) -> DataFrame:
         """The table's rows, with the declared schema."""
@@ -127,11 +139,15 @@ class StoredTable:
     def write_load(self, rows: DataFrame, folder: str) -> None:
         """Write and finish the load in a folder that `next_folder` has named."""
         rows = self.conform(rows)
-        if column := self.partition_by or self.cluster_by:
+        if not self.arranged and (column := self.partition_by or self.cluster_by):
             # Rebalancing gives few files per value, yet splits a large value over many tasks.
             rows = rows.hint("rebalance", column)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, mode="append", partitionBy=self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append")
+        if self.arranged:
+            with _writing_unsorted(rows.sparkSession):
+                writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy=self.partition_by)
+        else:
+            writer.parquet(folder, partitionBy=self.partition_by)
 
     def last_load(self) -> Load | None:
         """The latest finished load."""
@@ -161,9 +177,14 @@ class KeyedTable:
     """A table with one row per key, which is merged when it is written, so that reading is a plain scan.
 
     An upsert writes new versions of the partitions that it touches, and notes where the others lie.
-    `partition_by` is one of the keys, with few and plain values, such as months. Without it, the
-    partitions are ranges of the first key, which must be an integer. Null keys equal each other.
+    The rows that it leaves alone go from the old files to the new ones, nearly all without a shuffle.
+
+    `partition_by` is one of the keys, with few and plain values, such as months, or `KEY_QUARTER` for
+    the calendar quarters of the first key. Without it, the partitions are ranges of the first key,
+    which must be an integer. Null keys equal each other.
     `view` names a view in the session's catalog that every upsert keeps showing the current rows.
+    With `arranged`, changes are written by the tasks that make them instead of being shuffled by
+    partition first. That suits generated rows, in a table with few partitions.
     """
 
     def __init__(
@@ -174,10 +195,11 @@ class KeyedTable:
         keys: Sequence[str],
         partition_by: str = KEY_RANGE,
         view: str | None = None,
+        arranged: bool = False,
     ):
-        self.schema, self.keys, self.view = schema, list(keys), view
-        ranges = f", {KEY_RANGE} bigint" if partition_by == KEY_RANGE else ""
-        self.storage = StoredTable(spark, path, f"{schema}, {DELETED} boolean{ranges}", partition_by)
+        self.schema, self.keys, self.view, self.arranged = schema, list(keys), view, arranged
+        derived = {KEY_RANGE: f", {KEY_RANGE} bigint", KEY_QUARTER: f", {KEY_QUARTER} date"}.get(partition_by, "")
+        self.storage = StoredTable(spark, path, f"{schema}, {DELETED} boolean{derived}", partition_by, arranged=True)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -191,6 +213,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key, or delete the key where `deleted` is true.
 
+        A caller that knows a key not to be stored may set `INSERTED`, which saves looking for it.
         No row changes if an upsert with this label has already finished.
         """
         if not self.has_load(label):
@@ -222,32 +245,51 @@ class KeyedTable:
         return sorted({f"{self.storage.path}/{folder}" for folder in written} - live)
 
     def _merge(self, changes: DataFrame, label: str) -> None:
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
+        changes = changes.withColumns({flag: F.lit(False) for flag in {DELETED, INSERTED} - set(changes.columns)})
         earlier = self._partitions()
         if not earlier:
-            self._write(changes, earlier, label)
+            self._write(self._placed(changes), earlier, label)
             return
         try:
-            touched = self._touched_by(changes.persist(), earlier)
-            replacing = changes.where(self._partition_name().isin(*touched)).select(*self.keys)
-            kept = join_null_safe(self._read(touched), replacing, self.keys, "left_anti")
-            self._write(kept.withColumn(DELETED, F.lit(False)).unionByName(changes), earlier, label)
+            may_be_stored = F.expr(f"{INSERTED} IS NOT TRUE")
+            counts = dict(changes.persist().groupBy(self._partition_name()).agg(F.count_if(may_be_stored)).collect())
+            touched = {name: earlier[name] for name in counts if name in earlier}
+            replacing = self._storable(changes.where(may_be_stored & self._partition_name().isin(*touched)))
+            kept = self._kept(touched, replacing.select(*self.keys), sum(counts[name] for name in touched))
+            self._write(kept.unionByName(self._placed(changes)), earlier, label)
         finally:
             changes.unpersist()
 
+    def _kept(self, partitions: dict[str, str], replacing: DataFrame, count: int) -> DataFrame:
+        """The rows of some partitions whose key is not among the `count` keys in `replacing`."""
+        stored = self._read(partitions).withColumn(DELETED, F.lit(False))
+        if count <= MAX_BROADCAST_KEYS:
+            return self._storable(join_null_safe(stored, F.broadcast(replacing), self.keys, "left_anti"))
+        candidates, others = sift(stored, replacing, self.keys, count)
+        cleared = join_null_safe(candidates, replacing, self.keys, "left_anti")
+        return self._storable(others).unionByName(self._placed(cleared))
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        return self.storage.conform(rows.withColumn(self.storage.partition_by, self._partition()))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows of any partitions, in the tasks that are to write them."""
+        rows = self._storable(rows)
+        return rows if self.arranged else rows.hint("rebalance", self.storage.partition_by)
+
     def _write(self, rows: DataFrame, earlier: dict[str, str], label: str) -> None:
         """Deletions are written too, so that a partition that loses all its rows still gets a new version."""
         folder = self.storage.next_folder("add", label)
         write_file(self.storage.spark, f"{folder}/{_EARLIER_PARTITIONS}", json.dumps(earlier).encode())
-        self.storage.write_load(rows.withColumn(self.storage.partition_by, self._partition()), folder)
+        self.storage.write_load(rows, folder)
 
     def _read(self, partitions: dict[str, str]) -> DataFrame:
         rows = self.storage.read_folders([f"{self.storage.path}/{folder}" for folder in partitions.values()])
-        return rows.where(~F.col(DELETED)).drop(LOAD, DELETED, KEY_RANGE)
+        return rows.where(~F.col(DELETED)).drop(LOAD, DELETED, KEY_RANGE, KEY_QUARTER)
 
     def _partition(self) -> Column:
-        return key_range(self.keys[0]) if self.storage.partition_by == KEY_RANGE else F.col(self.storage.partition_by)
+        derive = {KEY_RANGE: key_range, KEY_QUARTER: quarter_of}.get(self.storage.partition_by)
+        return derive(self.keys[0]) if derive else F.col(self.storage.partition_by)
 
     def _partition_name(self) -> Column:
         return F.coalesce(self._partition().cast("string"), F.lit(_NULL_PARTITION))
@@ -273,6 +315,19 @@ def key_range(key: str) -> Column:
     return F.expr(f"pmod(coalesce({key}, 0) DIV {IDS_PER_RANGE}, {RANGE_FOLDERS})")
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open per partition instead of sorting its rows, unless the session has its own limit."""
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def _define_view(table: StoredTable, view: str, schema: str, condition: str | None) -> None:
     """Show the rows in a table's folder that meet a condition. Without one, the view is empty and reads no file."""
     query = _no_rows(schema)

@@ -1,5 +1,6 @@
 """The snapshot rules on single opportunities, with answers worked out by hand."""
 
+import shutil
 from calendar import SUNDAY
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,7 +12,7 @@ from backsight.plans.sales.snapshots import DEFAULT_RULES, SnapshotRules, opport
 from backsight.plans.sales.states import opportunity_end_of_day
 from backsight.sources.stored import KeyedTable
 from backsight.sources.warehouse import Warehouse
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, shuffled_rows, write_tables
 
 # The reporting dates of this run are January 1, 2, 9, 15, 16 and 23.
 RUN_DATE = date(2023, 1, 22)
@@ -165,3 +166,38 @@ def test_refresh_removes_dates_that_left_the_calendar(spark, data_dir, snapshots
     SnapshotTable(spark, str(tmp_path), earlier_rules).refresh(tables, earlier_run)
     table.refresh(tables, datetime(2023, 1, 22))
     assert {row[:-1] for row in table.read().collect()} == set(map(tuple, snapshots))
+
+
+def test_refreshes_shuffle_no_dense_rows_and_store_repeated_values_compactly(spark, tmp_path):
+    first, second = datetime(2024, 5, 10), datetime(2024, 6, 14)
+    opportunities = [
+        {"opportunity_id": n, "opportunity_name": f"deal {n}", "created_date": date(2022, 12, 1), "amount": Decimal(n)}
+        for n in range(2000)
+    ]
+    late = {"id": 1, "opportunity_id": 7, "field": "Amount", "old_value": "1", "new_value": "2"}
+    late |= {"createddate": datetime(2023, 2, 2), "loaded_at": datetime(2024, 6, 1)}
+    tables = Warehouse(spark, write_tables(tmp_path / "sources", opportunity=opportunities, field_history=[late]))
+    table = SnapshotTable(spark, str(tmp_path / "snapshots"))
+    old_dates, all_dates = (len(DEFAULT_RULES.calendar(run_at.date()).dates) for run_at in (first, second))
+
+    assert 0 < shuffled_rows(spark, lambda: table.refresh(tables.as_of(first), first)) < 2000 * old_dates / 4
+    assert 0 < shuffled_rows(spark, lambda: table.refresh(tables, second)) < 2000 * old_dates / 4
+    stamps = rows_of(table.read().groupBy("updated_at").count())
+    assert stamps == [(first, 1999 * old_dates), (second, 2000 * all_dates - 1999 * old_dates)]
+    stored_bytes = sum(file.stat().st_size for file in (tmp_path / "snapshots").rglob("*.parquet"))
+    assert stored_bytes < 5 * 2000 * (old_dates + all_dates)
+
+
+def test_a_table_stored_by_date_is_read_and_carried_over(spark, data_dir, tmp_path):
+    first, second = datetime(2023, 1, 8, 12), datetime(2023, 1, 22, 12)
+    tables, expected = Warehouse(spark, data_dir), SnapshotTable(spark, str(tmp_path / "by quarter"))
+    expected.refresh(tables.as_of(first), first)
+    table = SnapshotTable(spark, str(tmp_path / "by date"))
+    table.rows_by_date.upsert(expected.read(), expected.rows.last_label())
+    shutil.copytree(expected.spans.path, table.spans.path)
+    assert rows_of(table.read()) == rows_of(expected.read())
+
+    for run_at in (first, second):
+        expected.refresh(tables, run_at)
+        table.refresh(tables, run_at)
+        assert rows_of(table.rows.read()) == rows_of(expected.read())

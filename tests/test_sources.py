@@ -11,9 +11,9 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from backsight.sources.schemas import SchemaError
 from backsight.sources.scratch import discarding_staged, shared_folder, stage
-from backsight.sources.stored import IDS_PER_RANGE, KeyedTable, StoredTable
+from backsight.sources.stored import IDS_PER_RANGE, OPEN_FILES_SETTING, KeyedTable, StoredTable
 from backsight.sources.warehouse import Warehouse
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, shuffled_rows
 
 SCHEMA = "id int, note string"
 
@@ -122,6 +122,29 @@ def test_an_upsert_leaves_other_key_ranges_alone(spark, tmp_path):
     assert ["key_range=1" in file for file in before & set(table.read().inputFiles())] == [True]
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_an_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("backsight.sources.stored.MAX_BROADCAST_KEYS", broadcast_keys)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, note string", ["id"])
+    table.upsert(spark.range(50_000).selectExpr("nullif(id, 0) AS id", "'old' AS note"), "first")
+    # The changes hold the null key, and have a narrower key type than the table.
+    changed = spark.range(0, 50_000, 100)
+    changes = changed.selectExpr("id % 200 = 100 AS deleted", "int(nullif(id, 0)) AS id", "'new' AS note")
+    assert 0 < shuffled_rows(spark, lambda: table.upsert(changes, "second")) < 5000
+    notes = [(n or None, "old" if n % 100 else "new") for n in range(50_000) if n % 200 != 100]
+    assert rows_of(table.read()) == notes
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_an_upsert_is_exact_when_its_keys_overfill_the_filter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("backsight.sources.stored.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("backsight.operators.joins.MAX_FILTER_WORDS", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(spark.range(300).selectExpr("id", "'old' AS note"), "first")
+    table.upsert(spark.range(0, 300, 3).selectExpr("id", "'new' AS note"), "second")
+    assert rows_of(table.read()) == [(n, "old" if n % 3 else "new") for n in range(300)]
+
+
 def test_a_view_follows_the_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "named"), SCHEMA, partition_by="id", view="shown.notes")
     table.append(values(spark, "(1, 'a')").limit(0))
