@@ -10,12 +10,13 @@ the label in a folder's name that it has already written. Each table takes one w
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from backsight.functions.dates import quarter_of
@@ -142,12 +143,9 @@ class StoredTable:
         if not self.arranged and (column := self.partition_by or self.cluster_by):
             # Rebalancing gives few files per value, yet splits a large value over many tasks.
             rows = rows.hint("rebalance", column)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append")
-        if self.arranged:
-            with _writing_unsorted(rows.sparkSession):
-                writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy=self.partition_by)
-        else:
-            writer.parquet(folder, partitionBy=self.partition_by)
+        with _unsorted_writer(rows) if self.arranged else nullcontext(rows.write) as writer:
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(folder, mode="append", partitionBy=self.partition_by)
 
     def last_load(self) -> Load | None:
         """The latest finished load."""
@@ -316,16 +314,22 @@ def key_range(key: str) -> Column:
 
 
 @contextmanager
-def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
-    """Let a task keep a file open per partition instead of sorting its rows, unless the session has its own limit."""
-    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+def _unsorted_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer whose tasks keep a file open per partition instead of sorting their rows.
+
+    It has a session of its own, because other writes fail if that setting changes while they run.
+    """
+    spark, view = rows.sparkSession, f"unsorted_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in ({OPEN_FILES_SETTING: _OPEN_FILES} | spark.conf.getAll).items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        shared = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        yield shared.write.option("parquet.block.size", _ROW_GROUP_BYTES)
     finally:
-        spark.conf.unset(OPEN_FILES_SETTING)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _define_view(table: StoredTable, view: str, schema: str, condition: str | None) -> None:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
 
 from backsight.sources.schemas import SchemaError
 from backsight.sources.scratch import discarding_staged, shared_folder, stage
@@ -145,6 +146,18 @@ def test_an_upsert_is_exact_when_its_keys_overfill_the_filter(spark, tmp_path, m
     assert rows_of(table.read()) == [(n, "old" if n % 3 else "new") for n in range(300)]
 
 
+def test_an_upsert_leaves_the_settings_of_other_writes_alone(spark, tmp_path, monkeypatch):
+    seen, write = [], DataFrameWriter.parquet
+
+    def note_setting(*arguments, **options):
+        seen.append(spark.conf.get(OPEN_FILES_SETTING, None))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_setting)
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]).upsert(values(spark, "(1, 'a')"), "first")
+    assert seen == [None]
+
+
 def test_a_view_follows_the_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "named"), SCHEMA, partition_by="id", view="shown.notes")
     table.append(values(spark, "(1, 'a')").limit(0))
