@@ -132,8 +132,10 @@ def outbound_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_counts(spark: SparkSession, data_dir: str, view: str = "site_month_counts") -> DataFrame:
     """Count all measures once and offer them to SQL as a temporary view, replacing an earlier one."""
     counts = activity.count_by_month(Warehouse(spark, data_dir), FIRST_MONTH)
-    stage(counts, "site-month-counts").createOrReplaceTempView(view)
-    return spark.table(view)
+    staged = stage(counts, "site-month-counts")
+    staged.createOrReplaceTempView(view)
+    # Another call in this session may already have replaced the view again.
+    return staged
 
 
 def active_sites_per_month(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -52,7 +52,7 @@ def defined(name: str, data_dir: str) -> pa.Table:
 def query_tables(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in {*SCHEMAS, *(path.stem for path in Path(data_dir).glob("documents.parquet"))}:
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
         return pa.table(database.sql(sql))
 
