@@ -68,10 +68,10 @@ class SnapshotTable:
 
     def _changes(self, label: str, calendar: ReportingCalendar) -> DataFrame:
         """What differs between the stored rows and the spans of the run with this label."""
-        fresh = spread(self.spans.read_load(label), "opportunity_id")
+        fresh = self.spans.read_load(label)
         previous = self.rows.last_label()
         if previous is None or previous > label or not self.spans.has_load(previous):
-            return changes_between(self.rows.read(), snapshot_rows(fresh, calendar), KEY)
+            return changes_between(self.rows.read(), snapshot_rows(spread(fresh, "opportunity_id"), calendar), KEY)
         differences = differing_spans(self.spans.read_load(previous), fresh, "opportunity_id", CONTENT)
         gone, new = F.isnull("after").alias(DELETED), F.isnull("before").alias(INSERTED)
         return differences.select(calendar.each_date("start", "stop"), "opportunity_id", "after.*", gone, new)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backsight.clock import DEFAULT_RUN_DATE
-from backsight.functions.dates import day_of, next_whole_day
+from backsight.functions.dates import day_of, instant, next_whole_day
 from backsight.operators.calendars import ReportingCalendar
 from backsight.operators.joins import splittable, union_all
 from backsight.operators.partitioning import spread, spread_in_order
@@ -119,7 +119,10 @@ def uncovered_span(intervals: DataFrame, calendar: ReportingCalendar) -> DataFra
     """The reporting dates that no interval covers, as a single span that may be empty.
 
     Every sequence of intervals runs unbroken to the horizon, so these are the dates before the first.
+    Any one interval that starts by the calendar's first day shows that there are none, and saves reading the rest.
     """
+    if not intervals.where(F.col("valid_from") <= instant(calendar.first)).select("start").isEmpty():
+        return intervals.sparkSession.sql("SELECT 0 AS start, 0 AS stop")
     first_covered = F.coalesce(F.min("start"), F.lit(len(calendar.dates)))
     return intervals.agg(F.lit(0).alias("start"), first_covered.alias("stop"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from backsight.clock import DEFAULT_RUN_DATE
 from backsight.functions.columns import any_of, differs, holds
 from backsight.functions.dates import day_of, instant, midnight
+from backsight.operators.joins import splittable
 from backsight.operators.ordered import OrderedGroups
 from backsight.plans.sales.fields import LOG_ORDER, OWNER, TRACKED_FIELDS, TrackedField, changes_of
 from backsight.sources.scratch import stage
@@ -80,8 +81,8 @@ def field_versions(log: DataFrame, opportunities: DataFrame) -> DataFrame:
         mark_changes(log)
         .where("first_untied OR last_untied OR wins_tie")
         .repartition("opportunity_id")
-        .join(created, "opportunity_id", "left")
         .withColumn("first", first_change.over(Window.partitionBy("opportunity_id", "field")))
+        .join(created, "opportunity_id", "left")
     )
     starting = F.expr("struct(created AS valid_from, first.old_value AS new_value, string(NULL) AS old_value)")
     changed_from = F.when(F.col("wins_tie"), F.col("createddate")).otherwise(midnight(day_of("createddate")))
@@ -108,19 +109,42 @@ def validity_intervals(
     Versions follow each other per `sequence_by` and field. With the default, opportunities that
     share a name cut each other's intervals short; "opportunity_id" keeps them apart. An
     opportunity without versions gets one interval with a null field, from its creation on.
+
+    A sequence within one opportunity is settled in the task that builds its versions. Only those
+    that opportunities share are searched for crowded groups and shuffled again.
     """
-    versions = stage(attach_versions(opportunities, field_versions(log, opportunities)), "field-versions")
-    sequences = OrderedGroups.of(versions, [sequence_by, "field"], ["valid_from", "origin", "opportunity_id"])
+    if sequence_by == "opportunity_id":
+        marked = opportunities.withColumn("shared", F.lit(False))
+    else:
+        marked = mark_shared(opportunities, sequence_by)
+    versions = attach_versions(marked, field_versions(log, opportunities), keep=["shared"])
+    keys, order = [sequence_by, "field"], ["valid_from", "origin", "opportunity_id"]
+    # With `shared` first, the window's sort also serves the partitioned write.
+    own = Window.partitionBy("shared", "opportunity_id", *keys).orderBy(*order)
+    followed = versions.withColumn("next_start", F.lead("valid_from").over(own))
+    staged = stage(followed, "field-versions", partition_by="shared")
+    sequences = OrderedGroups.of(staged.where("shared").drop("next_start"), keys, order)
+    sequenced = staged.where("NOT shared").unionByName(sequences.shift(next_start=("valid_from", 1)).rows)
     next_start = F.when(F.col("field").isNotNull(), F.col("next_start"))
-    return sequences.shift(next_start=("valid_from", 1)).rows.select(
-        *versions.columns,
+    return sequenced.select(
+        *versions.drop("shared").columns,
         F.coalesce(next_start, instant(horizon)).alias("valid_to"),
         next_start.isNull().alias("is_open"),
     )
 
 
-def attach_versions(opportunities: DataFrame, versions: DataFrame) -> DataFrame:
-    """Every opportunity with its non-null versions, so that a cleared field keeps its last value."""
+def mark_shared(opportunities: DataFrame, column: str) -> DataFrame:
+    """Add `shared`, true where `column` is null or has the same value in another row."""
+    repeated = opportunities.groupBy(column).agg(F.count("*").alias("uses")).where("uses > 1")
+    counted = opportunities.join(splittable(repeated), column, "left")
+    return counted.withColumn("shared", F.isnull(column) | F.isnotnull("uses")).drop("uses")
+
+
+def attach_versions(opportunities: DataFrame, versions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every opportunity with its non-null versions, so that a cleared field keeps its last value.
+
+    The opportunity columns in `keep` are passed along.
+    """
     return opportunities.join(versions.where("new_value IS NOT NULL"), "opportunity_id", "left").select(
         "opportunity_id",
         "opportunity_name",
@@ -128,6 +152,7 @@ def attach_versions(opportunities: DataFrame, versions: DataFrame) -> DataFrame:
         "origin",
         "new_value",
         F.coalesce("valid_from", midnight("created_date")).alias("valid_from"),
+        *keep,
     )
 
 

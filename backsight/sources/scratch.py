@@ -33,15 +33,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/backsight-{application}/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, purpose: str, session: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write `rows` to the shared folder and read them back, in their own session unless another is given.
 
     This computes them once for several readers and cuts their lineage. Readers also get column
-    pruning, and the planner gets their true size.
+    pruning, and the planner gets their true size. Those that filter on the column `partition_by`,
+    which must have few values, read only their part.
     """
     spark = session or rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     _staged_paths.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
+            # Tests count the rows of their stages, and beyond this limit Spark forgets even recent ones.
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -87,6 +87,15 @@ def physical_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -97,7 +106,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
