snapshot_rule_differences: shuffle the change log once for each rule set

Symptom: Both rule sets shuffled the whole log by opportunity, field and day and then again by opportunity, although the first shuffle only serves opportunities that flood the log.
Evidence: On 1.4 million changes the query wrote and read 268 MB of shuffle. Those four shuffles were 189 MB of it (63 and 52 for the original rules, 46 and 28 for the corrected ones), and sequencing by name 44 MB.
Fix: The pass that finds the history flags also counts changes, and sets apart at most the 10,000 largest floods. Only those are reduced to days first; all other changes go straight to their opportunity's task, which sorts them in narrower rows. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 814 -> 918 s, shuffle 2.74 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.03 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 436 -> 603 MB; at 6 GB of input CPU 2706 -> 2516 s, shuffle 16.72 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 6.34 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 679 -> 847 MB; with hot keys, at 1 GB of input CPU 851 -> 830 s, shuffle 2.47 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.09 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 536 MB.

@@ -3,6 +3,9 @@
 Snapshots are worked out as spans: one row per opportunity and stretch of reporting dates with the
 same values. Spans are far fewer than snapshot rows, so joining and sorting happen on them and
 the single dates are generated last.
+
+Steps that take `split`, the `SplitLog` of the tables' change log, give the same rows with one shuffle
+of the log less. Making it costs further, smaller scans, so a job makes one for all its steps.
 """
 
 from calendar import MONDAY
@@ -19,6 +22,7 @@ from backsight.operators.joins import splittable, union_all
 from backsight.operators.partitioning import spread, spread_in_order
 from backsight.operators.spans import overlay
 from backsight.plans.sales.fields import TRACKED_FIELDS, with_function_type, with_owner
+from backsight.plans.sales.split_log import SplitLog
 from backsight.plans.sales.versions import validity_intervals, with_history_flags
 from backsight.sources.warehouse import Tables, Warehouse, require
 
@@ -78,10 +82,12 @@ def opportunity_profiles(tables: Tables) -> DataFrame:
     )
 
 
-def covering_intervals(tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES) -> DataFrame:
+def covering_intervals(
+    tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES, split: SplitLog | None = None
+) -> DataFrame:
     """Validity intervals with the reporting dates, `start <= n < stop`, whose midnight they cover."""
-    calendar = rules.calendar(run_date)
-    intervals = validity_intervals(tables["field_history"], tables["opportunity"], calendar.last, rules.sequence_by)
+    calendar, log = rules.calendar(run_date), split or tables["field_history"]
+    intervals = validity_intervals(log, tables["opportunity"], calendar.last, rules.sequence_by)
     day_after = F.date_add(day_of("valid_to"), 1)
     if rules.half_open:
         day_after = F.when(F.col("is_open"), day_after).otherwise(next_whole_day("valid_to"))
@@ -103,14 +109,14 @@ def reported_values() -> dict[str, Column]:
     }
 
 
-def snapshot_spans(tables: Tables, intervals: DataFrame) -> DataFrame:
+def snapshot_spans(tables: Tables, intervals: DataFrame, split: SplitLog | None = None) -> DataFrame:
     """The snapshot columns per opportunity and stretch of reporting dates, `start <= n < stop`.
 
     Versions of untracked fields carry no value, but they do make the opportunity appear.
     """
     logged = logged_values()
     spans = overlay(intervals.withColumns(logged), "opportunity_id", list(logged))
-    profiles = with_history_flags(opportunity_profiles(tables), tables["field_history"])
+    profiles = with_history_flags(opportunity_profiles(tables), split or tables["field_history"])
     # A merge join keeps the result spread out for generating dates, even where one side could be broadcast.
     return spans.join(spread(profiles, "opportunity_id").hint("merge"), "opportunity_id").withColumns(reported_values())
 

@@ -19,6 +19,8 @@ from backsight.operators.partitioning import spread
 from backsight.operators.spans import differing_spans
 from backsight.plans.sales.fields import LOG_ORDER, TRACKED_FIELDS, TRACKED_SCHEMA, TrackedField, changes_of, with_owner
 from backsight.plans.sales.snapshots import DEFAULT_RULES, VALUE_COLUMNS, covering_intervals, snapshot_spans
+from backsight.plans.sales.split_log import SplitLog
+from backsight.plans.sales.versions import CHANGE_COLUMNS
 from backsight.sources.scratch import new_folder
 from backsight.sources.stored import StoredTable
 from backsight.sources.warehouse import Tables, Warehouse
@@ -40,7 +42,7 @@ def daily_changes(log: DataFrame, fields: Sequence[TrackedField]) -> DataFrame:
 
 
 def state_history(
-    log: DataFrame, opportunities: DataFrame, fields: Sequence[TrackedField], keep: Sequence[str] = ()
+    log: DataFrame | SplitLog, opportunities: DataFrame, fields: Sequence[TrackedField], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per opportunity and longest run of days, `valid_from <= day < valid_to`, with equal values.
 
@@ -49,16 +51,24 @@ def state_history(
     and without changes, today's value. The opportunity columns in `keep` are passed along.
     """
     creations = opportunities.selectExpr("opportunity_id", "created_date AS day")
-    events = spread(union_all([daily_changes(log, fields), creations]), "opportunity_id")
+    if isinstance(log, SplitLog):
+        # Only a day's last event is kept below, so ordinary changes need not be reduced to days first.
+        ordinary = changes_of(log.ordinary, fields).select(*CHANGE_COLUMNS, day_of("createddate").alias("day"))
+        changes, within_day = [ordinary, daily_changes(log.floods, fields)], LOG_ORDER
+    else:
+        changes, within_day = [daily_changes(log, fields)], ()
+    events = spread(union_all([*changes, creations]), "opportunity_id")
 
     timeline = Window.partitionBy("opportunity_id").orderBy("day")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
-    ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = timeline.orderBy("day", *within_day)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def logged(field: TrackedField) -> Column:
         # Inside an array, a null value is told apart from the absence of a change.
-        latest = F.last(F.when(field.is_changed, F.array("new_value")), ignorenulls=True).over(so_far)
-        initial = F.first(F.when(field.is_changed, F.array("old_value")), ignorenulls=True).over(ever)
+        change = F.when(field.is_changed, F.array("old_value", "new_value"))
+        latest = F.slice(F.last(change, ignorenulls=True).over(so_far), 2, 1)
+        initial = F.slice(F.first(change, ignorenulls=True).over(ever), 1, 1)
         return F.coalesce(latest, initial).alias(f"logged_{field.column}")
 
     def value(field: TrackedField) -> Column:
@@ -66,7 +76,7 @@ def state_history(
         return F.when(text.isNull(), F.col(field.current_column)).otherwise(field.parse(text[0])).alias(field.column)
 
     day_ends = (
-        events.select("opportunity_id", "day", F.lead("day").over(timeline).alias("next_day"), *map(logged, fields))
+        events.select("opportunity_id", "day", F.lead("day").over(in_order).alias("next_day"), *map(logged, fields))
         .where(differs("day", "next_day"))
         .join(opportunities, "opportunity_id")
         .where("day >= created_date")
@@ -82,16 +92,16 @@ def state_history(
     )
 
 
-def tracked_history(tables: Tables) -> DataFrame:
+def tracked_history(tables: Tables, split: SplitLog | None = None) -> DataFrame:
     """The state history of all six tracked fields."""
     opportunities = with_owner(tables["opportunity"], tables["crm_user"])
-    return state_history(tables["field_history"], opportunities, TRACKED_FIELDS)
+    return state_history(split or tables["field_history"], opportunities, TRACKED_FIELDS)
 
 
-def end_of_day_spans(tables: Tables, calendar: ReportingCalendar) -> DataFrame:
+def end_of_day_spans(tables: Tables, calendar: ReportingCalendar, split: SplitLog | None = None) -> DataFrame:
     """The state history with the reporting dates, `start <= n < stop`, that each state covers."""
     bounds = {"start": calendar.position("valid_from"), "stop": calendar.position("valid_to")}
-    return tracked_history(tables).withColumns(bounds)
+    return tracked_history(tables, split).withColumns(bounds)
 
 
 def compare_spans(original: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -136,8 +146,9 @@ def opportunity_end_of_day(spark: SparkSession, data_dir: str, run_date: date =
 def snapshot_rule_differences(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The dates and opportunities on which the snapshots and the corrected snapshots disagree."""
     tables, calendar = Warehouse(spark, data_dir), DEFAULT_RULES.calendar(run_date)
-    original = snapshot_spans(tables, covering_intervals(tables, run_date))
-    return compare_spans(original, end_of_day_spans(tables, calendar)).select(
+    split = SplitLog.of(tables["field_history"])
+    original = snapshot_spans(tables, covering_intervals(tables, run_date, split=split), split)
+    return compare_spans(original, end_of_day_spans(tables, calendar, split)).select(
         calendar.each_date("start", "stop"), "opportunity_id", "difference", "differing_columns"
     )
 

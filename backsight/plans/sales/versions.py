@@ -2,6 +2,7 @@
 
 The log is first reduced to at most three changes per opportunity, field and day. An opportunity
 that floods the log is thus spread over its days, and later steps see a bounded number of its rows.
+Given a `SplitLog`, only the floods are spread like this, and the other changes are shuffled once.
 """
 
 from collections.abc import Sequence
@@ -13,13 +14,18 @@ from pyspark.sql import functions as F
 from backsight.clock import DEFAULT_RUN_DATE
 from backsight.functions.columns import any_of, differs, holds
 from backsight.functions.dates import day_of, instant, midnight
-from backsight.operators.joins import splittable
+from backsight.operators.joins import splittable, union_all
 from backsight.operators.ordered import OrderedGroups
 from backsight.plans.sales.fields import LOG_ORDER, OWNER, TRACKED_FIELDS, TrackedField, changes_of
+from backsight.plans.sales.split_log import SplitLog, history_flags
 from backsight.sources.scratch import stage
 from backsight.sources.warehouse import Warehouse
 
 FIELD_DAY = ("opportunity_id", "field", "day")
+CHANGE_COLUMNS = ("id", "opportunity_id", "field", "createddate", "old_value", "new_value")
+
+# A change can become a version only if it has one of these marks.
+DECIDING_MARKS = ("first_untied", "last_untied", "wins_tie")
 
 # Where a version comes from. Of two versions with the same start, the lower origin is the earlier.
 STARTING_VALUE, LAST_OF_DAY, TIE_WINNER = 0, 1, 2
@@ -37,21 +43,22 @@ def mark_changes(log: DataFrame) -> DataFrame:
     change with the highest id.
     `first_untied`, `last_untied`: it is the day's first, or last, change that isn't tied.
     """
-    changes = log.select("id", "opportunity_id", "field", "createddate", "old_value", "new_value")
+    changes = log.select(*CHANGE_COLUMNS).withColumn("day", day_of("createddate"))
+    return _mark_days(OrderedGroups.of(changes, FIELD_DAY, LOG_ORDER))
+
+
+def _mark_days(days: OrderedGroups, keep: Sequence[str] = ()) -> DataFrame:
     times = {f"{side}_time": ("createddate", offset) for side, offset in TIE_NEIGHBOURS.items()}
     starts = {f"{side}_start": ("old_value", offset) for side, offset in TIE_NEIGHBOURS.items()}
     continued_by = [F.expr(f"{side}_time = createddate AND {side}_start = new_value") for side in TIE_NEIGHBOURS]
     superseded = holds(any_of(continued_by))
-    compared = (
-        OrderedGroups.of(changes.withColumn("day", day_of("createddate")), FIELD_DAY, LOG_ORDER)
-        .shift(**times, **starts)
-        .overall("closing", F.max(F.struct("createddate", ~superseded, "id")))
-    )
+    compared = days.shift(**times, **starts).overall("closing", F.max(F.struct("createddate", ~superseded, "id")))
     can_tie = ~OWNER.is_changed
     tied = holds(can_tie & F.expr("createddate = closing.createddate AND createddate IN (previous_time, next_time)"))
     tie_follows = holds(can_tie & F.expr("next_time = closing.createddate AND second_next_time IS NOT NULL"))
     return compared.rows.select(
-        *changes.columns,
+        *CHANGE_COLUMNS,
+        *keep,
         tied.alias("tied"),
         superseded.alias("superseded"),
         (tied & F.expr("id = closing.id")).alias("wins_tie"),
@@ -60,6 +67,20 @@ def mark_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def deciding_changes(log: DataFrame | SplitLog) -> DataFrame:
+    """The changes that have any of the `DECIDING_MARKS`, partitioned by opportunity."""
+    decides = any_of(map(F.col, DECIDING_MARKS))
+    if not isinstance(log, SplitLog):
+        return mark_changes(log).where(decides).repartition("opportunity_id")
+
+    # Floods are marked and thinned out ahead of the shuffle, and keep those marks. The others are marked after it.
+    floods = mark_changes(log.floods).where(decides).select(*CHANGE_COLUMNS, F.struct(*DECIDING_MARKS).alias("early"))
+    changes = union_all([log.ordinary.select(*CHANGE_COLUMNS), floods]).repartition("opportunity_id")
+    days = OrderedGroups(FIELD_DAY, LOG_ORDER, changes.withColumn("day", day_of("createddate")))
+    marks = [F.expr(f"IF(early IS NULL, {mark}, early.{mark})").alias(mark) for mark in DECIDING_MARKS]
+    return _mark_days(days, keep=["early"]).select(*CHANGE_COLUMNS, *marks).where(decides)
+
+
 def tie_winners(log: DataFrame) -> DataFrame:
     """The change that wins each tie, with the number of `tied_rows`."""
     winner = F.max(F.when(F.col("wins_tie"), F.struct("id", "old_value", "new_value"))).alias("winner")
@@ -68,7 +89,7 @@ def tie_winners(log: DataFrame) -> DataFrame:
     return ties.select("winner.id", *tie, "winner.old_value", "winner.new_value", "tied_rows")
 
 
-def field_versions(log: DataFrame, opportunities: DataFrame) -> DataFrame:
+def field_versions(log: DataFrame | SplitLog, opportunities: DataFrame) -> DataFrame:
     """Each field's starting value, last untied change of each day, and tie winners.
 
     The starting value is the old value of the first untied change, and dates from the
@@ -78,9 +99,7 @@ def field_versions(log: DataFrame, opportunities: DataFrame) -> DataFrame:
     created = opportunities.select("opportunity_id", midnight("created_date").alias("created"))
     first_change = F.min(F.when(F.col("first_untied"), F.struct(*LOG_ORDER, "old_value")))
     changes = (
-        mark_changes(log)
-        .where("first_untied OR last_untied OR wins_tie")
-        .repartition("opportunity_id")
+        deciding_changes(log)
         .withColumn("first", first_change.over(Window.partitionBy("opportunity_id", "field")))
         .join(created, "opportunity_id", "left")
     )
@@ -102,7 +121,7 @@ def field_versions(log: DataFrame, opportunities: DataFrame) -> DataFrame:
 
 
 def validity_intervals(
-    log: DataFrame, opportunities: DataFrame, horizon: date, sequence_by: str = "opportunity_name"
+    log: DataFrame | SplitLog, opportunities: DataFrame, horizon: date, sequence_by: str = "opportunity_name"
 ) -> DataFrame:
     """Every non-null version with `valid_to`: the next version's start or, if `is_open`, the horizon.
 
@@ -157,15 +176,14 @@ def attach_versions(opportunities: DataFrame, versions: DataFrame, keep: Sequenc
 
 
 def with_history_flags(
-    opportunities: DataFrame, log: DataFrame, fields: Sequence[TrackedField] = TRACKED_FIELDS
+    opportunities: DataFrame, log: DataFrame | SplitLog, fields: Sequence[TrackedField] = TRACKED_FIELDS
 ) -> DataFrame:
     """Add each field's flag, true when the log has no row at all for that opportunity and field."""
-    logged = (
-        changes_of(log, fields)
-        .groupBy("opportunity_id")
-        .agg(*(F.bool_and(~field.is_changed).alias(field.no_history_flag) for field in fields))
-    )
     flags = [field.no_history_flag for field in fields]
+    if isinstance(log, SplitLog):
+        logged = log.flags.select("opportunity_id", *flags)
+    else:
+        logged = changes_of(log, fields).groupBy("opportunity_id").agg(*history_flags(fields))
     return opportunities.join(logged, "opportunity_id", "left").fillna(True, flags)
 
 

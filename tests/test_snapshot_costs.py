@@ -3,12 +3,18 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from backsight.operators.ordered import SLICE_ROWS_SETTING
+from backsight.plans.sales import split_log
+from backsight.plans.sales.fields import TRACKED_FIELDS, with_owner
 from backsight.plans.sales.snapshot_table import SnapshotTable
 from backsight.plans.sales.snapshots import opportunity_snapshots
-from backsight.plans.sales.versions import validity_intervals
+from backsight.plans.sales.split_log import SplitLog
+from backsight.plans.sales.states import snapshot_rule_differences, state_history
+from backsight.plans.sales.versions import field_versions, validity_intervals, with_history_flags
 from backsight.sources.warehouse import Warehouse
-from tests.support import rows_of, scanned_rows, write_tables
+from tests.support import rows_of, scanned_rows, shuffled_rows, spark_settings, write_tables
 
 DEALS, CHANGES_EACH = 200, 500
 CHANGES = DEALS * CHANGES_EACH
@@ -46,6 +52,31 @@ def test_a_refresh_reads_its_versions_back_once(spark, busy_dir, tmp_path):
     assert scanned < (log_passes + version_passes + 0.75) * CHANGES
 
 
+def test_comparing_the_rules_shuffles_the_log_once_for_each(spark, busy_dir):
+    assert shuffled_rows(spark, lambda: snapshot_rule_differences(spark, busy_dir).collect()) < 2.1 * CHANGES
+
+
+@pytest.mark.parametrize("max_floods", [0, 3, 1000])
+def test_a_split_log_gives_the_same_rows_whichever_are_floods(spark, awkward_dir, monkeypatch, max_floods):
+    tables = Warehouse(spark, awkward_dir)
+    opportunities = with_owner(tables["opportunity"], tables["crm_user"])
+    opportunities = opportunities.unionAll(opportunities.where("opportunity_id % 9 = 0"))
+    blanked = {"opportunity_id": 7, "field": 11, "createddate": 13}
+    log = tables["field_history"].withColumns({c: F.expr(f"IF(id % {n} = 0, NULL, {c})") for c, n in blanked.items()})
+    monkeypatch.setattr(split_log, "MAX_FLOODS", max_floods)
+    with spark_settings(spark, {SLICE_ROWS_SETTING: "1"}):
+        split = SplitLog.of(log)
+    flooding = split.floods.select("opportunity_id").distinct().count()
+    assert flooding == min(max_floods, log.select("opportunity_id").distinct().count())
+
+    for step in (
+        lambda changes: field_versions(changes, opportunities),
+        lambda changes: with_history_flags(opportunities, changes),
+        lambda changes: state_history(changes, opportunities, TRACKED_FIELDS),
+    ):
+        assert rows_of(step(split)) == rows_of(step(log))
+
+
 def test_null_names_and_repeated_ids_are_sequenced_by_name(spark, tmp_path):
     opportunities = [deal(1, None), deal(2, None), deal(3, "one"), deal(3, "other"), deal(4, "twice"), deal(4, "twice")]
     log = [change(n, n, datetime(2023, 1, 10 + n), None, "A") for n in range(1, 5)]
