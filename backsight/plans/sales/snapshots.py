@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backsight.clock import DEFAULT_RUN_DATE
+from backsight.functions.columns import holds
 from backsight.functions.dates import day_of, instant, next_whole_day
 from backsight.operators.calendars import ReportingCalendar
-from backsight.operators.joins import splittable, union_all
+from backsight.operators.joins import union_all
 from backsight.operators.partitioning import spread, spread_in_order
 from backsight.operators.spans import overlay
 from backsight.plans.sales.fields import TRACKED_FIELDS, with_function_type, with_owner
 from backsight.plans.sales.split_log import SplitLog
-from backsight.plans.sales.versions import validity_intervals, with_history_flags
+from backsight.plans.sales.versions import mark_shared, validity_intervals, with_history_flags
+from backsight.sources.scratch import stage
 from backsight.sources.warehouse import Tables, Warehouse, require
 
 SOURCES = ("field_history", "opportunity", "crm_user", "crm_account")
@@ -133,26 +135,38 @@ def uncovered_span(intervals: DataFrame, calendar: ReportingCalendar) -> DataFra
     return intervals.agg(F.lit(0).alias("start"), first_covered.alias("stop"))
 
 
-def all_spans(tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES) -> DataFrame:
+def mark_namesakes(spans: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Add `shared`: true where the opportunity's name is null or not its own alone, and otherwise null.
+
+    The join is by id, by which spans are already partitioned. Spark drops it if `shared` isn't used.
+    """
+    namesakes = mark_shared(opportunities, "opportunity_name").where("shared").select("opportunity_id").distinct()
+    return spans.join(namesakes.withColumn("shared", F.lit(True)), "opportunity_id", "left")
+
+
+def all_spans(
+    tables: Tables, run_date: date, rules: SnapshotRules = DEFAULT_RULES, split: SplitLog | None = None
+) -> DataFrame:
     """The spans of every opportunity, and the span without any. All sources are checked first."""
     require(tables, SOURCES)
-    intervals = covering_intervals(tables, run_date, rules)
-    return union_all([snapshot_spans(tables, intervals), uncovered_span(intervals, rules.calendar(run_date))])
+    intervals = covering_intervals(tables, run_date, rules, split)
+    spans = mark_namesakes(snapshot_spans(tables, intervals, split), tables["opportunity"])
+    return union_all([spans, uncovered_span(intervals, rules.calendar(run_date))])
 
 
-def sort_spans(spans: DataFrame, opportunities: DataFrame) -> DataFrame:
+def sort_spans(spans: DataFrame) -> DataFrame:
     """Arrange spans so that generating their dates gives rows sorted by name, nulls last, then date.
 
     The spans of a unique name follow each other, so they can be sorted as they are. Only those of
-    shared names interleave and are cut into single dates first. This sorts a small fraction of
-    the rows, and spreads even the most common name over many tasks.
+    `shared` names interleave and are cut into single dates first. This sorts a small fraction of
+    the rows, and spreads even the most common name over many tasks. The spans are staged, because
+    a sort runs its input twice: once to choose its ranges, and once to fill them.
     """
     name = "opportunity_name"
-    shared_names = opportunities.groupBy(name).agg(F.count("*").alias("uses")).where("uses > 1")
-    whole = F.isnotnull(name) & F.isnull("uses")
+    whole = F.isnotnull(name) & ~holds("shared")
+    columns = [column for column in SNAPSHOT_COLUMNS if column != "scaffold_date"]
     pieces = (
-        spans.where("start < stop")
-        .join(splittable(shared_names), name, "left")
+        stage(spans.where("start < stop").select(*columns, "start", "stop", "shared"), "spans")
         .withColumn("start", F.explode(F.sequence("start", F.when(whole, F.col("start")).otherwise(F.col("stop") - 1))))
         .withColumn("stop", F.when(whole, F.col("stop")).otherwise(F.col("start") + 1))
     )
@@ -169,7 +183,8 @@ def take_snapshots(tables: Tables, run_date: date, rules: SnapshotRules = DEFAUL
 
     A date without any opportunity has one row that is otherwise null.
     """
-    spans = sort_spans(all_spans(tables, run_date, rules), tables["opportunity"])
+    require(tables, SOURCES)
+    spans = sort_spans(all_spans(tables, run_date, rules, SplitLog.of(tables["field_history"])))
     return snapshot_rows(spans, rules.calendar(run_date))
 
 

@@ -9,12 +9,12 @@ from backsight.operators.ordered import SLICE_ROWS_SETTING
 from backsight.plans.sales import split_log
 from backsight.plans.sales.fields import TRACKED_FIELDS, with_owner
 from backsight.plans.sales.snapshot_table import SnapshotTable
-from backsight.plans.sales.snapshots import opportunity_snapshots
+from backsight.plans.sales.snapshots import opportunity_snapshots, snapshot_half_open
 from backsight.plans.sales.split_log import SplitLog
 from backsight.plans.sales.states import snapshot_rule_differences, state_history
 from backsight.plans.sales.versions import field_versions, validity_intervals, with_history_flags
 from backsight.sources.warehouse import Warehouse
-from tests.support import rows_of, scanned_rows, shuffled_rows, spark_settings, write_tables
+from tests.support import physical_plan, rows_of, scanned_rows, shuffled_rows, spark_settings, write_tables
 
 DEALS, CHANGES_EACH = 200, 500
 CHANGES = DEALS * CHANGES_EACH
@@ -56,6 +56,21 @@ def test_comparing_the_rules_shuffles_the_log_once_for_each(spark, busy_dir):
     assert shuffled_rows(spark, lambda: snapshot_rule_differences(spark, busy_dir).collect()) < 2.1 * CHANGES
 
 
+def test_half_open_snapshots_shuffle_the_log_once_and_sort_their_spans_in_one_shuffle(spark, busy_dir):
+    assert shuffled_rows(spark, lambda: snapshot_half_open(spark, busy_dir).collect()) < 1.1 * CHANGES
+    assert physical_plan(snapshot_half_open(spark, busy_dir)).count("Exchange") == 1
+
+
+def test_namesakes_null_names_and_repeated_ids_keep_their_rows_and_order(spark, tmp_path):
+    names = [(1, "b"), (2, None), (3, "b"), (4, "a"), (4, "a"), (5, "b"), (5, "c"), (6, None), (7, "d")]
+    data_dir = write_tables(tmp_path, opportunity=[deal(number, name, date(2023, 1, 15)) for number, name in names])
+    rows = snapshot_half_open(spark, data_dir, RUN_AT.date()).collect()
+    expected = [(name, day, number) for number, name in names for day in (15, 16, 23)]
+    expected += [(None, day, None) for day in (1, 2, 9)]
+    expected.sort(key=lambda row: (row[0] is None, row))
+    assert [(row.opportunity_name, row.scaffold_date.day, row.opportunity_id) for row in rows] == expected
+
+
 @pytest.mark.parametrize("max_floods", [0, 3, 1000])
 def test_a_split_log_gives_the_same_rows_whichever_are_floods(spark, awkward_dir, monkeypatch, max_floods):
     tables = Warehouse(spark, awkward_dir)
